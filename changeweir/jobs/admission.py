@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.errors import ChecksFailed
 from changeweir.frames import frame_of, union_all
-from changeweir.operators.expectations import RESULT_SCHEMA, Verdict, verdict_on, verdicts_by_batch
+from changeweir.operators.expectations import RESULT_SCHEMA, Suite, Verdict
 from changeweir.operators.rules import Rule
 from changeweir.sources.tables import FolderTable
 
@@ -22,7 +21,6 @@ BATCH_ID = "batch_id"
 HISTORY_SCHEMA = f"batch_id bigint, {RESULT_SCHEMA}"
 
 
-@dataclass(frozen=True)
 class Gate:
     """Appends a batch unchanged to ``table`` if it meets all ``blocking`` rules, once per batch id.
 
@@ -30,17 +28,25 @@ class Gate:
     ``history`` table, it gets the outcome of every rule that counted.
     """
 
-    table: FolderTable
-    blocking: Sequence[Rule]
-    warning: Sequence[Rule] = ()
-    history: FolderTable | None = None
+    def __init__(
+        self,
+        table: FolderTable,
+        blocking: Sequence[Rule],
+        warning: Sequence[Rule] = (),
+        history: FolderTable | None = None,
+    ):
+        self.table = table
+        self.blocking = blocking
+        self.warning = warning
+        self.history = history
+        self._suite = Suite([*blocking, *warning])
 
     def admit(self, batch: DataFrame, batch_id: int, load_id: object = None) -> Verdict:
         """Admit one batch, or raise ``ChecksFailed`` naming it and its unmet rules.
 
         An empty batch passes and writes nothing.
         """
-        verdict = self._counted(verdict_on(batch, [*self.blocking, *self.warning], batch_id))
+        verdict = self._counted(self._suite.verdict(batch, batch_id))
         if verdict.row_count == 0:
             log.info("%s is empty and is skipped", verdict.subject)
             return verdict
@@ -56,8 +62,7 @@ class Gate:
 
         However many batches there are, one pass checks them and one more writes them.
         """
-        rules = [*self.blocking, *self.warning]
-        verdicts = [self._counted(verdict) for verdict in verdicts_by_batch(feed, rules, BATCH_ID)]
+        verdicts = [self._counted(verdict) for verdict in self._suite.verdicts(feed, BATCH_ID)]
         if self.history:
             record_verdicts(verdicts, self.history)
         accepted = []

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,59 +23,6 @@ RESULT_SCHEMA = (
 )
 
 
-def rule_results(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """One row of ``RESULT_SCHEMA`` per rule and data set. Each group of ``by`` is a data set.
-
-    All row rules share one aggregation that shuffles only counts. A ``Unique`` rule adds a
-    shuffle of its own column. A rule that checked no row is met.
-    """
-    rules = applicable(rules, df)
-    if not rules:
-        nothing = F.array().cast(f"array<struct<{RESULT_SCHEMA}>>")
-        return df.select(*by, F.inline(nothing)).where(F.lit(False))
-    tallies = _tallies(df, rules, by)
-    counts = tallies.groupBy(*by).agg(*[total(c).alias(c) for c in tallies.columns if c not in by])
-    return counts.select(
-        *by,
-        one_row_each(
-            {
-                "expectation": F.lit(rule.name),
-                "column_name": F.lit(rule.column),
-                "row_count": F.col("_rows"),
-                "checked_count": F.col(f"_checked_{i}"),
-                "failed_count": F.col(f"_failed_{i}"),
-                "success": ~exceeds_share(
-                    F.col(f"_failed_{i}"), F.col(f"_checked_{i}"), 1 - Decimal(str(rule.mostly))
-                ),
-            }
-            for i, rule in enumerate(rules)
-        ),
-    )
-
-
-def _tallies(df: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
-    """Rows whose columns, summed per data set, give its row count and each rule's two counts."""
-    flags = [F.lit(1).alias("_rows")]
-    repeats = []
-    for i, rule in enumerate(rules):
-        failed = f"_failed_{i}"
-        flags.append(rule.checked().cast("int").alias(f"_checked_{i}"))
-        if isinstance(rule, Unique):
-            values = df.where(rule.checked()).groupBy(*by, rule.column)
-            counted = values.agg(F.count("*").alias(failed))
-            repeated = counted.where((F.col(failed) > 1) | F.isnull(rule.column))
-            repeats.append(repeated.select(*by, failed))
-        else:
-            flags.append(rule.broken().cast("int").alias(failed))
-    return union_all([df.select(*by, *flags), *repeats])
-
-
-def suite_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``rule_results`` of one data set, each row also telling the ``suite_success``."""
-    all_met = F.bool_and("success").over(Window.partitionBy())
-    return rule_results(df, rules).drop("row_count").withColumn("suite_success", all_met)
-
-
 @dataclass(frozen=True)
 class Outcome:
     """How one data set fared against one rule."""
@@ -84,7 +30,10 @@ class Outcome:
     rule: Rule
     checked_count: int
     failed_count: int
-    success: bool
+
+    @property
+    def success(self) -> bool:
+        return self.failed_count <= self.checked_count * self.rule.tolerance
 
     def __str__(self) -> str:
         counts = f"{self.failed_count} of {self.checked_count} rows"
@@ -148,27 +97,93 @@ class Verdict:
             log.warning("%s: %s", self.subject, outcome)
 
 
-def verdict_on(df: DataFrame, rules: Sequence[Rule], batch_id: object = None) -> Verdict:
-    """Evaluate ``rules`` on ``df`` as one data set."""
-    return _verdict(batch_id, rules, control_rows(rule_results(df, rules), "rule results"))
-
+class Suite:
+    """Rules that are evaluated together. A rule that checked no row is met.
 
-def verdicts_by_batch(df: DataFrame, rules: Sequence[Rule], batch_column: str) -> list[Verdict]:
-    """Evaluate ``rules`` on each batch alone, all in one pass, in ascending order of batch."""
-    batches = defaultdict(list)
-    for row in control_rows(rule_results(df, rules, [batch_column]), "rule results"):
-        batches[row[batch_column]].append(row)
-    return [_verdict(batch_id, rules, batches[batch_id]) for batch_id in sorted(batches)]
+    All row rules share one aggregation that shuffles only counts; a ``Unique`` rule adds a shuffle
+    of its own column. The expressions are built once, so keep a suite to check batch after batch.
+    """
 
+    def __init__(self, rules: Iterable[Rule]):
+        self.rules = tuple(rules)
+        if len({rule.name for rule in self.rules}) < len(self.rules):
+            raise ValueError("The rules of a suite need different names")
 
-def _verdict(batch_id: object, rules: Sequence[Rule], results: Sequence[Row]) -> Verdict:
-    by_name = {row.expectation: row for row in results}
-    outcomes = tuple(
-        Outcome(rule, row.checked_count, row.failed_count, row.success)
-        for rule in rules
-        if (row := by_name.get(rule.name))
-    )
-    return Verdict(batch_id, results[0].row_count if results else 0, outcomes)
+    def results(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """One row of ``RESULT_SCHEMA`` per rule and data set. Each group of ``by`` is a data set."""
+        entries = [
+            {
+                "expectation": F.lit(tally.rule.name),
+                "column_name": F.lit(tally.rule.column),
+                "row_count": F.col("_rows"),
+                "checked_count": F.col(tally.checked),
+                "failed_count": F.col(tally.failed),
+                "success": ~exceeds_share(
+                    F.col(tally.failed), F.col(tally.checked), tally.rule.tolerance
+                ),
+            }
+            for tally in self._tallies_for(df)
+        ]
+        if not entries:
+            return df.select(*by, F.inline(F.array().cast(f"array<struct<{RESULT_SCHEMA}>>")))
+        return self._counts(df, by).select(*by, one_row_each(entries))
+
+    def report(self, df: DataFrame) -> DataFrame:
+        """The ``results`` of one data set, each row also telling the ``suite_success``."""
+        all_met = F.bool_and("success").over(Window.partitionBy())
+        return self.results(df).drop("row_count").withColumn("suite_success", all_met)
+
+    def verdict(self, df: DataFrame, batch_id: object = None) -> Verdict:
+        """Check ``df`` as one data set."""
+        (counts,) = control_rows(self._counts(df, ()), "data sets")
+        return self._verdict(batch_id, counts)
+
+    def verdicts(self, df: DataFrame, batch_column: str) -> list[Verdict]:
+        """Check each batch of ``df`` alone, all in one pass. In ascending order of batch."""
+        batches = sorted(control_rows(self._counts(df, [batch_column]), "batches"))
+        return [self._verdict(counts[batch_column], counts) for counts in batches]
+
+    @cached_property
+    def _tallies(self) -> dict[Rule, _Tally]:
+        return {rule: _Tally(rule, position) for position, rule in enumerate(self.rules)}
+
+    def _tallies_for(self, df: DataFrame) -> list[_Tally]:
+        return [self._tallies[rule] for rule in applicable(self.rules, df)]
+
+    def _counts(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row per data set, with its ``_rows`` and the two counts of each rule."""
+        tallies = self._tallies_for(df)
+        flags = df.select(*by, F.lit(1).alias("_rows"), *[f for t in tallies for f in t.flags])
+        repeats = [t.repeats(df, by) for t in tallies if isinstance(t.rule, Unique)]
+        sums = [F.count("_rows").alias("_rows"), *[s for t in tallies for s in t.sums]]
+        return union_all([flags, *repeats]).groupBy(*by).agg(*sums)
+
+    def _verdict(self, batch_id: object, counts: Row) -> Verdict:
+        outcomes = tuple(
+            Outcome(tally.rule, counts[tally.checked], counts[tally.failed])
+            for tally in self._tallies.values()
+            if tally.checked in counts
+        )
+        return Verdict(batch_id, counts["_rows"], outcomes)
+
+
+class _Tally:
+    """The columns that count one rule's checked and failed rows."""
+
+    def __init__(self, rule: Rule, position: int):
+        self.rule = rule
+        self.checked, self.failed = f"_checked_{position}", f"_failed_{position}"
+        self.flags = [rule.checked().cast("int").alias(self.checked)]
+        if not isinstance(rule, Unique):
+            self.flags.append(rule.broken().cast("int").alias(self.failed))
+        self.sums = [total(name).alias(name) for name in (self.checked, self.failed)]
+
+    def repeats(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The failures of a ``Unique`` rule: one row per repeated value, with its count."""
+        values = df.where(self.rule.checked()).groupBy(*by, self.rule.column)
+        counted = values.agg(F.count("*").alias(self.failed))
+        fails = (F.col(self.failed) > 1) | F.isnull(self.rule.column)
+        return counted.where(fails).select(*by, self.failed)
 
 
 def validate(df: DataFrame, hard: Sequence[Rule], soft: Sequence[Rule] = ()) -> DataFrame:
@@ -176,7 +191,7 @@ def validate(df: DataFrame, hard: Sequence[Rule], soft: Sequence[Rule] = ()) ->
 
     Unmet ``soft`` rules of an accepted data set are logged. An empty data set passes.
     """
-    verdict = verdict_on(df, [*hard, *soft])
+    verdict = Suite([*hard, *soft]).verdict(df)
     verdict.only(hard).enforce()
     if verdict.row_count == 0:
         log.warning("The data set is empty, so its soft rules are skipped")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from changeweir.frames import control_rows, frame_of
 from changeweir.functions.rows import first_label
-from changeweir.operators.expectations import rule_results
+from changeweir.operators.expectations import Suite
 from changeweir.operators.rules import Action, DateBetween, InSet, NotNull, Rule, broken_rules
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def _rule_from(entry: Row, schema: StructType) -> Rule | None:
 
 def rule_statuses(df: DataFrame, book: RuleBook) -> DataFrame:
     """Each rule's counts and its ``status``: pass or fail by its own tolerance, or skipped."""
-    evaluated = rule_results(df, book.rules).select(
+    evaluated = Suite(book.rules).results(df).select(
         F.col("expectation").alias("rule_name"),
         "checked_count",
         "failed_count",

@@ -41,6 +41,11 @@ class Rule:
     optional: bool = False
     action: Action = Action.WARN
 
+    @property
+    def tolerance(self) -> Decimal:
+        """The share of checked rows that may fail, as an exact number."""
+        return 1 - Decimal(str(self.mostly))
+
     def passes(self) -> Column:
         """The test of one checked row. Anything but true is a failure."""
         raise NotImplementedError

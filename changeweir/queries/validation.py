@@ -17,7 +17,7 @@ from changeweir.jobs.admission import (
 )
 from changeweir.jobs.ingestion_run import run_ingestion
 from changeweir.jobs.soft_metrics import emit_soft_metrics
-from changeweir.operators.expectations import Verdict, rule_results, suite_report, verdicts_by_batch
+from changeweir.operators.expectations import Suite, Verdict
 from changeweir.queries.common import (
     COUNTRY_ALLOWED,
     DOB_DATE,
@@ -35,7 +35,7 @@ _RESULT_COLUMNS = ("expectation", "checked_count", "failed_count", "success")
 
 def hard_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records would break each pre-ingestion rule, most often broken first."""
-    results = rule_results(read_deltas(spark, data_dir), party.pre_ingestion_rules(TODAY))
+    results = Suite(party.pre_ingestion_rules(TODAY)).results(read_deltas(spark, data_dir))
     return results.select(
         F.col("expectation").alias("violation"), F.col("failed_count").alias("violation_count")
     ).orderBy(F.desc("violation_count"), "violation")
@@ -72,7 +72,7 @@ GROUP BY load_date
 
 def expectation_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail of each expectation, and of the suite, on the raw log as one data set."""
-    return suite_report(read_deltas(spark, data_dir), party.expectation_suite(TODAY))
+    return Suite(party.expectation_suite(TODAY)).report(read_deltas(spark, data_dir))
 
 
 EXPECTATION_SUITE_REPORT_SQL = f"""
@@ -93,7 +93,7 @@ def expectation_history_by_batch(spark: SparkSession, data_dir: str) -> DataFram
     """Store the result of every expectation in every batch of the feed, and return that history."""
     feed = read_dataset(spark, data_dir, "party_feed")
     history = FolderTable(scratch_folder(spark, "history"), HISTORY_SCHEMA)
-    record_verdicts(verdicts_by_batch(feed, party.expectation_suite(TODAY), BATCH_ID), history)
+    record_verdicts(Suite(party.expectation_suite(TODAY)).verdicts(feed, BATCH_ID), history)
     return history.read().select(BATCH_ID, *_RESULT_COLUMNS)
 
 
@@ -107,7 +107,7 @@ def expectation_suite_without_dob(spark: SparkSession, data_dir: str) -> DataFra
     """The suite on each client extract. Clients have no dob, so that expectation is left out."""
     extracts = read_dataset(spark, data_dir, "client_extracts")
     as_parties, extract = extracts.withColumnsRenamed(client.AS_PARTY_COLUMNS), ["file_date", "revision"]
-    results = rule_results(as_parties, party.expectation_suite(TODAY), extract)
+    results = Suite(party.expectation_suite(TODAY)).results(as_parties, extract)
     return results.select(*extract, *_RESULT_COLUMNS)
 
 

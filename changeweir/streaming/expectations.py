@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import frame_of, union_all
 from changeweir.functions.counts import total
-from changeweir.operators.expectations import verdict_on
+from changeweir.operators.expectations import Suite
 from changeweir.operators.rules import Action, Rule, applicable, breaks_any
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming.runner import Batch, RunningStream, Source, StreamOptions, start_stream
@@ -31,14 +31,16 @@ def start_expectations(
     if quarantining := [rule.name for rule in rules if rule.action is Action.QUARANTINE]:
         raise ValueError(f"This stream has no quarantine table for the rules {quarantining}")
     critical = [rule for rule in rules if rule.action is Action.FAIL]
+    suite = Suite(rules if metrics else critical)
 
     def write(batch: Batch) -> None:
-        verdict = verdict_on(batch.rows, rules if metrics else critical, batch.batch_id)
-        verdict.only(critical).enforce()
+        if suite.rules:
+            verdict = suite.verdict(batch.rows, batch.batch_id)
+            verdict.only(critical).enforce()
+            if metrics:
+                metrics.append_rows(verdict.result_rows(), batch.load_id)
         dropped = breaks_any(applicable(rules, batch.rows), Action.DROP)
         output.append(batch.rows.where(~dropped), batch.load_id)
-        if metrics:
-            metrics.append_rows(verdict.result_rows(), batch.load_id)
 
     return start_stream(source, write, options)
 
