@@ -19,6 +19,24 @@ from changeweir.frames import frame_of
 START = datetime(2024, 3, 1)
 
 
+def local_session(scratch: Path) -> SparkSession:
+    """The session of the tests. Its time zone is not UTC, as no result may depend on the zone."""
+    spark = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .getOrCreate()
+    )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
 def data_folder(name: str) -> str:
     """One of the folders of sample data."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -64,26 +82,26 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_same_rows(actual: list, expected: list) -> None:
+def assert_same_rows(actual: list, expected: list, source: str = "") -> None:
     """Compare as multisets, allowing floating-point values to differ in their last digits."""
 
     def exact_part(row) -> str:
         return repr([value for value in row if not isinstance(value, float)])
 
-    assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part), strict=True):
-        assert all(
-            math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-            if isinstance(a, float) and isinstance(b, float)
-            else a == b
-            for a, b in zip(got, wanted, strict=True)
-        ), f"{tuple(got)} is not {wanted}"
+    def same(one, other) -> bool:
+        if isinstance(one, float) and isinstance(other, float):
+            return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+        return one == other
+
+    for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
+        assert all(map(same, got, wanted)), f"{source}: {tuple(got)} is not {wanted}"
+    assert len(actual) == len(expected), f"{source}: {len(actual)} rows, not {len(expected)}"
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert df.columns == columns
-    assert_same_rows(df.collect(), expected)
+    assert_same_rows(df.collect(), expected, data_dir)
 
 
 @contextmanager
