@@ -26,17 +26,17 @@ def all_present(*columns: str) -> Column:
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition is true, in the given order; empty, never null, if there are none.
+    """The labels whose condition is true, in the given order; empty, never null, if none is.
 
     Concatenating one-element arrays keeps the expression in generated code, which filtering
-    an array with a lambda would not.
+    an array with a lambda would not. The usual row, which has no label, is spared even that.
     """
     nothing = F.array().cast("array<string>")
     parts = [
         F.when(condition, F.array(F.lit(label))).otherwise(nothing)
         for label, condition in conditions.items()
     ]
-    return F.concat(*parts) if parts else nothing
+    return F.when(any_of(conditions.values()), F.concat(nothing, *parts)).otherwise(nothing)
 
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from changeweir.errors import DataRefused, EmptyInput, MalformedInput
 from changeweir.frames import as_struct, cached, side_by_side
 from changeweir.functions.rows import first_label
+from changeweir.operators.layout import in_even_files
 from changeweir.operators.rules import Rule
+from changeweir.plans.sizing import DEFAULT_FILES, TARGET_BYTES, partitions_for
 from changeweir.sources import csv_records
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.latest_table import LatestTable
@@ -26,11 +28,13 @@ from changeweir.sources.tables import FolderTable
 log = logging.getLogger(__name__)
 
 DROP_DATE = "drop_date"
-DEFAULT_FILES = 8
 BAD_LINE_SCHEMA = "drop_date date, file_name string, line_no bigint, line_text string, problem string"
 
 _MALFORMED = "Malformed record in "
 
+# As Parquet, this much CSV text comes to about the target file size.
+_TEXT_BYTES_PER_FILE = 5 * TARGET_BYTES
+
 
 def raw_table(path: SharedPath, schema: StructType | str) -> FolderTable:
     """A table for the records of ``schema``, each with the date of its drop."""
@@ -53,8 +57,8 @@ def load_drop(
     """Append one day's files to ``raw``, all or nothing. False if the day is there already.
 
     Raises ``MalformedInput`` as soon as a task meets a malformed record, and ``EmptyInput`` if
-    there is no record. The files are parsed once. ``plans.sizing.partitions_for`` gives a
-    number of ``files`` that suits a large day.
+    there is no record. The text is parsed once and written in ``files`` files. A day that would
+    overfill them gets as many as it needs, and is not shuffled.
     """
     if raw.has_load(day):
         return False
@@ -66,8 +70,9 @@ def load_drop(
         raise EmptyInput(f"The files of {day} hold no record")
     complaint = F.concat(F.lit(_MALFORMED), "file_name", F.lit(": "), "problem")
     sound = records.where(F.assert_true(F.isnull("problem"), complaint).isNull())
+    files = max(files, partitions_for(folder.size(), _TEXT_BYTES_PER_FILE))
     try:
-        return raw.append(sound.withColumn(DROP_DATE, F.lit(day)).repartition(files), day)
+        return raw.append(in_even_files(sound.withColumn(DROP_DATE, F.lit(day)), files), day)
     except (PySparkException, Py4JJavaError) as error:
         if found := re.search(rf"{_MALFORMED}.*?: \w+", str(error)):
             raise MalformedInput(found.group()) from error

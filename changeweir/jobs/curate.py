@@ -31,20 +31,21 @@ def curate(
     """Bring the catalog table ``output_table`` up to date with the log ``input_table``.
 
     An absent table is created, and made visible only after it has passed the post-load checks.
-    In an existing one each key of the log is overwritten or inserted. A log without keyed rows
-    raises ``EmptyInput`` before anything is written.
+    In an existing one each key of the log is overwritten or inserted; a transactional format does
+    that with its own MERGE. A log without keyed rows raises ``EmptyInput`` and writes nothing.
     """
     changes = spark.table(input_table)
     if changes.where(spec.has_key()).isEmpty():
         raise EmptyInput(f"{input_table} has no rows with a key; {output_table} is left as it is")
     latest = current_state(changes, spec)
     target = CatalogTable(spark, output_table, storage)
-    if target.exists():
+    if not target.exists():
+        target.replace(latest, audit=lambda built: assert_built_from(changes, built, spec))
+    elif target.is_plain_parquet():
         target.replace(upsert_overwriting(target.read(), latest, spec.keys))
-        log.info("Merged %s into %s", input_table, output_table)
     else:
-        target.replace(latest, audit=lambda built: assert_built_from(changes, built, spec))
-        log.info("Created %s from %s", output_table, input_table)
+        target.merge_in_place(latest, spec.keys)
+    log.info("%s is up to date with %s", output_table, input_table)
 
 
 def assert_built_from(changes: DataFrame, curated: DataFrame, spec: ChangeSpec) -> None:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from changeweir.frames import control_rows
 from changeweir.functions.counts import total
 from changeweir.operators.layout import in_even_files, in_key_ranges
-from changeweir.plans.sizing import SMALL_FILE_BYTES, TARGET_BYTES, partitions_for
-from changeweir.sources.paths import SharedPath, parquet_files
+from changeweir.plans.sizing import DEFAULT_FILES, SMALL_FILE_BYTES, TARGET_BYTES, partitions_for
+from changeweir.sources.paths import Staging, parquet_files
 from changeweir.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,11 @@ class FileStats:
 
     @classmethod
     def of(cls, files: DataFrame) -> FileStats:
-        return cls(*files.agg(F.count("*"), total("size_bytes"), F.zeroifnull(F.max("size_bytes"))).first())
+        largest = F.zeroifnull(F.max("size_bytes"))
+        return cls(*files.agg(F.count("*"), total("size_bytes"), largest).first())
 
     @classmethod
-    def of_staged(cls, staged: SharedPath) -> FileStats:
+    def of_staged(cls, staged: Staging) -> FileStats:
         return cls.of(parquet_files(staged.spark, [staged / "*.parquet"]))
 
     def suit(self, target_bytes: int) -> bool:
@@ -83,13 +84,15 @@ def compact(
     removed = added = FileStats(0, 0, 0)
     wanted = partitions_for(small.total_bytes, target_bytes)
     if before.file_count > only_above_files and wanted < small.file_count:
-        kept = [row.file_path for row in control_rows(files.where(~is_small), "files", before.file_count)]
+        kept = control_rows(files.where(~is_small), "files", before.file_count)
         rows = table.read(basis).where(F.col("_metadata.file_size") <= small_bytes)
-        merged = in_key_ranges(rows, cluster_by, wanted) if cluster_by else in_even_files(rows, wanted)
-        with table.path.staging() as staged:
+        merged = (
+            in_key_ranges(rows, cluster_by, wanted) if cluster_by else in_even_files(rows, wanted)
+        )
+        with Staging(table.path) as staged:
             table.stage(merged, staged)
             removed, added = small, FileStats.of_staged(staged)
-            table.publish_version(staged, basis, kept)
+            table.publish_version(staged, basis, [file.file_path for file in kept])
         after = FileStats.of(table.files())
     report = CompactionReport(
         path=str(table.path),
@@ -106,7 +109,10 @@ def compact(
 
 
 def rewrite_in_key_ranges(
-    table: FolderTable, keys: Sequence[str], target_bytes: int = TARGET_BYTES, min_files: int = 8
+    table: FolderTable,
+    keys: Sequence[str],
+    target_bytes: int = TARGET_BYTES,
+    min_files: int = DEFAULT_FILES,
 ) -> None:
     """Rewrite the whole table so that its files cover consecutive ranges of ``keys``."""
     basis = table.snapshot()
@@ -115,21 +121,29 @@ def rewrite_in_key_ranges(
 
 
 def write_sized(
-    df: DataFrame, table: FolderTable, target_bytes: int = TARGET_BYTES, max_files: int | None = None
+    df: DataFrame,
+    table: FolderTable,
+    target_bytes: int = TARGET_BYTES,
+    max_files: int | None = None,
+    expected_bytes: int | None = None,
 ) -> FileStats:
-    """Replace the table by ``df`` in files of about ``target_bytes``, at most ``max_files`` of them.
+    """Replace the table by ``df`` in files of about ``target_bytes``, at most ``max_files``.
 
-    The encoded size of a result cannot be told beforehand, so it is written as it comes and
-    measured. Only if those files do not suit are they rearranged before they are published.
+    The encoded size of a result cannot be known beforehand. It is written in the files that
+    ``expected_bytes`` call for, or else as it comes, and then measured. Only if those files do not
+    suit are they rearranged before they are published.
     """
     basis = table.snapshot()
+    limit = max_files or math.inf
+    wanted = None
+    if expected_bytes is not None:
+        wanted = min(partitions_for(expected_bytes, target_bytes), limit)
+        df = df.repartition(wanted)
     with ExitStack() as stagings:
-        wanted = None
         for _ in range(_MAX_SIZING_PASSES):
-            staged = stagings.enter_context(table.path.staging())
+            staged = stagings.enter_context(Staging(table.path))
             table.stage(df, staged)
             stats = FileStats.of_staged(staged)
-            limit = max_files or math.inf
             tried, wanted = wanted, min(partitions_for(stats.total_bytes, target_bytes), limit)
             if (stats.suit(target_bytes) and stats.file_count <= limit) or wanted == tried:
                 break

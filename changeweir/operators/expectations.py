@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from changeweir.errors import ChecksFailed
@@ -136,12 +136,31 @@ class Suite:
     def verdict(self, df: DataFrame, batch_id: object = None) -> Verdict:
         """Check ``df`` as one data set."""
         (counts,) = control_rows(self._counts(df, ()), "data sets")
-        return self._verdict(batch_id, counts)
+        return self._verdict(batch_id, counts.asDict())
 
     def verdicts(self, df: DataFrame, batch_column: str) -> list[Verdict]:
         """Check each batch of ``df`` alone, all in one pass. In ascending order of batch."""
         batches = sorted(control_rows(self._counts(df, [batch_column]), "batches"))
-        return [self._verdict(counts[batch_column], counts) for counts in batches]
+        return [self._verdict(counts[batch_column], counts.asDict()) for counts in batches]
+
+    def observe(
+        self, df: DataFrame, batch_id: object = None
+    ) -> tuple[DataFrame, Callable[[], Verdict]]:
+        """Check the row rules in passing, as part of a job that reads all of ``df`` anyway.
+
+        Returns the frame for that job to use, and a function that gives the verdict after it.
+        """
+        if any(isinstance(rule, Unique) for rule in self.rules):
+            raise TypeError("Uniqueness needs a shuffle and cannot be checked in passing")
+        observation = Observation()
+        counts = [count for tally in self._tallies_for(df) for count in tally.row_counts]
+
+        def verdict() -> Verdict:
+            # Nothing is observed if the optimiser found that the job needs none of the rows.
+            observed = observation.get
+            return self._verdict(batch_id, observed) if observed else self.verdict(df, batch_id)
+
+        return df.observe(observation, F.count("*").alias("_rows"), *counts), verdict
 
     @cached_property
     def _tallies(self) -> dict[Rule, _Tally]:
@@ -153,12 +172,16 @@ class Suite:
     def _counts(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """One row per data set, with its ``_rows`` and the two counts of each rule."""
         tallies = self._tallies_for(df)
-        flags = df.select(*by, F.lit(1).alias("_rows"), *[f for t in tallies for f in t.flags])
-        repeats = [t.repeats(df, by) for t in tallies if isinstance(t.rule, Unique)]
-        sums = [F.count("_rows").alias("_rows"), *[s for t in tallies for s in t.sums]]
-        return union_all([flags, *repeats]).groupBy(*by).agg(*sums)
-
-    def _verdict(self, batch_id: object, counts: Row) -> Verdict:
+        row_counts = [count for tally in tallies for count in tally.row_counts]
+        counts = df.groupBy(*by).agg(F.count("*").alias("_rows"), *row_counts)
+        repeats = [tally.repeats(df, by) for tally in tallies if isinstance(tally.rule, Unique)]
+        if not repeats:
+            return counts
+        parts = union_all([counts, *repeats])
+        sums = [total(name).alias(name) for name in parts.columns if name not in by]
+        return parts.groupBy(*by).agg(*sums)
+
+    def _verdict(self, batch_id: object, counts: Mapping[str, int]) -> Verdict:
         outcomes = tuple(
             Outcome(tally.rule, counts[tally.checked], counts[tally.failed])
             for tally in self._tallies.values()
@@ -173,10 +196,9 @@ class _Tally:
     def __init__(self, rule: Rule, position: int):
         self.rule = rule
         self.checked, self.failed = f"_checked_{position}", f"_failed_{position}"
-        self.flags = [rule.checked().cast("int").alias(self.checked)]
+        self.row_counts = [F.count_if(rule.checked()).alias(self.checked)]
         if not isinstance(rule, Unique):
-            self.flags.append(rule.broken().cast("int").alias(self.failed))
-        self.sums = [total(name).alias(name) for name in (self.checked, self.failed)]
+            self.row_counts.append(F.count_if(rule.broken()).alias(self.failed))
 
     def repeats(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """The failures of a ``Unique`` rule: one row per repeated value, with its count."""

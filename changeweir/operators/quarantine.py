@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.operators.lookup import reference_lookup
-from changeweir.operators.rules import Holds, InSet, Rule, broken_rules
+from changeweir.operators.rules import Holds, InSet, Rule, applicable, breaks_any, broken_rules
 
 REASONS = "dq_reasons"
 IS_QUARANTINED = "is_quarantined"
@@ -17,8 +17,9 @@ CHECKED_AT = "dq_checked_at"
 
 def with_reasons(df: DataFrame, rules: Sequence[Rule], checked_at: Column) -> DataFrame:
     """Add the names of the rules that each row breaks, its quarantine flag and the check time."""
-    return df.withColumn(REASONS, broken_rules(rules)).withColumns(
-        {IS_QUARANTINED: F.size(REASONS) > 0, CHECKED_AT: checked_at}
+    rules = applicable(rules, df)
+    return df.withColumns(
+        {REASONS: broken_rules(rules), IS_QUARANTINED: breaks_any(rules), CHECKED_AT: checked_at}
     )
 
 
@@ -44,7 +45,8 @@ def recheck(
     for values in allowed:
         (column,) = values.columns
         listed = f"_listed_{column}"
-        rows = reference_lookup(rows, values.distinct().withColumn(listed, F.lit(True)), [column], "left")
+        marked = values.distinct().withColumn(listed, F.lit(True))
+        rows = reference_lookup(rows, marked, [column], "left")
         rules = [
             Holds(rule.name, column, listed, nulls_fail=rule.nulls_fail)
             if isinstance(rule, InSet) and rule.column == column

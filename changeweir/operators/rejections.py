@@ -26,13 +26,13 @@ def listing(quarantined: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sort_evenly(quarantined.select(*columns, REASONS, CHECKED_AT), F.desc(CHECKED_AT))
 
 
-def reason_breakdown(checked: DataFrame, reasons: Sequence[str]) -> DataFrame:
+def reason_breakdown(quarantined: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """The reasons that occur, most frequent first, as shares of rejected rows and of violations.
 
     A row counts under each of its reasons, so ``pct_of_rejections`` may add up to over 100.
     """
-    counts = checked.agg(
-        F.count_if(F.size(REASONS) > 0).alias("rejections"),
+    counts = quarantined.agg(
+        F.count("*").alias("rejections"),
         total(F.size(REASONS)).alias("violations"),
         F.array(*[F.count_if(_has(reason)) for reason in reasons]).alias("counts"),
     )

@@ -17,7 +17,15 @@ from pyspark.sql.types import StringType, StructType
 from changeweir.frames import control_rows, frame_of
 from changeweir.functions.rows import first_label
 from changeweir.operators.expectations import Suite
-from changeweir.operators.rules import Action, DateBetween, InSet, NotNull, Rule, broken_rules
+from changeweir.operators.rules import (
+    Action,
+    DateBetween,
+    InSet,
+    NotNull,
+    Rule,
+    breaks_any,
+    broken_rules,
+)
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +78,8 @@ def _rule_from(entry: Row, schema: StructType) -> Rule | None:
 
 def rule_statuses(df: DataFrame, book: RuleBook) -> DataFrame:
     """Each rule's counts and its ``status``: pass or fail by its own tolerance, or skipped."""
-    evaluated = Suite(book.rules).results(df).select(
+    results = Suite(book.rules).results(df)
+    evaluated = results.select(
         F.col("expectation").alias("rule_name"),
         "checked_count",
         "failed_count",
@@ -85,10 +94,7 @@ def with_routes(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The strictest action among the violated rules decides. Tolerances play no part.
     """
-
-    def violates(action: Action):
-        names = F.lit([rule.name for rule in rules if rule.action is action])
-        return F.arrays_overlap("violated_rules", names.cast("array<string>"))
-
-    route = first_label({name: violates(action) for name, action in _DIVERSIONS.items()}, KEEP)
-    return df.withColumn("violated_rules", broken_rules(rules)).withColumn("route", route)
+    diverted = {name: breaks_any(rules, action) for name, action in _DIVERSIONS.items()}
+    return df.withColumns(
+        {"violated_rules": broken_rules(rules), "route": first_label(diverted, otherwise=KEEP)}
+    )

@@ -22,6 +22,9 @@ from changeweir.operators.rules import (
     Rule,
     Unique,
 )
+from changeweir.sources.latest_table import LatestTable
+from changeweir.sources.paths import SharedPath
+from changeweir.sources.tables import FolderTable
 
 KEY = "party_key"
 CHANGES = ChangeSpec(
@@ -134,3 +137,8 @@ def layers(
         derived={"dob_date": strict_date(F.col("dob"))},
         watched=row_expectations(today),
     )
+
+
+def curated_table(path: SharedPath, schema: str = CHANGE_SCHEMA) -> LatestTable:
+    """The table at ``path`` that keeps the latest change of each party."""
+    return LatestTable(FolderTable(path, schema), CHANGES.keys, CHANGES.order)

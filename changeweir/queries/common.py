@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from changeweir import party
 from changeweir.functions.times import moment
 from changeweir.operators.layers import derive_layers
-from changeweir.sources.datasets import read_dataset
+from changeweir.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from changeweir.sources.scratch import scratch_folder
+from changeweir.sources.tables import FolderTable
 
 # The queries run on a fixed date, so that their results can be repeated.
 TODAY = date(2024, 12, 31)
@@ -27,6 +29,13 @@ def read_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "party_curated")
 
 
+def working_table(spark: SparkSession, data_dir: str, name: str) -> FolderTable:
+    """A table that starts as the data set ``name`` and can be written without touching it."""
+    table = FolderTable(scratch_folder(spark, name), SCHEMAS[name])
+    table.adopt(dataset_path(spark, data_dir, name))
+    return table
+
+
 def layers_checked_on_arrival(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The log's quality layers, as if each row had been checked when it arrived, or else today."""
     checked_at = F.coalesce("ingested_at", moment(TODAY))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from changeweir import party
 from changeweir.jobs import csv_ingest
 from changeweir.operators.preflight import drop_readiness
+from changeweir.plans.sizing import DEFAULT_FILES
 from changeweir.queries.common import CHANGE_COLUMNS, KEEP_LATEST, date_in
 from changeweir.sources.csv_records import header_of
 from changeweir.sources.datasets import read_dataset
 from changeweir.sources.day_folders import DayFolders
-from changeweir.sources.latest_table import LatestTable
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.replay import restore_csv_drops
 from changeweir.sources.scratch import scratch_folder
@@ -79,7 +79,7 @@ GROUP BY drop_date
 
 
 def bulk_csv_ingest_job(
-    spark: SparkSession, data_dir: str, files: int = csv_ingest.DEFAULT_FILES
+    spark: SparkSession, data_dir: str, files: int = DEFAULT_FILES
 ) -> DataFrame:
     """Load each day's CSV files into a raw table, all or nothing, and return that table."""
     folder = scratch_folder(spark, "bulk-csv")
@@ -113,8 +113,7 @@ SELECT drop_date, file_name, line_no, line_text, problem FROM {_RECORDS} WHERE p
 def csv_to_curated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV drops through raw table and quarantine, and return the curated table."""
     folder = scratch_folder(spark, "csv-to-curated")
-    storage = FolderTable(folder / "curated", party.CSV_SCHEMA)
-    curated = LatestTable(storage, party.CHANGES.keys, party.CHANGES.order)
+    curated = party.curated_table(folder / "curated", party.CSV_SCHEMA)
     csv_ingest.curate_drops(
         _restored_drops(folder, data_dir),
         party.CSV_SCHEMA,

@@ -11,16 +11,24 @@ from changeweir.jobs.maintenance import rewrite_in_key_ranges, write_sized
 from changeweir.operators import layout
 from changeweir.operators.states import current_state
 from changeweir.party import CHANGE_SCHEMA, CHANGES
-from changeweir.plans import maintenance
-from changeweir.plans.sizing import TARGET_BYTES, size_daily_loads
-from changeweir.queries.common import read_deltas
-from changeweir.sources.datasets import read_dataset
+from changeweir.plans import maintenance, sizing
+from changeweir.plans.sizing import DEFAULT_FILES, TARGET_BYTES
+from changeweir.queries.common import read_deltas, working_table
+from changeweir.sources.datasets import dataset_path, read_dataset
 from changeweir.sources.scratch import scratch_folder
 from changeweir.sources.tables import FolderTable
 
 
-def key_clustered_append(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
-    """Append the log to a raw table in at most ``files`` files; return each key with its file."""
+def _log_bytes(spark: SparkSession, data_dir: str) -> int:
+    return dataset_path(spark, data_dir, "party_deltas").size()
+
+
+def key_clustered_append(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Append the log to a raw table in at most ``files`` files; return each key with its file.
+
+    By default there are 8, or as many as a larger log needs.
+    """
+    files = files or max(DEFAULT_FILES, sizing.partitions_for(_log_bytes(spark, data_dir)))
     raw = FolderTable(scratch_folder(spark, "raw"), CHANGE_SCHEMA)
     clustered = layout.clustered_by_key(read_deltas(spark, data_dir), CHANGES.keys, files)
     raw.append(clustered, "party_deltas")
@@ -30,20 +38,23 @@ def key_clustered_append(spark: SparkSession, data_dir: str, files: int = 8) ->
 def key_range_rewrite(
     spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES
 ) -> DataFrame:
-    """Rewrite the raw table into files of consecutive key ranges; return its rows with ``file_no``."""
-    raw = FolderTable(scratch_folder(spark, "raw"), CHANGE_SCHEMA)
-    raw.append(read_deltas(spark, data_dir), "party_deltas")
+    """Rewrite the log into files of consecutive key ranges; return its rows with ``file_no``."""
+    raw = working_table(spark, data_dir, "party_deltas")
     rewrite_in_key_ranges(raw, CHANGES.keys, target_bytes)
     return raw.read().withColumn("file_no", layout.file_number())
 
 
 def sized_curated_write(
-    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target_bytes: int = TARGET_BYTES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Write the curated table in files of about ``target_bytes``, and describe what was written."""
     curated = FolderTable(scratch_folder(spark, "curated"), CHANGE_SCHEMA)
-    latest = current_state(read_deltas(spark, data_dir), CHANGES)
-    stats = write_sized(latest, curated, target_bytes, max_files)
+    deltas = read_deltas(spark, data_dir)
+    expected = sizing.deduplicated_bytes(deltas, CHANGES.keys, _log_bytes(spark, data_dir))
+    stats = write_sized(current_state(deltas, CHANGES), curated, target_bytes, max_files, expected)
     return frame_of(
         spark,
         [(curated.read().count(), *astuple(stats))],
@@ -108,7 +119,7 @@ FROM ranges AS own
 
 def load_sizing_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that each table's daily load needs, and whether it could be broadcast."""
-    return size_daily_loads(read_dataset(spark, data_dir, "lake_files"))
+    return sizing.size_daily_loads(read_dataset(spark, data_dir, "lake_files"))
 
 
 LOAD_SIZING_BY_VOLUME_SQL = """

@@ -11,18 +11,17 @@ from changeweir.jobs.curate import curate, merge_newest, merge_repeatedly
 from changeweir.operators.arrivals import daily_load_effects
 from changeweir.operators.lookup import reference_lookup
 from changeweir.operators.merge import compare_with_stored, preview_merge
-from changeweir.party import CHANGE_SCHEMA, CHANGES
+from changeweir.party import CHANGE_SCHEMA, CHANGES, curated_table
 from changeweir.queries.common import (
     CHANGE_COLUMNS,
     CURRENT_PARTIES,
     KEEP_LATEST,
     read_curated,
     read_deltas,
+    working_table,
 )
 from changeweir.sources.catalog import CatalogTable, temporary_views
 from changeweir.sources.datasets import read_dataset
-from changeweir.sources.latest_table import LatestTable
-from changeweir.sources.paths import SharedPath
 from changeweir.sources.scratch import scratch_folder
 from changeweir.sources.tables import FolderTable
 
@@ -41,12 +40,6 @@ def _curate_by_name(spark: SparkSession, data_dir: str, stored: DataFrame | None
         target.forget()
 
 
-def _working_copy_of_curated(folder: SharedPath, data_dir: str) -> FolderTable:
-    table = FolderTable(folder / "curated", CHANGE_SCHEMA)
-    table.replace(read_curated(folder.spark, data_dir))
-    return table
-
-
 def curate_first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the curated table from the log, checking it before it becomes visible."""
     return _curate_by_name(spark, data_dir, stored=None)
@@ -70,7 +63,7 @@ SELECT * FROM party_curated ANTI JOIN source USING (party_key)
 
 def merge_idempotency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge twice and compare the stored table before and after each run, in both directions."""
-    target = _working_copy_of_curated(scratch_folder(spark, "merge"), data_dir)
+    target = working_table(spark, data_dir, "party_curated")
     return merge_repeatedly(read_deltas(spark, data_dir), target, CHANGES)
 
 
@@ -88,9 +81,8 @@ SELECT 2, count(*), count(*), 0, 0 FROM merged
 
 def upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into the stored curated table so that no older record replaces a newer one."""
-    folder = scratch_folder(spark, "upsert")
-    target = _working_copy_of_curated(folder, data_dir)
-    keyless = FolderTable(folder / "keyless", CHANGE_SCHEMA)
+    target = working_table(spark, data_dir, "party_curated")
+    keyless = FolderTable(scratch_folder(spark, "keyless"), CHANGE_SCHEMA)
     merge_newest(read_deltas(spark, data_dir), target, keyless, CHANGES, "party_deltas")
     return target.read()
 
@@ -137,7 +129,7 @@ FROM compared
 def backfill_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a curated table from the log, and report what each arrival day did to it."""
     deltas, folder = read_deltas(spark, data_dir), scratch_folder(spark, "backfill")
-    curated = LatestTable(FolderTable(folder / "curated", CHANGE_SCHEMA), CHANGES.keys, CHANGES.order)
+    curated = curated_table(folder / "curated")
     backfill(deltas, curated, FolderTable(folder / "progress", PROGRESS_SCHEMA), CHANGES)
     return daily_load_effects(deltas, CHANGES)
 

@@ -116,7 +116,7 @@ WHERE is_quarantined
 
 def rejection_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for quarantine, ranked by how many rejected records have them."""
-    return rejections.reason_breakdown(_enriched(spark, data_dir), _REASON_NAMES)
+    return rejections.reason_breakdown(_quarantined(spark, data_dir), _REASON_NAMES)
 
 
 REJECTION_REASON_BREAKDOWN_SQL = f"""

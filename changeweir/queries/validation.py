@@ -15,7 +15,7 @@ from changeweir.jobs.admission import (
     record_verdicts,
     with_stored_counts,
 )
-from changeweir.jobs.ingestion_run import run_ingestion
+from changeweir.jobs.ingestion_run import REPORT_SCHEMA, run_ingestion
 from changeweir.jobs.soft_metrics import emit_soft_metrics
 from changeweir.operators.expectations import Suite, Verdict
 from changeweir.queries.common import (
@@ -187,9 +187,15 @@ FROM (
 
 
 def scheduled_ingestion_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take each batch of the feed through pre-flight, gate, quality layers and reconciliation."""
+    """Take each batch of the feed through pre-flight, gate, quality layers and reconciliation.
+
+    Every batch is one run, so a feed without batches has no runs to report.
+    """
+    feed = read_dataset(spark, data_dir, "party_feed", as_stored=True)
+    if feed.isEmpty():
+        return frame_of(spark, [], REPORT_SCHEMA)
     return run_ingestion(
-        read_dataset(spark, data_dir, "party_feed", as_stored=True),
+        feed,
         party.FEED_SCHEMA,
         party.expectation_suite(TODAY),
         party.layers(TODAY, moment(TODAY), carry=[BATCH_ID]),

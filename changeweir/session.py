@@ -1,31 +1,39 @@
-"""A Spark session for running the jobs on their own. Library functions accept any session."""
+"""Sessions and their settings. Library functions accept any session and leave it as it was."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
 from changeweir.plans.sizing import session_settings
 
-# Streams that remember every change they have seen outgrow the heap; RocksDB keeps state on disk.
-_STREAM_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def job_session(
-    name: str, input_bytes: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session with the recommended settings wherever the cluster and ``settings`` name none."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    recommended = {"spark.sql.session.timeZone": "UTC", **session_settings(input_bytes)}
-    chosen = spark.conf.getAll
-    for key, value in {**recommended, **_STREAM_STATE}.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
+_settings_lock = RLock()
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+def job_session(name: str, input_bytes: int | None = None) -> SparkSession:
+    """A session with the recommended settings wherever the cluster has named none."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **session_settings(input_bytes)})
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a short block, those of the ``settings`` that the session leaves open."""
+    with _settings_lock:
+        applied = _set_where_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changeweir.frames import control_rows
+from changeweir.functions.rows import all_of
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import Audit, FolderTable
 
@@ -16,7 +19,7 @@ def _sql_text(value: str) -> str:
 
 
 class CatalogTable:
-    """An external Parquet table that is replaced by pointing its name at a new folder.
+    """A named table. One in plain Parquet is replaced by pointing its name at a new folder.
 
     The name moves only when the new folder is complete, so readers see the old rows or the new
     ones. The folders lie in ``storage``, by default beside the session's other tables. One job at
@@ -35,14 +38,27 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def is_plain_parquet(self) -> bool:
+        """False for another format or layout, which would be unreadable at a new location."""
+        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+        details = {row.col_name: row.data_type for row in control_rows(description, "properties")}
+        laid_out = "# Partition Information" in details or "Num Buckets" in details
+        return not laid_out and details.get("Provider", "").lower() == "parquet"
+
+    def merge_in_place(self, source: DataFrame, keys: Sequence[str]) -> None:
+        """Update matched rows and insert the others with MERGE, if the table's format has it."""
+        same_key = all_of(F.col(f"{self.name}.{key}") == F.col(f"_source.{key}") for key in keys)
+        merge = source.alias("_source").mergeInto(self.name, same_key)
+        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
     def replace(self, df: DataFrame, audit: Audit | None = None) -> None:
         """Create the table with the rows of ``df``, or put them in the place of all its rows."""
         existed = self.exists()
-        if existed:
-            self._require_plain_parquet()
+        if existed and not self.is_plain_parquet():
+            raise ValueError(f"{self.name} is not a Parquet table without partitions or buckets")
         versions = FolderTable(self.storage, self.read().schema if existed else df.schema)
         versions.replace(df, audit=audit)
-        location = (self.storage / versions.snapshot().rewritten[0]).qualified()
+        location = versions.snapshot().rewritten[0].qualified()
         if existed:
             statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_sql_text(location)}"
             self.spark.sql(statement, {"name": self.name})
@@ -55,14 +71,6 @@ class CatalogTable:
         if self.exists() and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
 
-    def _require_plain_parquet(self) -> None:
-        """A table of another format or layout would be unreadable at the new location."""
-        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        details = {row.col_name: row.data_type for row in description.collect()}
-        laid_out = "# Partition Information" in details or "Num Buckets" in details
-        if laid_out or details.get("Provider", "").lower() != "parquet":
-            raise ValueError(f"{self.name} is not a Parquet table without partitions or buckets")
-
 
 @contextmanager
 def temporary_views(frames: Mapping[str, DataFrame]) -> Iterator[None]:

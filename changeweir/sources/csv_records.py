@@ -9,7 +9,7 @@ if the line has too few or too many fields, else the name of its first unreadabl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from changeweir.functions.times import strict_date, strict_timestamp
 
 HEADER_LINE = 1
 
+_FIELDS = "_fields"
 _UNSPLIT = "_unsplit_line"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
@@ -48,9 +49,8 @@ def parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """Read the records in a table of lines, which has at least ``line_no`` and ``line_text``."""
     schema = as_struct(schema)
     fields = F.from_csv("line_text", _as_text(schema).toDDL(), _READING)
-    split = lines.where(is_record_line()).withColumn("_fields", fields)
-    texts = {name: split["_fields"][name] for name in _as_text(schema).names}
-    return split.select(*lines.columns, *_typed_columns(texts, schema))
+    split = lines.where(is_record_line()).withColumn(_FIELDS, fields)
+    return _with_values(split, schema).drop(_FIELDS)
 
 
 def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType | str) -> DataFrame:
@@ -62,15 +62,14 @@ def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType
     schema = as_struct(schema)
     # With pruning, the reader would overlook surplus fields unless a query needed every column.
     reader = spark.read.options(header=True, columnPruning=False, recursiveFileLookup=True)
-    split = reader.options(**_READING).schema(_as_text(schema)).csv([str(path) for path in paths])
-    line = F.coalesce(F.col(_UNSPLIT), F.to_csv(F.struct(*schema.names), _DIALECT))
-    texts = {name: split[name] for name in split.columns}
-    return split.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        F.when(_problem(texts, schema).isNotNull(), line).alias("line_text"),
-        *_typed_columns(texts, schema),
+    texts = reader.options(**_READING).schema(_as_text(schema)).csv([str(path) for path in paths])
+    split = texts.select(
+        "_metadata.file_path", "_metadata.file_name", F.struct(*texts.columns).alias(_FIELDS)
     )
+    fields = F.col(_FIELDS)
+    line = F.coalesce(fields[_UNSPLIT], F.to_csv(fields.dropFields(_UNSPLIT), _DIALECT))
+    records = _with_values(split, schema)
+    return records.withColumn("line_text", F.when(F.isnotnull("problem"), line)).drop(_FIELDS)
 
 
 def _as_text(schema: StructType) -> StructType:
@@ -87,15 +86,14 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _problem(texts: Mapping[str, Column], schema: StructType) -> Column:
+def _with_values(split: DataFrame, schema: StructType) -> DataFrame:
+    """Add the schema's columns and ``problem`` to rows that have their fields as text."""
+    fields = F.col(_FIELDS)
+    values = {field.name: _typed(fields[field.name], field.dataType) for field in schema}
     unreadable = {
-        field.name: texts[field.name].isNotNull() & _typed(texts[field.name], field.dataType).isNull()
+        field.name: fields[field.name].isNotNull() & F.isnull(field.name)
         for field in schema
         if not isinstance(field.dataType, StringType)
     }
-    return first_label({"field_count": texts[_UNSPLIT].isNotNull(), **unreadable})
-
-
-def _typed_columns(texts: Mapping[str, Column], schema: StructType) -> list[Column]:
-    values = [_typed(texts[field.name], field.dataType).alias(field.name) for field in schema]
-    return [*values, _problem(texts, schema).alias("problem")]
+    problem = first_label({"field_count": fields[_UNSPLIT].isNotNull(), **unreadable})
+    return split.withColumns(values).withColumn("problem", problem)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
 
@@ -80,20 +80,25 @@ class SharedPath:
     def set_modified_ms(self, millis: int) -> None:
         self._fs.setTimes(self._path, millis, -1)
 
-    @contextmanager
-    def staging(self) -> Iterator[SharedPath]:
-        """A new path in this folder that Spark's readers pass over.
 
-        Whatever has not been published from it when the block ends is removed.
-        """
-        staged = self / f"_staging-{uuid4().hex}"
-        try:
-            yield staged
-        finally:
-            staged._fs.delete(staged._path, True)
+class Staging(SharedPath):
+    """A new path in ``folder`` that Spark's readers pass over, for use in a ``with`` block.
+
+    Whatever has not been published from it when the block ends is removed. The name is always
+    made up here, so no path but one of this run's own is ever moved or removed.
+    """
+
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder.spark, folder / f"_staging-{uuid4().hex}")
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._fs.delete(self._path, True)
 
-    def publish_as(self, target: SharedPath) -> bool:
-        """Give this staged path its final name in one rename. False if the name is taken.
+    def publish_as(self, target: SharedPath, part: str | None = None) -> bool:
+        """Give what was staged, or its subfolder ``part``, a final name. False if it is taken.
 
         Of several writers that race for a name exactly one wins. Hadoop moves a folder *into*
         a target that exists, so the folder travels under a hidden name of its own: a loser's
@@ -101,17 +106,18 @@ class SharedPath:
         """
         if target.exists():
             return False
+        source = self / part if part else self
         parent = SharedPath(self.spark, target._path.getParent().toString())
         self._fs.mkdirs(parent._path)
-        with parent.staging() as hidden:
-            if not self._fs.rename(self._path, hidden._path):
-                raise OSError(f"Could not move {self} to {hidden}")
+        with Staging(parent) as hidden:
+            if not self._fs.rename(source._path, hidden._path):
+                raise OSError(f"Could not move {source} to {hidden}")
             moved = self._fs.rename(hidden._path, target._path)
             if not moved and not target.exists():
                 raise OSError(f"Could not move {hidden} to {target}")
             stranded = target / hidden.name
             if stranded.exists():
-                self._fs.delete(stranded._path, True)
+                self._fs.rename(stranded._path, hidden._path)
                 return False
             return moved
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from changeweir.errors import WriteConflict
 from changeweir.frames import as_struct, frame_of
-from changeweir.sources.paths import SharedPath, parquet_files
+from changeweir.sources.paths import SharedPath, Staging, parquet_files
 
 Change = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
@@ -35,21 +35,25 @@ def _load_folder(load_id: object) -> str:
     return _LOAD + quote(str(load_id), safe="")
 
 
+def _in_schema(schema: StructType) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in schema]
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """What a ``FolderTable`` consisted of at one moment, as paths relative to the table.
+    """What a ``FolderTable`` consisted of at one moment.
 
     ``rewritten`` holds the newest version, ``appended`` the loads that came after it, and
     ``loads`` every load that the table has ever taken.
     """
 
     version: int
-    rewritten: tuple[str, ...]
-    appended: tuple[str, ...]
+    rewritten: tuple[SharedPath, ...]
+    appended: tuple[SharedPath, ...]
     loads: frozenset[str]
 
     @property
-    def parts(self) -> tuple[str, ...]:
+    def parts(self) -> tuple[SharedPath, ...]:
         return self.rewritten + self.appended
 
 
@@ -71,22 +75,23 @@ class FolderTable:
         parts = cls(path, StructType()).snapshot().parts
         if not parts:
             raise FileNotFoundError(f"No table at {path}")
-        return cls(path, path.spark.read.parquet(str(path / parts[0])).schema)
+        reader = path.spark.read.option("recursiveFileLookup", True)
+        return cls(path, reader.parquet(*map(str, parts)).schema)
 
     def snapshot(self) -> Snapshot:
         names = self.path.names()
         loads = [name for name in names if name.startswith(_LOAD)]
         versions = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
         if not versions:
-            return Snapshot(0, (), tuple(loads), frozenset(loads))
-        newest = f"{_VERSION}{max(versions)}"
-        basis_file = self.path / newest / _BASIS
+            return Snapshot(0, (), tuple(self.path / name for name in loads), frozenset(loads))
+        newest = self.path / f"{_VERSION}{max(versions)}"
+        basis_file = newest / _BASIS
         basis = json.loads(basis_file.read_text()) if basis_file.exists() else {}
         absorbed = frozenset(basis.get("loads", ()))
         return Snapshot(
             version=max(versions),
-            rewritten=(newest, *basis.get("kept_files", ())),
-            appended=tuple(name for name in loads if name not in absorbed),
+            rewritten=(newest, *map(self._locate, basis.get("kept", ()))),
+            appended=tuple(self.path / name for name in loads if name not in absorbed),
             loads=absorbed.union(loads),
         )
 
@@ -103,7 +108,7 @@ class FolderTable:
     def read_loads(self, load_ids: Iterable[object]) -> DataFrame:
         """The rows that the given loads brought, without touching the rest of the table."""
         wanted = {_load_folder(load_id) for load_id in load_ids}
-        return self._scan([name for name in self.path.names(_LOAD) if name in wanted])
+        return self._scan([self.path / name for name in self.path.names(_LOAD) if name in wanted])
 
     def loads_pattern(self) -> SharedPath:
         """A glob for the appended loads. A stream on it is not disturbed by rewrites."""
@@ -111,15 +116,26 @@ class FolderTable:
 
     def files(self, snapshot: Snapshot | None = None) -> DataFrame:
         """``file_path`` and ``size_bytes`` of the table's data files."""
-        parts = (snapshot or self.snapshot()).parts
-        return parquet_files(self.spark, [self.path / part for part in parts])
+        return parquet_files(self.spark, (snapshot or self.snapshot()).parts)
 
     def superseded(self) -> list[str]:
         """The folders that no new read needs, for a retention policy to remove in its own time."""
         names = self.path.names(_LOAD) + self.path.names(_VERSION)
-        needed = {part.partition("/")[0] for part in self.snapshot().parts}
+        parts = [str(part).removeprefix(f"{self.path}/") for part in self.snapshot().parts]
+        needed = {part.partition("/")[0] for part in parts}
         return [str(self.path / name) for name in names if name not in needed]
 
+    def adopt(self, files: SharedPath) -> None:
+        """Start a new table from Parquet files that lie elsewhere, without copying them.
+
+        They are only ever read, and must stay as they are until the table has been rewritten.
+        """
+        basis = self.snapshot()
+        if basis.parts:
+            raise FileExistsError(f"There is already a table at {self.path}")
+        with Staging(self.path) as staged:
+            self.publish_version(staged, basis, [files.qualified()])
+
     def append(self, df: DataFrame, load_id: object = None, audit: Audit | None = None) -> bool:
         """Add ``df`` as one load. False, and nothing is written, if the table has that load.
 
@@ -130,7 +146,7 @@ class FolderTable:
             load_id = uuid4().hex
         elif self.has_load(load_id):
             return False
-        with self.path.staging() as staged:
+        with Staging(self.path) as staged:
             self.stage(df, staged, audit)
             return staged.publish_as(self.path / _load_folder(load_id))
 
@@ -145,23 +161,25 @@ class FolderTable:
         """
         known = self.snapshot().loads
         added = []
-        with self.path.staging() as staged:
-            rows = df.select(*self._columns(), load_id.cast("string").alias("load"))
+        with Staging(self.path) as staged:
+            rows = df.select(*_in_schema(self.schema), load_id.cast("string").alias("load"))
             rows.write.partitionBy("load").parquet(str(staged))
             for name in staged.names(_LOAD):
                 identity = unquote(name.removeprefix(_LOAD))
                 folder = _load_folder(identity)
-                if folder not in known and (staged / name).publish_as(self.path / folder):
+                if folder not in known and staged.publish_as(self.path / folder, name):
                     added.append(identity)
         return added
 
-    def replace(self, df: DataFrame, basis: Snapshot | None = None, audit: Audit | None = None):
+    def replace(
+        self, df: DataFrame, basis: Snapshot | None = None, audit: Audit | None = None
+    ) -> None:
         """Put ``df`` in the place of everything in ``basis``, by default the whole table.
 
         Loads appended since ``basis`` stay. A rewrite since then raises ``WriteConflict``.
         """
         basis = basis or self.snapshot()
-        with self.path.staging() as staged:
+        with Staging(self.path) as staged:
             self.stage(df, staged, audit)
             self.publish_version(staged, basis)
 
@@ -175,34 +193,41 @@ class FolderTable:
                 if attempt == MAX_UPDATE_ATTEMPTS:
                     raise
 
-    def stage(self, df: DataFrame, staged: SharedPath, audit: Audit | None = None) -> None:
+    def stage(self, df: DataFrame, staged: Staging, audit: Audit | None = None) -> None:
         """Write ``df`` in the table's schema to a staging path, one file per partition."""
-        df.select(*self._columns()).write.option("maxRecordsPerFile", 0).parquet(str(staged))
+        rows = df.select(*_in_schema(self.schema))
+        rows.write.option("maxRecordsPerFile", 0).parquet(str(staged))
         if audit:
             audit(self.read_staged(staged))
 
-    def read_staged(self, staged: SharedPath) -> DataFrame:
-        return self._scan([f"{staged.name}/*.parquet"])
+    def read_staged(self, staged: Staging) -> DataFrame:
+        return self._scan([staged / "*.parquet"])
 
     def publish_version(
-        self, staged: SharedPath, basis: Snapshot, kept_files: Sequence[str] = ()
+        self, staged: Staging, basis: Snapshot, kept: Sequence[str] = (), part: str | None = None
     ) -> None:
-        """Make staged files, with the ``kept_files`` of ``basis``, the version that follows it."""
-        if basis.loads or kept_files:
-            relative = ["/".join(path.split("/")[-2:]) for path in kept_files]
-            record = {"loads": sorted(basis.loads), "kept_files": relative}
-            (staged / _BASIS).write_text(json.dumps(record))
-        if not staged.publish_as(self.path / f"{_VERSION}{basis.version + 1}"):
+        """Make the staged files, or those in ``part``, the version that follows ``basis``.
+
+        The files at the qualified paths in ``kept`` belong to it as well and stay where they are.
+        """
+        if basis.loads or kept:
+            own = f"{self.path.qualified()}/"
+            record = {"loads": sorted(basis.loads), "kept": [k.removeprefix(own) for k in kept]}
+            ((staged / part if part else staged) / _BASIS).write_text(json.dumps(record))
+        following = self.path / f"{_VERSION}{basis.version + 1}"
+        # Retention may have freed the following name, so winning it is not proof enough.
+        if self.snapshot().version != basis.version or not staged.publish_as(following, part):
             raise WriteConflict(f"{self.path} has moved on from version {basis.version}")
 
-    def _columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self.schema]
+    def _locate(self, kept: str) -> SharedPath:
+        """The table's own files are noted relative to it, and only adopted ones with a scheme."""
+        return SharedPath(self.spark, kept) if ":" in kept else self.path / kept
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[SharedPath]) -> DataFrame:
         if not parts:
             return frame_of(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[str(self.path / part) for part in parts])
+        return reader.parquet(*map(str, parts))
 
 
 class PartitionedTable:
@@ -221,7 +246,7 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The folders of the current version of each partition."""
         tables = [self._partition(name) for name in self.path.names(f"{self.column}=")]
-        return [str(table.path / part) for table in tables for part in table.snapshot().parts]
+        return [str(part) for table in tables for part in table.snapshot().parts]
 
     def read(self) -> DataFrame:
         folders = self.partitions()
@@ -236,13 +261,12 @@ class PartitionedTable:
 
     def overwrite_partitions(self, df: DataFrame) -> list[str]:
         """Replace the partitions that ``df`` has rows for and return their values as text."""
-        with self.path.staging() as staged:
-            rows = df.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-            rows.write.partitionBy(self.column).parquet(str(staged))
+        with Staging(self.path) as staged:
+            df.select(*_in_schema(self.schema)).write.partitionBy(self.column).parquet(str(staged))
             names = staged.names(f"{self.column}=")
             for name in names:
                 partition = self._partition(name)
-                partition.publish_version(staged / name, partition.snapshot())
+                partition.publish_version(staged, partition.snapshot(), part=name)
         return [name.partition("=")[2] for name in names]
 
     def update_partition(self, value: object, change: Change) -> None:

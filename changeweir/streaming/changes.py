@@ -54,7 +54,9 @@ def start_dropping_redeliveries(
     def append(batch: Batch) -> None:
         output.append(batch.rows, batch.load_id)
 
-    return start_stream(first_sightings, append, options, "update", keep_batch=True)
+    return start_stream(
+        first_sightings, append, options, "update", keep_batch=True, large_state=True
+    )
 
 
 def hourly_rate_table(path: SharedPath) -> LatestTable:

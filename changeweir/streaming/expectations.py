@@ -30,17 +30,23 @@ def start_expectations(
     """
     if quarantining := [rule.name for rule in rules if rule.action is Action.QUARANTINE]:
         raise ValueError(f"This stream has no quarantine table for the rules {quarantining}")
-    critical = [rule for rule in rules if rule.action is Action.FAIL]
-    suite = Suite(rules if metrics else critical)
+    critical = Suite(rule for rule in rules if rule.action is Action.FAIL)
+    counted = Suite(rules)
 
     def write(batch: Batch) -> None:
-        if suite.rules:
-            verdict = suite.verdict(batch.rows, batch.batch_id)
-            verdict.only(critical).enforce()
-            if metrics:
-                metrics.append_rows(verdict.result_rows(), batch.load_id)
-        dropped = breaks_any(applicable(rules, batch.rows), Action.DROP)
-        output.append(batch.rows.where(~dropped), batch.load_id)
+        if critical.rules:
+            critical.verdict(batch.rows, batch.batch_id).enforce()
+        kept = ~breaks_any(applicable(rules, batch.rows), Action.DROP)
+        if metrics is None:
+            output.append(batch.rows.where(kept), batch.load_id)
+            return
+        rows, verdict = counted.observe(batch.rows, batch.batch_id)
+
+        def store_counts(_: DataFrame) -> None:
+            metrics.append_rows(verdict().result_rows(), batch.load_id)
+
+        # The counts come with the write, and are stored before its rows become visible.
+        output.append(rows.where(kept), batch.load_id, audit=store_counts)
 
     return start_stream(source, write, options)
 

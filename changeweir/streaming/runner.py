@@ -11,11 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeweir.errors import DataRefused
 from changeweir.frames import cached, control_rows
+from changeweir.session import default_settings
 from changeweir.sources.batch_feed import BatchFeed
 from changeweir.sources.paths import SharedPath
 
 Source = DataFrame | BatchFeed
 
+# A stream that remembers every change it has seen outgrows the heap; RocksDB keeps state on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -68,12 +78,14 @@ def start_stream(
     options: StreamOptions,
     output_mode: str = "append",
     keep_batch: bool = False,
+    large_state: bool = False,
 ) -> RunningStream:
     """Start calling ``handle`` for each batch of ``source`` that has rows, without blocking.
 
     With ``keep_batch`` each batch is computed once, in full, before ``handle`` sees it. A stateful
     source needs that: Spark saves a partition's state only when all its rows have been read, and
-    a handler that recognises a retried batch reads none.
+    a handler that recognises a retried batch reads none. With ``large_state`` the state is kept
+    on disk, unless the session has chosen a state store itself.
     """
     refusals: list[DataRefused] = []
 
@@ -104,11 +116,11 @@ def start_stream(
             raise
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(remembering_refusals)
         .outputMode(output_mode)
         .option("checkpointLocation", str(options.checkpoint))
         .trigger(**trigger)
-        .start()
     )
-    return RunningStream(query, refusals)
+    with default_settings(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+        return RunningStream(writer.start(), refusals)

@@ -11,14 +11,10 @@ import pytest
 import changeweir.queries
 from changeweir.errors import DataRefused
 from changeweir.frames import side_by_side
-from changeweir.queries import merges, validation
+from changeweir.queries import merges
 from tests.support import assert_matches_sql
 
-REFUSE_EMPTY_INPUT = [
-    merges.curate_first_load_job,
-    merges.curate_merge_job,
-    validation.scheduled_ingestion_run_job,
-]
+REFUSE_EMPTY_INPUT = [merges.curate_first_load_job, merges.curate_merge_job]
 
 
 def queries_with_sql():
