@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}"
 _ISO_LOCAL = rf"{_DATE}T{_CLOCK}(\.\d+)?"
@@ -44,7 +46,12 @@ def moment(value: date | datetime) -> Column:
 
 def in_utc(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, as a zoneless time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(date(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+
+
+def epoch_millis(time: str) -> Column:
+    """The milliseconds from 1970 to a zoneless UTC time column."""
+    return F.timestamp_diff("MILLISECOND", moment(_EPOCH), time)
 
 
 def day_of(time: str) -> Column:
