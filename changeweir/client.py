@@ -6,14 +6,17 @@ DAY = "ingestion_date"
 # Ranks the rows of a client that occurs more than once in an extract.
 RECORD_ORDER = ("updated_at", "client_name", "country", "segment", "balance")
 
-_RECORD = (
-    "client_name string, country string, segment string, balance decimal(16,2), "
-    "updated_at timestamp_ntz"
-)
-EXTRACT_SCHEMA = f"client_id bigint, {_RECORD}"
-TABLE_SCHEMA = (
-    f"client_id bigint, ingestion_date date, {_RECORD}, ingestion_ts timestamp_ntz, run_id string"
+EXTRACT_SCHEMA = (
+    "client_id bigint, client_name string, country string, segment string, "
+    "balance decimal(16,2), updated_at timestamp_ntz"
 )
 
+# What a run adds to each row that it loads.
+STAMP_SCHEMA = f"{DAY} date, ingestion_ts timestamp_ntz, run_id string"
+
 # The party columns under which client columns are checked by the party rules.
-AS_PARTY_COLUMNS = {"client_id": "party_key", "client_name": "name", "updated_at": "source_updated_at"}
+AS_PARTY_COLUMNS = {
+    "client_id": "party_key",
+    "client_name": "name",
+    "updated_at": "source_updated_at",
+}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeweir.changes import ChangeSpec
 from changeweir.frames import control_rows
 from changeweir.functions.rows import all_present
-from changeweir.functions.times import day_of, moment
+from changeweir.functions.times import day_of
 from changeweir.sources.latest_table import LatestTable
 from changeweir.sources.tables import FolderTable
 
@@ -40,11 +40,7 @@ def backfill(
     for start in range(0, len(due), days_per_step):
         step = due[start : start + days_per_step]
         dates = [row.load_date for row in step]
-        # The range, unlike the list of dates, lets Parquet skip the files of other days.
-        in_range = F.col(spec.arrived_at).between(
-            moment(dates[0]), moment(datetime.combine(dates[-1], time.max))
-        )
-        curated.merge(dated.where(in_range & day.isin(dates)))
+        curated.merge(dated.where(day.isin(dates)))
         progress.append_rows(step)
         log.info("Backfilled %s through %s", dates[0], dates[-1])
     curated.fold()

@@ -6,15 +6,16 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeweir import client
-from changeweir.frames import union_all
+from changeweir.frames import as_struct, union_all
 from changeweir.functions.counts import total
 from changeweir.functions.rows import all_present, first_label
 from changeweir.functions.times import moment
-from changeweir.operators.latest import latest_per_key
+from changeweir.operators.latest import latest_per_key, ranked_row
 from changeweir.operators.lookup import reference_lookup
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.paths import SharedPath
@@ -51,9 +52,16 @@ class RunCounts:
     target_total_count: int
 
 
-def client_table(path: SharedPath) -> PartitionedTable:
-    """The client table at ``path``. It comes into being with its first load."""
-    return PartitionedTable(path, client.TABLE_SCHEMA, client.DAY)
+def client_table(
+    path: SharedPath, extract_schema: StructType | str = client.EXTRACT_SCHEMA
+) -> PartitionedTable:
+    """The table at ``path`` for extracts of any schema that has a client id.
+
+    It comes into being with its first load.
+    """
+    extract, (day, *run) = as_struct(extract_schema), as_struct(client.STAMP_SCHEMA)
+    record = [column for column in extract if column.name != client.KEY]
+    return PartitionedTable(path, StructType([extract[client.KEY], day, *record, *run]), day.name)
 
 
 def load_clients(landing: DayFolders, table: PartitionedTable, run: ClientRun) -> RunCounts | None:
@@ -63,11 +71,12 @@ def load_clients(landing: DayFolders, table: PartitionedTable, run: ClientRun) -
     retry adds nothing, and runs may overlap or finish out of order with the same outcome. Only the
     run date's partition is read and rewritten. Rows without a client id are left out.
     """
-    extract = _stamped_extract(landing, run)
+    extract = _stamped_extract(landing, table, run)
     if extract is None:
         return None
     incoming = extract.where(all_present(client.KEY)).withColumn("_incoming", F.lit(True))
-    precedence = ["ingestion_ts", "run_id", "_incoming", *client.RECORD_ORDER]
+    record_order = [name for name in client.RECORD_ORDER if name in table.schema.names]
+    precedence = ["ingestion_ts", "run_id", "_incoming", *record_order]
     table.update_partition(
         run.run_date,
         lambda stored: latest_per_key(union_all([stored, incoming]), [client.KEY], precedence),
@@ -80,24 +89,25 @@ def load_clients(landing: DayFolders, table: PartitionedTable, run: ClientRun) -
 
 def reload_clients(landing: DayFolders, table: PartitionedTable, run: ClientRun) -> bool:
     """Put the run date's extract, as it is, in the place of that day. False if it has no rows."""
-    extract = _stamped_extract(landing, run)
+    extract = _stamped_extract(landing, table, run)
     return extract is not None and bool(table.overwrite_partitions(extract))
 
 
-def _stamped_extract(landing: DayFolders, run: ClientRun) -> DataFrame | None:
+def _stamped_extract(
+    landing: DayFolders, table: PartitionedTable, run: ClientRun
+) -> DataFrame | None:
     """Only an absent folder counts as nothing to do; an unreadable one is an error."""
     folder = landing.folder(run.run_date)
     if not folder.exists():
         log.info("%s has no files to load", run)
         return None
-    extract = folder.spark.read.schema(client.EXTRACT_SCHEMA).parquet(str(folder))
-    return extract.withColumns(
-        {
-            client.DAY: F.lit(run.run_date),
-            "ingestion_ts": moment(run.started_at),
-            "run_id": F.lit(run.run_id),
-        }
-    )
+    stamp = {
+        client.DAY: F.lit(run.run_date),
+        "ingestion_ts": moment(run.started_at),
+        "run_id": F.lit(run.run_id),
+    }
+    sent = StructType([column for column in table.schema if column.name not in stamp])
+    return folder.spark.read.schema(sent).parquet(str(folder)).withColumns(stamp)
 
 
 def reconcile_runs(extracts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -136,3 +146,57 @@ def reconcile_runs(extracts: DataFrame, runs: DataFrame) -> DataFrame:
         "updated_count",
         F.sum("inserted_count").over(so_far).alias("target_total_count"),
     )
+
+
+def compare_revisions(extracts: DataFrame) -> DataFrame:
+    """For each later revision of a day's extract: its clients against those of the one before.
+
+    ``omitted_clients`` are those that an upsert of the revision keeps and a reload removes.
+    """
+    identity = ["file_date", client.KEY, "revision"]
+    revisions = (
+        extracts.select("file_date", "revision")
+        .distinct()
+        .withColumn("previous", F.lag("revision").over(_by_revision("file_date")))
+    )
+    records = (
+        extracts.where(all_present(client.KEY))
+        .groupBy(*identity)
+        .agg(F.max(ranked_row(extracts, identity, client.RECORD_ORDER)).alias("record"))
+    )
+    last_seen = F.lag(F.struct("revision", "record")).over(_by_revision("file_date", client.KEY))
+    tallies = (
+        records.withColumn("last_seen", last_seen)
+        .groupBy(
+            "file_date",
+            "revision",
+            F.col("last_seen.revision").alias("seen_in"),
+            (F.col("last_seen.record") == F.col("record")).alias("is_same"),
+        )
+        .count()
+    )
+    stayed, is_same = F.col("seen_in") == F.col("previous"), F.col("is_same")
+    counts = (
+        revisions.join(tallies, ["file_date", "revision"], "left")
+        .groupBy(*revisions.columns)
+        .agg(
+            total("count").alias("clients"),
+            total("count", where=stayed & ~is_same).alias("changed_clients"),
+            total("count", where=stayed & is_same).alias("unchanged_clients"),
+        )
+    )
+    in_both = F.col("changed_clients") + F.col("unchanged_clients")
+    return counts.select(
+        "file_date",
+        "revision",
+        F.col("previous").alias("previous_revision"),
+        (F.col("clients") - in_both).alias("added_clients"),
+        (F.lag("clients").over(_by_revision("file_date")) - in_both).alias("omitted_clients"),
+        "changed_clients",
+        "unchanged_clients",
+    ).where(all_present("previous_revision"))
+
+
+def _by_revision(*within: str) -> WindowSpec:
+    """A window over rows that are already down to one per revision."""
+    return Window.partitionBy(*within).orderBy("revision")

@@ -21,6 +21,8 @@ from changeweir.sources.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
+SUCCESS = "success"
+VALIDATION_FAILED = "validation_failed"
 REPORT_SCHEMA = (
     "batch_id bigint, status string, source_count bigint, gold_count bigint, "
     "quarantine_count bigint, alert boolean"
@@ -56,7 +58,7 @@ def run_ingestion(
                 tables[layer.name].append_each(rows, F.col(BATCH_ID))
     with _step("reconciliation"):
         runs = [
-            (verdict.batch_id, "success" if verdict.success else "validation_failed", verdict.row_count)
+            (verdict.batch_id, SUCCESS if verdict.success else VALIDATION_FAILED, verdict.row_count)
             for verdict in verdicts
         ]
         counted = with_stored_counts(

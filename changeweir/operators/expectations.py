@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from changeweir.errors import ChecksFailed
@@ -177,9 +177,8 @@ class Suite:
         repeats = [tally.repeats(df, by) for tally in tallies if isinstance(tally.rule, Unique)]
         if not repeats:
             return counts
-        parts = union_all([counts, *repeats])
-        sums = [total(name).alias(name) for name in parts.columns if name not in by]
-        return parts.groupBy(*by).agg(*sums)
+        sums = [count for tally in tallies for count in tally.sums]
+        return union_all([counts, *repeats]).groupBy(*by).agg(F.sum("_rows").alias("_rows"), *sums)
 
     def _verdict(self, batch_id: object, counts: Mapping[str, int]) -> Verdict:
         outcomes = tuple(
@@ -196,16 +195,25 @@ class _Tally:
     def __init__(self, rule: Rule, position: int):
         self.rule = rule
         self.checked, self.failed = f"_checked_{position}", f"_failed_{position}"
-        self.row_counts = [F.count_if(rule.checked()).alias(self.checked)]
+        self._is_checked = rule.checked()
+        self.row_counts = [F.count_if(self._is_checked).alias(self.checked)]
         if not isinstance(rule, Unique):
             self.row_counts.append(F.count_if(rule.broken()).alias(self.failed))
 
+    @cached_property
+    def sums(self) -> list[Column]:
+        """The aggregates that add up partial counts."""
+        return [total(name).alias(name) for name in (self.checked, self.failed)]
+
     def repeats(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """The failures of a ``Unique`` rule: one row per repeated value, with its count."""
-        values = df.where(self.rule.checked()).groupBy(*by, self.rule.column)
+        values = df.where(self._is_checked).groupBy(*by, self.rule.column)
         counted = values.agg(F.count("*").alias(self.failed))
-        fails = (F.col(self.failed) > 1) | F.isnull(self.rule.column)
-        return counted.where(fails).select(*by, self.failed)
+        return counted.where(self._value_fails).select(*by, self.failed)
+
+    @cached_property
+    def _value_fails(self) -> Column:
+        return (F.col(self.failed) > 1) | F.isnull(self.rule.column)
 
 
 def validate(df: DataFrame, hard: Sequence[Rule], soft: Sequence[Rule] = ()) -> DataFrame:

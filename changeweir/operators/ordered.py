@@ -44,7 +44,7 @@ def scan_in_order(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    running: Mapping[str, Running],
+    running: Mapping[str, Running] | None = None,
     next_position: str | None = None,
     collapse: Sequence[Column] = (),
     cuts: int | None = None,
@@ -55,7 +55,7 @@ def scan_in_order(
     without them no such rows may exist. If ``next_position`` is given, a column of that name
     holds a struct of the next row's order columns. The result is exact for any number of ``cuts``.
     """
-    position = F.struct(*order)
+    position, running = F.struct(*order), running or {}
     wanted = min(cuts or _CUTS_PER_TASK * shuffle_partitions(df), MAX_CUTS)
     sliced = _with_slices(df, keys, position, wanted)
     if collapse:

@@ -1,4 +1,4 @@
-"""Reconciling a curated table with the raw log by counts and by keys.
+"""Reconciling what was stored with what was sent: by counts, by keys and by sequence numbers.
 
 Each side is aggregated before the two meet, so no report joins records.
 """
@@ -14,6 +14,7 @@ from changeweir.frames import union_all
 from changeweir.functions.counts import percent, total
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import day_of
+from changeweir.operators.ordered import scan_in_order
 
 
 def totals(raw: DataFrame, curated: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,3 +78,21 @@ def key_gaps(raw: DataFrame, curated: DataFrame, keys: Sequence[str], time: str)
         gap.alias("gap"), F.count("*").alias("record_count"), F.max(time).alias("latest_update")
     )
     return per_key.where(all_present("gap"))
+
+
+def sequence_gaps(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The runs of numbers that are missing between the least and greatest ``number`` of each key."""
+    here, following = F.col(number), F.col("_next")[number]
+    numbers = scan_in_order(
+        df.where(all_present(number)),
+        keys,
+        [number],
+        collapse=[F.count("*").alias("_copies")],
+        next_position="_next",
+    )
+    return numbers.where(following - 1 > here).select(
+        *keys,
+        (here + 1).alias("first_missing"),
+        (following - 1).alias("last_missing"),
+        (following - 1 - here).alias("missing_count"),
+    )

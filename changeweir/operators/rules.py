@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.functions.rows import all_of, all_present, any_of, labels_where
-from changeweir.functions.times import strict_date
+from changeweir.functions.times import in_utc, strict_date
 
 
 class Action(Enum):
@@ -24,6 +24,25 @@ class Action(Enum):
     FAIL = "fail"
 
 
+class MovingDate(Enum):
+    """A bound that is looked up for each batch, for streams that run on past midnight."""
+
+    CURRENT_DATE = "the current date"
+
+    def __str__(self) -> str:
+        return self.value
+
+
+CURRENT_DATE = MovingDate.CURRENT_DATE
+DateBound = date | MovingDate
+
+
+def _as_text(bound: DateBound) -> Column | str:
+    if bound is CURRENT_DATE:
+        return in_utc(F.current_timestamp()).cast("date").cast("string")
+    return bound.isoformat()
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named demand on one column.
@@ -93,14 +112,14 @@ class InSet(Rule):
 class DateBetween(Rule):
     """The column is a real date, as text written yyyy-MM-dd, from ``first`` through ``last``."""
 
-    first: date | None = None
-    last: date | None = None
+    first: DateBound | None = None
+    last: DateBound | None = None
 
     def passes(self) -> Column:
         # The shape makes the order of the text that of the dates, so it is parsed only once.
         text = F.col(self.column).cast("string")
-        bounds = [text >= self.first.isoformat()] if self.first else []
-        bounds += [text <= self.last.isoformat()] if self.last else []
+        bounds = [text >= _as_text(self.first)] if self.first else []
+        bounds += [text <= _as_text(self.last)] if self.last else []
         return all_of([*bounds, strict_date(text).isNotNull()])
 
     def fault(self) -> str:
@@ -111,11 +130,11 @@ class DateBetween(Rule):
 class DateNotAfter(Rule):
     """The column is not a real date after ``last``. Unreadable text passes."""
 
-    last: date
+    last: DateBound
 
     def passes(self) -> Column:
         text = F.col(self.column).cast("string")
-        return (text <= self.last.isoformat()) | (text.isNotNull() & strict_date(text).isNull())
+        return (text <= _as_text(self.last)) | (text.isNotNull() & strict_date(text).isNull())
 
     def fault(self) -> str:
         return f"{self.column} > {self.last}"

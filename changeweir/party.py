@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeweir.changes import ChangeSpec
 from changeweir.functions.times import strict_date
@@ -15,6 +16,7 @@ from changeweir.operators.layers import Layer, LayerNames, quality_layers
 from changeweir.operators.rules import (
     Action,
     DateBetween,
+    DateBound,
     DateNotAfter,
     InSet,
     NotBefore,
@@ -84,12 +86,12 @@ CRITICAL_EXPECTATIONS = (
 )
 
 
-def pre_ingestion_rules(today: date) -> tuple[Rule, ...]:
+def pre_ingestion_rules(today: DateBound) -> tuple[Rule, ...]:
     """The faults that are counted before a log is ingested."""
     return (*HARD_RULES, KNOWN_COUNTRY, DateNotAfter("dob_future", "dob", today))
 
 
-def expectation_suite(today: date) -> tuple[Rule, ...]:
+def expectation_suite(today: DateBound) -> tuple[Rule, ...]:
     """What a batch must meet as a whole to be accepted."""
     return (
         NotNull("party_key_not_null", KEY),
@@ -101,7 +103,7 @@ def expectation_suite(today: date) -> tuple[Rule, ...]:
     )
 
 
-def quarantine_rules(today: date) -> tuple[Rule, ...]:
+def quarantine_rules(today: DateBound) -> tuple[Rule, ...]:
     """The reasons for which a single row is quarantined. A null country is no reason."""
     return (
         NotNull("party_key_null", KEY),
@@ -113,7 +115,7 @@ def quarantine_rules(today: date) -> tuple[Rule, ...]:
     )
 
 
-def row_expectations(today: date, action: Action = Action.WARN) -> tuple[Rule, ...]:
+def row_expectations(today: DateBound, action: Action = Action.WARN) -> tuple[Rule, ...]:
     """What each row of a stream is expected to meet. Here every null fails, also a null country."""
     return (
         NotNull("party_key_not_null", KEY, action=action),
@@ -126,7 +128,10 @@ def row_expectations(today: date, action: Action = Action.WARN) -> tuple[Rule, .
 
 
 def layers(
-    today: date, checked_at: Column, rules: Sequence[Rule] | None = None, carry: Sequence[str] = ()
+    today: DateBound,
+    checked_at: Column,
+    rules: Sequence[Rule] | None = None,
+    carry: Sequence[str] = (),
 ) -> list[Layer]:
     """The quality layers of party changes. Gold keeps the ``carry`` columns as well."""
     return quality_layers(
@@ -139,6 +144,6 @@ def layers(
     )
 
 
-def curated_table(path: SharedPath, schema: str = CHANGE_SCHEMA) -> LatestTable:
+def curated_table(path: SharedPath, schema: StructType | str = CHANGE_SCHEMA) -> LatestTable:
     """The table at ``path`` that keeps the latest change of each party."""
     return LatestTable(FolderTable(path, schema), CHANGES.keys, CHANGES.order)

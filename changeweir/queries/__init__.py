@@ -4,3 +4,25 @@ A query that runs a job writes its tables to a new folder under ``spark.checkpoi
 ``data_dir`` untouched. A constant ``<QUERY>_SQL`` states in DuckDB's SQL what the query of that
 name returns, and the tests hold the two together.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made() -> dict[str, Query]:
+    """The queries by name: the public functions of all modules here but ``common``."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -41,6 +41,9 @@ _ROWS_READ = """(
     JOIN client_extracts AS extract ON file_date = run_date AND extract.revision = run.revision
 )"""
 
+_GREATEST_RECORD_FIRST = """updated_at DESC NULLS LAST, client_name DESC NULLS LAST,
+    country DESC NULLS LAST, segment DESC NULLS LAST, balance DESC NULLS LAST"""
+
 
 def client_daily_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each run's extract by client and day, one run after another; return the table."""
@@ -53,9 +56,7 @@ SELECT client_id, run_date AS ingestion_date, client_name, country, segment, bal
 FROM {_ROWS_READ}
 WHERE client_id IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY client_id, run_date
-    ORDER BY started_at DESC, run_id DESC, updated_at DESC NULLS LAST, client_name DESC NULLS LAST,
-             country DESC NULLS LAST, segment DESC NULLS LAST, balance DESC NULLS LAST
+    PARTITION BY client_id, run_date ORDER BY started_at DESC, run_id DESC, {_GREATEST_RECORD_FIRST}
 ) = 1
 """
 
@@ -104,3 +105,39 @@ SELECT run_id, run_date,
 FROM load_runs LEFT JOIN loaded USING (run_id)
 GROUP BY run_id, run_date, started_at
 """
+
+
+def client_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients that each reissued extract added, omitted, changed and left as they were."""
+    return client_load.compare_revisions(read_dataset(spark, data_dir, "client_extracts"))
+
+
+CLIENT_REVISION_CHANGES_SQL = f"""
+WITH records AS (
+    SELECT file_date, revision, client_id,
+           (updated_at, client_name, country, segment, balance) AS record
+    FROM client_extracts
+    WHERE client_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY file_date, revision, client_id ORDER BY {_GREATEST_RECORD_FIRST}
+    ) = 1
+), steps AS (
+    SELECT *, lag(revision) OVER (PARTITION BY file_date ORDER BY revision) AS previous_revision
+    FROM (SELECT DISTINCT file_date, revision FROM client_extracts)
+    QUALIFY previous_revision IS NOT NULL
+), clients AS (
+    SELECT steps.*, count(client_id) AS sides, count(DISTINCT record) AS contents,
+           max(records.revision) AS last_seen
+    FROM steps
+    LEFT JOIN records ON records.file_date = steps.file_date
+                     AND records.revision IN (steps.revision, previous_revision)
+    GROUP BY steps.file_date, steps.revision, previous_revision, client_id
+)
+SELECT file_date, revision, previous_revision,
+       count(*) FILTER (sides = 1 AND last_seen = revision) AS added_clients,
+       count(*) FILTER (last_seen < revision) AS omitted_clients,
+       count(*) FILTER (contents = 2) AS changed_clients,
+       count(*) FILTER (sides = 2 AND contents = 1) AS unchanged_clients
+FROM clients
+GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ from changeweir.queries.common import (
     read_deltas,
 )
 from changeweir.sources.catalog import temporary_views
+from changeweir.sources.datasets import read_dataset
 from changeweir.sources.scratch import scratch_folder
 
 
@@ -100,6 +101,21 @@ GROUP BY ALL
 """
 
 
+def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets that the capture of the topic lacks: messages to ask for again."""
+    messages = read_dataset(spark, data_dir, "party_messages")
+    return reconcile.sequence_gaps(messages, ["topic_partition"], "msg_offset")
+
+
+MESSAGE_OFFSET_GAPS_SQL = """
+SELECT topic_partition, msg_offset + 1 AS first_missing,
+       lead(msg_offset) OVER (PARTITION BY topic_partition ORDER BY msg_offset) - 1 AS last_missing,
+       last_missing - msg_offset AS missing_count
+FROM party_messages
+QUALIFY missing_count > 0
+"""
+
+
 def curated_post_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post-load assertions on the stored curated table, with the violations of each."""
     return audit.post_load_checks(read_deltas(spark, data_dir), read_curated(spark, data_dir), CHANGES)

@@ -35,8 +35,11 @@ def _load_folder(load_id: object) -> str:
     return _LOAD + quote(str(load_id), safe="")
 
 
-def _in_schema(schema: StructType) -> list[Column]:
-    return [F.col(field.name).cast(field.dataType) for field in schema]
+def _in_schema(df: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
+    """The schema's columns of ``df``, in its order and types, and the ``extra`` ones."""
+    if not extra and df.schema.toNullable() == schema:
+        return df
+    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema], *extra)
 
 
 @dataclass(frozen=True)
@@ -162,7 +165,7 @@ class FolderTable:
         known = self.snapshot().loads
         added = []
         with Staging(self.path) as staged:
-            rows = df.select(*_in_schema(self.schema), load_id.cast("string").alias("load"))
+            rows = _in_schema(df, self.schema, load_id.cast("string").alias("load"))
             rows.write.partitionBy("load").parquet(str(staged))
             for name in staged.names(_LOAD):
                 identity = unquote(name.removeprefix(_LOAD))
@@ -195,8 +198,7 @@ class FolderTable:
 
     def stage(self, df: DataFrame, staged: Staging, audit: Audit | None = None) -> None:
         """Write ``df`` in the table's schema to a staging path, one file per partition."""
-        rows = df.select(*_in_schema(self.schema))
-        rows.write.option("maxRecordsPerFile", 0).parquet(str(staged))
+        _in_schema(df, self.schema).write.option("maxRecordsPerFile", 0).parquet(str(staged))
         if audit:
             audit(self.read_staged(staged))
 
@@ -262,7 +264,7 @@ class PartitionedTable:
     def overwrite_partitions(self, df: DataFrame) -> list[str]:
         """Replace the partitions that ``df`` has rows for and return their values as text."""
         with Staging(self.path) as staged:
-            df.select(*_in_schema(self.schema)).write.partitionBy(self.column).parquet(str(staged))
+            _in_schema(df, self.schema).write.partitionBy(self.column).parquet(str(staged))
             names = staged.names(f"{self.column}=")
             for name in names:
                 partition = self._partition(name)

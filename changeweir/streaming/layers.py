@@ -14,7 +14,7 @@ from changeweir.sources.paths import SharedPath
 from changeweir.sources.streams import table_stream
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming.expectations import start_expectations
-from changeweir.streaming.runner import RunningStream, StreamOptions
+from changeweir.streaming.runner import RunningStream, StreamOptions, wait_for_first
 
 
 class LayeredStream:
@@ -37,16 +37,23 @@ class LayeredStream:
             if layer.expectations
         }
 
+    def run(self) -> None:
+        """Run until a layer ends if the options have an interval, and else ``catch_up``."""
+        if self._options.interval:
+            wait_for_first(self.start())
+        else:
+            self.catch_up()
+
     def start(self) -> list[RunningStream]:
-        """Start all layers at once. This is for options with an interval, which run until stopped."""
+        """Start all layers at once, without blocking. The options need an interval for this."""
         return [self._start(layer, self._options) for layer in self._layers]
 
     def catch_up(self) -> None:
         """Take the available data through all layers, upstream ones first, and return."""
-        options = StreamOptions(self._options.checkpoint)
+        spark, options = self._source.sparkSession, StreamOptions(self._options.checkpoint)
         finished: list[str | None] = [None]
         while ready := [layer for layer in self._layers if layer.upstream in finished]:
-            side_by_side(self._source.sparkSession, lambda layer: self._start(layer, options).wait(), ready)
+            side_by_side(spark, lambda layer: self._start(layer, options).wait(), ready)
             finished = [layer.name for layer in ready]
 
     def _start(self, layer: Layer, options: StreamOptions) -> RunningStream:

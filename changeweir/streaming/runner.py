@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,8 @@ from changeweir.sources.paths import SharedPath
 
 Source = DataFrame | BatchFeed
 
+_POLL_SECONDS = 0.5
+
 # A stream that remembers every change it has seen outgrows the heap; RocksDB keeps state on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,6 +75,18 @@ class RunningStream:
             raise
 
 
+def wait_for_first(streams: Sequence[RunningStream]) -> None:
+    """Block until one of the streams ends, stop the others, and raise what made it end."""
+    try:
+        while all(stream.query.isActive for stream in streams):
+            time.sleep(_POLL_SECONDS)
+    finally:
+        for stream in streams:
+            stream.query.stop()
+    for stream in streams:
+        stream.wait()
+
+
 def start_stream(
     source: Source,
     handle: Callable[[Batch], object],

@@ -20,9 +20,16 @@ START = datetime(2024, 3, 1)
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """The session of the tests. Its time zone is not UTC, as no result may depend on the zone."""
+    """The session of the tests, tuned for many small jobs.
+
+    Its time zone is not UTC, as no result may depend on the zone, and it retries a failed task.
+    """
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
