@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeweir.frames import control_rows, shuffle_partitions
 from changeweir.functions.counts import total
 from changeweir.functions.rows import row_spread
-from changeweir.operators.skew import frequent_keys
+from changeweir.operators.skew import shares_per_key
 from changeweir.plans.sizing import BROADCAST_LIMIT_BYTES
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-# A key is hot from a quarter of a task's fair share of the rows, and is cut into sixteenths of it.
-_HOT_KEYS_PER_TASK = 4
-_SHARES_PER_TASK = 16
-# This bounds the size of the sketch, and the hot keys to about 13,000.
-_MIN_HOT_SHARE = 0.0001
-
 
 def salted_lookup(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], how: JoinType = "left"
@@ -37,27 +28,14 @@ def salted_lookup(
     # Both sides must hash a key alike, also if one of them stores it in a narrower type.
     common = rows.select(*keys).unionByName(details.select(*keys)).schema
     fingerprint = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
-    hot = _hot_fingerprints(rows, fingerprint)
-    if not hot:
+    shares = shares_per_key(rows, fingerprint)
+    if shares is None:
         return rows.join(details, list(keys), how)
-    shares = F.coalesce(*[F.when(fingerprint.isin(group), n) for n, group in hot.items()], F.lit(1))
     scattered = rows.withColumn("_salt", F.pmod(row_spread(rows.columns), shares).cast("int"))
     repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
-    """The fingerprints of the hot keys, by the number of shares they need, a power of two."""
-    tasks = shuffle_partitions(rows)
-    hot_share = max(1 / (_HOT_KEYS_PER_TASK * tasks), _MIN_HOT_SHARE)
-    frequent = frequent_keys(rows.select(fingerprint.alias("key")), "key", hot_share)
-    by_shares = defaultdict(list)
-    for key, count, all_rows in control_rows(frequent, "hot keys"):
-        needed = _SHARES_PER_TASK * tasks * count / all_rows
-        by_shares[2 ** math.ceil(math.log2(needed))].append(key)
-    return by_shares
-
-
 def reference_lookup(
     rows: DataFrame,
     reference: DataFrame,

@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups, without ever giving one task a whole large group.
 
-A plain window sorts each group in a single task. Here large groups are cut into consecutive
-slices, the window runs within each slice, and a small table with one summary per slice carries
-the results across the cuts. Small groups are not cut and cost what a plain window costs.
+A plain window sorts each group in a single task, which suits all groups but the hot ones. Those
+are cut into consecutive slices, the window runs within each slice, and a small table with one
+summary per slice carries the results across the cuts.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeweir.frames import shuffle_partitions
 from changeweir.functions.rows import all_of
+from changeweir.operators.skew import shares_per_key
+from changeweir.sources.scratch import stash
 
-# The cuts and the slices' summaries are broadcast; this bounds the rows of both.
-MAX_CUTS = 100_000
-_CUTS_PER_TASK = 16
+NEXT = "_next"
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +29,10 @@ class Running:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
+    def over(self, values: Column, window: WindowSpec) -> Column:
+        """The aggregate of ``values`` in a window; merged with nothing, so an empty sum is 0."""
+        return self.merge(self.aggregate(values).over(window), F.lit(None))
+
 
 def sum_before(value: Column) -> Running:
     """The sum of ``value`` over the earlier rows of the group; 0 for the first."""
@@ -45,78 +49,71 @@ def scan_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     running: Mapping[str, Running] | None = None,
-    next_position: str | None = None,
     collapse: Sequence[Column] = (),
-    cuts: int | None = None,
 ) -> DataFrame:
     """Walk each group of ``keys`` in ascending ``order`` and add the ``running`` columns.
 
     Rows equal in keys and order are first reduced to one by the aggregates in ``collapse``;
-    without them no such rows may exist. If ``next_position`` is given, a column of that name
-    holds a struct of the next row's order columns. The result is exact for any number of ``cuts``.
+    without them no such rows may exist. The column ``NEXT`` holds a struct of the following row's
+    order columns, and is null for the last row of a group.
     """
-    position, running = F.struct(*order), running or {}
-    wanted = min(cuts or _CUTS_PER_TASK * shuffle_partitions(df), MAX_CUTS)
-    sliced = _with_slices(df, keys, position, wanted)
-    if collapse:
-        sliced = sliced.groupBy(*keys, *order, "_is_cut", "_slice").agg(*collapse)
-
-    carried = _carried_into_slices(sliced.where("_is_cut"), keys, position, running)
-    same_slice = all_of(F.col(name).eqNullSafe(F.col(f"_to.{name}")) for name in [*keys, "_slice"])
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    within = {name: r.aggregate(r.value).over(before) for name, r in running.items()}
-    whole = {name: r.merge(F.col(name), F.col(f"_carry.{name}")) for name, r in running.items()}
-    if next_position:
-        within[next_position] = F.lead(position).over(in_slice)
-        whole[next_position] = F.coalesce(next_position, "_next_slice_start")
-    return (
-        sliced.withColumns(within)
-        .join(F.broadcast(carried), same_slice, "left")
-        .withColumns(whole)
-        .drop("_is_cut", "_slice", *carried.columns)
-    )
+    running = running or {}
 
+    def collapsed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, *order).agg(*collapse) if collapse else rows
 
-def _with_slices(df: DataFrame, keys: Sequence[str], position: Column, wanted: int) -> DataFrame:
-    """Add ``_is_cut`` and ``_slice``, the number of the group's cuts at or before the row.
+    def scan_cold(rows: DataFrame) -> DataFrame:
+        # Partitioned by key first, the aggregation and the window share one shuffle.
+        return _scan_groups(collapsed(rows.repartition(*keys)), keys, order, running)
 
-    Cuts are made at randomly drawn rows, as range partitioning does, so a group gets them in
-    proportion to its size and where its rows are densest. They only divide the work.
-    """
-    group = F.xxhash64(*keys)
-    drawn = (
-        df.select(group.alias("_group"), position.alias("_cut"))
-        .sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
-        .limit(MAX_CUTS)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-    )
-    # Fetched once, so that every use of the result and every retry sees the same cuts.
-    fixed = df.sparkSession.createDataFrame(drawn.toArrow(), drawn.schema)
-    sliced = df.join(F.broadcast(fixed), group == F.col("_group"), "left").withColumns(
-        {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
+    shares = shares_per_key(df, F.xxhash64(*keys))
+    if shares is None:
+        return scan_cold(df)
+    hot = _scan_slices(collapsed(df.where(shares > 1)), keys, order, running)
+    return scan_cold(df.where(shares == 1)).unionByName(hot)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _scan_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    results = {name: r.over(r.value, _before(group)) for name, r in running.items()}
+    return df.withColumns({**results, NEXT: F.lead(F.struct(*order)).over(group)})
+
+
+def _scan_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    # Range bounds are sampled. Storing the slices fixes them for both uses and for any retry.
+    ranges = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, slice_keys = stash(ranges, "slices"), ["_slice", *keys]
+    one_per_task = sliced.repartitionById(shuffle_partitions(df), F.col("_slice"))
+
+    # At most one row per shuffle partition and one per hot key, however large the table is.
+    carried = F.broadcast(_carried_into_slices(sliced, keys, order, running))
+    same_slice = all_of(F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in slice_keys)
+    whole = {name: r.merge(F.col(name), F.col(f"_carry.{name}")) for name, r in running.items()}
+    return (
+        _scan_groups(one_per_task, slice_keys, order, running)
+        .join(carried, same_slice, "left")
+        .withColumns({**whole, NEXT: F.coalesce(NEXT, f"_carry.{NEXT}")})
+        .drop("_carry", "_slice")
     )
-    for bit in reversed(range(wanted.bit_length() + 1)):
-        further = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", further - 1) <= position
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_group", "_cuts")
 
 
 def _carried_into_slices(
-    cut_rows: DataFrame, keys: Sequence[str], position: Column, running: Mapping[str, Running]
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
     """For each slice: the aggregates over all earlier slices, and where the next one starts."""
-    summaries = cut_rows.groupBy(*keys, "_slice").agg(
-        F.min(position).alias("_start"),
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        F.min(F.struct(*order)).alias("_start"),
         *[r.aggregate(r.value).alias(name) for name, r in running.items()],
     )
-    in_group = Window.partitionBy(*keys).orderBy("_slice")
-    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = [r.aggregate(F.col(name)).over(before).alias(name) for name, r in running.items()]
-    return summaries.select(
-        F.struct(*keys, "_slice").alias("_to"),
-        F.struct(*earlier).alias("_carry"),
-        F.lead("_start").over(in_group).alias("_next_slice_start"),
-    )
+    group = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = [r.over(F.col(name), _before(group)).alias(name) for name, r in running.items()]
+    following = F.lead("_start").over(group).alias(NEXT)
+    return summaries.select(F.struct(*keys, "_slice", *earlier, following).alias("_carry"))

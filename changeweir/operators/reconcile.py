@@ -14,7 +14,7 @@ from changeweir.frames import union_all
 from changeweir.functions.counts import percent, total
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import day_of
-from changeweir.operators.ordered import scan_in_order
+from changeweir.operators.ordered import NEXT, scan_in_order
 
 
 def totals(raw: DataFrame, curated: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,14 +82,9 @@ def key_gaps(raw: DataFrame, curated: DataFrame, keys: Sequence[str], time: str)
 
 def sequence_gaps(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The runs of numbers that are missing between the least and greatest ``number`` of each key."""
-    here, following = F.col(number), F.col("_next")[number]
-    numbers = scan_in_order(
-        df.where(all_present(number)),
-        keys,
-        [number],
-        collapse=[F.count("*").alias("_copies")],
-        next_position="_next",
-    )
+    here, following = F.col(number), F.col(NEXT)[number]
+    numbered = df.where(all_present(number)).select(*keys, number)
+    numbers = scan_in_order(numbered, keys, [number], collapse=[F.count("*").alias("_copies")])
     return numbers.where(following - 1 > here).select(
         *keys,
         (here + 1).alias("first_missing"),

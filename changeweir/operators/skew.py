@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeweir.frames import one_row_each
+from changeweir.frames import control_rows, one_row_each, shuffle_partitions
 from changeweir.functions.rows import all_present, row_spread
 
 # Counters per sketch, as a multiple of 1 / min_share. It keeps the error below min_share / 4.
@@ -16,6 +17,12 @@ _COUNTERS_PER_SHARE = 24
 # The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
+# A key is hot from a quarter of a task's fair share of the rows, and is cut into sixteenths of it.
+_HOT_KEYS_PER_TASK = 4
+_SHARES_PER_TASK = 16
+# This bounds the size of the sketch, and the hot keys to about 13,000.
+_MIN_HOT_SHARE = 0.0001
+
 
 def records_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key with its ``record_count``. Null keys form one key."""
@@ -75,6 +82,23 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     )
 
 
+def shares_per_key(rows: DataFrame, fingerprint: Column) -> Column | None:
+    """Into how many shares each key's rows must be cut to overload no task; None if no key is hot.
+
+    ``fingerprint`` is a 64-bit hash of the key, which keeps the list of hot keys small however
+    long they are. A key that is not hot has one share. This scans the key columns of ``rows``.
+    """
+    tasks = shuffle_partitions(rows)
+    hot_share = max(1 / (_HOT_KEYS_PER_TASK * tasks), _MIN_HOT_SHARE)
+    frequent = frequent_keys(rows.select(fingerprint.alias("key")), "key", hot_share)
+    by_shares = defaultdict(list)
+    for key, count, all_rows in control_rows(frequent, "hot keys"):
+        needed = _SHARES_PER_TASK * tasks * count / all_rows
+        by_shares[2 ** math.ceil(math.log2(needed))].append(key)
+    hot = [F.when(fingerprint.isin(keys), shares) for shares, keys in by_shares.items()]
+    return F.coalesce(*hot, F.lit(1)) if hot else None
+
+
 def records_per_key_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -14,7 +14,7 @@ from changeweir.changes import ChangeSpec
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import moment
 from changeweir.operators.latest import latest_per_key, ranked_row
-from changeweir.operators.ordered import scan_in_order, sum_before
+from changeweir.operators.ordered import NEXT, scan_in_order, sum_before
 
 
 def current_state(log: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -75,13 +75,12 @@ def version_history(log: DataFrame, spec: ChangeSpec) -> DataFrame:
         [spec.changed_at],
         collapse=[F.max(ranked_row(log, identity, spec.order)).alias("_state")],
         running={"_earlier_versions": sum_before(F.lit(1))},
-        next_position="_next",
     )
     return versions.select(
         *spec.keys,
         F.col(spec.changed_at).alias("valid_from"),
-        F.col("_next")[spec.changed_at].alias("valid_to"),
+        F.col(NEXT)[spec.changed_at].alias("valid_to"),
         (F.col("_earlier_versions") + 1).alias("version_no"),
-        F.isnull("_next").alias("is_current"),
+        F.isnull(NEXT).alias("is_current"),
         *[f"_state.{name}" for name in log.columns if name not in identity],
     )
