@@ -2,44 +2,56 @@
 
 from __future__ import annotations
 
+import inspect
+import io
+import itertools
 import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from changeweir import party
 from changeweir.frames import frame_of
+from changeweir.queries import ready_made
 
 START = datetime(2024, 3, 1)
+TODAY = date(2024, 12, 31)
+
+# Thousands of tiny jobs spend their time on compiling code rather than on running it.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """The session of the tests, tuned for many small jobs.
+    """The session of the tests, which retries a failed task once.
 
-    Its time zone is not UTC, as no result may depend on the zone, and it retries a failed task.
+    Its time zone is not UTC, as no result may depend on the zone.
     """
-    spark = (
+    spark = SparkSession.getActiveSession() or (
         SparkSession.builder.master("local[*, 2]")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=_FOR_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
     )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     spark.sparkContext.setLogLevel("OFF")
     return spark
 
@@ -70,6 +82,10 @@ def feed_row(batch_id: int, key, **values) -> tuple:
     return (batch_id, *row[:5], row[6])
 
 
+def feed(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return frame_of(spark, rows, party.FEED_SCHEMA)
+
+
 def _hashable(value):
     return tuple(map(_hashable, value)) if isinstance(value, list | tuple) else value
 
@@ -79,6 +95,17 @@ def bag(rows) -> Counter:
     return Counter(map(_hashable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def sql_of(query: str) -> str | None:
+    """The SQL that stands beside a ready-made query, if it has any."""
+    return getattr(inspect.getmodule(ready_made()[query]), f"{query.upper()}_SQL", None)
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the data sets in a folder."""
     with duckdb.connect() as database:
@@ -125,3 +152,38 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Crash(Exception):
+    """Stands for a failure that ends a job at the worst moment."""
+
+
+def crash(*_) -> None:
+    raise Crash("staged crash")
+
+
+@contextmanager
+def crashing(owner: object, method: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to fail because ``method`` crashes once it has served ``after`` calls."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stand_in(*args, **kwargs):
+        return original(*args, **kwargs) if next(calls) < after else crash()
+
+    with _failing_through(owner, method, stand_in):
+        yield
+
+
+@contextmanager
+def crashing_after(owner: object, method: str) -> Iterator[None]:
+    """Expect the block to fail right after ``method`` has done its work for the first time."""
+    original = getattr(owner, method)
+    with _failing_through(owner, method, lambda *args, **kwargs: crash(original(*args, **kwargs))):
+        yield
+
+
+@contextmanager
+def _failing_through(owner: object, method: str, stand_in) -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(owner, method, stand_in)
+        yield

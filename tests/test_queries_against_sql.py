@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-import changeweir.queries
 from changeweir.errors import DataRefused
 from changeweir.frames import side_by_side
-from changeweir.queries import merges
-from tests.support import assert_matches_sql
-
-REFUSE_EMPTY_INPUT = [merges.curate_first_load_job, merges.curate_merge_job]
+from changeweir.queries import ready_made
+from tests.support import assert_matches_sql, sql_of
 
+QUERIES = ready_made()
+REFUSE_EMPTY_INPUT = ["curate_first_load_job", "curate_merge_job"]
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(changeweir.queries.__path__, "changeweir.queries."):
-        module = importlib.import_module(found.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if sql := getattr(module, f"{name.upper()}_SQL", None):
-                yield pytest.param(query, sql, id=name)
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
 
-@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, query, sql):
-    folders = [sample_dir, odd_dir] + ([] if query in REFUSE_EMPTY_INPUT else [empty_dir])
-    side_by_side(spark, lambda data: assert_matches_sql(query(spark, data), data, sql), folders)
+    folders = [sample_dir, odd_dir] + ([] if name in REFUSE_EMPTY_INPUT else [empty_dir])
+    side_by_side(spark, check, folders)
 
 
-@pytest.mark.parametrize("query", REFUSE_EMPTY_INPUT)
-def test_job_that_needs_rows_refuses_empty_tables(spark, empty_dir, query):
+@pytest.mark.parametrize("name", REFUSE_EMPTY_INPUT)
+def test_job_that_needs_rows_refuses_empty_tables(spark, empty_dir, name):
     with pytest.raises(DataRefused):
-        query(spark, empty_dir)
+        QUERIES[name](spark, empty_dir)
