@@ -78,13 +78,14 @@ def add_commands(commands) -> None:
         output_table="catalog name of the curated table",
     )
 
-    add_command(
+    parser = add_command(
         commands,
         "backfill",
         backfill_curated,
         input="the change log",
         tables="folder of the curated and backfill_progress tables",
     )
+    parser.add_argument("--day-column", help="the log's column of arrival dates, if it has one")
 
 
 def _csv_landing(spark: SparkSession, args: Namespace) -> DayFolders:
@@ -157,4 +158,4 @@ def backfill_curated(spark: SparkSession, args: Namespace) -> None:
     changes, tables = rows_at(spark, args.input), SharedPath(spark, args.tables)
     curated = party.curated_table(tables / "curated", changes.schema)
     progress = FolderTable(tables / "backfill_progress", PROGRESS_SCHEMA)
-    backfill(changes, curated, progress, party.CHANGES)
+    backfill(changes, curated, progress, party.CHANGES, day_column=args.day_column)

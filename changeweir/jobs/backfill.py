@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 PROGRESS_SCHEMA = "load_date date, row_count bigint"
 
+_MAX_FULL_SCANS = 6
+
 
 def backfill(
     changes: DataFrame,
@@ -26,17 +29,24 @@ def backfill(
     progress: FolderTable,
     spec: ChangeSpec,
     days_per_step: int = 31,
+    day_column: str | None = None,
 ) -> list[date]:
     """Merge the log's arrival days into ``curated``, oldest first; return the days it merged.
 
     Each step merges its days in one job and then notes them in ``progress``. An interrupted
     backfill goes on with the first step not noted, and a day that has gained rows since is merged
     again. Merging twice is harmless, so the outcome is that of an uninterrupted run.
+
+    If the log has its arrival date in a ``day_column``, each step reads only its own files. Parquet
+    cannot skip files by a zoneless time, so without one each step scans the log, and the steps are
+    made longer as needed to keep them few.
     """
-    day = day_of(spec.arrived_at)
-    dated = changes.where(all_present(*spec.keys, spec.arrived_at))
+    day = F.col(day_column) if day_column else day_of(spec.arrived_at)
+    dated = changes.where(all_present(*spec.keys, day_column or spec.arrived_at))
     days = dated.groupBy(day.alias("load_date")).agg(F.count("*").alias("row_count"))
     due = sorted(set(control_rows(days, "days")) - set(control_rows(progress.read(), "days")))
+    if not day_column:
+        days_per_step = max(days_per_step, math.ceil(len(due) / _MAX_FULL_SCANS))
     for start in range(0, len(due), days_per_step):
         step = due[start : start + days_per_step]
         dates = [row.load_date for row in step]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from changeweir.errors import DataRefused, EmptyInput, MalformedInput
 from changeweir.frames import as_struct, cached, side_by_side
 from changeweir.functions.rows import first_label
-from changeweir.operators.layout import in_even_files
+from changeweir.operators.layout import in_files
 from changeweir.operators.rules import Rule
 from changeweir.plans.sizing import DEFAULT_FILES, TARGET_BYTES, partitions_for
 from changeweir.sources import csv_records
@@ -57,8 +57,8 @@ def load_drop(
     """Append one day's files to ``raw``, all or nothing. False if the day is there already.
 
     Raises ``MalformedInput`` as soon as a task meets a malformed record, and ``EmptyInput`` if
-    there is no record. The text is parsed once and written in ``files`` files. A day that would
-    overfill them gets as many as it needs, and is not shuffled.
+    there is no record. The text is parsed once and written in ``files`` files, or in as many as
+    a larger day needs. Only a day that is too small to be read by that many tasks is shuffled.
     """
     if raw.has_load(day):
         return False
@@ -69,10 +69,11 @@ def load_drop(
     if records.isEmpty():
         raise EmptyInput(f"The files of {day} hold no record")
     complaint = F.concat(F.lit(_MALFORMED), "file_name", F.lit(": "), "problem")
-    sound = records.where(F.assert_true(F.isnull("problem"), complaint).isNull())
+    # As a filter, the check would be pushed below the parsing and would parse every field again.
+    checked_day = F.when(F.isnull("problem"), day).otherwise(F.raise_error(complaint))
     files = max(files, partitions_for(folder.size(), _TEXT_BYTES_PER_FILE))
     try:
-        return raw.append(in_even_files(sound.withColumn(DROP_DATE, F.lit(day)), files), day)
+        return raw.append(in_files(records.withColumn(DROP_DATE, checked_day), files), day)
     except (PySparkException, Py4JJavaError) as error:
         if found := re.search(rf"{_MALFORMED}.*?: \w+", str(error)):
             raise MalformedInput(found.group()) from error

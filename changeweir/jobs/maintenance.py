@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import control_rows
 from changeweir.functions.counts import total
-from changeweir.operators.layout import in_even_files, in_key_ranges
+from changeweir.operators.layout import in_files, in_key_ranges
 from changeweir.plans.sizing import DEFAULT_FILES, SMALL_FILE_BYTES, TARGET_BYTES, partitions_for
 from changeweir.sources.paths import Staging, parquet_files
 from changeweir.sources.tables import FolderTable
@@ -86,9 +86,10 @@ def compact(
     if before.file_count > only_above_files and wanted < small.file_count:
         kept = control_rows(files.where(~is_small), "files", before.file_count)
         rows = table.read(basis).where(F.col("_metadata.file_size") <= small_bytes)
-        merged = (
-            in_key_ranges(rows, cluster_by, wanted) if cluster_by else in_even_files(rows, wanted)
-        )
+        if cluster_by:
+            merged = in_key_ranges(rows, cluster_by, wanted)
+        else:
+            merged = in_files(rows, wanted, even=True)
         with Staging(table.path) as staged:
             table.stage(merged, staged)
             removed, added = small, FileStats.of_staged(staged)
@@ -147,6 +148,6 @@ def write_sized(
             tried, wanted = wanted, min(partitions_for(stats.total_bytes, target_bytes), limit)
             if (stats.suit(target_bytes) and stats.file_count <= limit) or wanted == tried:
                 break
-            df = in_even_files(table.read_staged(staged), wanted)
+            df = in_files(table.read_staged(staged), wanted, even=True)
         table.publish_version(staged, basis)
     return stats

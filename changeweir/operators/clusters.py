@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from changeweir.functions.rows import all_present
 from changeweir.operators.lookup import salted_lookup
 from changeweir.sources.scratch import stash
 
+# Up to this many rows fit one task easily, so it does not pay to look for hubs among them.
+_FEW_ROWS = 50_000
+
 
 def cluster_keys(df: DataFrame, key: str, traits: Mapping[str, Column]) -> DataFrame:
     """Each non-null key with its cluster's least key, ``cluster_key``, and its ``cluster_size``.
@@ -47,18 +50,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Works by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): in each step every
     node merges into the first of its neighbourhood in a fresh pseudo-random order. The graph
     shrinks by a constant factor per step, so a chain of n nodes takes about log n ever cheaper
-    steps. Every step is written to the shared scratch folder. That cuts the lineage, and it leaves
-    plain joins of stored tables, in which adaptive execution splits the partitions of hubs.
+    steps. Every step is written to the shared scratch folder, which cuts the lineage.
     """
-    merges: list[DataFrame] = []
+    steps: list[tuple[DataFrame, int]] = []
     edges = _stash_edges(edges)
-    while not merges or not edges.isEmpty():
-        merges.append(stash(_merge_targets(edges, step=len(merges)), "merges"))
-        edges = _stash_edges(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
-
-    roots = merges.pop()
-    while merges:
-        roots = _renamed(merges.pop(), "target", roots)
+    while (size := edges.count()) or not steps:
+        merges = stash(_merge_targets(edges, step=len(steps)), "merges")
+        steps.append((merges, size))
+        edges = _stash_edges(_renamed(edges, ["a", "b"], merges, size))
+
+    roots, _ = steps.pop()
+    for merges, size in reversed(steps):
+        roots = _renamed(merges, ["target"], roots, size)
     roots = stash(roots, "roots")
     components = roots.groupBy("target").agg(
         F.min("node").alias("least_node"), F.count("*").alias("size")
@@ -85,8 +88,14 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("first")["node"].alias("target"))
 
 
-def _renamed(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """``df`` with each node in ``column`` replaced by its target, if ``merges`` has one."""
-    targets = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-    joined = df.join(targets, column, "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+def _renamed(stored: DataFrame, columns: Sequence[str], merges: DataFrame, size: int) -> DataFrame:
+    """``stored``, of about ``size`` rows, with each node replaced by its target if it has one."""
+    rows = stored
+    for column in columns:
+        targets = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
+        if size > _FEW_ROWS:
+            rows = salted_lookup(rows, targets, [column], sketch_from=stored)
+        else:
+            rows = rows.join(targets, column, "left")
+        rows = rows.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return rows

@@ -13,9 +13,13 @@ from changeweir.functions.rows import row_spread
 _EVEN_MERGE_FACTOR = 4
 
 
-def in_even_files(scanned: DataFrame, files: int) -> DataFrame:
-    """``files`` partitions of about equal size, without a shuffle if merging partitions will do."""
-    if scanned.rdd.getNumPartitions() >= _EVEN_MERGE_FACTOR * files:
+def in_files(scanned: DataFrame, files: int, even: bool = False) -> DataFrame:
+    """``files`` partitions, made without a shuffle if the scan has enough partitions to merge.
+
+    One may then be twice the size of another, unless they are to be ``even``.
+    """
+    needed = files * (_EVEN_MERGE_FACTOR if even else 1)
+    if files == 1 or scanned.rdd.getNumPartitions() >= needed:
         return scanned.coalesce(files)
     return scanned.repartition(files)
 

@@ -49,8 +49,8 @@ def parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """Read the records in a table of lines, which has at least ``line_no`` and ``line_text``."""
     schema = as_struct(schema)
     fields = F.from_csv("line_text", _as_text(schema).toDDL(), _READING)
-    split = lines.where(is_record_line()).withColumn(_FIELDS, fields)
-    return _with_values(split, schema).drop(_FIELDS)
+    split = lines.where(is_record_line()).withColumn("_fields", fields)
+    return _with_values(split.select(*lines.columns, "_fields.*"), schema)
 
 
 def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType | str) -> DataFrame:
@@ -63,37 +63,42 @@ def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType
     # With pruning, the reader would overlook surplus fields unless a query needed every column.
     reader = spark.read.options(header=True, columnPruning=False, recursiveFileLookup=True)
     texts = reader.options(**_READING).schema(_as_text(schema)).csv([str(path) for path in paths])
-    split = texts.select(
-        "_metadata.file_path", "_metadata.file_name", F.struct(*texts.columns).alias(_FIELDS)
-    )
-    fields = F.col(_FIELDS)
-    line = F.coalesce(fields[_UNSPLIT], F.to_csv(fields.dropFields(_UNSPLIT), _DIALECT))
-    records = _with_values(split, schema)
-    return records.withColumn("line_text", F.when(F.isnotnull("problem"), line)).drop(_FIELDS)
+    split = texts.select("_metadata.file_path", "_metadata.file_name", "*")
+    line = F.coalesce(_UNSPLIT, F.to_csv(F.struct(*map(_text_of, schema.names)), _DIALECT))
+    return _with_values(split, schema, F.when(F.isnotnull("problem"), line).alias("line_text"))
 
 
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*schema.names, _UNSPLIT]])
 
 
+def _text_of(field: str) -> str:
+    return f"_text_of_{field}"
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return strict_date(text)
     if isinstance(data_type, TimestampNTZType):
         return strict_timestamp(text)
     if isinstance(data_type, BooleanType):
-        return F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean"))
+        return F.when(F.lower(text) == "false", False).when(F.lower(text) == "true", True)
     return text.try_cast(data_type)
 
 
-def _with_values(split: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns and ``problem`` to rows that have their fields as text."""
-    fields = F.col(_FIELDS)
-    values = {field.name: _typed(fields[field.name], field.dataType) for field in schema}
+def _with_values(split: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
+    """Turn fields of text into the schema's types, and add ``problem`` and the ``extra`` columns."""
+    texts = {name: _text_of(name) for name in schema.names}
+    values = {field.name: _typed(F.col(texts[field.name]), field.dataType) for field in schema}
     unreadable = {
-        field.name: fields[field.name].isNotNull() & F.isnull(field.name)
+        field.name: F.isnull(field.name) & F.isnotnull(texts[field.name])
         for field in schema
         if not isinstance(field.dataType, StringType)
     }
-    problem = first_label({"field_count": fields[_UNSPLIT].isNotNull(), **unreadable})
-    return split.withColumns(values).withColumn("problem", problem)
+    return (
+        split.withColumnsRenamed(texts)
+        .withColumns(values)
+        .withColumn("problem", first_label({"field_count": F.isnotnull(_UNSPLIT), **unreadable}))
+        .select("*", *extra)
+        .drop(_UNSPLIT, *texts.values())
+    )

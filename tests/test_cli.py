@@ -38,7 +38,7 @@ def test_csv_commands(run, folder, tmp_path):
     assert run("load-csv --landing @in --table @raw --day 2024-03-16") == 0
     assert run("load-csv --landing @in --table @raw") == REFUSED
     assert run("curate-csv --landing @in --tables @chain") == 0
-    assert run("backfill --input @raw --tables @filled") == 0
+    assert run("backfill --input @raw --tables @filled --day-column drop_date") == 0
     for table in ("raw", "chain/curated", "filled/curated"):
         assert keys_at(folder / table) == ["k1"]
 

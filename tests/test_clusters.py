@@ -31,3 +31,9 @@ def test_keys_are_linked_through_renames_but_not_through_nulls(spark):
     clusters = cluster_keys(sightings, "key", {"name": F.col("name")})
     expected = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
     assert bag(clusters) == bag(expected)
+
+
+def test_a_large_graph_with_two_linked_hubs_is_one_component(spark):
+    spokes = spark.range(1, 60_000).select(F.col("id").alias("a"), (F.col("id") % 2).alias("b"))
+    nodes = connected_components(spokes.union(frame_of(spark, [(0, 1)], spokes.schema)))
+    assert bag(nodes.groupBy("least_node", "size").count()) == bag([(0, 60_000, 60_000)])
