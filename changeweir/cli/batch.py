@@ -70,13 +70,14 @@ def add_commands(commands) -> None:
     )
     add_today(parser)
 
-    add_command(
+    parser = add_command(
         commands,
         "curate",
         curate_by_name,
         input_table="catalog name of the change log",
         output_table="catalog name of the curated table",
     )
+    parser.add_argument("--buckets", type=int, help="bucket a new table, so merges shuffle less")
 
     parser = add_command(
         commands,
@@ -150,7 +151,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def curate_by_name(spark: SparkSession, args: Namespace) -> None:
     """Merge each party's latest change into the curated table, or create that table."""
-    curate(spark, args.input_table, args.output_table, party.CHANGES)
+    curate(spark, args.input_table, args.output_table, party.CHANGES, buckets=args.buckets)
 
 
 def backfill_curated(spark: SparkSession, args: Namespace) -> None:

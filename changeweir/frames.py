@@ -78,7 +78,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 4
 ) -> list[R]:
-    """Run independent Spark jobs concurrently and return their results in the order of ``items``."""
+    """Run independent Spark jobs concurrently; return their results in the order of ``items``."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 times ``part`` over ``whole``, rounded half up to two decimals; null if ``whole`` is 0."""
+    """``part`` as a percentage of ``whole``, rounded half up to two decimals; null for 0."""
     return F.round(F.try_divide(part.cast("decimal(19,0)") * 100, whole), 2).cast("double")
 
 

@@ -81,14 +81,14 @@ class Gate:
 
     def _enforce(self, verdict: Verdict) -> None:
         for outcome in verdict.outcomes:
-            result = "PASS" if outcome.success else "FAIL"
-            log.info("%s: %s %s on %s", verdict.subject, result, outcome.rule.name, outcome.rule.column)
+            result, rule = "PASS" if outcome.success else "FAIL", outcome.rule
+            log.info("%s: %s %s on %s", verdict.subject, result, rule.name, rule.column)
         verdict.only(self.blocking).enforce()
         verdict.only(self.warning).warn()
 
 
 def record_verdicts(verdicts: Sequence[Verdict], history: FolderTable) -> None:
-    """Store the outcomes of many batches. Checking a batch again with equal results adds nothing."""
+    """Store the outcomes of many batches. A repeated check with equal results adds nothing."""
     rows = [
         (_history_id(verdict.batch_id, verdict), *row)
         for verdict in verdicts

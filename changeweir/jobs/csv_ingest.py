@@ -28,7 +28,9 @@ from changeweir.sources.tables import FolderTable
 log = logging.getLogger(__name__)
 
 DROP_DATE = "drop_date"
-BAD_LINE_SCHEMA = "drop_date date, file_name string, line_no bigint, line_text string, problem string"
+BAD_LINE_SCHEMA = (
+    "drop_date date, file_name string, line_no bigint, line_text string, problem string"
+)
 
 _MALFORMED = "Malformed record in "
 
@@ -105,7 +107,7 @@ def load_lines(
     quarantine: FolderTable,
     load_id: str,
 ) -> None:
-    """Append the sound records of a table of lines to ``raw`` and the other lines to ``quarantine``."""
+    """Append the sound records among ``lines`` to ``raw``, and the others to ``quarantine``."""
     with cached(csv_records.parse_lines(lines, schema)) as records:
         quarantine.append(records.where(F.isnotnull("problem")), load_id)
         raw.append(records.where(F.isnull("problem")), load_id)

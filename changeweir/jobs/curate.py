@@ -13,7 +13,7 @@ from changeweir.frames import control_rows, union_all
 from changeweir.operators.audit import change_counts, post_load_checks
 from changeweir.operators.merge import upsert_newest, upsert_overwriting
 from changeweir.operators.states import current_state
-from changeweir.sources.catalog import CatalogTable
+from changeweir.sources.catalog import Buckets, CatalogTable
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.scratch import stash
 from changeweir.sources.tables import FolderTable
@@ -27,12 +27,15 @@ def curate(
     output_table: str,
     spec: ChangeSpec,
     storage: SharedPath | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Bring the catalog table ``output_table`` up to date with the log ``input_table``.
 
     An absent table is created, and made visible only after it has passed the post-load checks.
     In an existing one each key of the log is overwritten or inserted; a transactional format does
     that with its own MERGE. A log without keyed rows raises ``EmptyInput`` and writes nothing.
+
+    A table that is created with ``buckets`` keeps them, and later merges shuffle only the log.
     """
     changes = spark.table(input_table)
     if changes.where(spec.has_key()).isEmpty():
@@ -40,14 +43,24 @@ def curate(
     latest = current_state(changes, spec)
     target = CatalogTable(spark, output_table, storage)
     if not target.exists():
-        target.replace(latest, audit=lambda built: assert_built_from(changes, built, spec))
-    elif target.is_plain_parquet():
-        target.replace(upsert_overwriting(target.read(), latest, spec.keys))
+        layout = Buckets(buckets, spec.keys) if buckets else None
+        target.create(latest, layout, audit=lambda built: assert_built_from(changes, built, spec))
+    elif target.is_replaceable():
+        target.replace(_merged(target, latest, spec.keys))
     else:
         target.merge_in_place(latest, spec.keys)
     log.info("%s is up to date with %s", output_table, input_table)
 
 
+def _merged(target: CatalogTable, latest: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    buckets = target.buckets()
+    if buckets and buckets.columns == keys:
+        # The changes go to their buckets, and the stored rows never leave theirs.
+        return upsert_overwriting(target.read(), buckets.arrange(latest), keys)
+    merged = upsert_overwriting(target.read(), latest, keys)
+    return buckets.arrange(merged) if buckets else merged
+
+
 def assert_built_from(changes: DataFrame, curated: DataFrame, spec: ChangeSpec) -> None:
     """Raise ``ChecksFailed`` unless the post-load checks pass and a rebuild gives the same rows."""
     rebuild = change_counts(curated, current_state(changes, spec)).select(
@@ -82,5 +95,6 @@ def merge_repeatedly(
     for run_no in range(1, runs + 1):
         before = target.read()
         target.update(lambda stored: upsert_overwriting(stored, latest, spec.keys))
-        reports.append(change_counts(before, target.read()).select(F.lit(run_no).alias("run_no"), "*"))
+        effect = change_counts(before, target.read())
+        reports.append(effect.select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(reports)

@@ -23,10 +23,9 @@ log = logging.getLogger(__name__)
 
 SUCCESS = "success"
 VALIDATION_FAILED = "validation_failed"
-REPORT_SCHEMA = (
-    "batch_id bigint, status string, source_count bigint, gold_count bigint, "
-    "quarantine_count bigint, alert boolean"
-)
+
+_RUN_SCHEMA = "batch_id bigint, status string, source_count bigint"
+REPORT_SCHEMA = f"{_RUN_SCHEMA}, gold_count bigint, quarantine_count bigint, alert boolean"
 
 
 def run_ingestion(
@@ -62,7 +61,7 @@ def run_ingestion(
             for verdict in verdicts
         ]
         counted = with_stored_counts(
-            frame_of(feed.sparkSession, runs, "batch_id bigint, status string, source_count bigint"),
+            frame_of(feed.sparkSession, runs, _RUN_SCHEMA),
             gold_count=tables[names.gold].read_loads(passed),
             quarantine_count=tables[names.quarantine].read_loads(passed),
         )
@@ -84,7 +83,6 @@ def _with_alerts(counted: DataFrame, max_loss_share: float) -> DataFrame:
     report = control_rows(counted.withColumn("alert", alert), "runs")
     for run in report:
         if run.alert:
-            log.warning(
-                "Batch %s: %s of %s rows reached gold", run.batch_id, run.gold_count, run.source_count
-            )
+            reached = f"{run.gold_count} of {run.source_count} rows"
+            log.warning("Batch %s: %s reached gold", run.batch_id, reached)
     return frame_of(counted.sparkSession, report, REPORT_SCHEMA)

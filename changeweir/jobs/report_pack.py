@@ -37,7 +37,9 @@ def run_report(spark: SparkSession, report: str, tables: LayerNames, today: date
     return spark.sql(statement, {**asdict(tables), "today": today})
 
 
-def write_report_pack(tables: LayerNames, today: date, folder: SharedPath) -> dict[str, FolderTable]:
+def write_report_pack(
+    tables: LayerNames, today: date, folder: SharedPath
+) -> dict[str, FolderTable]:
     """Run all reports and store each as a table in ``folder``. Returns the tables by report."""
 
     def write(report: str) -> FolderTable:

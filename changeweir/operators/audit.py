@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.changes import ChangeSpec
-from changeweir.frames import one_row_each, union_all
+from changeweir.frames import union_all
 from changeweir.functions.counts import total
 from changeweir.functions.rows import all_present
 from changeweir.operators.latest import latest_per_key
@@ -96,9 +96,5 @@ def post_load_checks(log: DataFrame, curated: DataFrame, spec: ChangeSpec) -> Da
         total(off_time, where=all_present(time)).alias("latest_time_chosen"),
         F.count_if(spec.has_key() & lost_delete).alias("deletes_preserved"),
     )
-    return counts.select(
-        one_row_each(
-            {"check_name": F.lit(check), "violation_count": F.col(check), "passed": F.col(check) == 0}
-            for check in counts.columns
-        )
-    )
+    checks = counts.unpivot([], counts.columns, "check_name", "violation_count")
+    return checks.withColumn("passed", F.col("violation_count") == 0)

@@ -65,7 +65,8 @@ def volume_anomalies(
 
 def null_shares(df: DataFrame, by: Column | str, columns: Sequence[str]) -> DataFrame:
     """The ``null_share`` of each ``column_name`` in each group."""
-    shares = df.groupBy(by).agg(*[(F.count_if(F.isnull(c)) / F.count("*")).alias(c) for c in columns])
+    per_column = [(F.count_if(F.isnull(name)) / F.count("*")).alias(name) for name in columns]
+    shares = df.groupBy(by).agg(*per_column)
     return shares.unpivot(shares.columns[0], list(columns), "column_name", "null_share")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import one_row_each
 from changeweir.functions.rows import all_present
-from changeweir.operators.lookup import salted_lookup
+from changeweir.operators.lookup import join_shares, salted_join, salted_lookup
 from changeweir.sources.scratch import stash
 
 # Up to this many rows fit one task easily, so it does not pay to look for hubs among them.
@@ -30,7 +30,8 @@ def cluster_keys(df: DataFrame, key: str, traits: Mapping[str, Column]) -> DataF
         .agg(F.min(key).alias("b"), F.count("*").alias("_keys"))
         .where(F.col("_keys") > 1)
     )
-    links = salted_lookup(linkable, anchors, list(traits), "inner").select(F.col(key).alias("a"), "b")
+    anchored = salted_lookup(linkable, anchors, list(traits), "inner")
+    links = anchored.select(F.col(key).alias("a"), "b")
     clusters = connected_components(links).withColumnRenamed("node", key)
     return (
         sightings.select(key)
@@ -93,9 +94,7 @@ def _renamed(stored: DataFrame, columns: Sequence[str], merges: DataFrame, size:
     rows = stored
     for column in columns:
         targets = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-        if size > _FEW_ROWS:
-            rows = salted_lookup(rows, targets, [column], sketch_from=stored)
-        else:
-            rows = rows.join(targets, column, "left")
-        rows = rows.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+        shares = join_shares(stored, targets, [column]) if size > _FEW_ROWS else None
+        joined = salted_join(rows, targets, [column], "left", shares)
+        rows = joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
     return rows

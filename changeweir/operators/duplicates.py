@@ -12,7 +12,7 @@ from changeweir.functions.rows import all_present
 from changeweir.functions.times import day_of
 from changeweir.operators.latest import latest_per_key
 from changeweir.operators.lookup import salted_lookup
-from changeweir.operators.skew import records_per_key, sort_evenly
+from changeweir.operators.skew import records_per_key, sort_evenly, within_keys
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,15 +65,24 @@ def duplicate_kinds(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     """
     version = [*spec.keys, spec.changed_at]
     content = [name for name in log.columns if name != spec.arrived_at]
-    arrivals = log.where(all_present(*version)).groupBy(*log.columns).agg(F.count("*").alias("_rows"))
-    contents = arrivals.groupBy(*content).agg(
-        F.sum("_rows").alias("_rows"), F.count("*").alias("_arrivals")
-    )
-    days = contents.groupBy(day_of(spec.changed_at).alias("update_date")).agg(
+
+    def count_per_version(rows: DataFrame) -> DataFrame:
+        arrivals = _distinct_rows(rows)
+        contents = arrivals.groupBy(*content).agg(
+            F.sum("_rows").alias("_rows"), F.count("*").alias("_arrivals")
+        )
+        return contents.groupBy(*version).agg(
+            F.sum("_rows").alias("_rows"),
+            F.sum("_arrivals").alias("_arrivals"),
+            F.count("*").alias("_contents"),
+        )
+
+    versions = within_keys(log.where(all_present(*version)), version, count_per_version)
+    days = versions.groupBy(day_of(spec.changed_at).alias("update_date")).agg(
         F.sum("_rows").alias("row_count"),
         F.sum("_arrivals").alias("arrivals"),
-        F.count("*").alias("contents"),
-        F.count_distinct(*version).alias("versions"),
+        F.sum("_contents").alias("contents"),
+        F.count("*").alias("versions"),
     )
     return days.select(
         "update_date",
@@ -88,8 +97,16 @@ def duplicate_kinds(log: DataFrame, spec: ChangeSpec) -> DataFrame:
 def undecided_ties(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     """The keys whose latest row the two times do not decide, as different rows share them."""
     times = [spec.changed_at, spec.arrived_at]
-    distinct_rows = log.where(spec.has_key()).groupBy(*log.columns).agg(F.count("*").alias("_rows"))
-    moments = distinct_rows.groupBy(*spec.keys, *times).agg(
-        F.sum("_rows").alias("tied_rows"), F.count("*").alias("distinct_versions")
-    )
+    moment = [*spec.keys, *times]
+
+    def count_per_moment(rows: DataFrame) -> DataFrame:
+        tied = [F.sum("_rows").alias("tied_rows"), F.count("*").alias("distinct_versions")]
+        return _distinct_rows(rows).groupBy(*moment).agg(*tied)
+
+    moments = within_keys(log.where(spec.has_key()), moment, count_per_moment)
     return latest_per_key(moments, spec.keys, times).where(F.col("distinct_versions") > 1)
+
+
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row with the number of ``_rows`` that equal it."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("_rows"))

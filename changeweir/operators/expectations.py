@@ -110,7 +110,7 @@ class Suite:
             raise ValueError("The rules of a suite need different names")
 
     def results(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """One row of ``RESULT_SCHEMA`` per rule and data set. Each group of ``by`` is a data set."""
+        """One row of ``RESULT_SCHEMA`` per rule and data set, which is a group of ``by``."""
         entries = [
             {
                 "expectation": F.lit(tally.rule.name),

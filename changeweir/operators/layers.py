@@ -1,4 +1,4 @@
-"""Quality layers: bronze, enriched, valid, quarantine and gold, declared once for batch and stream."""
+"""The layers bronze, enriched, valid, quarantine and gold, declared once for batch and stream."""
 
 from __future__ import annotations
 
@@ -100,15 +100,17 @@ class LayerCounts:
     @classmethod
     def stored(cls, tables: Mapping[str, DataFrame], names: LayerNames) -> LayerCounts:
         """Count layers that have been written, all in one job."""
-        tagged = union_all(tables[name].select(F.lit(name).alias("layer")) for name in astuple(names))
+        layers = astuple(names)
+        tagged = union_all(tables[name].select(F.lit(name).alias("layer")) for name in layers)
         counts = dict(control_rows(tagged.groupBy("layer").count(), "layers"))
-        return cls(*[counts.get(name, 0) for name in astuple(names)])
+        return cls(*[counts.get(name, 0) for name in layers])
 
     @classmethod
     def derived(cls, bronze: DataFrame, enriched: DataFrame) -> LayerCounts:
         """Count layers that are only views, checking the rules once instead of once per layer."""
         flag = F.col(IS_QUARANTINED)
-        rows, valid, rejected = enriched.agg(F.count("*"), F.count_if(~flag), F.count_if(flag)).first()
+        counts = enriched.agg(F.count("*"), F.count_if(~flag), F.count_if(flag))
+        rows, valid, rejected = counts.first()
         return cls(bronze.count(), rows, valid, rejected, gold=valid)
 
     def breaches(self) -> list[str]:

@@ -39,7 +39,8 @@ def in_key_ranges(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
     file should hold runs on through the following files.
     """
     spread = df.withColumn("_spread", row_spread(df.columns))
-    return spread.repartitionByRange(files, *keys, "_spread").drop("_spread").sortWithinPartitions(*keys)
+    ranges = spread.repartitionByRange(files, *keys, "_spread")
+    return ranges.drop("_spread").sortWithinPartitions(*keys)
 
 
 def file_number() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.functions.counts import total
@@ -17,24 +17,28 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def salted_lookup(
-    rows: DataFrame,
-    details: DataFrame,
-    keys: Sequence[str],
-    how: JoinType = "left",
-    sketch_from: DataFrame | None = None,
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: JoinType = "left"
 ) -> DataFrame:
     """``rows.join(details, keys, how)`` for two large sides, with the hot keys of ``rows`` split.
 
     A sketch of the key columns finds the keys, null included, that would overload a task. Their
     rows are scattered in proportion to their number, and only their details are repeated. Adaptive
     execution cannot do this when, as usual here, the details come out of an aggregation.
-
-    If ``rows`` is costly to compute, ``sketch_from`` can be a cheaper frame with the same keys.
     """
+    return salted_join(rows, details, keys, how, join_shares(rows, details, keys))
+
+
+def join_shares(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> Column | None:
+    """``shares_per_key`` of ``rows``, in a form that also fits ``details``."""
     # Both sides must hash a key alike, also if one of them stores it in a narrower type.
     common = rows.select(*keys).unionByName(details.select(*keys)).schema
-    fingerprint = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
-    shares = shares_per_key(rows if sketch_from is None else sketch_from, fingerprint)
+    return shares_per_key(rows, F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]))
+
+
+def salted_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: JoinType, shares: Column | None
+) -> DataFrame:
+    """The join of ``salted_lookup``, for a caller that has the ``join_shares`` already."""
     if shares is None:
         return rows.join(details, list(keys), how)
     scattered = rows.withColumn("_salt", F.pmod(row_spread(rows.columns), shares).cast("int"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.changes import ChangeSpec
+from changeweir.frames import union_all
 from changeweir.functions.rows import all_present, first_label, labels_where
 from changeweir.operators.latest import latest_per_key, ranked_row
-from changeweir.operators.lookup import salted_lookup
+from changeweir.operators.lookup import join_shares, salted_join, salted_lookup
 
 
 def upsert_overwriting(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,12 +22,18 @@ def upsert_overwriting(target: DataFrame, source: DataFrame, keys: Sequence[str]
     with a null key are left out: they match nothing and each rerun would insert them again.
     """
     values = [name for name in target.columns if name not in keys]
-    source = source.where(all_present(*keys))
+    as_stored = [F.col(column.name).cast(column.dataType) for column in target.schema]
+    source = source.select(*as_stored).where(all_present(*keys))
     incoming = source.select(*keys, F.struct(*values).alias("_incoming"))
-    outcome = F.coalesce("_incoming", F.struct(*values)).alias("_row")
-    stored = salted_lookup(target, incoming, keys).select(*keys, outcome).select(*keys, "_row.*")
-    inserted = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return stored.unionByName(inserted.select(*target.columns)).select(*target.columns)
+    shares = join_shares(target, incoming, keys)
+    if shares is None:
+        pairs = target.join(incoming, list(keys), "full")
+    else:
+        # Salting repeats source rows, so the join cannot tell which of them match nothing.
+        inserted = incoming.join(target.select(*keys).distinct(), list(keys), "left_anti")
+        pairs = union_all([salted_join(target, incoming, keys, "left", shares), inserted])
+    merged = pairs.withColumn("_row", F.coalesce("_incoming", F.struct(*values)))
+    return merged.select(*[name if name in keys else f"_row.{name}" for name in target.columns])
 
 
 def upsert_newest(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import shuffle_partitions
 from changeweir.functions.rows import all_of
-from changeweir.operators.skew import shares_per_key
+from changeweir.operators.skew import within_keys
 from changeweir.sources.scratch import stash
 
 NEXT = "_next"
@@ -62,15 +62,12 @@ def scan_in_order(
     def collapsed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys, *order).agg(*collapse) if collapse else rows
 
-    def scan_cold(rows: DataFrame) -> DataFrame:
-        # Partitioned by key first, the aggregation and the window share one shuffle.
-        return _scan_groups(collapsed(rows.repartition(*keys)), keys, order, running)
-
-    shares = shares_per_key(df, F.xxhash64(*keys))
-    if shares is None:
-        return scan_cold(df)
-    hot = _scan_slices(collapsed(df.where(shares > 1)), keys, order, running)
-    return scan_cold(df.where(shares == 1)).unionByName(hot)
+    return within_keys(
+        df,
+        keys,
+        lambda cold: _scan_groups(collapsed(cold), keys, order, running),
+        lambda hot: _scan_slices(collapsed(hot), keys, order, running),
+    )
 
 
 def _before(window: WindowSpec) -> WindowSpec:

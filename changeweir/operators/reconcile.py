@@ -81,7 +81,7 @@ def key_gaps(raw: DataFrame, curated: DataFrame, keys: Sequence[str], time: str)
 
 
 def sequence_gaps(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The runs of numbers that are missing between the least and greatest ``number`` of each key."""
+    """The runs of numbers missing between the least and greatest ``number`` of each key."""
     here, following = F.col(number), F.col(NEXT)[number]
     numbered = df.where(all_present(number)).select(*keys, number)
     numbers = scan_in_order(numbered, keys, [number], collapse=[F.count("*").alias("_copies")])

@@ -87,10 +87,8 @@ def rejection_trends(checked: DataFrame, reasons: Sequence[str], time: str) -> D
         intercept = F.avg(rate) - slope * (F.avg("day") - F.min("day"))
         return F.struct(slope.alias("slope"), intercept.alias("intercept"))
 
-    fits = days.agg(
-        F.count("*").alias("day_count"),
-        F.array(*[line(F.get("rates", position)) for position in range(len(reasons))]).alias("lines"),
-    )
+    lines = [line(F.get("rates", position)) for position in range(len(reasons))]
+    fits = days.agg(F.count("*").alias("day_count"), F.array(*lines).alias("lines"))
     return fits.select(
         one_row_each(
             {

@@ -1,10 +1,10 @@
-"""Measuring how unevenly rows are spread over keys, and sorting in spite of it."""
+"""Measuring how unevenly rows are spread over keys, and dividing work in spite of it."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from changeweir.frames import control_rows, one_row_each, shuffle_partitions
 from changeweir.functions.rows import all_present, row_spread
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Counters per sketch, as a multiple of 1 / min_share. It keeps the error below min_share / 4.
 _COUNTERS_PER_SHARE = 24
 # The tasks' sketches are merged in this many groups, so that no task has to merge them all.
@@ -99,6 +101,22 @@ def shares_per_key(rows: DataFrame, fingerprint: Column) -> Column | None:
     return F.coalesce(*hot, F.lit(1)) if hot else None
 
 
+def within_keys(
+    df: DataFrame, keys: Sequence[str], work: Step, work_on_hot: Step | None = None
+) -> DataFrame:
+    """Apply ``work``, a chain of aggregations or windows within ``keys``, with a single shuffle.
+
+    Rows are partitioned by key once, and every link of the chain finds them in place. Hot keys
+    cannot go to one task, so their rows are handed to ``work_on_hot``, by default also ``work``,
+    as they are: each aggregation then shuffles by its own columns and reduces before it does.
+    """
+    shares = shares_per_key(df, F.xxhash64(*keys))
+    if shares is None:
+        return work(df.repartition(*keys))
+    cold = work(df.where(shares == 1).repartition(*keys))
+    return cold.unionByName((work_on_hot or work)(df.where(shares > 1)))
+
+
 def records_per_key_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -45,7 +45,8 @@ def layers_checked_on_arrival(spark: SparkSession, data_dir: str) -> dict[str, D
 CHANGE_COLUMNS = "party_key, source_updated_at, name, dob, country, is_deleted, ingested_at"
 
 LATEST_FIRST = """source_updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST,
-    is_deleted DESC NULLS LAST, name DESC NULLS LAST, dob DESC NULLS LAST, country DESC NULLS LAST"""
+    is_deleted DESC NULLS LAST, name DESC NULLS LAST, dob DESC NULLS LAST,
+    country DESC NULLS LAST"""
 
 KEEP_LATEST = f"QUALIFY row_number() OVER (PARTITION BY party_key ORDER BY {LATEST_FIRST}) = 1"
 
@@ -110,7 +111,7 @@ def suite_results(table: str, by: str) -> str:
 
 
 def batch_verdicts(table: str) -> str:
-    """SQL for each batch of ``table`` with its ``row_count`` and whether it ``passes`` the suite."""
+    """SQL for each batch of ``table``: its ``row_count`` and whether it ``passes`` the suite."""
     return f"""(
     SELECT batch_id, max(row_count) AS row_count, bool_and(success) AS passes,
            coalesce(list(expectation ORDER BY position) FILTER (NOT success), []) AS unmet

@@ -39,8 +39,8 @@ _RECORDS = f"""(
         FROM delta_csv_lines
         WHERE line_no <> 1 AND line_text <> ''
     )
-    SELECT *, fields[1] AS party_key, {_time_in("fields[2]")} AS source_updated_at, fields[3] AS name,
-           {date_in("fields[4]")} AS dob, fields[5] AS country,
+    SELECT *, fields[1] AS party_key, {_time_in("fields[2]")} AS source_updated_at,
+           fields[3] AS name, {date_in("fields[4]")} AS dob, fields[5] AS country,
            CASE lower(fields[6]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_deleted,
            {_time_in("fields[7]")} AS ingested_at,
            CASE WHEN len(fields) <> 7 THEN 'field_count'
@@ -54,9 +54,12 @@ _RECORDS = f"""(
 
 
 def csv_drop_preflight(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 16), last: date = date(2024, 3, 23)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 3, 16),
+    last: date = date(2024, 3, 23),
 ) -> DataFrame:
-    """Whether each drop from ``first`` through ``last`` is there, has records and the right header."""
+    """Whether each drop from ``first`` through ``last`` has come, with its header and records."""
     expected = [first + timedelta(days) for days in range((last - first).days + 1)]
     lines = read_dataset(spark, data_dir, "delta_csv_lines")
     return drop_readiness(lines, header_of(party.CSV_SCHEMA), expected)

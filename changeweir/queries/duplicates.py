@@ -87,7 +87,8 @@ SELECT update_date, row_count, versions, row_count - arrivals AS exact_copies,
 FROM (
     SELECT source_updated_at::DATE AS update_date, count(*) AS row_count,
            count(DISTINCT ({CHANGE_COLUMNS})) AS arrivals,
-           count(DISTINCT (party_key, source_updated_at, name, dob, country, is_deleted)) AS contents,
+           count(DISTINCT (party_key, source_updated_at, name, dob, country, is_deleted))
+               AS contents,
            count(DISTINCT (party_key, source_updated_at)) AS versions
     FROM party_deltas
     WHERE party_key IS NOT NULL AND source_updated_at IS NOT NULL
@@ -108,7 +109,8 @@ FROM (
     SELECT * FROM party_deltas
     WHERE party_key IS NOT NULL
     QUALIFY rank() OVER (
-        PARTITION BY party_key ORDER BY source_updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST
+        PARTITION BY party_key
+        ORDER BY source_updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST
     ) = 1
 )
 GROUP BY ALL
@@ -140,7 +142,8 @@ WITH RECURSIVE people AS (
     FROM reached JOIN (FROM links UNION SELECT there, here FROM links) ON here = party_key
     WHERE origin < there
 )
-SELECT party_key, min(origin) AS cluster_key, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+SELECT party_key, min(origin) AS cluster_key,
+       count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached
 GROUP BY party_key
 """

@@ -112,7 +112,9 @@ PARTY_VERSION_HISTORY_SQL = f"""
 WITH versions AS (
     SELECT * FROM party_deltas
     WHERE party_key IS NOT NULL AND source_updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY party_key, source_updated_at ORDER BY {LATEST_FIRST}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY party_key, source_updated_at ORDER BY {LATEST_FIRST}
+    ) = 1
 )
 SELECT party_key, source_updated_at AS valid_from, lead(source_updated_at) OVER life AS valid_to,
        row_number() OVER life AS version_no, valid_to IS NULL AS is_current,

@@ -32,7 +32,7 @@ def _curate_by_name(spark: SparkSession, data_dir: str, stored: DataFrame | None
     target = CatalogTable(spark, f"party_curated_{run}", scratch_folder(spark, "curated"))
     try:
         if stored is not None:
-            target.replace(stored)
+            target.create(stored)
         with temporary_views({f"party_deltas_{run}": read_deltas(spark, data_dir)}):
             curate(spark, f"party_deltas_{run}", target.name, CHANGES, target.storage)
         return target.read()
@@ -142,8 +142,10 @@ WITH key_days AS (
     WHERE party_key IS NOT NULL AND ingested_at IS NOT NULL
     GROUP BY ALL
 ), compared AS (
-    SELECT *, (SELECT max(newest) FROM key_days AS earlier
-               WHERE earlier.party_key = own.party_key AND earlier.load_date < own.load_date) AS stored
+    SELECT *, (
+        SELECT max(newest) FROM key_days AS earlier
+        WHERE earlier.party_key = own.party_key AND earlier.load_date < own.load_date
+    ) AS stored
     FROM key_days AS own
 )
 SELECT load_date, sum(day_rows)::BIGINT AS row_count,

@@ -90,8 +90,9 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
-           count(DISTINCT {column}) AS distinct_count, null_count / nullif(row_count, 0) AS null_share,
+    SELECT '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+           null_count / nullif(row_count, 0) AS null_share,
            10 * null_count > row_count AS over_threshold
     FROM party_deltas
     """

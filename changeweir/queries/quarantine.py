@@ -29,7 +29,7 @@ from changeweir.queries.common import (
     read_deltas,
 )
 from changeweir.sources.datasets import read_dataset
-from changeweir.sources.scratch import scratch_folder
+from changeweir.sources.scratch import scratch_folder, stash
 from changeweir.sources.tables import FolderTable
 
 _RULES = party.quarantine_rules(TODAY)
@@ -79,7 +79,9 @@ FROM (SELECT * FROM checked WHERE NOT is_quarantined {KEEP_LATEST}) AS gold
 
 def quarantine_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quarantined records with their reasons, last checked first."""
-    return rejections.listing(_quarantined(spark, data_dir), party.BUSINESS_COLUMNS)
+    # A sort reads its input twice. Stored first, only the few rejected rows are, not the log.
+    rejected = stash(_quarantined(spark, data_dir), "quarantine")
+    return rejections.listing(rejected, party.BUSINESS_COLUMNS)
 
 
 QUARANTINE_LISTING_SQL = f"""
@@ -209,7 +211,8 @@ suited AS (
     FROM quality_rules
     WHERE column_name IN ('party_key', 'name', 'dob', 'country')
           AND rule_kind IN ('not_null', 'in_set', 'date_between')
-       OR column_name IN ('source_updated_at', 'is_deleted', 'ingested_at') AND rule_kind = 'not_null'
+       OR column_name IN ('source_updated_at', 'is_deleted', 'ingested_at')
+          AND rule_kind = 'not_null'
 ), cells AS (
     FROM (SELECT row_no, COLUMNS(* EXCLUDE (row_no))::VARCHAR FROM numbered)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({CHANGE_COLUMNS}))
@@ -217,7 +220,8 @@ suited AS (
     SELECT row_no, rule_name, on_violation, CASE rule_kind
         WHEN 'not_null' THEN cell IS NOT NULL
         WHEN 'in_set' THEN list_contains(allowed_values, cell)
-        ELSE {date_in("cell")} BETWEEN coalesce(min_date, '-infinity') AND coalesce(max_date, 'infinity')
+        ELSE {date_in("cell")}
+            BETWEEN coalesce(min_date, '-infinity') AND coalesce(max_date, 'infinity')
     END IS NOT TRUE AS fails
     FROM cells JOIN suited USING (column_name)
     WHERE cell IS NOT NULL OR rule_kind = 'not_null'

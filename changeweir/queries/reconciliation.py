@@ -30,7 +30,8 @@ from changeweir.sources.scratch import scratch_folder
 
 def raw_curated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and curated counts side by side, with alerts for an empty or inflated curated table."""
-    return reconcile.totals(read_deltas(spark, data_dir), read_curated(spark, data_dir), CHANGES.keys)
+    raw, curated = read_deltas(spark, data_dir), read_curated(spark, data_dir)
+    return reconcile.totals(raw, curated, CHANGES.keys)
 
 
 RAW_CURATED_TOTALS_SQL = f"""
@@ -92,7 +93,8 @@ def raw_curated_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_CURATED_KEY_GAPS_SQL = """
 SELECT party_key, gap, count(*) AS record_count, max(source_updated_at) AS latest_update
 FROM (
-    SELECT *, 'missing_in_curated' AS gap FROM party_deltas ANTI JOIN party_curated USING (party_key)
+    SELECT *, 'missing_in_curated' AS gap
+    FROM party_deltas ANTI JOIN party_curated USING (party_key)
     UNION ALL
     SELECT *, 'missing_in_raw' FROM party_curated ANTI JOIN party_deltas USING (party_key)
 )
@@ -118,7 +120,8 @@ QUALIFY missing_count > 0
 
 def curated_post_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post-load assertions on the stored curated table, with the violations of each."""
-    return audit.post_load_checks(read_deltas(spark, data_dir), read_curated(spark, data_dir), CHANGES)
+    raw, curated = read_deltas(spark, data_dir), read_curated(spark, data_dir)
+    return audit.post_load_checks(raw, curated, CHANGES)
 
 
 def curated_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +187,9 @@ SELECT unnest(['bronze_raw_customers', 'silver_customers_enriched', 'silver_cust
                'silver_customers_quarantine', 'gold_customer_curated']) AS layer,
        unnest([1, 2, 3, 4, 5]) AS layer_order,
        unnest([records, records, records - rejected, rejected, records - rejected]) AS record_count
-FROM (SELECT count(*) AS records, count(*) FILTER (is_quarantined) AS rejected FROM {CHECKED_DELTAS})
+FROM (
+    SELECT count(*) AS records, count(*) FILTER (is_quarantined) AS rejected FROM {CHECKED_DELTAS}
+)
 ORDER BY layer_order
 """
 

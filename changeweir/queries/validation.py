@@ -106,7 +106,8 @@ FROM {suite_results("party_feed", "batch_id")}
 def expectation_suite_without_dob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suite on each client extract. Clients have no dob, so that expectation is left out."""
     extracts = read_dataset(spark, data_dir, "client_extracts")
-    as_parties, extract = extracts.withColumnsRenamed(client.AS_PARTY_COLUMNS), ["file_date", "revision"]
+    as_parties = extracts.withColumnsRenamed(client.AS_PARTY_COLUMNS)
+    extract = ["file_date", "revision"]
     results = Suite(party.expectation_suite(TODAY)).results(as_parties, extract)
     return results.select(*extract, *_RESULT_COLUMNS)
 

@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 
 from changeweir.plans.sizing import session_settings
 
+# Every stream and every batch plans much the same queries again. These settings let them share
+# compiled code, and spare each column operation a look at the Python stack.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _settings_lock = RLock()
 
 
@@ -21,8 +30,8 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[s
 
 
 def job_session(name: str, input_bytes: int | None = None) -> SparkSession:
-    """A session with the recommended settings wherever the cluster has named none."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    """A session for one job, with the recommended sizes wherever the cluster has named none."""
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
     _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **session_settings(input_bytes)})
     return spark
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeweir.frames import control_rows
 from changeweir.functions.rows import all_of
-from changeweir.sources.paths import SharedPath
+from changeweir.sources.paths import SharedPath, Staging
 from changeweir.sources.tables import Audit, FolderTable
 
 
@@ -18,8 +22,20 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in which a table joins on ``columns`` without being shuffled."""
+
+    count: int
+    columns: tuple[str, ...]
+
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """One partition per bucket, so that no task has to write a file for every bucket."""
+        return df.repartition(self.count, *self.columns)
+
+
 class CatalogTable:
-    """A named table. One in plain Parquet is replaced by pointing its name at a new folder.
+    """A named table. One in unpartitioned Parquet is replaced by pointing it at a new folder.
 
     The name moves only when the new folder is complete, so readers see the old rows or the new
     ones. The folders lie in ``storage``, by default beside the session's other tables. One job at
@@ -38,12 +54,18 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def is_plain_parquet(self) -> bool:
-        """False for another format or layout, which would be unreadable at a new location."""
-        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        details = {row.col_name: row.data_type for row in control_rows(description, "properties")}
-        laid_out = "# Partition Information" in details or "Num Buckets" in details
-        return not laid_out and details.get("Provider", "").lower() == "parquet"
+    def is_replaceable(self) -> bool:
+        """False for another format or a partitioned table, which a new location would break."""
+        details = self._details()
+        is_parquet = details.get("Provider", "").lower() == "parquet"
+        return is_parquet and "# Partition Information" not in details
+
+    def buckets(self) -> Buckets | None:
+        details = self._details()
+        if "Num Buckets" not in details:
+            return None
+        columns = re.findall("`([^`]+)`", details["Bucket Columns"])
+        return Buckets(int(details["Num Buckets"]), tuple(columns))
 
     def merge_in_place(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Update matched rows and insert the others with MERGE, if the table's format has it."""
@@ -51,25 +73,66 @@ class CatalogTable:
         merge = source.alias("_source").mergeInto(self.name, same_key)
         merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
-    def replace(self, df: DataFrame, audit: Audit | None = None) -> None:
-        """Create the table with the rows of ``df``, or put them in the place of all its rows."""
-        existed = self.exists()
-        if existed and not self.is_plain_parquet():
-            raise ValueError(f"{self.name} is not a Parquet table without partitions or buckets")
-        versions = FolderTable(self.storage, self.read().schema if existed else df.schema)
-        versions.replace(df, audit=audit)
-        location = versions.snapshot().rewritten[0].qualified()
-        if existed:
-            statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_sql_text(location)}"
-            self.spark.sql(statement, {"name": self.name})
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self.spark.catalog.createTable(self.name, location, "parquet", versions.schema)
+    def create(
+        self, df: DataFrame, buckets: Buckets | None = None, audit: Audit | None = None
+    ) -> None:
+        """Create the table. ``audit`` sees the written rows first, and stops that by raising."""
+        rows = buckets.arrange(df) if buckets else df
+        location = self._write_version(rows, df.schema, buckets, audit)
+        self._register(df.schema, buckets, location)
+
+    def replace(self, df: DataFrame) -> None:
+        """Put ``df`` in the place of all rows. It should come arranged in the table's buckets."""
+        if not self.is_replaceable():
+            raise ValueError(f"{self.name} is not a Parquet table without partitions")
+        location = self._write_version(df, self.read().schema, self.buckets())
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_sql_text(location)}")
+        self.spark.catalog.refreshTable(self.name)
 
     def forget(self) -> None:
         """Take the name out of the catalog. The files stay, and frames read earlier still work."""
         if self.exists() and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
+            self._sql("DROP TABLE IDENTIFIER(:name)")
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, {"name": self.name})
+
+    def _details(self) -> dict[str, str]:
+        description = self._sql("DESCRIBE EXTENDED IDENTIFIER(:name)")
+        return {row.col_name: row.data_type for row in control_rows(description, "properties")}
+
+    def _register(self, schema: StructType, buckets: Buckets | None, location: str) -> None:
+        layout = ""
+        if buckets:
+            columns = ", ".join(f"`{column}`" for column in buckets.columns)
+            layout = f"CLUSTERED BY ({columns}) INTO {buckets.count} BUCKETS"
+        definition = f"({schema.toNullable().toDDL()}) USING parquet {layout}"
+        self._sql(f"CREATE TABLE IDENTIFIER(:name) {definition} LOCATION {_sql_text(location)}")
+
+    def _write_version(
+        self, df: DataFrame, schema: StructType, buckets: Buckets | None, audit: Audit | None = None
+    ) -> str:
+        """Write the table's next folder and return its location."""
+        versions = FolderTable(self.storage, schema)
+        basis = versions.snapshot()
+        with Staging(self.storage) as staged:
+            if buckets:
+                self._stage_buckets(df.to(versions.schema), buckets, staged)
+            else:
+                versions.stage(df, staged)
+            if audit:
+                audit(versions.read_staged(staged))
+            versions.publish_version(staged, basis)
+        return versions.snapshot().rewritten[0].qualified()
+
+    def _stage_buckets(self, df: DataFrame, buckets: Buckets, staged: Staging) -> None:
+        """Spark writes buckets only for a named table, so the staging folder briefly has a name."""
+        interim = CatalogTable(self.spark, f"{self.name}_{uuid4().hex}")
+        writer = df.write.bucketBy(buckets.count, *buckets.columns)
+        try:
+            writer.saveAsTable(interim.name, "parquet", path=staged.qualified())
+        finally:
+            interim.forget()
 
 
 @contextmanager

@@ -29,7 +29,6 @@ from changeweir.functions.times import strict_date, strict_timestamp
 
 HEADER_LINE = 1
 
-_FIELDS = "_fields"
 _UNSPLIT = "_unsplit_line"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
@@ -87,7 +86,7 @@ def _typed(text: Column, data_type: DataType) -> Column:
 
 
 def _with_values(split: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
-    """Turn fields of text into the schema's types, and add ``problem`` and the ``extra`` columns."""
+    """Turn fields of text into the schema's types; add ``problem`` and the ``extra`` columns."""
     texts = {name: _text_of(name) for name in schema.names}
     values = {field.name: _typed(F.col(texts[field.name]), field.dataType) for field in schema}
     unreadable = {

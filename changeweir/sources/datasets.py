@@ -35,7 +35,9 @@ def dataset_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
     return SharedPath(spark, data_dir) / f"{name}.parquet"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, data_dir: str, name: str, as_stored: bool = False
+) -> DataFrame:
     """Read a data set with its declared schema.
 
     If it has none, or a check needs to see it ``as_stored``, the schema of its files is used.

@@ -56,7 +56,7 @@ class SharedPath:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         if not paths:
             return []
-        # One call for all paths, as "{a,b}": asking the JVM for each name is slow in a large folder.
+        # One call for all paths, as "{a,b}": in a large folder, one per name is slow.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         found = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in found if name.startswith(prefix))

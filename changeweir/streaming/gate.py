@@ -13,7 +13,9 @@ from changeweir.streaming.runner import Batch, RunningStream, Source, StreamOpti
 log = logging.getLogger(__name__)
 
 
-def start_gate(source: Source, gate: Gate, options: StreamOptions, environment: str) -> RunningStream:
+def start_gate(
+    source: Source, gate: Gate, options: StreamOptions, environment: str
+) -> RunningStream:
     """Start passing ``source`` through ``gate``, with one checkpoint per ``environment``.
 
     A failing batch writes nothing and is not committed, so a restart meets it again.
@@ -22,7 +24,7 @@ def start_gate(source: Source, gate: Gate, options: StreamOptions, environment:
     def admit(batch: Batch) -> None:
         gate.admit(batch.rows, batch.batch_id, batch.load_id)
 
-    return start_stream(source, admit, options.under(environment))
+    return start_stream(source, admit, options.under(environment), keep_batch=True)
 
 
 def run_gate_with_resends(

@@ -212,6 +212,7 @@ def _rules() -> list[tuple]:
     def rule(name, column, kind, action, mostly="1", values=None, first=None, last=None) -> tuple:
         return name, column, kind, values, first, last, Decimal(mostly), action
 
+    ancient, leap_day = date(999, 1, 1), date(2024, 2, 29)
     return [
         rule("keyed", "party_key", "not_null", "drop"),
         rule("Flagged.`odd` name", "is_deleted", "not_null", "warn", "0.5"),
@@ -219,8 +220,10 @@ def _rules() -> list[tuple]:
         rule("no list", "name", "in_set", "unheard of", "0"),
         rule("empty list", "dob", "in_set", "warn", values=[]),
         rule("any date", "dob", "date_between", "warn", "0.001"),
-        rule("", "dob", "date_between", "quarantine", first=date(999, 1, 1), last=date(2024, 2, 29)),
-        rule("reversed", "dob", "date_between", "DROP", first=date(2001, 1, 1), last=date(2000, 1, 1)),
+        rule("", "dob", "date_between", "quarantine", first=ancient, last=leap_day),
+        rule(
+            "reversed", "dob", "date_between", "DROP", first=date(2001, 1, 1), last=date(2000, 1, 1)
+        ),
         rule("wrong case", "Country", "not_null", "drop"),
         rule("wrong type", "ingested_at", "date_between", "drop"),
         rule("wrong kind", "name", "matches", "drop"),

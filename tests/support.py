@@ -20,19 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from changeweir import party
 from changeweir.frames import frame_of
 from changeweir.queries import ready_made
+from changeweir.session import STARTUP_SETTINGS
 
 START = datetime(2024, 3, 1)
 TODAY = date(2024, 12, 31)
 
 # Thousands of tiny jobs spend their time on compiling code rather than on running it.
-_FOR_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-}
+_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def local_session(scratch: Path) -> SparkSession:
@@ -42,8 +36,8 @@ def local_session(scratch: Path) -> SparkSession:
     """
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.master("local[*, 2]")
-        .config(map=_FOR_TINY_JOBS)
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
+        .config("spark.driver.extraJavaOptions", _JAVA_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))

@@ -29,9 +29,9 @@ def gate(folder) -> Gate:
 
 
 def test_a_refused_batch_writes_nothing_and_names_its_failures(spark, gate):
-    batch = feed(spark, feed_row(7, "a"), feed_row(7, "a", country="XX"), feed_row(7, "b", name=None))
+    rows = [feed_row(7, "a"), feed_row(7, "a", country="XX"), feed_row(7, "b", name=None)]
     with pytest.raises(ChecksFailed, match="Batch 7") as refusal:
-        gate.admit(batch, 7)
+        gate.admit(feed(spark, *rows), 7)
     assert refusal.value.failed == ["party_key_unique", "valid_country", "name_mostly_not_null"]
     assert not gate.table.exists()
     assert gate.history.read().where("NOT success").count() == 3

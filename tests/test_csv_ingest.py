@@ -49,7 +49,8 @@ def numbered(spark, lines: list[str]):
 
 
 def test_fields_are_typed_and_their_text_is_kept(landing, raw):
-    drop(landing, MONDAY, ' k ,2024-03-18 10:00:00,"Lee, ""Al"" \\",1990-01-01,"",TRUE,', ending="\r\n")
+    line = ' k ,2024-03-18 10:00:00,"Lee, ""Al"" \\",1990-01-01,"",TRUE,'
+    drop(landing, MONDAY, line, ending="\r\n")
     csv_ingest.load_drop(landing, MONDAY, CSV_SCHEMA, raw)
     values = (" k ", datetime(2024, 3, 18, 10), 'Lee, "Al" \\', date(1990, 1, 1), None, True, None)
     assert bag(raw.read()) == bag([(MONDAY, *values)])
@@ -99,7 +100,8 @@ def test_the_daily_chain_survives_a_crash_and_a_reload(folder, landing, raw):
     drop(landing, TUESDAY, record("a", 11), record("b", 21))
 
     def run() -> list[date]:
-        return csv_ingest.curate_drops(landing, CSV_SCHEMA, party.HARD_RULES, raw, quarantine, curated)
+        tables = raw, quarantine, curated
+        return csv_ingest.curate_drops(landing, CSV_SCHEMA, party.HARD_RULES, *tables)
 
     with crashing(raw, "append_each"):
         run()

@@ -12,10 +12,11 @@ from changeweir import party
 from changeweir.errors import ChecksFailed, EmptyInput
 from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill
 from changeweir.jobs.curate import assert_built_from, curate, merge_newest
+from changeweir.operators.merge import upsert_overwriting
 from changeweir.party import CHANGE_SCHEMA, CHANGES
-from changeweir.sources.catalog import temporary_views
+from changeweir.sources.catalog import Buckets, CatalogTable, temporary_views
 from changeweir.sources.tables import FolderTable
-from tests.support import bag, change, changes, crashing
+from tests.support import bag, change, changes, crashing, plan_of, settings
 
 DAY = 24 * 60
 
@@ -25,9 +26,9 @@ def target() -> str:
     return f"curated_{uuid4().hex}"
 
 
-def curate_rows(spark, target: str, *rows: tuple) -> None:
+def curate_rows(spark, target: str, *rows: tuple, buckets: int | None = None) -> None:
     with temporary_views({"incoming": changes(spark, *rows)}):
-        curate(spark, "incoming", target, CHANGES)
+        curate(spark, "incoming", target, CHANGES, buckets=buckets)
 
 
 def test_the_table_is_created_then_merged_into_and_reruns_change_nothing(spark, target):
@@ -39,6 +40,19 @@ def test_the_table_is_created_then_merged_into_and_reruns_change_nothing(spark,
         assert bag(spark.table(target)) == bag([change("a", 2), *news])
 
 
+def test_a_bucketed_table_keeps_its_buckets_and_is_merged_without_being_shuffled(spark, target):
+    first = [change(f"k{n}") for n in range(100)]
+    news = [change(f"k{n}", 5) for n in range(30, 130)]
+    curate_rows(spark, target, *first, buckets=4)
+    curate_rows(spark, target, *news)
+    assert CatalogTable(spark, target).buckets() == Buckets(4, CHANGES.keys)
+    assert len(spark.table(target).inputFiles()) == 4
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        again = upsert_overwriting(spark.table(target), changes(spark, *news), CHANGES.keys)
+        assert plan_of(again).count("Bucketed: true") == plan_of(again).count("FileScan") > 0
+        assert bag(again) == bag([*first[:30], *news])
+
+
 def test_an_empty_log_or_a_crash_leaves_the_table_as_it_was(spark, target):
     with pytest.raises(EmptyInput):
         curate_rows(spark, target, change(None))

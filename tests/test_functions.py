@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def test_percentages_round_half_up_also_for_huge_counts(spark):
 
 def test_a_count_exactly_at_a_share_does_not_exceed_it(spark):
     expected = {(7, 100): False, (7 * 10**15 + 1, 10**17): True, (0, 0): False}
-    schema = "part bigint, whole bigint"
-    assert_maps(spark, lambda part, whole: counts.exceeds_share(part, whole, 0.07), expected, schema)
+    exceeds = partial(counts.exceeds_share, share=0.07)
+    assert_maps(spark, exceeds, expected, "part bigint, whole bigint")
 
 
 def test_pieces_are_rounded_up_and_never_none(spark):

@@ -1,4 +1,4 @@
-"""Joins, sorts and ordered scans stay exact, and spread out, when one key has a third of the rows."""
+"""Joins, sorts and ordered scans stay exact and spread out when one key is a third of the rows."""
 
 from __future__ import annotations
 

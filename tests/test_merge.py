@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given
 
 from changeweir.frames import frame_of
@@ -12,10 +13,12 @@ from tests.brute_force import change_logs, few_examples, keyed, latest_rows
 from tests.support import bag, change, changes
 
 
-def test_overwriting_merge_updates_inserts_and_can_be_repeated(spark):
-    untouched = [change("other", 1), change(None, 1)]
+@pytest.mark.parametrize("other_keys", [1, 200], ids=["hot keys", "no hot key"])
+def test_overwriting_merge_updates_inserts_and_can_be_repeated(spark, other_keys):
+    untouched = [change(None, 1), *[change(f"other-{n}", 1) for n in range(other_keys)]]
     target = changes(spark, change("twice", 1), change("twice", 2), change("newer", 9), *untouched)
-    twice, older, new = change("twice", 3, name=None), change("newer", 2), change("new", deleted=True)
+    twice, older = change("twice", 3, name=None), change("newer", 2)
+    new = change("new", deleted=True)
     source = changes(spark, twice, older, new, change(None, 5))
     merged = upsert_overwriting(target, source, CHANGES.keys)
     expected = bag([twice, twice, older, new, *untouched])
