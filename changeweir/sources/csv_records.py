@@ -33,6 +33,10 @@ _UNSPLIT = "_unsplit_line"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
 
+# ``from_csv`` ends a record at U+FFFF and lets the rest spill into the next line. So that character
+# is written as a pair that begins with U+FFFE, which then needs a pair of its own.
+_STAND_INS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
 
 def header_of(schema: StructType | str) -> str:
     """The header line that files of this schema are meant to have."""
@@ -47,9 +51,11 @@ def is_record_line() -> Column:
 def parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """Read the records in a table of lines, which has at least ``line_no`` and ``line_text``."""
     schema = as_struct(schema)
-    fields = F.from_csv("line_text", _as_text(schema).toDDL(), _READING)
+    fields = F.from_csv(_replaced("line_text", _STAND_INS), _as_text(schema).toDDL(), _READING)
+    originals = [(stand_in, original) for original, stand_in in reversed(_STAND_INS)]
+    texts = [_replaced(f"_fields.{name}", originals).alias(name) for name in schema.names]
     split = lines.where(is_record_line()).withColumn("_fields", fields)
-    return _with_values(split.select(*lines.columns, "_fields.*"), schema)
+    return _with_values(split.select(*lines.columns, *texts, f"_fields.{_UNSPLIT}"), schema)
 
 
 def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType | str) -> DataFrame:
@@ -67,6 +73,13 @@ def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType
     return _with_values(split, schema, F.when(F.isnotnull("problem"), line).alias("line_text"))
 
 
+def _replaced(column: str, replacements: Sequence[tuple[str, str]]) -> Column:
+    text = F.col(column)
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*schema.names, _UNSPLIT]])
 

@@ -58,6 +58,7 @@ SOUND_LINES = [
     'k5,2024-03-16 10:00:00,"ends in \\",,"""",,',
     '#k6,2024-03-16 10:00:00,"""""",,NULL,,',
     "party_key,2024-03-16 10:00:00,\U0001f600\tx,,,,",
+    "k\uffff,2024-03-16 10:00:00,\ufffe1\uffff0\ufffe,,,,",
     f"k7,2024-03-16 10:00:00,{'long ' * 3000},,,,",
     ",,,,,,",
     "",
