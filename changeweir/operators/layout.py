@@ -27,9 +27,10 @@ def in_files(scanned: DataFrame, files: int, even: bool = False) -> DataFrame:
 def clustered_by_key(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
     """At most ``files`` partitions, with all rows of a key together in one of them.
 
-    A hot key therefore makes one large file. Use ``in_key_ranges`` if it may span several.
+    A hot key therefore makes one large file. Nothing is sorted, so its task only passes the rows
+    through and never has to hold them. Use ``in_key_ranges`` if a key may span several files.
     """
-    return df.repartition(files, *keys).sortWithinPartitions(*keys)
+    return df.repartition(files, *keys)
 
 
 def in_key_ranges(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,9 @@ from changeweir.jobs.curate import curate, merge_newest, merge_repeatedly
 from changeweir.operators.arrivals import daily_load_effects
 from changeweir.operators.lookup import reference_lookup
 from changeweir.operators.merge import compare_with_stored, preview_merge
+from changeweir.operators.states import current_state
 from changeweir.party import CHANGE_SCHEMA, CHANGES, curated_table
+from changeweir.plans.sizing import DEFAULT_FILES, partitions_for
 from changeweir.queries.common import (
     CHANGE_COLUMNS,
     CURRENT_PARTIES,
@@ -20,29 +24,34 @@ from changeweir.queries.common import (
     read_deltas,
     working_table,
 )
-from changeweir.sources.catalog import CatalogTable, temporary_views
-from changeweir.sources.datasets import read_dataset
+from changeweir.sources.catalog import Buckets, CatalogTable, temporary_views
+from changeweir.sources.datasets import dataset_path, read_dataset
 from changeweir.sources.scratch import scratch_folder
 from changeweir.sources.tables import FolderTable
 
 
-def _curate_by_name(spark: SparkSession, data_dir: str, stored: DataFrame | None) -> DataFrame:
-    """Run the curate job under table names that exist only while it runs."""
-    run = uuid4().hex
-    target = CatalogTable(spark, f"party_curated_{run}", scratch_folder(spark, "curated"))
+@contextmanager
+def _named_target(spark: SparkSession) -> Iterator[CatalogTable]:
+    """A curated table whose name lasts for the block. Frames read from it outlast the name."""
+    target = CatalogTable(spark, f"party_curated_{uuid4().hex}", scratch_folder(spark, "curated"))
     try:
-        if stored is not None:
-            target.create(stored)
-        with temporary_views({f"party_deltas_{run}": read_deltas(spark, data_dir)}):
-            curate(spark, f"party_deltas_{run}", target.name, CHANGES, target.storage)
-        return target.read()
+        yield target
     finally:
         target.forget()
 
 
+def _curate(log: DataFrame, target: CatalogTable) -> DataFrame:
+    """Run the curate job, which takes its tables by name, and read the target back."""
+    source = f"{target.name}_input"
+    with temporary_views({source: log}):
+        curate(target.spark, source, target.name, CHANGES, target.storage)
+    return target.read()
+
+
 def curate_first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the curated table from the log, checking it before it becomes visible."""
-    return _curate_by_name(spark, data_dir, stored=None)
+    with _named_target(spark) as target:
+        return _curate(read_deltas(spark, data_dir), target)
 
 
 CURATE_FIRST_LOAD_JOB_SQL = CURRENT_PARTIES
@@ -50,7 +59,9 @@ CURATE_FIRST_LOAD_JOB_SQL = CURRENT_PARTIES
 
 def curate_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log's latest records into the stored curated table, overwriting what they match."""
-    return _curate_by_name(spark, data_dir, stored=read_curated(spark, data_dir))
+    with _named_target(spark) as target:
+        target.create(read_curated(spark, data_dir))
+        return _curate(read_deltas(spark, data_dir), target)
 
 
 CURATE_MERGE_JOB_SQL = f"""
@@ -61,6 +72,28 @@ SELECT * FROM party_curated ANTI JOIN source USING (party_key)
 """
 
 
+def curate_bucketed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored table in buckets, one row per key, and merge the log into that.
+
+    Only the log is shuffled for that merge, and for every later one.
+    """
+    stored_bytes = dataset_path(spark, data_dir, "party_curated").size()
+    buckets = max(DEFAULT_FILES, partitions_for(stored_bytes))
+    with _named_target(spark) as target:
+        rebuilt = current_state(read_curated(spark, data_dir), CHANGES)
+        target.create(rebuilt, Buckets(buckets, CHANGES.keys))
+        return _curate(read_deltas(spark, data_dir), target)
+
+
+CURATE_BUCKETED_JOB_SQL = f"""
+({CURRENT_PARTIES})
+UNION ALL
+SELECT * FROM party_curated ANTI JOIN party_deltas USING (party_key)
+WHERE party_key IS NOT NULL
+{KEEP_LATEST}
+"""
+
+
 def merge_idempotency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge twice and compare the stored table before and after each run, in both directions."""
     target = working_table(spark, data_dir, "party_curated")
