@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from dataclasses import astuple
 
 from pyspark.sql import SparkSession
@@ -36,10 +36,16 @@ def add_commands(commands) -> None:
     add_today(parser)
 
     parser = add_command(commands, "query", run_query, data_dir="folder of <data set>.parquet")
-    parser.add_argument("name", choices=sorted(ready_made()), metavar="NAME", help="%(choices)s")
+    parser.formatter_class, parser.epilog = RawDescriptionHelpFormatter, _query_list()
+    parser.add_argument("name", choices=ready_made(), metavar="NAME", help="one of those below")
     parser.add_argument("--output", help="new folder for the result (default: show its first rows)")
 
 
+def _query_list() -> str:
+    purposes = {name: query.__doc__.partition("\n")[0] for name, query in ready_made().items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in sorted(purposes.items()))
+
+
 def compact_table(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files without changing its rows."""
     table = FolderTable.existing(SharedPath(spark, args.table))

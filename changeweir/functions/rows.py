@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -45,10 +46,25 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
     return F.coalesce(*branches, F.lit(otherwise).cast("string"))
 
 
-def row_spread(columns: Iterable[str]) -> Column:
+def has_order(data_type: DataType) -> bool:
+    """False for a type that is or holds a map or variant, which Spark neither sorts nor hashes."""
+    if isinstance(data_type, StructType):
+        return all(has_order(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return has_order(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)
+
+
+def comparable(schema: StructType, names: Iterable[str] | None = None) -> list[Column | str]:
+    """The named columns, by default all, with JSON text standing in for those without an order."""
+    chosen = schema.fields if names is None else [schema[name] for name in names]
+    return [field.name if has_order(field.dataType) else F.to_json(field.name) for field in chosen]
+
+
+def row_spread(schema: StructType) -> Column:
     """A number that scatters the rows of one key, for use as a salt or as a last sort key.
 
     The input partition is hashed in so that exact copies scatter as well. Unlike a random number
     it comes out the same when a lost task is computed again, so no row is lost or doubled.
     """
-    return F.xxhash64(*columns, F.spark_partition_id())
+    return F.xxhash64(*comparable(schema), F.spark_partition_id())

@@ -49,9 +49,14 @@ def in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
 
 
+def instant_of(utc_time: Column) -> Column:
+    """The instant at which a UTC clock shows the zoneless time; the reverse of ``in_utc``."""
+    return F.timestamp_seconds(_exact_seconds(moment(_EPOCH), utc_time))
+
+
 def epoch_millis(time: str) -> Column:
     """The milliseconds from 1970 to a zoneless UTC time column."""
-    return F.timestamp_diff("MILLISECOND", moment(_EPOCH), time)
+    return (_exact_seconds(moment(_EPOCH), F.col(time)) * 1000).cast("bigint")
 
 
 def day_of(time: str) -> Column:
@@ -71,4 +76,9 @@ def hour_start(time: str) -> Column:
 
 def seconds_between(earlier: str, later: str) -> Column:
     """``later`` minus ``earlier`` in seconds, with fraction; negative if they are reversed."""
-    return (F.col(later) - F.col(earlier)).cast("decimal(18,6)").cast("double")
+    return _exact_seconds(F.col(earlier), F.col(later)).cast("double")
+
+
+def _exact_seconds(earlier: Column, later: Column) -> Column:
+    """Unlike ``timestamp_diff``, subtraction does not take zoneless times through a time zone."""
+    return (later - earlier).cast("decimal(18,6)")

@@ -15,7 +15,7 @@ from changeweir.frames import as_struct, union_all
 from changeweir.functions.counts import total
 from changeweir.functions.rows import all_present, first_label
 from changeweir.functions.times import moment
-from changeweir.operators.latest import latest_per_key, ranked_row
+from changeweir.operators.latest import greatest_row, latest_per_key
 from changeweir.operators.lookup import reference_lookup
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.paths import SharedPath
@@ -162,7 +162,7 @@ def compare_revisions(extracts: DataFrame) -> DataFrame:
     records = (
         extracts.where(all_present(client.KEY))
         .groupBy(*identity)
-        .agg(F.max(ranked_row(extracts, identity, client.RECORD_ORDER)).alias("record"))
+        .agg(greatest_row(extracts, identity, client.RECORD_ORDER).alias("record"))
     )
     last_seen = F.lag(F.struct("revision", "record")).over(_by_revision("file_date", client.KEY))
     tallies = (

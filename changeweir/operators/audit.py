@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeweir.changes import ChangeSpec
 from changeweir.frames import union_all
 from changeweir.functions.counts import total
-from changeweir.functions.rows import all_present
+from changeweir.functions.rows import all_present, comparable
 from changeweir.operators.latest import latest_per_key
 from changeweir.operators.lookup import salted_lookup
 
@@ -16,10 +16,11 @@ from changeweir.operators.lookup import salted_lookup
 def _occurrences(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row with how often either side has it. Null equals null.
 
-    One aggregation answers both directions, where ``exceptAll`` would need one for each.
+    One aggregation answers both directions, where ``exceptAll`` would need one for each. A map
+    column is compared, and returned, as its JSON text.
     """
     both = union_all(
-        side.select(*left.columns, F.lit(is_left).alias("_is_left"))
+        side.select(*comparable(left.schema), F.lit(is_left)).toDF(*left.columns, "_is_left")
         for side, is_left in ((left, True), (right, False))
     )
     return both.groupBy(*left.columns).agg(

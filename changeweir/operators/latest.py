@@ -7,15 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeweir.functions.rows import comparable, has_order
 
-def ranked_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """All columns but the keys as a struct that compares by ``order``, then by the others.
 
-    Nulls rank lowest, true above false, text by code point. As every column takes part, only
-    identical rows tie, and the greatest row does not depend on input order or retries.
+def greatest_row(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column | None = None
+) -> Column:
+    """An aggregate: the greatest row by ``order``, as a struct of all columns but the keys.
+
+    Nulls rank lowest, true above false, text by code point. The other columns settle ties, so
+    only identical rows tie and the result does not depend on input order or retries.
     """
-    rest = [name for name in df.columns if name not in keys and name not in order]
-    return F.struct(*[name for name in order if name not in keys], *rest)
+    ranking = [name for name in dict.fromkeys([*order, *df.columns]) if name not in keys]
+    rank = F.struct(*comparable(df.schema, ranking))
+    rank = rank if where is None else F.when(where, rank)
+    return F.max(rank) if has_order(df.schema) else F.max_by(F.struct(*ranking), rank)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,7 +30,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     This is an aggregate rather than a window: each task reduces its own rows before the shuffle,
     so even a key with most of the table's rows sends only one row per task.
     """
-    winners = df.groupBy(*keys).agg(F.max(ranked_row(df, keys, order)).alias("_latest"))
+    winners = df.groupBy(*keys).agg(greatest_row(df, keys, order).alias("_latest"))
     return winners.select(*[name if name in keys else f"_latest.{name}" for name in df.columns])
 
 
@@ -38,7 +44,7 @@ def latest_in_shares(
     """
     if shares < 1:
         raise ValueError(f"shares must be at least 1, not {shares}")
-    divided = df.withColumn("_share", F.pmod(F.xxhash64(*df.columns), F.lit(shares)))
+    divided = df.withColumn("_share", F.pmod(F.xxhash64(*comparable(df.schema)), F.lit(shares)))
     finalists = latest_per_key(divided, [*keys, "_share"], order).drop("_share")
     return latest_per_key(finalists, keys, order)
 

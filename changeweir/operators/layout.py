@@ -39,7 +39,7 @@ def in_key_ranges(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
     A lookup by key can skip nearly all of them by their statistics. A key with more rows than one
     file should hold runs on through the following files.
     """
-    spread = df.withColumn("_spread", row_spread(df.columns))
+    spread = df.withColumn("_spread", row_spread(df.schema))
     ranges = spread.repartitionByRange(files, *keys, "_spread")
     return ranges.drop("_spread").sortWithinPartitions(*keys)
 

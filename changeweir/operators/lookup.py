@@ -41,7 +41,7 @@ def salted_join(
     """The join of ``salted_lookup``, for a caller that has the ``join_shares`` already."""
     if shares is None:
         return rows.join(details, list(keys), how)
-    scattered = rows.withColumn("_salt", F.pmod(row_spread(rows.columns), shares).cast("int"))
+    scattered = rows.withColumn("_salt", F.pmod(row_spread(rows.schema), shares).cast("int"))
     repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

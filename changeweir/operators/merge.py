@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeweir.changes import ChangeSpec
 from changeweir.frames import union_all
 from changeweir.functions.rows import all_present, first_label, labels_where
-from changeweir.operators.latest import latest_per_key, ranked_row
+from changeweir.operators.latest import greatest_row, latest_per_key
 from changeweir.operators.lookup import join_shares, salted_join, salted_lookup
 
 
@@ -55,8 +55,8 @@ def preview_merge(target: DataFrame, changes: DataFrame, spec: ChangeSpec) -> Da
     """
 
     def latest(rows: DataFrame, name: str) -> DataFrame:
-        row = ranked_row(changes, spec.keys, spec.order)
-        return rows.where(spec.has_key()).groupBy(*spec.keys).agg(F.max(row).alias(name))
+        row = greatest_row(changes, spec.keys, spec.order)
+        return rows.where(spec.has_key()).groupBy(*spec.keys).agg(row.alias(name))
 
     new, old = F.col("_new"), F.col("_old")
     new_deleted, old_deleted = (row[spec.deleted].eqNullSafe(True) for row in (new, old))

@@ -143,4 +143,4 @@ def records_per_key_quantiles(
 
 def sort_evenly(df: DataFrame, *order: Column | str) -> DataFrame:
     """Sort by ``order``, letting a long run of ties span several tasks instead of swamping one."""
-    return df.orderBy(*order, row_spread(df.columns))
+    return df.orderBy(*order, row_spread(df.schema))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from changeweir.changes import ChangeSpec
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import moment
-from changeweir.operators.latest import latest_per_key, ranked_row
+from changeweir.operators.latest import greatest_row, latest_per_key
 from changeweir.operators.ordered import NEXT, scan_in_order, sum_before
 
 
@@ -34,12 +34,11 @@ def active_state(log: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 def deleted_keys(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     """The keys that are now deleted, with ``deleted_at`` and the details of their last live row."""
-    row = ranked_row(log, spec.keys, spec.order)
     bookkeeping = {*spec.keys, spec.changed_at, spec.arrived_at, spec.deleted}
-    per_key = (
-        log.where(spec.has_key())
-        .groupBy(*spec.keys)
-        .agg(F.max(row).alias("_latest"), F.max(F.when(~spec.is_delete(), row)).alias("_live"))
+    keyed = log.where(spec.has_key())
+    per_key = keyed.groupBy(*spec.keys).agg(
+        greatest_row(log, spec.keys, spec.order).alias("_latest"),
+        greatest_row(log, spec.keys, spec.order, where=~spec.is_delete()).alias("_live"),
     )
     return per_key.where(F.col("_latest")[spec.deleted]).select(
         *spec.keys,
@@ -54,7 +53,7 @@ def latest_valid_state(log: DataFrame, spec: ChangeSpec, is_valid: Column) -> Da
     marked = log.where(spec.has_key()).withColumn("_valid", is_valid)
     valid = F.col("_valid")
     per_key = marked.groupBy(*spec.keys).agg(
-        F.max(F.when(valid, ranked_row(log, spec.keys, spec.order))).alias("_latest"),
+        greatest_row(log, spec.keys, spec.order, where=valid).alias("_latest"),
         F.max(F.when(~valid, F.col(spec.changed_at))).alias("_rejected_at"),
     )
     winners = per_key.where(F.isnotnull("_latest")).select(*spec.keys, "_latest.*", "_rejected_at")
@@ -73,7 +72,7 @@ def version_history(log: DataFrame, spec: ChangeSpec) -> DataFrame:
         log.where(all_present(*identity)),
         spec.keys,
         [spec.changed_at],
-        collapse=[F.max(ranked_row(log, identity, spec.order)).alias("_state")],
+        collapse=[greatest_row(log, identity, spec.order).alias("_state")],
         running={"_earlier_versions": sum_before(F.lit(1))},
     )
     return versions.select(

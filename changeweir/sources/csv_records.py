@@ -1,7 +1,7 @@
 """CSV records under a declared schema: nothing is inferred and nothing is coerced.
 
 A record is one line. Fields may stand in double quotes, with inner quotes doubled; backslashes
-and blanks are ordinary text; an empty field, quoted or not, is null.
+and blanks are ordinary text; an empty field, quoted or not, is null. Times mean UTC.
 
 Both readers return the schema's columns and ``problem``: null for a sound record, ``field_count``
 if the line has too few or too many fields, else the name of its first unreadable field.
@@ -21,11 +21,12 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from changeweir.frames import as_struct
 from changeweir.functions.rows import first_label
-from changeweir.functions.times import strict_date, strict_timestamp
+from changeweir.functions.times import instant_of, strict_date, strict_timestamp
 
 HEADER_LINE = 1
 
@@ -93,6 +94,8 @@ def _typed(text: Column, data_type: DataType) -> Column:
         return strict_date(text)
     if isinstance(data_type, TimestampNTZType):
         return strict_timestamp(text)
+    if isinstance(data_type, TimestampType):
+        return instant_of(strict_timestamp(text))
     if isinstance(data_type, BooleanType):
         return F.when(F.lower(text) == "false", False).when(F.lower(text) == "true", True)
     return text.try_cast(data_type)

@@ -12,11 +12,12 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
     VariantType,
 )
 
 from changeweir.frames import as_struct
-from changeweir.functions.times import iso_timestamp, strict_date
+from changeweir.functions.times import instant_of, iso_timestamp, strict_date
 
 MESSAGE_SCHEMA = (
     "topic_partition bigint, msg_offset bigint, received_at timestamp_ntz, payload string"
@@ -74,6 +75,8 @@ def _is_complete(members: Column) -> Column:
 def _typed(member: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampNTZType):
         return iso_timestamp(member)
+    if isinstance(data_type, TimestampType):
+        return instant_of(iso_timestamp(member))
     if isinstance(data_type, DateType):
         return strict_date(member)
     if isinstance(data_type, BooleanType):
