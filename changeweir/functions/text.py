@@ -13,4 +13,10 @@ def comparable_name(name: Column) -> Column:
 
     Nothing else is folded: wrongly taking two people for one is worse than missing a match.
     """
-    return F.when(F.trim(name) != "", F.translate(F.trim(name), ascii_uppercase, ascii_lowercase))
+    trimmed = F.trim(name)
+    # For pure ASCII, ``lower`` does the same and is twice as fast.
+    is_ascii = F.length(name) == F.octet_length(name)
+    lowered = F.when(is_ascii, F.lower(trimmed)).otherwise(
+        F.translate(trimmed, ascii_uppercase, ascii_lowercase)
+    )
+    return F.when(trimmed != "", lowered)

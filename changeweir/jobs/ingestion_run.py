@@ -13,11 +13,13 @@ from pyspark.sql.types import StructType
 from changeweir.frames import control_rows, frame_of
 from changeweir.functions.counts import exceeds_share
 from changeweir.jobs.admission import BATCH_ID, Gate, with_stored_counts
+from changeweir.operators.expectations import Suite
 from changeweir.operators.layers import Layer, LayerNames
 from changeweir.operators.preflight import require_ready
-from changeweir.operators.rules import Rule
+from changeweir.operators.rules import Action, Rule, with_action, without_dropped
 from changeweir.sources.layer_tables import layer_tables
 from changeweir.sources.paths import SharedPath
+from changeweir.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +55,7 @@ def run_ingestion(
     with _step("layered load"):
         for layer in layers:
             if layer.upstream:
-                rows = layer.build(tables[layer.upstream].read_loads(passed))
-                tables[layer.name].append_each(rows, F.col(BATCH_ID))
+                _load_layer(layer, tables[layer.upstream].read_loads(passed), tables[layer.name])
     with _step("reconciliation"):
         runs = [
             (verdict.batch_id, SUCCESS if verdict.success else VALIDATION_FAILED, verdict.row_count)
@@ -68,6 +69,13 @@ def run_ingestion(
         return _with_alerts(counted, max_loss_share)
 
 
+def _load_layer(layer: Layer, upstream: DataFrame, table: FolderTable) -> None:
+    rows = layer.build(upstream)
+    if critical := with_action(layer.expectations, Action.FAIL):
+        Suite(critical).verdict(rows).enforce()
+    table.append_each(without_dropped(rows, layer.expectations), F.col(BATCH_ID))
+
+
 @contextmanager
 def _step(name: str) -> Iterator[None]:
     try:

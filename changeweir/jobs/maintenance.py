@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import control_rows
 from changeweir.functions.counts import total
-from changeweir.operators.layout import in_files, in_key_ranges
+from changeweir.operators.layout import in_equal_files, in_key_ranges
 from changeweir.plans.sizing import DEFAULT_FILES, SMALL_FILE_BYTES, TARGET_BYTES, partitions_for
 from changeweir.sources.paths import Staging, parquet_files
 from changeweir.sources.tables import FolderTable
@@ -68,7 +68,7 @@ def compact(
     only_above_files: int = 0,
     cluster_by: Sequence[str] = (),
 ) -> CompactionReport:
-    """Merge the table's small files into files of about ``target_bytes``.
+    """Merge the table's small files into files of one to two times ``target_bytes``.
 
     Files near the target or above it are neither read nor copied. Nothing is done unless the
     table has more than ``only_above_files`` files and merging would lower their number. With
@@ -89,7 +89,7 @@ def compact(
         if cluster_by:
             merged = in_key_ranges(rows, cluster_by, wanted)
         else:
-            merged = in_files(rows, wanted, even=True)
+            merged = in_equal_files(rows, wanted)
         with Staging(table.path) as staged:
             table.stage(merged, staged)
             removed, added = small, FileStats.of_staged(staged)
@@ -148,6 +148,6 @@ def write_sized(
             tried, wanted = wanted, min(partitions_for(stats.total_bytes, target_bytes), limit)
             if (stats.suit(target_bytes) and stats.file_count <= limit) or wanted == tried:
                 break
-            df = in_files(table.read_staged(staged), wanted, even=True)
+            df = table.read_staged(staged).repartition(wanted)
         table.publish_version(staged, basis)
     return stats

@@ -16,7 +16,7 @@ from changeweir.operators.quarantine import (
     valid_rows,
     with_reasons,
 )
-from changeweir.operators.rules import Rule
+from changeweir.operators.rules import Rule, without_dropped
 
 log = logging.getLogger(__name__)
 
@@ -80,10 +80,11 @@ def quality_layers(
 
 
 def derive_layers(source: DataFrame, layers: Sequence[Layer]) -> dict[str, DataFrame]:
-    """Every layer as a view of ``source``, by name. Nothing is written."""
+    """Every layer as a view of ``source``, by name. Nothing is written, counted or refused."""
     views: dict[str, DataFrame] = {}
     for layer in layers:
-        views[layer.name] = layer.build(views[layer.upstream] if layer.upstream else source)
+        built = layer.build(views[layer.upstream] if layer.upstream else source)
+        views[layer.name] = without_dropped(built, layer.expectations)
     return views
 
 

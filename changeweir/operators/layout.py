@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +10,21 @@ from pyspark.sql import functions as F
 
 from changeweir.functions.rows import row_spread
 
-# With this many partitions per file, merging whole partitions gives files of nearly equal size.
-_EVEN_MERGE_FACTOR = 4
 
-
-def in_files(scanned: DataFrame, files: int, even: bool = False) -> DataFrame:
-    """``files`` partitions, made without a shuffle if the scan has enough partitions to merge.
-
-    One may then be twice the size of another, unless they are to be ``even``.
-    """
-    needed = files * (_EVEN_MERGE_FACTOR if even else 1)
-    if files == 1 or scanned.rdd.getNumPartitions() >= needed:
+def in_files(scanned: DataFrame, files: int) -> DataFrame:
+    """``files`` partitions, made without a shuffle if the scan has enough partitions to merge."""
+    if scanned.rdd.getNumPartitions() >= files:
         return scanned.coalesce(files)
     return scanned.repartition(files)
 
 
+def in_equal_files(scanned: DataFrame, at_most: int) -> DataFrame:
+    """``in_files`` with fewer, up to twice as large files, if that gives them all the same size."""
+    partitions = max(scanned.rdd.getNumPartitions(), at_most)
+    per_file = math.ceil(partitions / at_most)
+    return in_files(scanned, math.ceil(partitions / per_file))
+
+
 def clustered_by_key(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
     """At most ``files`` partitions, with all rows of a key together in one of them.
 

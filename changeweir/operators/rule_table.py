@@ -25,6 +25,7 @@ from changeweir.operators.rules import (
     Rule,
     breaks_any,
     broken_rules,
+    with_action,
 )
 
 log = logging.getLogger(__name__)
@@ -94,7 +95,9 @@ def with_routes(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The strictest action among the violated rules decides. Tolerances play no part.
     """
-    diverted = {name: breaks_any(rules, action) for name, action in _DIVERSIONS.items()}
+    diverted = {
+        route: breaks_any(with_action(rules, action)) for route, action in _DIVERSIONS.items()
+    }
     return df.withColumns(
         {"violated_rules": broken_rules(rules), "route": first_label(diverted, otherwise=KEEP)}
     )

@@ -191,6 +191,16 @@ def broken_rules(rules: Iterable[Rule]) -> Column:
     return labels_where({rule.name: rule.broken() for rule in rules})
 
 
-def breaks_any(rules: Iterable[Rule], action: Action | None = None) -> Column:
-    """True if a row breaks one of the rules, or one of those with the given ``action``."""
-    return any_of(rule.broken() for rule in rules if action in (None, rule.action))
+def breaks_any(rules: Iterable[Rule]) -> Column:
+    """True if a row breaks at least one of the rules."""
+    return any_of(rule.broken() for rule in rules)
+
+
+def with_action(rules: Iterable[Rule], action: Action) -> list[Rule]:
+    return [rule for rule in rules if rule.action is action]
+
+
+def without_dropped(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """The rows that break none of those rules whose action is DROP."""
+    dropping = with_action(applicable(rules, df), Action.DROP)
+    return df.where(~breaks_any(dropping)) if dropping else df

@@ -47,13 +47,15 @@ class Snapshot:
     """What a ``FolderTable`` consisted of at one moment.
 
     ``rewritten`` holds the newest version, ``appended`` the loads that came after it, and
-    ``loads`` every load that the table has ever taken.
+    ``loads`` every load that the table has ever taken. ``label`` is what the writer of the newest
+    version said about it.
     """
 
     version: int
     rewritten: tuple[SharedPath, ...]
     appended: tuple[SharedPath, ...]
     loads: frozenset[str]
+    label: str | None = None
 
     @property
     def parts(self) -> tuple[SharedPath, ...]:
@@ -96,6 +98,7 @@ class FolderTable:
             rewritten=(newest, *map(self._locate, basis.get("kept", ()))),
             appended=tuple(self.path / name for name in loads if name not in absorbed),
             loads=absorbed.union(loads),
+            label=basis.get("label"),
         )
 
     def exists(self) -> bool:
@@ -175,7 +178,11 @@ class FolderTable:
         return added
 
     def replace(
-        self, df: DataFrame, basis: Snapshot | None = None, audit: Audit | None = None
+        self,
+        df: DataFrame,
+        basis: Snapshot | None = None,
+        audit: Audit | None = None,
+        label: str | None = None,
     ) -> None:
         """Put ``df`` in the place of everything in ``basis``, by default the whole table.
 
@@ -184,14 +191,14 @@ class FolderTable:
         basis = basis or self.snapshot()
         with Staging(self.path) as staged:
             self.stage(df, staged, audit)
-            self.publish_version(staged, basis)
+            self.publish_version(staged, basis, label=label)
 
-    def update(self, change: Change) -> None:
+    def update(self, change: Change, label: str | None = None) -> None:
         """Replace the table by ``change(table)``, starting over if another writer came first."""
         for attempt in range(1, MAX_UPDATE_ATTEMPTS + 1):
             basis = self.snapshot()
             try:
-                return self.replace(change(self.read(basis)), basis)
+                return self.replace(change(self.read(basis)), basis, label=label)
             except WriteConflict:
                 if attempt == MAX_UPDATE_ATTEMPTS:
                     raise
@@ -206,15 +213,21 @@ class FolderTable:
         return self._scan([staged / "*.parquet"])
 
     def publish_version(
-        self, staged: Staging, basis: Snapshot, kept: Sequence[str] = (), part: str | None = None
+        self,
+        staged: Staging,
+        basis: Snapshot,
+        kept: Sequence[str] = (),
+        part: str | None = None,
+        label: str | None = None,
     ) -> None:
         """Make the staged files, or those in ``part``, the version that follows ``basis``.
 
         The files at the qualified paths in ``kept`` belong to it as well and stay where they are.
         """
-        if basis.loads or kept:
+        if basis.loads or kept or label:
             own = f"{self.path.qualified()}/"
-            record = {"loads": sorted(basis.loads), "kept": [k.removeprefix(own) for k in kept]}
+            files = [file.removeprefix(own) for file in kept]
+            record = {"loads": sorted(basis.loads), "kept": files, "label": label}
             ((staged / part if part else staged) / _BASIS).write_text(json.dumps(record))
         following = self.path / f"{_VERSION}{basis.version + 1}"
         # Retention may have freed the following name, so winning it is not proof enough.

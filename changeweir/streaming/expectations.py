@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeweir.frames import frame_of, union_all
 from changeweir.functions.counts import total
 from changeweir.operators.expectations import Suite
-from changeweir.operators.rules import Action, Rule, applicable, breaks_any
+from changeweir.operators.rules import Action, Rule, with_action, without_dropped
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming.runner import Batch, RunningStream, Source, StreamOptions, start_stream
 
@@ -28,17 +28,16 @@ def start_expectations(
     ``ChecksFailed`` before any of the batch is written. ``metrics`` gets the counts of every rule
     once per written batch. To keep failing rows, declare a quarantine layer.
     """
-    if quarantining := [rule.name for rule in rules if rule.action is Action.QUARANTINE]:
+    if quarantining := [rule.name for rule in with_action(rules, Action.QUARANTINE)]:
         raise ValueError(f"This stream has no quarantine table for the rules {quarantining}")
-    critical = Suite(rule for rule in rules if rule.action is Action.FAIL)
+    critical = Suite(with_action(rules, Action.FAIL))
     counted = Suite(rules)
 
     def write(batch: Batch) -> None:
         if critical.rules:
             critical.verdict(batch.rows, batch.batch_id).enforce()
-        kept = ~breaks_any(applicable(rules, batch.rows), Action.DROP)
         if metrics is None:
-            output.append(batch.rows.where(kept), batch.load_id)
+            output.append(without_dropped(batch.rows, rules), batch.load_id)
             return
         rows, verdict = counted.observe(batch.rows, batch.batch_id)
 
@@ -46,7 +45,7 @@ def start_expectations(
             metrics.append_rows(verdict().result_rows(), batch.load_id)
 
         # The counts come with the write, and are stored before its rows become visible.
-        output.append(rows.where(kept), batch.load_id, audit=store_counts)
+        output.append(without_dropped(rows, rules), batch.load_id, audit=store_counts)
 
     return start_stream(source, write, options)
 

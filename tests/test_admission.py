@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from changeweir import party
@@ -56,8 +58,9 @@ def test_soft_metrics_log_each_warning(spark, caplog):
     ]
 
 
-def hourly_run(folder, batches):
-    layers = party.layers(TODAY, moment(TODAY), carry=["batch_id"])
+def hourly_run(folder, batches, *gold_expectations):
+    *layers, gold = party.layers(TODAY, moment(TODAY), carry=["batch_id"])
+    layers.append(replace(gold, expectations=gold_expectations))
     suite = party.expectation_suite(TODAY)
     return run_ingestion(batches, party.FEED_SCHEMA, suite, layers, party.LAYERS, folder)
 
@@ -78,6 +81,14 @@ def test_a_run_that_crashed_between_layers_loads_nothing_twice(spark, folder, ca
     assert bag(hourly_run(folder, batches)) == bag(expected)
 
 
+def test_a_layer_stops_or_drops_by_its_expectations_as_in_a_stream(spark, folder):
+    batches = feed(spark, feed_row(1, "a"), feed_row(1, "b", country=None))
+    with pytest.raises(ChecksFailed, match="located"):
+        hourly_run(folder, batches, NotNull("located", "country", action=Action.FAIL))
+    report = hourly_run(folder, batches, NotNull("located", "country", action=Action.DROP))
+    assert bag(report) == bag([(1, "success", 2, 1, 0, True)])
+
+
 def test_a_newer_bad_row_is_quarantined_and_hides_no_good_one(spark, folder):
     log = changes(spark, change("a", 1), change("a", 2, name=None))
     tables = build_gold(log, party.CHANGES, RULES, moment(TODAY), folder)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.jobs.maintenance import FileStats, compact, rewrite_in_key_ranges, write_sized
+from changeweir.operators.layout import in_equal_files
 from changeweir.plans.sizing import MIB, partitions_for, session_settings
 from changeweir.queries import files
 from changeweir.queries.common import read_deltas
 from changeweir.sources.tables import FolderTable
 from tests.brute_force import nulls_lowest
-from tests.support import bag, crashing
+from tests.support import bag, crashing, plan_of
 
 # Stands in for the 128 MiB of a real table. A thousand rows of ``noise`` take about this much.
 TARGET = 70_000
@@ -62,6 +63,13 @@ def test_compaction_can_wait_for_a_number_of_files_and_can_cluster(spark, table)
     assert ids(table) == list(range(3000))
 
 
+@pytest.mark.parametrize("partitions, at_most, expected", [(9, 7, 5), (40, 4, 4), (3, 3, 3)])
+def test_enough_partitions_are_merged_without_a_shuffle(spark, partitions, at_most, expected):
+    merged = in_equal_files(spark.range(0, 100, 1, partitions), at_most)
+    assert merged.rdd.getNumPartitions() == expected
+    assert "Exchange" not in plan_of(merged)
+
+
 def test_a_failed_compaction_or_rewrite_leaves_the_table_whole(spark, table):
     table.append(noise(spark, 0, 50, 5))
     before = table.snapshot().version, FileStats.of(table.files())

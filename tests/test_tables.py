@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from changeweir import party
 from changeweir.errors import WriteConflict
 from changeweir.frames import control_rows, frame_of, side_by_side
+from changeweir.jobs.maintenance import compact
 from changeweir.sources.paths import Staging
 from changeweir.sources.scratch import scratch_root, stash
 from changeweir.sources.tables import FolderTable, PartitionedTable
@@ -124,7 +125,7 @@ def test_only_the_written_partitions_change(spark, folder):
     assert table.read_partition(1).inputFiles() == first_day
 
 
-def test_a_small_batch_is_merged_without_rewriting_a_large_table(spark, folder):
+def test_a_small_batch_is_merged_without_a_rewrite_and_survives_compaction(spark, folder):
     curated = party.curated_table(folder)
     rows = [change(f"key-{n}", n, name=f"name-{n}") for n in range(3000)]
     curated.merge(changes(spark, *rows))
@@ -132,6 +133,8 @@ def test_a_small_batch_is_merged_without_rewriting_a_large_table(spark, folder):
     curated.merge(changes(spark, rows[0], change("key-5", 1)))
     assert curated.storage.snapshot().version == 1
     assert bag(curated.read()) == bag(rows)
+    assert compact(curated.storage).files_added == 1
+    assert bag(curated.read()) == bag(rows)
     curated.fold()
     assert bag(curated.storage.read()) == bag(rows)
 
