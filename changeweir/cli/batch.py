@@ -18,6 +18,8 @@ from changeweir.jobs.admission import BATCH_ID, HISTORY_SCHEMA, Gate
 from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill
 from changeweir.jobs.curate import curate
 from changeweir.jobs.ingestion_run import SUCCESS, run_ingestion
+from changeweir.jobs.routing import route_load
+from changeweir.operators.rule_table import load_rules
 from changeweir.plans.sizing import DEFAULT_FILES
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.paths import SharedPath
@@ -27,6 +29,9 @@ _CSV_LANDING = "folder with one drop_date=<yyyy-MM-dd> folder of CSV files per d
 
 
 def add_commands(commands) -> None:
+    parser = add_command(commands, "preflight", preflight, landing=_CSV_LANDING)
+    parser.add_argument("--day", type=date.fromisoformat, required=True, help="day to check")
+
     parser = add_command(commands, "load-csv", load_csv, landing=_CSV_LANDING, table="raw table")
     parser.add_argument("--day", type=date.fromisoformat, help="default: every day not yet loaded")
     parser.add_argument("--files", type=int, default=DEFAULT_FILES, help="least files per day")
@@ -61,6 +66,16 @@ def add_commands(commands) -> None:
     )
     parser.add_argument("--batch-id", type=int, required=True, help="identifies the data set")
 
+    add_command(
+        commands,
+        "route",
+        route,
+        input="Parquet files of one load",
+        rules="Parquet files of the rule table",
+        tables="folder of the kept, quarantine and violations tables",
+        load_id="identifies the load",
+    )
+
     parser = add_command(
         commands,
         "ingest",
@@ -93,6 +108,11 @@ def _csv_landing(spark: SparkSession, args: Namespace) -> DayFolders:
     return DayFolders(SharedPath(spark, args.landing), csv_ingest.DROP_DATE)
 
 
+def preflight(spark: SparkSession, args: Namespace) -> None:
+    """Check that a day's CSV drop is there, has records and keeps the agreed columns."""
+    csv_ingest.require_drop_ready(_csv_landing(spark, args), args.day, party.CSV_SCHEMA)
+
+
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append daily CSV drops to the raw table, each day whole or not at all."""
     landing, schema = _csv_landing(spark, args), party.CSV_SCHEMA
@@ -134,6 +154,13 @@ def validate_and_append(spark: SparkSession, args: Namespace) -> None:
     Gate(validated, party.HARD_RULES, party.SOFT_RULES, history).admit(rows, args.batch_id)
 
 
+def route(spark: SparkSession, args: Namespace) -> None:
+    """Keep, quarantine or drop each row of a load by the rules in a table."""
+    rows = rows_at(spark, args.input)
+    book = load_rules(rows_at(spark, args.rules), rows.schema)
+    route_load(rows, book, SharedPath(spark, args.tables), args.load_id)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Run pre-flight check, expectation gate, layered load and reconciliation."""
     report = run_ingestion(

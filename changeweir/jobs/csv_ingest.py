@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeweir.errors import DataRefused, EmptyInput, MalformedInput
+from changeweir.errors import ChecksFailed, DataRefused, EmptyInput, MalformedInput
 from changeweir.frames import as_struct, cached, side_by_side
 from changeweir.functions.rows import first_label
 from changeweir.operators.layout import in_files
+from changeweir.operators.preflight import READY, drop_readiness
 from changeweir.operators.rules import Rule
 from changeweir.plans.sizing import DEFAULT_FILES, TARGET_BYTES, partitions_for
 from changeweir.sources import csv_records
@@ -49,6 +50,16 @@ def quarantine_table(path: SharedPath, schema: StructType | str) -> FolderTable:
     return FolderTable(path, f"{DROP_DATE} date, {as_struct(schema).toDDL()}, {extras}")
 
 
+def require_drop_ready(landing: DayFolders, day: date, schema: StructType | str) -> None:
+    """Raise ``ChecksFailed`` unless the day's files are there, with their header and records."""
+    folder, status = landing.folder(day), "no_files"
+    if folder.exists():
+        files = csv_records.summarise_files(folder.spark, [folder], csv_records.header_of(schema))
+        status = drop_readiness(files.withColumn(DROP_DATE, F.lit(day)), [day]).first().status
+    if status != READY:
+        raise ChecksFailed(f"The drop of {day} is not ready: {status}", [status])
+
+
 def load_drop(
     landing: DayFolders,
     day: date,

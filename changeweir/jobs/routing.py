@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from changeweir.operators.states import latest_valid_state
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
 
+_RELEASE_MARK = "released-by-"
+
 
 def build_gold(
     changes: DataFrame,
@@ -66,20 +69,24 @@ def release_from_quarantine(
     """Move the rows that now meet ``rules`` to ``valid``, and return the ``recheck`` of all rows.
 
     The others stay, with their remaining reasons. Two tables cannot change together, so the
-    decision is first stored in the quarantine table, as rows without reasons, and then carried
-    out. A run that finds such rows finishes their move; no row is lost or released twice.
+    decision is first stored in the quarantine table, as a mark in place of the reasons, and then
+    carried out. A run that finds such marks finishes their move; no row is lost or released twice.
     """
-    _move_cleared_rows(quarantine, valid)
+    _move_marked_rows(quarantine, valid)
     basis = quarantine.snapshot()
     outcome = recheck(quarantine.read(basis), rules, allowed)
-    quarantine.replace(outcome.withColumn(REASONS, F.col("remaining_reasons")), basis)
-    _move_cleared_rows(quarantine, valid)
+    mark = F.lit([f"{_RELEASE_MARK}{uuid4().hex}"])
+    decision = F.when(F.col("released"), mark).otherwise(F.col("remaining_reasons"))
+    quarantine.replace(outcome.withColumn(REASONS, decision), basis)
+    _move_marked_rows(quarantine, valid)
     return outcome
 
 
-def _move_cleared_rows(quarantine: FolderTable, valid: FolderTable) -> None:
+def _move_marked_rows(quarantine: FolderTable, valid: FolderTable) -> None:
+    """The mark is also the load id under which ``valid`` takes the rows, and takes them once."""
     basis = quarantine.snapshot()
-    rows, is_cleared = quarantine.read(basis), F.size(REASONS) == 0
-    if not rows.where(is_cleared).isEmpty():
-        valid.append(rows.where(is_cleared), f"{quarantine.path.name}-{basis.version}")
-        quarantine.replace(rows.where(~is_cleared), basis)
+    rows, mark = quarantine.read(basis), F.get(REASONS, 0)
+    is_marked = mark.startswith(_RELEASE_MARK).eqNullSafe(True)
+    if not rows.where(is_marked).isEmpty():
+        valid.append_each(rows.where(is_marked), mark)
+        quarantine.replace(rows.where(~is_marked), basis)

@@ -13,7 +13,8 @@ from changeweir.errors import ChecksFailed
 from changeweir.frames import as_struct, frame_of, union_all
 from changeweir.functions.counts import total
 from changeweir.functions.rows import first_label
-from changeweir.sources.csv_records import HEADER_LINE, is_record_line
+
+READY = "ready"
 
 
 def schema_faults(df: DataFrame, schema: StructType | str) -> dict[str, list[str]]:
@@ -36,22 +37,18 @@ def require_ready(df: DataFrame, schema: StructType | str) -> None:
         raise ChecksFailed("Pre-flight check failed: there is no data", ["no_data"])
 
 
-def drop_readiness(lines: DataFrame, header: str, expected_days: Iterable[date]) -> DataFrame:
+def drop_readiness(files: DataFrame, expected_days: Iterable[date]) -> DataFrame:
     """The ``status`` of each daily CSV drop that is expected or has come.
 
-    ``lines`` has drop_date, file_name, line_no and line_text. The status is no_files,
-    schema_mismatch (a file does not begin with ``header``), no_records or ready.
+    ``files`` has each file's drop_date, its number of records and whether it has_header. The
+    status is no_files, schema_mismatch (a file lacks the header), no_records or ready.
     """
-    has_header = (F.col("line_no") == HEADER_LINE) & (F.col("line_text") == header)
-    files = lines.groupBy("drop_date", "file_name").agg(
-        F.count_if(is_record_line()).alias("records"), F.bool_or(has_header).alias("has_header")
-    )
-    calendar = frame_of(lines.sparkSession, [(day,) for day in expected_days], "drop_date date")
+    calendar = frame_of(files.sparkSession, [(day,) for day in expected_days], "drop_date date")
     days = (
         union_all([files, calendar])
         .groupBy("drop_date")
         .agg(
-            F.count("file_name").alias("file_count"),
+            F.count("records").alias("file_count"),
             total("records").alias("record_count"),
             F.count_if(~F.col("has_header")).alias("bad_header_files"),
         )
@@ -61,4 +58,4 @@ def drop_readiness(lines: DataFrame, header: str, expected_days: Iterable[date])
         "schema_mismatch": F.col("bad_header_files") > 0,
         "no_records": F.col("record_count") == 0,
     }
-    return days.withColumn("status", first_label(status, otherwise="ready"))
+    return days.withColumn("status", first_label(status, otherwise=READY))

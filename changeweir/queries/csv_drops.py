@@ -11,7 +11,7 @@ from changeweir.jobs import csv_ingest
 from changeweir.operators.preflight import drop_readiness
 from changeweir.plans.sizing import DEFAULT_FILES
 from changeweir.queries.common import CHANGE_COLUMNS, KEEP_LATEST, date_in
-from changeweir.sources.csv_records import header_of
+from changeweir.sources.csv_records import header_of, summarise_lines
 from changeweir.sources.datasets import read_dataset
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.paths import SharedPath
@@ -62,7 +62,8 @@ def csv_drop_preflight(
     """Whether each drop from ``first`` through ``last`` has come, with its header and records."""
     expected = [first + timedelta(days) for days in range((last - first).days + 1)]
     lines = read_dataset(spark, data_dir, "delta_csv_lines")
-    return drop_readiness(lines, header_of(party.CSV_SCHEMA), expected)
+    files = summarise_lines(lines, ["drop_date", "file_name"], header_of(party.CSV_SCHEMA))
+    return drop_readiness(files, expected)
 
 
 CSV_DROP_PREFLIGHT_SQL = f"""

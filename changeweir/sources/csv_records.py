@@ -74,6 +74,31 @@ def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType
     return _with_values(split, schema, F.when(F.isnotnull("problem"), line).alias("line_text"))
 
 
+def summarise_lines(lines: DataFrame, file: Sequence[str], header: str) -> DataFrame:
+    """For each ``file`` of a table of lines: its ``records``, and whether it ``has_header``."""
+    has_header = (F.col("line_no") == HEADER_LINE) & (F.col("line_text") == header)
+    return lines.groupBy(*file).agg(
+        F.count_if(is_record_line()).alias("records"), F.bool_or(has_header).alias("has_header")
+    )
+
+
+def summarise_files(spark: SparkSession, paths: Sequence[object], header: str) -> DataFrame:
+    """``summarise_lines`` for files, by ``file_path``. Large files are split over tasks."""
+    texts = spark.read.text([str(path) for path in paths], recursiveFileLookup=True)
+    # Only the task that reads a file's first block can have its first line.
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = texts.select("_metadata.file_path", "value", place.alias("place"))
+
+    def begins_with(line: Column) -> Column:
+        return F.min_by(line, "place").eqNullSafe(True)
+
+    has_text = F.col("value") != ""
+    return lines.groupBy("file_path").agg(
+        (F.count_if(has_text) - begins_with(has_text).cast("int")).alias("records"),
+        begins_with(F.col("value") == header).alias("has_header"),
+    )
+
+
 def _replaced(column: str, replacements: Sequence[tuple[str, str]]) -> Column:
     text = F.col(column)
     for old, new in replacements:

@@ -12,11 +12,13 @@ from changeweir.frames import frame_of
 from changeweir.functions.times import moment
 from changeweir.jobs.admission import HISTORY_SCHEMA, Gate
 from changeweir.jobs.ingestion_run import run_ingestion
+from changeweir.jobs.maintenance import rewrite_in_key_ranges
 from changeweir.jobs.routing import build_gold, release_from_quarantine, route_load
 from changeweir.jobs.soft_metrics import emit_soft_metrics
 from changeweir.operators.quarantine import REASONS
 from changeweir.operators.rule_table import RuleBook
 from changeweir.operators.rules import Action, InSet, NotNull
+from changeweir.sources.paths import Staging
 from changeweir.sources.tables import FolderTable
 from tests.support import TODAY, bag, change, changes, crashing, feed, feed_row
 
@@ -118,8 +120,9 @@ def test_rows_are_released_once_wherever_the_recheck_crashed(spark, folder, writ
     quarantine = build_gold(log, party.CHANGES, RULES, moment(TODAY), folder)["quarantine"]
     valid = FolderTable(folder / "valid", party.CHANGE_SCHEMA)
     countries = frame_of(spark, [("NO",), ("NO",)], "country string")
-    with crashing(FolderTable, "stage", after=writes_before_crash):
+    with crashing(Staging, "publish_as", after=writes_before_crash):
         release_from_quarantine(quarantine, valid, RULES, [countries])
+    rewrite_in_key_ranges(quarantine, [party.KEY])
     release_from_quarantine(quarantine, valid, RULES, [countries])
     assert bag(valid.read()) == bag([freed, freed])
     assert bag(quarantine.read().select(party.KEY, REASONS)) == bag([("b", ["name_null"])])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from decimal import Decimal
 from uuid import uuid4
 
 import pytest
@@ -15,6 +16,7 @@ from changeweir.frames import frame_of
 from changeweir.jobs.client_load import client_table
 from changeweir.party import LAYERS
 from changeweir.plans.sizing import session_settings
+from changeweir.sources.datasets import SCHEMAS
 from changeweir.sources.json_messages import MESSAGE_SCHEMA
 from tests.odd_data import HEADER, SOUND_LINES
 from tests.support import at, bag, change, changes, feed, feed_row, settings
@@ -35,6 +37,8 @@ def test_csv_commands(run, folder, tmp_path):
     for day, line in {"2024-03-16": SOUND_LINES[0], "2024-03-17": "too,few"}.items():
         (tmp_path / f"in/drop_date={day}").mkdir(parents=True)
         (tmp_path / f"in/drop_date={day}/changes.csv").write_text(f"{HEADER}\n{line}\n")
+    assert run("preflight --landing @in --day 2024-03-16") == 0
+    assert run("preflight --landing @in --day 2024-03-18") == REFUSED
     assert run("load-csv --landing @in --table @raw --day 2024-03-16") == 0
     assert run("load-csv --landing @in --table @raw") == REFUSED
     assert run("curate-csv --landing @in --tables @chain") == 0
@@ -63,6 +67,14 @@ def test_validate_then_compact(run, spark, folder, capsys):
     assert keys_at(folder / "out/validated") == ["a", "b"]
 
 
+def test_route(run, spark, folder):
+    changes(spark, change("a"), change("b", name=None)).write.parquet(str(folder / "in"))
+    rule = ("named", "name", "not_null", None, None, None, Decimal(1), "quarantine")
+    frame_of(spark, [rule], SCHEMAS["quality_rules"]).write.parquet(str(folder / "rules"))
+    assert run("route --input @in --rules @rules --tables @out --load-id first") == 0
+    assert (keys_at(folder / "out/kept"), keys_at(folder / "out/quarantine")) == (["a"], ["b"])
+
+
 def test_ingest(run, spark, folder):
     feed(spark, feed_row(1, "a"), feed_row(2, None)).write.parquet(str(folder / "in"))
     assert run("ingest --input @in --tables @out") == REFUSED

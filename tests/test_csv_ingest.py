@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from changeweir import party
-from changeweir.errors import EmptyInput, MalformedInput
+from changeweir.errors import ChecksFailed, EmptyInput, MalformedInput
 from changeweir.frames import frame_of
 from changeweir.jobs import csv_ingest
 from changeweir.party import CSV_SCHEMA
@@ -18,7 +18,7 @@ from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.replay import restore_csv_drops
 from changeweir.sources.tables import FolderTable
 from tests.odd_data import HEADER, MALFORMED_LINES, SOUND_LINES
-from tests.support import bag, crashing
+from tests.support import bag, crashing, settings
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (18, 19, 20))
 
@@ -48,6 +48,28 @@ def numbered(spark, lines: list[str]):
     return frame_of(spark, rows, SCHEMAS["delta_csv_lines"])
 
 
+@pytest.mark.parametrize(
+    "lines, faults",
+    [
+        ([HEADER, *[record("a")] * 40], []),
+        ([HEADER, "", ""], ["no_records"]),
+        ([f"{HEADER},extra", *[HEADER] * 40], ["schema_mismatch"]),
+        (["", HEADER, record("a")], ["schema_mismatch"]),
+        ([], ["no_files"]),
+    ],
+)
+def test_preflight_finds_the_first_line_of_a_file_that_is_split(spark, landing, lines, faults):
+    Path(str(landing.folder(MONDAY))).mkdir(parents=True)
+    Path(str(landing.folder(MONDAY) / "changes.csv")).write_text("\n".join(lines))
+    found = []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        try:
+            csv_ingest.require_drop_ready(landing, MONDAY, CSV_SCHEMA)
+        except ChecksFailed as refusal:
+            found = refusal.failed
+    assert found == faults
+
+
 def test_fields_are_typed_and_their_text_is_kept(landing, raw):
     line = ' k ,2024-03-18 10:00:00,"Lee, ""Al"" \\",1990-01-01,"",TRUE,'
     drop(landing, MONDAY, line, ending="\r\n")
