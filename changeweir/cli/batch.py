@@ -21,6 +21,7 @@ from changeweir.jobs.ingestion_run import SUCCESS, run_ingestion
 from changeweir.jobs.routing import route_load
 from changeweir.operators.rule_table import load_rules
 from changeweir.plans.sizing import DEFAULT_FILES
+from changeweir.sources.catalog import temporary_views
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
@@ -61,7 +62,7 @@ def add_commands(commands) -> None:
         commands,
         "validate",
         validate_and_append,
-        input="Parquet files of one data set",
+        input="catalog name or path of one data set",
         tables="folder of the validated and history tables",
     )
     parser.add_argument("--batch-id", type=int, required=True, help="identifies the data set")
@@ -70,8 +71,8 @@ def add_commands(commands) -> None:
         commands,
         "route",
         route,
-        input="Parquet files of one load",
-        rules="Parquet files of the rule table",
+        input="catalog name or path of one load",
+        rules="catalog name or path of the rule table",
         tables="folder of the kept, quarantine and violations tables",
         load_id="identifies the load",
     )
@@ -80,7 +81,7 @@ def add_commands(commands) -> None:
         commands,
         "ingest",
         ingest,
-        input="Parquet files of one or more feed batches",
+        input="catalog name or path of one or more feed batches",
         tables="folder of the layer tables",
     )
     add_today(parser)
@@ -89,7 +90,7 @@ def add_commands(commands) -> None:
         commands,
         "curate",
         curate_by_name,
-        input_table="catalog name of the change log",
+        input_table="catalog name or path of the change log",
         output_table="catalog name of the curated table",
     )
     parser.add_argument("--buckets", type=int, help="bucket a new table, so merges shuffle less")
@@ -98,7 +99,7 @@ def add_commands(commands) -> None:
         commands,
         "backfill",
         backfill_curated,
-        input="the change log",
+        input="catalog name or path of the change log",
         tables="folder of the curated and backfill_progress tables",
     )
     parser.add_argument("--day-column", help="the log's column of arrival dates, if it has one")
@@ -178,7 +179,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def curate_by_name(spark: SparkSession, args: Namespace) -> None:
     """Merge each party's latest change into the curated table, or create that table."""
-    curate(spark, args.input_table, args.output_table, party.CHANGES, buckets=args.buckets)
+    with temporary_views({"change_log": rows_at(spark, args.input_table)}):
+        curate(spark, "change_log", args.output_table, party.CHANGES, buckets=args.buckets)
 
 
 def backfill_curated(spark: SparkSession, args: Namespace) -> None:

@@ -33,7 +33,9 @@ def add_today(parser: ArgumentParser) -> None:
 
 
 def rows_at(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a table that one of the jobs wrote, or else of plain Parquet files."""
+    """The rows of a catalog table, of a folder that a job wrote, or of plain Parquet files."""
+    if "/" not in location:
+        return spark.table(location)
     try:
         return FolderTable.existing(SharedPath(spark, location)).read()
     except FileNotFoundError:

@@ -23,8 +23,9 @@ def volume_anomalies(
     """Every hour of every date of ``time`` with its ``row_count``, expected count and anomaly.
 
     The expected count is the day's level, the median volume of workdays or of weekend days, times
-    the share of it that usually comes in that hour. The last ``held_out_days`` dates are left out
-    of learning. An hour is a drop or a spike if it is off by more than the factor ``tolerance``.
+    the median share of it that comes in that hour. Being medians, neither is moved by a past
+    incident. The last ``held_out_days`` dates are left out of learning. An hour is a drop or a
+    spike if it is off by more than the factor ``tolerance``.
     """
     days = (
         df.where(all_present(time))
@@ -51,8 +52,7 @@ def volume_anomalies(
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("row_count", F.zeroifnull(F.try_element_at("hours", "hour")))
     )
-    same_hour = Window.partitionBy("hour")
-    share = F.sum(learned("row_count")).over(same_hour) / F.sum(learned("level")).over(same_hour)
+    share = F.median(learned("row_count") / F.col("level")).over(Window.partitionBy("hour"))
     count, expected = F.col("row_count"), F.col("expected_count")
     anomaly = {"drop": count * tolerance < expected, "spike": count > expected * tolerance}
     return hours.select(

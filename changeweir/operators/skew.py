@@ -71,6 +71,7 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
             F.count("*").alias("rows"),
         )
     )
+    # The groups' estimates are added up here, as approx_top_k_combine fails on empty input.
     # Each group's row count travels as an item without a key, which saves a second scan.
     all_rows = F.struct(F.lit(None).alias("item"), F.col("rows").alias("count"))
     counts = (

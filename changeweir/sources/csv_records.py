@@ -31,7 +31,13 @@ from changeweir.functions.times import instant_of, strict_date, strict_timestamp
 HEADER_LINE = 1
 
 _UNSPLIT = "_unsplit_line"
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    # Left unset, this is NUL, which the parser would then drop wherever it is next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
 
 # ``from_csv`` ends a record at U+FFFF and lets the rest spill into the next line. So that character

@@ -45,6 +45,8 @@ def test_csv_commands(run, folder, tmp_path):
     assert run("backfill --input @raw --tables @filled --day-column drop_date") == 0
     for table in ("raw", "chain/curated", "filled/curated"):
         assert keys_at(folder / table) == ["k1"]
+    assert run("curate --input-table @raw --output-table from_csv --buckets 2") == 0
+    assert bag(folder.spark.table("from_csv").select(party.KEY)) == bag([("k1",)])
 
 
 def test_load_clients(run, spark, folder):

@@ -101,6 +101,13 @@ def test_a_bad_day_adds_nothing_until_it_is_mended_and_stops_no_other(landing, r
     assert raw.read().count() == 3
 
 
+def test_a_malformed_line_of_a_file_comes_with_its_text(spark, landing):
+    faults = {'k,,"Lee, ""Al""",1990-1-1,,,': "dob", 'k,"too, few"': "field_count"}
+    drop(landing, MONDAY, record("sound"), *faults)
+    records = read_files(spark, [landing.folder(MONDAY)], CSV_SCHEMA)
+    assert dict(records.select("line_text", "problem").collect()) == {None: None, **faults}
+
+
 def test_a_missing_day_is_refused(landing, raw):
     with pytest.raises(EmptyInput, match="No files"):
         csv_ingest.load_drop(landing, MONDAY, CSV_SCHEMA, raw)

@@ -118,13 +118,13 @@ def test_volumes_of_held_out_hours_are_predicted_about_as_well_as_by_means(spark
         assert error <= 1.1 * mean(abs(h.row_count - means[h.hour_start.hour]) for h in held_out)
 
 
-def test_a_lost_and_a_tripled_hour_are_flagged_and_not_learned_from(spark):
-    lost, tripled = 24 * 12 + 3, 24 * 13 + 20
-    volumes = dict.fromkeys(range(24 * 14), 4) | {lost: 0, tripled: 12}
+def test_lost_and_flooded_hours_are_flagged_and_move_no_expectation(spark):
+    flooded, lost, tripled = 24 * 4 + 9, 24 * 12 + 3, 24 * 13 + 20
+    volumes = dict.fromkeys(range(24 * 14), 4) | {flooded: 900, lost: 0, tripled: 12}
     rows = [(at(60 * hour),) for hour, volume in volumes.items() for _ in range(volume)]
     hours = volume_anomalies(frame_of(spark, rows, "time timestamp_ntz"), "time").collect()
     flagged = {hour.hour_start: hour.anomaly for hour in hours if hour.anomaly}
-    assert flagged == {at(60 * lost): "drop", at(60 * tripled): "spike"}
+    assert flagged == {at(60 * flooded): "spike", at(60 * lost): "drop", at(60 * tripled): "spike"}
     assert [hour.expected_count for hour in hours] == pytest.approx([4] * len(volumes))
 
 
