@@ -26,15 +26,14 @@ def context_of(spark):
 def lose_every_other_map_output(spark, first_shuffle: int) -> int:
     context = context_of(spark)
     tracker, executor = context.env().mapOutputTracker(), context.env().blockManager()
-    shuffles = filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId()))
-    outputs = [
-        (shuffle, task)
-        for shuffle in shuffles
-        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2)
-    ]
+    # Spark may clean up a finished shuffle at any moment, so each is looked up only once.
+    found = map(tracker.shuffleStatuses().get, range(first_shuffle, context.newShuffleId()))
+    shuffles = [shuffle.get() for shuffle in found if shuffle.isDefined()]
+    outputs = [(s, task) for s in shuffles for task in range(0, s.numAvailableMapOutputs(), 2)]
     for shuffle, task in outputs:
-        tracker.unregisterMapOutput(shuffle, task, executor.blockManagerId())
-    return len(outputs)
+        shuffle.removeMapOutput(task, executor.blockManagerId())
+    tracker.incrementEpoch()
+    return sum(shuffle.findMissingPartitions().size() for shuffle in shuffles)
 
 
 def lose_cached_blocks(spark) -> int:

@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from changeweir.errors import DataRefused
-from changeweir.frames import side_by_side
 from changeweir.queries import ready_made
 from tests.support import assert_matches_sql, sql_of
 
 QUERIES = ready_made()
-REFUSE_EMPTY_INPUT = ["curate_first_load_job", "curate_merge_job"]
+REFUSE_EMPTY_INPUT = ["curate_first_load_job", "curate_merge_job", "curate_bucketed_job"]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
-    def check(data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The running comparisons of each selected query. One by one they would leave cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
 
-    folders = [sample_dir, odd_dir] + ([] if name in REFUSE_EMPTY_INPUT else [empty_dir])
-    side_by_side(spark, check, folders)
+    def folders(name: str) -> list[str]:
+        return [sample_dir, odd_dir] + ([] if name in REFUSE_EMPTY_INPUT else [empty_dir])
+
+    tests = [test for test in request.session.items if test.function is test_query_matches_its_sql]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(8)
+    yield {name: [pool.submit(compare, name, data) for data in folders(name)] for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("name", REFUSE_EMPTY_INPUT)
