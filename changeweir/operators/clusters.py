@@ -60,14 +60,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append((merges, size))
         edges = _stash_edges(_renamed(edges, ["a", "b"], merges, size))
 
-    roots, _ = steps.pop()
+    roots, size = steps.pop()
     for merges, size in reversed(steps):
         roots = _renamed(merges, ["target"], roots, size)
     roots = stash(roots, "roots")
     components = roots.groupBy("target").agg(
         F.min("node").alias("least_node"), F.count("*").alias("size")
     )
-    return salted_lookup(roots, components, ["target"], "inner").drop("target")
+    shares = _hub_shares(roots, components, "target", size)
+    return salted_join(roots, components, ["target"], "inner", shares).drop("target")
 
 
 def _stash_edges(edges: DataFrame) -> DataFrame:
@@ -94,7 +95,11 @@ def _renamed(stored: DataFrame, columns: Sequence[str], merges: DataFrame, size:
     rows = stored
     for column in columns:
         targets = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-        shares = join_shares(stored, targets, [column]) if size > _FEW_ROWS else None
+        shares = _hub_shares(stored, targets, column, size)
         joined = salted_join(rows, targets, [column], "left", shares)
         rows = joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
     return rows
+
+
+def _hub_shares(stored: DataFrame, details: DataFrame, column: str, size: int) -> Column | None:
+    return join_shares(stored, details, [column]) if size > _FEW_ROWS else None

@@ -74,12 +74,6 @@ class SharedPath:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def modified_ms(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
-    def set_modified_ms(self, millis: int) -> None:
-        self._fs.setTimes(self._path, millis, -1)
-
 
 class Staging(SharedPath):
     """A new path in ``folder`` that Spark's readers pass over, for use in a ``with`` block.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changeweir.errors import DataRefused
-from changeweir.frames import cached, control_rows
+from changeweir.frames import cached
 from changeweir.session import default_settings
 from changeweir.sources.batch_feed import BatchFeed
 from changeweir.sources.paths import SharedPath
@@ -104,9 +104,9 @@ def start_stream(
     """
     refusals: list[DataRefused] = []
 
-    def on_notices(notices: DataFrame, _: int) -> None:
-        for (batch_id,) in sorted(control_rows(notices, "notices")):
-            handle(Batch(source.read(batch_id), batch_id, str(batch_id)))
+    def on_notice(_: DataFrame, place: int) -> None:
+        batch_id = source.batch_ids()[place]
+        handle(Batch(source.read(batch_id), batch_id, str(batch_id)))
 
     def on_rows(rows: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts batches from 0 again, but under a new query id.
@@ -120,7 +120,7 @@ def start_stream(
             handle(batch)
 
     stream, process = (
-        (source.notices(), on_notices) if isinstance(source, BatchFeed) else (source, on_rows)
+        (source.notices(), on_notice) if isinstance(source, BatchFeed) else (source, on_rows)
     )
 
     def remembering_refusals(rows: DataFrame, batch_id: int) -> None:

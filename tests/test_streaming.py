@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 
 import pytest
@@ -27,7 +28,7 @@ from changeweir.streaming import messages
 from changeweir.streaming.expectations import expectation_totals, start_expectations
 from changeweir.streaming.gate import run_gate_with_resends, start_gate
 from changeweir.streaming.layers import LayeredStream
-from changeweir.streaming.runner import StreamOptions
+from changeweir.streaming.runner import StreamOptions, start_stream
 from tests.support import TODAY, at, bag, change, crashing, crashing_after, feed, feed_row
 
 
@@ -98,6 +99,16 @@ def test_gate_goes_on_after_a_good_resend_and_ends_at_a_bad_one(spark, folder, b
     assert bag(gate.table.read()) == bag([first[0], resends[2]])
 
 
+def test_batches_keep_their_order_whatever_the_file_times(spark, tmp_path, batches, options):
+    batches.deliver(feed(spark, feed_row(10, "a"), feed_row(-1, "a"), feed_row(9, "a")))
+    batches.deliver(feed(spark, feed_row(9, "resent"), feed_row(2, "late")))
+    for age, notice in enumerate(sorted((tmp_path / "feed/notices").iterdir())):
+        os.utime(notice, (0, time.time() - age))
+    seen = []
+    start_stream(batches, lambda batch: seen.append(batch.batch_id), options).wait()
+    assert seen == [-1, 9, 10, 2]
+
+
 def test_gate_keeps_running_on_an_endless_source(spark, folder):
     source = ticks(spark, rows_per_second=20)
     gate = Gate(FolderTable(folder / "validated", source.schema), [Unique("rising", "value")])
