@@ -143,5 +143,11 @@ def records_per_key_quantiles(
 
 
 def sort_evenly(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort by ``order``, letting a long run of ties span several tasks instead of swamping one."""
-    return df.orderBy(*order, row_spread(df.schema))
+    """Sort by ``order``, letting a long run of ties span several tasks instead of swamping one.
+
+    The number of tasks is fixed. Adaptive execution goes by compressed bytes, and would gather
+    exact copies in one task again.
+    """
+    spread = df.withColumn("_spread", row_spread(df.schema))
+    ranges = spread.repartitionByRange(shuffle_partitions(df), *order, "_spread")
+    return ranges.orderBy(*order, "_spread").drop("_spread")

@@ -79,6 +79,13 @@ def test_sorts_and_key_ranges_split_a_run_of_ties(spark, plain_shuffles, copies)
         assert max(map(len, grouped(placed, lambda row: row.task).values())) < 0.2 * ROWS
 
 
+def test_a_sort_shuffles_once_and_keeps_copies_apart_under_adaptive_execution(spark):
+    ordered = sort_evenly(skewed(spark, copies=True), F.desc("key"))
+    assert plan_of(ordered).count("Exchange") == 1
+    tasks = bag(ordered.select(F.spark_partition_id()))
+    assert max(tasks.values()) < 0.2 * ROWS
+
+
 def test_ordered_scan_spreads_the_hot_key(spark, plain_shuffles):
     scanned = scan_in_order(skewed(spark), ["key"], ["value"], {"earlier": sum_before(F.lit(1))})
     assert largest_task_share(scanned) < 0.25
