@@ -10,6 +10,8 @@ from changeweir.llm.html_tokens import Block, Element, Page
 
 # The parent of a class that lies in no other.
 TOP = 0
+# Text in an element that the page calls an article counts this many times.
+_ARTICLE_BONUS = 4
 
 
 @dataclass
@@ -94,13 +96,15 @@ class Template:
         if not amounts:
             return []
         articles = [part for part in amounts if part.in_article]
-        main = max(amounts, key=amounts.get)
-        if articles and 4 * max(map(amounts.get, articles)) >= amounts[main]:
-            main = _Nearest(lambda element: element.tag == "article")(max(articles, key=amounts.get))
-
-        # An article may be in several like parts. A form is a part of its own, unless around all.
-        enclosing = _Nearest(lambda element: element.token == main.token or element.tag == "form")
-        inside = [b for b in blocks if (part := enclosing(b.holder)) and part.token == main.token]
+        main = core = max(amounts, key=amounts.get)
+        if articles and _ARTICLE_BONUS * max(map(amounts.get, articles)) >= amounts[core]:
+            core = max(articles, key=amounts.get)
+            main = _Nearest(lambda element: element.tag == "article")(core)
+
+        # The main text may be in several like parts. Of forms, only one around it is no furniture.
+        in_main = _Nearest(lambda element: element.token == main.token)
+        form_of = _Nearest(lambda element: element.tag == "form")
+        inside = [b for b in blocks if in_main(b.holder) and form_of(b.holder) in (None, form_of(core))]
         headlines = [b for b in blocks if b.holder.tag == "h1" and b.place <= inside[-1].place]
         if headlines and headlines[-1].place < inside[0].place and not _mostly_links(headlines[-1]):
             inside.insert(0, headlines[-1])

@@ -50,6 +50,9 @@ CUES = (
     "cc by",
     "cc-by",
     "gpl",
+    "bsd",
+    " mpl",
+    " epl",
     "advertising",
 )
 

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from changeweir.llm.batches import offsets_of
 from changeweir.llm.characters import binaries_of, code_points, utf8_bytes
 from changeweir.llm.integer_map import IntegerMap
 

@@ -228,5 +228,7 @@ def _close_pairs(
         pairs, tally = np.unique(probing * count + met, return_counts=True)
         enough = tally + shared_by_shard[pairs // count] >= len(POSITIONS) - max_distance
         left, right = np.divmod(pairs[enough], count)
-        close = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
+        distance = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64))
+        # Two crowded shards may divide into the same one, where a fingerprint then meets itself.
+        close = (distance > 0) & (distance <= max_distance)
         yield left[close], right[close]
