@@ -34,7 +34,8 @@ REPORTS = (
 def run_report(spark: SparkSession, report: str, tables: LayerNames, today: date) -> DataFrame:
     """One of the ``REPORTS`` over the tables or views of the given names."""
     statement = (resources.files(__package__) / "reports" / f"{report}.sql").read_text("utf-8")
-    return spark.sql(statement, {**asdict(tables), "today": today})
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sql(statement, {**asdict(tables), "today": today, "tasks": tasks})
 
 
 def write_report_pack(

@@ -1,6 +1,6 @@
 -- Every raw record of a repeated key, beside the key's counts and time range.
--- The records of the thousand most repeated keys meet their summaries by broadcast, so none of
--- those keys is gathered in one task. The last sort key spreads long runs of ties.
+-- A key with over a quarter of a task's share of the records meets its summary by broadcast, so it
+-- is not gathered in one task. There are at most four per task. The last sort key spreads ties.
 WITH keyed AS (
   SELECT party_key, name, country, source_updated_at, ingested_at, is_deleted
   FROM IDENTIFIER(:bronze)
@@ -18,7 +18,8 @@ repeated AS (
   HAVING record_count > 1
 ),
 hottest AS (
-  SELECT * FROM repeated ORDER BY record_count DESC, party_key LIMIT 1000
+  SELECT * FROM repeated
+  WHERE record_count > (SELECT sum(record_count) FROM repeated) / (4 * :tasks)
 ),
 detail AS (
   SELECT /*+ BROADCAST(hottest) */ * FROM hottest JOIN keyed USING (party_key)

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import one_row_each
 from changeweir.functions.rows import all_present
-from changeweir.operators.lookup import join_shares, salted_join, salted_lookup
+from changeweir.operators.lookup import salted_lookup
 from changeweir.sources.scratch import stash
 
-# Up to this many rows fit one task easily, so it does not pay to look for hubs among them.
-_FEW_ROWS = 50_000
-
 
 def cluster_keys(df: DataFrame, key: str, traits: Mapping[str, Column]) -> DataFrame:
     """Each non-null key with its cluster's least key, ``cluster_key``, and its ``cluster_size``.
@@ -51,24 +48,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Works by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): in each step every
     node merges into the first of its neighbourhood in a fresh pseudo-random order. The graph
     shrinks by a constant factor per step, so a chain of n nodes takes about log n ever cheaper
-    steps. Every step is written to the shared scratch folder, which cuts the lineage.
+    steps. Every step is written to the shared scratch folder, which cuts the lineage. It also
+    makes both sides of every join plain scans, whose hubs adaptive execution splits over tasks.
     """
-    steps: list[tuple[DataFrame, int]] = []
+    steps: list[DataFrame] = []
     edges = _stash_edges(edges)
-    while (size := edges.count()) or not steps:
-        merges = stash(_merge_targets(edges, step=len(steps)), "merges")
-        steps.append((merges, size))
-        edges = _stash_edges(_renamed(edges, ["a", "b"], merges, size))
-
-    roots, size = steps.pop()
-    for merges, size in reversed(steps):
-        roots = _renamed(merges, ["target"], roots, size)
-    roots = stash(roots, "roots")
+    while not steps or not edges.isEmpty():
+        steps.append(stash(_merge_targets(edges, step=len(steps)), "merges"))
+        edges = _stash_edges(_renamed(edges, ["a", "b"], steps[-1]))
+
+    roots = steps.pop()
+    for merges in reversed(steps):
+        roots = stash(_renamed(merges, ["target"], roots), "roots")
     components = roots.groupBy("target").agg(
         F.min("node").alias("least_node"), F.count("*").alias("size")
     )
-    shares = _hub_shares(roots, components, "target", size)
-    return salted_join(roots, components, ["target"], "inner", shares).drop("target")
+    return stash(roots.join(stash(components, "components"), "target").drop("target"), "members")
 
 
 def _stash_edges(edges: DataFrame) -> DataFrame:
@@ -90,16 +85,10 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("first")["node"].alias("target"))
 
 
-def _renamed(stored: DataFrame, columns: Sequence[str], merges: DataFrame, size: int) -> DataFrame:
-    """``stored``, of about ``size`` rows, with each node replaced by its target if it has one."""
-    rows = stored
+def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:
+    """``rows`` with each node replaced by its target, if it has one."""
     for column in columns:
         targets = merges.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-        shares = _hub_shares(stored, targets, column, size)
-        joined = salted_join(rows, targets, [column], "left", shares)
+        joined = rows.join(targets, column, "left")
         rows = joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
     return rows
-
-
-def _hub_shares(stored: DataFrame, details: DataFrame, column: str, size: int) -> Column | None:
-    return join_shares(stored, details, [column]) if size > _FEW_ROWS else None

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.changes import ChangeSpec
+from changeweir.frames import shuffle_partitions
+from changeweir.functions.counts import total
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import day_of
 from changeweir.operators.latest import latest_per_key
-from changeweir.operators.lookup import salted_lookup
-from changeweir.operators.skew import records_per_key, sort_evenly, within_keys
+from changeweir.operators.lookup import salted_join
+from changeweir.operators.skew import records_per_key, shares_by_count, sort_evenly, within_keys
+from changeweir.sources.scratch import stash
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,8 +43,11 @@ def repeated_key_rows(
     The most repeated keys come first, and within a key the newest rows.
     """
     rows = df.where(all_present(*keys)).select(*dict.fromkeys([*keys, *details, time]))
-    summary = repeated_key_summary(rows, keys, time)
-    joined = salted_lookup(rows, summary, keys, "inner")
+    summary = stash(repeated_key_summary(rows, keys, time), "repeated-keys")
+    repeated_rows = summary.agg(total("record_count")).first()[0]
+    key_types, tasks = rows.select(*keys).schema, shuffle_partitions(df)
+    shares = shares_by_count(summary, key_types, repeated_rows, tasks)
+    joined = salted_join(rows, summary, keys, "inner", shares)
     ordered = sort_evenly(joined, F.desc("record_count"), *keys, F.desc_nulls_last(time))
     return ordered.select(*summary.columns, *details)
 

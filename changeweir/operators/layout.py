@@ -9,6 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.functions.rows import row_spread
+from changeweir.operators.skew import shares_per_key
+
+
+def by_volume(df: DataFrame) -> DataFrame:
+    """As many partitions as the measured bytes need, however the rows were divided before."""
+    return df.hint("rebalance")
 
 
 def in_files(scanned: DataFrame, files: int) -> DataFrame:
@@ -37,11 +43,12 @@ def clustered_by_key(df: DataFrame, keys: Sequence[str], files: int) -> DataFram
 def in_key_ranges(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
     """Sorted partitions of about equal size that cover consecutive ranges of ``keys``.
 
-    A lookup by key can skip nearly all of them by their statistics. A key with more rows than one
-    file should hold runs on through the following files.
+    A lookup by key can skip nearly all of them by their statistics. Only a key with over a quarter
+    of a file's rows may run on through the following files.
     """
-    spread = df.withColumn("_spread", row_spread(df.schema))
-    ranges = spread.repartitionByRange(files, *keys, "_spread")
+    shares = shares_per_key(df, df.select(*keys).schema, files)
+    spread = F.lit(0) if shares is None else F.when(shares > 1, row_spread(df.schema))
+    ranges = df.withColumn("_spread", spread).repartitionByRange(files, *keys, "_spread")
     return ranges.drop("_spread").sortWithinPartitions(*keys)
 
 

@@ -21,7 +21,7 @@ def salted_lookup(
 ) -> DataFrame:
     """``rows.join(details, keys, how)`` for two large sides, with the hot keys of ``rows`` split.
 
-    A sketch of the key columns finds the keys, null included, that would overload a task. Their
+    A sample of the key columns finds the keys, null included, that would overload a task. Their
     rows are scattered in proportion to their number, and only their details are repeated. Adaptive
     execution cannot do this when, as usual here, the details come out of an aggregation.
     """
@@ -31,8 +31,7 @@ def salted_lookup(
 def join_shares(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> Column | None:
     """``shares_per_key`` of ``rows``, in a form that also fits ``details``."""
     # Both sides must hash a key alike, also if one of them stores it in a narrower type.
-    common = rows.select(*keys).unionByName(details.select(*keys)).schema
-    return shares_per_key(rows, F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]))
+    return shares_per_key(rows, rows.select(*keys).unionByName(details.select(*keys)).schema)
 
 
 def salted_join(
@@ -41,7 +40,10 @@ def salted_join(
     """The join of ``salted_lookup``, for a caller that has the ``join_shares`` already."""
     if shares is None:
         return rows.join(details, list(keys), how)
-    scattered = rows.withColumn("_salt", F.pmod(row_spread(rows.schema), shares).cast("int"))
+    # Filters cannot pass the salt on their way to the scan, so only the hot rows compute one.
+    salt = F.pmod(row_spread(rows.schema), shares).cast("int")
+    cold = rows.where(shares == 1).withColumn("_salt", F.lit(0))
+    scattered = cold.unionByName(rows.where(shares > 1).withColumn("_salt", salt))
     repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -58,11 +60,12 @@ def reference_lookup(
     It is measured first. Up to ``max_bytes`` it is copied to every executor and ``rows`` is not
     shuffled; beyond that the join is a ``salted_lookup``.
     """
-    if _uncompressed_bytes(reference) <= max_bytes:
+    if fits_broadcast(reference, max_bytes):
         return rows.join(F.broadcast(reference), list(keys), how)
     return salted_lookup(rows, reference, keys, how)
 
 
-def _uncompressed_bytes(df: DataFrame) -> int:
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether the rows, uncompressed, are few enough to copy to every executor."""
     row_as_text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-    return df.agg(total(F.octet_length(row_as_text))).first()[0]
+    return df.agg(total(F.octet_length(row_as_text))).first()[0] <= max_bytes

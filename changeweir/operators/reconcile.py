@@ -7,14 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeweir.frames import union_all
 from changeweir.functions.counts import percent, total
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import day_of
-from changeweir.operators.ordered import NEXT, scan_in_order
+
+# Gaps are looked for within ranges of 2**21 numbers, then of 2**42, and then of all.
+_RANGE_MASKS = (-1 << 21, -1 << 42, 0)
 
 
 def totals(raw: DataFrame, curated: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,13 +83,45 @@ def key_gaps(raw: DataFrame, curated: DataFrame, keys: Sequence[str], time: str)
 
 
 def sequence_gaps(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The runs of numbers missing between the least and greatest ``number`` of each key."""
-    here, following = F.col(number), F.col(NEXT)[number]
-    numbered = df.where(all_present(number)).select(*keys, number)
-    numbers = scan_in_order(numbered, keys, [number], collapse=[F.count("*").alias("_copies")])
-    return numbers.where(following - 1 > here).select(
-        *keys,
-        (here + 1).alias("first_missing"),
-        (following - 1).alias("last_missing"),
-        (following - 1 - here).alias("missing_count"),
+    """The runs of numbers missing between the least and greatest ``number`` of each key.
+
+    Before the shuffle, every 64 consecutive numbers are reduced to one word of bits. The runs of
+    present numbers are then compared with their neighbours within ever wider ranges, each of which
+    hands a single span on to the next, so no task gets more than a bounded part of a sequence.
+    """
+    value = F.col(number).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    words = (
+        df.where(all_present(number))
+        .groupBy(*keys, value.bitwiseAND(-64).alias("_base"))
+        .agg(F.bit_or(bit).alias("_bits"))
+    )
+    bits = F.col("_bits")
+
+    def edges(neighbours: Column, if_full: int) -> Column:
+        edge_bits = bits.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda n: F.bit_get(edge_bits, n) == 1)
+        return F.when(bits == -1, F.lit([if_full])).otherwise(places)
+
+    firsts, lasts = edges(F.shiftleft(bits, 1), 0), edges(F.shiftrightunsigned(bits, 1), 63)
+    runs = words.select(*keys, "_base", F.inline(F.arrays_zip(firsts, lasts)).alias("_from", "_to"))
+    spans = runs.withColumns({name: F.col("_base") + F.col(name) for name in ("_from", "_to")})
+    gaps = []
+    for mask in _RANGE_MASKS:
+        ranged = spans.withColumn("_range", F.col("_from").bitwiseAND(mask))
+        ranged = ranged.select(*keys, "_range", "_from", "_to").repartition(*keys, "_range")
+        following = F.lead("_from").over(Window.partitionBy(*keys, "_range").orderBy("_from"))
+        gaps.append(ranged.withColumn("_next", following))
+        ends = [F.min("_from").alias("_from"), F.max("_to").alias("_to")]
+        spans = ranged.groupBy(*keys, "_range").agg(*ends)
+    before, after = F.col("_to"), F.col("_next")
+    return (
+        union_all(gaps)
+        .where(after - 1 > before)
+        .select(
+            *keys,
+            (before + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            (after - 1 - before).alias("missing_count"),
+        )
     )

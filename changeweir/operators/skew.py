@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeweir.frames import control_rows, one_row_each, shuffle_partitions
 from changeweir.functions.rows import all_present, row_spread
@@ -22,8 +23,8 @@ _MERGE_GROUPS = 256
 # A key is hot from a quarter of a task's fair share of the rows, and is cut into sixteenths of it.
 _HOT_KEYS_PER_TASK = 4
 _SHARES_PER_TASK = 16
-# This bounds the size of the sketch, and the hot keys to about 13,000.
-_MIN_HOT_SHARE = 0.0001
+# A key at that threshold has about this many rows in the sample from which hot keys are told.
+_SAMPLED_PER_HOT_KEY = 64
 
 
 def records_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,21 +86,36 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     )
 
 
-def shares_per_key(rows: DataFrame, fingerprint: Column) -> Column | None:
+def shares_per_key(rows: DataFrame, keys: StructType, tasks: int | None = None) -> Column | None:
     """Into how many shares each key's rows must be cut to overload no task; None if no key is hot.
 
-    ``fingerprint`` is a 64-bit hash of the key, which keeps the list of hot keys small however
-    long they are. A key that is not hot has one share. This scans the key columns of ``rows``.
+    ``keys`` has the names of the key columns and the types in which they are compared. The rows are
+    counted in a sample of a few hundred per task, which steers the work and changes no result.
     """
-    tasks = shuffle_partitions(rows)
-    hot_share = max(1 / (_HOT_KEYS_PER_TASK * tasks), _MIN_HOT_SHARE)
-    frequent = frequent_keys(rows.select(fingerprint.alias("key")), "key", hot_share)
+    tasks = tasks or shuffle_partitions(rows)
+    all_rows = rows.count()
+    sampled = min(all_rows, _SAMPLED_PER_HOT_KEY * _HOT_KEYS_PER_TASK * tasks)
+    sample = rows.select(*keys.names).sample(sampled / max(all_rows, 1), seed=0)
+    return shares_by_count(records_per_key(sample, keys.names), keys, sampled, tasks)
+
+
+def shares_by_count(counts: DataFrame, keys: StructType, all_rows: int, tasks: int) -> Column | None:
+    """``shares_per_key`` for a caller that has each key's ``record_count`` out of ``all_rows``.
+
+    At most four keys per task can be hot. They are known by a 64-bit hash, however long they are.
+    """
+    typed = ", ".join(f"CAST(`{key.name}` AS {key.dataType.simpleString()})" for key in keys)
+    is_hot = F.col("record_count") > max(all_rows / (_HOT_KEYS_PER_TASK * tasks), 1)
+    hot_keys = counts.where(is_hot).selectExpr(f"xxhash64({typed})", "record_count")
     by_shares = defaultdict(list)
-    for key, count, all_rows in control_rows(frequent, "hot keys"):
-        needed = _SHARES_PER_TASK * tasks * count / all_rows
-        by_shares[2 ** math.ceil(math.log2(needed))].append(key)
-    hot = [F.when(fingerprint.isin(keys), shares) for shares, keys in by_shares.items()]
-    return F.coalesce(*hot, F.lit(1)) if hot else None
+    for key, count in control_rows(hot_keys, "hot keys", _HOT_KEYS_PER_TASK * tasks):
+        needed = min(_SHARES_PER_TASK * tasks * count / all_rows, count)
+        by_shares[2 ** math.ceil(math.log2(needed))].append(f"{key}L")
+    cases = " ".join(
+        f"WHEN xxhash64({typed}) IN ({', '.join(hashes)}) THEN {shares}"
+        for shares, hashes in by_shares.items()
+    )
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
 
 
 def within_keys(
@@ -111,7 +127,7 @@ def within_keys(
     cannot go to one task, so their rows are handed to ``work_on_hot``, by default also ``work``,
     as they are: each aggregation then shuffles by its own columns and reduces before it does.
     """
-    shares = shares_per_key(df, F.xxhash64(*keys))
+    shares = shares_per_key(df, df.select(*keys).schema)
     if shares is None:
         return work(df.repartition(*keys))
     cold = work(df.where(shares == 1).repartition(*keys))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -13,7 +14,7 @@ from changeweir.operators.layout import in_key_ranges
 from changeweir.operators.lookup import reference_lookup, salted_lookup
 from changeweir.operators.ordered import max_before, scan_in_order, sum_before
 from changeweir.operators.reconcile import sequence_gaps
-from changeweir.operators.skew import sort_evenly
+from changeweir.operators.skew import shares_per_key, sort_evenly
 from tests.brute_force import grouped, nulls_lowest
 from tests.support import bag, plan_of, settings
 
@@ -62,6 +63,21 @@ def test_salted_lookup_spreads_the_hot_key(spark, plain_shuffles, hot_key, copie
     assert largest_task_share(salted_lookup(rows, details(spark), ["key"])) < 0.2
 
 
+def test_hot_keys_follow_the_number_of_tasks_however_great(spark):
+    key = F.when(F.col("id") < 1000, F.col("id") % 20).otherwise(F.col("id")).alias("key")
+    rows = spark.range(1_000_000).select(key)
+    assert shares_per_key(rows, rows.schema, tasks=1000) is None
+    with settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        shares = shares_per_key(rows, rows.schema)
+    assert bag(rows.where(shares > 1).distinct()) == bag((n,) for n in range(20))
+
+
+def test_only_hot_keys_span_several_ranges(spark):
+    rows = skewed(spark).withColumn("key", F.ceil(F.col("key") / 30))
+    placed = in_key_ranges(rows, ["key"], 8).select("key", F.spark_partition_id()).distinct()
+    assert {key for key, n in bag(placed.select("key")).items() if n > 1} == {(0,)}
+
+
 def test_reference_is_broadcast_only_within_its_size_limit(spark, plain_shuffles):
     small = reference_lookup(skewed(spark), details(spark), ["key"])
     large = reference_lookup(skewed(spark), details(spark), ["key"], max_bytes=1000)
@@ -116,3 +132,11 @@ def test_gaps_are_found_in_each_sequence_despite_repeats(spark):
     rows = [("a", n) for n in [*range(500), *range(503, 900), 901, 901, None]] + [(None, 7)]
     gaps = sequence_gaps(frame_of(spark, rows, "key string, n bigint"), ["key"], "n")
     assert bag(gaps) == bag([("a", 500, 502, 3), ("a", 900, 900, 1)])
+
+
+def test_gaps_of_any_width_are_found_across_words_and_ranges(spark):
+    random = Random(0)
+    centres = [0, 64, 1 << 21, -1 << 21, 5 << 42, 1 << 61]
+    numbers = sorted({centre + random.randint(-99, 99) for centre in centres for _ in range(150)})
+    gaps = sequence_gaps(frame_of(spark, [("a", n) for n in numbers], "key string, n long"), ["key"], "n")
+    assert bag(gaps) == bag(("a", a + 1, b - 1, b - a - 1) for a, b in pairwise(numbers) if b > a + 1)
