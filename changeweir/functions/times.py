@@ -16,6 +16,7 @@ _EPOCH = date(1970, 1, 1)
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}"
 _ISO_LOCAL = rf"{_DATE}T{_CLOCK}(\.\d+)?"
+_ISO_WITHOUT_SECONDS = r"\A.{10}T\d{2}:\d{2}(?![:.\d])"
 _ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
@@ -34,7 +35,8 @@ def strict_timestamp(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """An ISO 8601 time as zoneless UTC. A time without a zone is taken to be UTC already."""
+    """An ISO 8601 time as zoneless UTC. Seconds may be left out, and no zone means UTC."""
+    text = F.regexp_replace(text, _ISO_WITHOUT_SECONDS, "$0:00")
     instant = _cast_if_shaped(text, _ISO_LOCAL + _ISO_ZONE, "timestamp_ltz")
     return F.coalesce(in_utc(instant), _cast_if_shaped(text, _ISO_LOCAL, "timestamp_ntz"))
 

@@ -69,13 +69,18 @@ def read_files(spark: SparkSession, paths: Sequence[object], schema: StructType
     """Read the records of CSV files that begin with a header. Large files are split over tasks.
 
     Each record also has its ``file_path`` and ``file_name``, and ``line_text`` if it has a
-    problem. Lines that are empty or all blanks hold no record.
+    problem. Lines end in LF or CRLF, and a carriage return elsewhere is text. Lines that are empty
+    or all blanks hold no record.
     """
     schema = as_struct(schema)
     # With pruning, the reader would overlook surplus fields unless a query needed every column.
     reader = spark.read.options(header=True, columnPruning=False, recursiveFileLookup=True)
-    texts = reader.options(**_READING).schema(_as_text(schema)).csv([str(path) for path in paths])
-    split = texts.select("_metadata.file_path", "_metadata.file_name", "*")
+    reader = reader.options(**_READING, lineSep="\n").schema(_as_text(schema))
+    split = (
+        reader.csv([str(path) for path in paths])
+        .select("_metadata.file_path", "_metadata.file_name", "*")
+        .withColumns({name: _without_line_end(name) for name in (schema.names[-1], _UNSPLIT)})
+    )
     line = F.coalesce(_UNSPLIT, F.to_csv(F.struct(*map(_text_of, schema.names)), _DIALECT))
     return _with_values(split, schema, F.when(F.isnotnull("problem"), line).alias("line_text"))
 
@@ -89,22 +94,30 @@ def summarise_lines(lines: DataFrame, file: Sequence[str], header: str) -> DataF
 
 
 def summarise_files(spark: SparkSession, paths: Sequence[object], header: str) -> DataFrame:
-    """``summarise_lines`` for files, by ``file_path``. Large files are split over tasks."""
-    texts = spark.read.text([str(path) for path in paths], recursiveFileLookup=True)
+    """``summarise_lines`` for files, by ``file_path``, and each file's ``first_line``.
+
+    Large files are split over tasks.
+    """
+    texts = spark.read.text([str(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
     # Only the task that reads a file's first block can have its first line.
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = texts.select("_metadata.file_path", "value", place.alias("place"))
-
-    def begins_with(line: Column) -> Column:
-        return F.min_by(line, "place").eqNullSafe(True)
-
-    has_text = F.col("value") != ""
+    line = _without_line_end("value")
+    lines = texts.select("_metadata.file_path", line.alias("line"), place.alias("place"))
+    first_line = F.min_by("line", "place")
     return lines.groupBy("file_path").agg(
-        (F.count_if(has_text) - begins_with(has_text).cast("int")).alias("records"),
-        begins_with(F.col("value") == header).alias("has_header"),
+        (F.count("line") - first_line.isNotNull().cast("int")).alias("records"),
+        first_line.eqNullSafe(header).alias("has_header"),
+        first_line.alias("first_line"),
     )
 
 
+def _without_line_end(column: str) -> Column:
+    """The end of a line without the CR of a CRLF; null if that leaves nothing."""
+    text = F.col(column)
+    cut = F.when(text != "\r", F.left(text, F.length(text) - 1))
+    return F.when(text.endswith("\r"), cut).when(text != "", text)
+
+
 def _replaced(column: str, replacements: Sequence[tuple[str, str]]) -> Column:
     text = F.col(column)
     for old, new in replacements:

@@ -40,6 +40,10 @@ def test_iso_times_come_back_as_utc(spark):
         "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
         "2024-03-16T02:00:00.25+05:30": datetime(2024, 3, 15, 20, 30, 0, 250_000),
         "2024-03-16T10:00:00": datetime(2024, 3, 16, 10),
+        "2024-03-16T10:00Z": datetime(2024, 3, 16, 10),
+        "2024-03-16T10:30+05:30": datetime(2024, 3, 16, 5),
+        "2024-03-16T10:00": datetime(2024, 3, 16, 10),
+        "2024-03-16T10:00.5Z": None,
         "2024-02-30T10:00:00Z": None,
         "now": None,
     }
