@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from changeweir import client, party
-from changeweir.cli.options import add_command, add_today, rows_at
+from changeweir.cli.options import add_command, add_namespace, add_today, rows_at
 from changeweir.errors import DataRefused
 from changeweir.frames import control_rows
 from changeweir.functions.times import in_utc
@@ -18,7 +18,9 @@ from changeweir.jobs.admission import BATCH_ID, HISTORY_SCHEMA, Gate
 from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill
 from changeweir.jobs.curate import curate
 from changeweir.jobs.ingestion_run import SUCCESS, run_ingestion
+from changeweir.jobs.layered_load import ReplayableLayers
 from changeweir.jobs.routing import route_load
+from changeweir.jobs.schema_evolution import EvolvingLoad
 from changeweir.operators.rule_table import load_rules
 from changeweir.plans.sizing import DEFAULT_FILES
 from changeweir.sources.catalog import temporary_views
@@ -35,15 +37,27 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "load-csv", load_csv, landing=_CSV_LANDING, table="raw table")
     parser.add_argument("--day", type=date.fromisoformat, help="default: every day not yet loaded")
-    parser.add_argument("--files", type=int, default=DEFAULT_FILES, help="least files per day")
+    parser.add_argument("--files", type=int, default=DEFAULT_FILES, help="per day; 0: by volume")
+    add_namespace(parser)
 
-    add_command(
+    parser = add_command(
+        commands,
+        "evolve-csv",
+        evolve_csv,
+        landing=_CSV_LANDING,
+        tables="folder of the raw, schema_changes, refused_files and bad_lines tables",
+    )
+    parser.add_argument("--approved", nargs="*", default=(), help="columns that files may add")
+    add_namespace(parser)
+
+    parser = add_command(
         commands,
         "curate-csv",
         curate_csv,
         landing=_CSV_LANDING,
         tables="folder of the raw, quarantine and curated tables",
     )
+    add_namespace(parser)
 
     parser = add_command(
         commands,
@@ -85,6 +99,17 @@ def add_commands(commands) -> None:
         tables="folder of the layer tables",
     )
     add_today(parser)
+    add_namespace(parser)
+
+    parser = add_command(
+        commands,
+        "replay",
+        replay,
+        input="catalog name or path of one or more feed batches, new or sent again",
+        tables="folder of the layer tables, which are partitioned by batch",
+    )
+    parser.add_argument("--withdraw", type=int, nargs="+", default=(), help="batches to take out")
+    add_today(parser)
 
     parser = add_command(
         commands,
@@ -103,6 +128,8 @@ def add_commands(commands) -> None:
         tables="folder of the curated and backfill_progress tables",
     )
     parser.add_argument("--day-column", help="the log's column of arrival dates, if it has one")
+    parser.add_argument("--days-per-step", type=int, default=1, help="days merged at a time")
+    add_namespace(parser)
 
 
 def _csv_landing(spark: SparkSession, args: Namespace) -> DayFolders:
@@ -117,13 +144,20 @@ def preflight(spark: SparkSession, args: Namespace) -> None:
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append daily CSV drops to the raw table, each day whole or not at all."""
     landing, schema = _csv_landing(spark, args), party.CSV_SCHEMA
-    raw = csv_ingest.raw_table(SharedPath(spark, args.table), schema)
+    raw = csv_ingest.raw_table(SharedPath(spark, args.table), schema, args.namespace)
     if args.day:
         csv_ingest.load_drop(landing, args.day, schema, raw, args.files)
     elif failed := csv_ingest.load_drops(landing, schema, raw, args.files):
         raise DataRefused(f"These days were not loaded: {', '.join(map(str, failed))}")
 
 
+def evolve_csv(spark: SparkSession, args: Namespace) -> None:
+    """Append new CSV drops to a raw table that gains approved columns and refuses other headers."""
+    tables = SharedPath(spark, args.tables)
+    load = EvolvingLoad(tables, party.CSV_SCHEMA, args.approved, args.namespace)
+    load.load_all(_csv_landing(spark, args))
+
+
 def curate_csv(spark: SparkSession, args: Namespace) -> None:
     """Take new CSV drops through to the curated table, setting bad records aside."""
     tables, schema = SharedPath(spark, args.tables), party.CSV_SCHEMA
@@ -131,9 +165,9 @@ def curate_csv(spark: SparkSession, args: Namespace) -> None:
         _csv_landing(spark, args),
         schema,
         party.HARD_RULES,
-        csv_ingest.raw_table(tables / "raw", schema),
-        csv_ingest.quarantine_table(tables / "quarantine", schema),
-        party.curated_table(tables / "curated", schema),
+        csv_ingest.raw_table(tables / "raw", schema, args.namespace),
+        csv_ingest.quarantine_table(tables / "quarantine", schema, args.namespace),
+        party.curated_table(tables / "curated", schema, args.namespace),
     )
 
 
@@ -171,12 +205,21 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         party.layers(args.today, in_utc(F.current_timestamp()), carry=[BATCH_ID]),
         party.LAYERS,
         SharedPath(spark, args.tables),
+        namespace=args.namespace,
     )
     runs = control_rows(report, "runs")
     if refused := sorted(run.batch_id for run in runs if run.status != SUCCESS):
         raise DataRefused(f"These batches failed validation: {refused}")
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Load batches through the layers, each in the place of its earlier delivery."""
+    layers = party.layers(args.today, in_utc(F.current_timestamp()), carry=[BATCH_ID])
+    tables = SharedPath(spark, args.tables)
+    stored = ReplayableLayers(tables, party.FEED_SCHEMA, layers, party.LAYERS)
+    stored.load(rows_at(spark, args.input), args.withdraw)
+
+
 def curate_by_name(spark: SparkSession, args: Namespace) -> None:
     """Merge each party's latest change into the curated table, or create that table."""
     with temporary_views({"change_log": rows_at(spark, args.input_table)}):
@@ -186,6 +229,6 @@ def curate_by_name(spark: SparkSession, args: Namespace) -> None:
 def backfill_curated(spark: SparkSession, args: Namespace) -> None:
     """Merge a log's past arrival days into the curated table; resumes where it was stopped."""
     changes, tables = rows_at(spark, args.input), SharedPath(spark, args.tables)
-    curated = party.curated_table(tables / "curated", changes.schema)
+    curated = party.curated_table(tables / "curated", changes.schema, args.namespace)
     progress = FolderTable(tables / "backfill_progress", PROGRESS_SCHEMA)
-    backfill(changes, curated, progress, party.CHANGES, day_column=args.day_column)
+    backfill(changes, curated, progress, party.CHANGES, args.days_per_step, args.day_column)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeweir.sources.latest_table import current_rows
+from changeweir.sources.named_table import NamedTable
 from changeweir.sources.paths import SharedPath
-from changeweir.sources.tables import FolderTable
+from changeweir.sources.tables import FolderTable, PartitionedTable
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -32,11 +35,25 @@ def add_today(parser: ArgumentParser) -> None:
     )
 
 
+def add_namespace(parser: ArgumentParser) -> None:
+    parser.add_argument("--namespace", help="existing namespace in which the tables get names")
+
+
+def table_at(spark: SparkSession, location: str) -> FolderTable:
+    """A table that a job wrote, by its folder or by its name."""
+    if "/" in location:
+        return FolderTable.existing(SharedPath(spark, location))
+    if table := NamedTable.by_name(spark, location):
+        return table
+    raise LookupError(f"{location} is not the name of a table that a job wrote")
+
+
 def rows_at(spark: SparkSession, location: str) -> DataFrame:
     """The rows of a catalog table, of a folder that a job wrote, or of plain Parquet files."""
     if "/" not in location:
         return spark.table(location)
-    try:
-        return FolderTable.existing(SharedPath(spark, location)).read()
-    except FileNotFoundError:
-        return spark.read.parquet(location)
+    with suppress(FileNotFoundError):
+        return current_rows(FolderTable.existing(SharedPath(spark, location)))
+    with suppress(FileNotFoundError):
+        return PartitionedTable.existing(SharedPath(spark, location)).read()
+    return spark.read.parquet(location)

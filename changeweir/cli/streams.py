@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeweir import party
-from changeweir.cli.options import Command, add_command
+from changeweir.cli.options import Command, add_command, add_namespace
 from changeweir.functions.times import in_utc
 from changeweir.jobs.admission import HISTORY_SCHEMA, Gate
 from changeweir.operators.rules import CURRENT_DATE
 from changeweir.sources.json_messages import MESSAGE_SCHEMA
+from changeweir.sources.named_table import open_table
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.streams import kafka_messages, parquet_stream
 from changeweir.sources.tables import FolderTable
@@ -45,6 +46,7 @@ def _add_stream(commands, name: str, run: Command, tables: str) -> ArgumentParse
         commands, name, run, tables=f"folder of {tables}", checkpoint="folder for the progress"
     )
     parser.add_argument("--interval", help='keep running at this pace, such as "1 minute"')
+    add_namespace(parser)
     return parser
 
 
@@ -60,7 +62,7 @@ def stream_gate(spark: SparkSession, args: Namespace) -> None:
     """Append each micro-batch that meets the expectation suite; stop at the first that fails."""
     tables = SharedPath(spark, args.tables)
     gate = Gate(
-        FolderTable(tables / "validated", args.schema),
+        open_table(tables / "validated", args.schema, args.namespace),
         party.expectation_suite(CURRENT_DATE),
         history=FolderTable(tables / "history", HISTORY_SCHEMA),
     )
@@ -71,12 +73,14 @@ def stream_layers(spark: SparkSession, args: Namespace) -> None:
     """Stream changes through bronze, enriched, valid and gold, and bad rows into quarantine."""
     layers = party.layers(CURRENT_DATE, in_utc(F.current_timestamp()))
     tables = SharedPath(spark, args.tables)
-    LayeredStream(_changes(spark, args), layers, tables, _options(spark, args)).run()
+    options = _options(spark, args)
+    LayeredStream(_changes(spark, args), layers, tables, options, args.namespace).run()
 
 
 def stream_upsert(spark: SparkSession, args: Namespace) -> None:
     """Keep the curated table current from changes that may be late, repeated or out of order."""
-    curated = party.curated_table(SharedPath(spark, args.tables) / "curated", args.schema)
+    tables = SharedPath(spark, args.tables)
+    curated = party.curated_table(tables / "curated", args.schema, args.namespace)
     start_upsert(_changes(spark, args), curated, _options(spark, args)).wait()
 
 
@@ -91,7 +95,7 @@ def stream_messages(spark: SparkSession, args: Namespace) -> None:
     start_message_curation(
         messages,
         party.quarantine_rules(CURRENT_DATE),
-        party.curated_table(tables / "curated"),
+        party.curated_table(tables / "curated", namespace=args.namespace),
         message_quarantine(tables / "rejected_messages"),
         _options(spark, args),
     ).wait()

@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
-from argparse import Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from dataclasses import astuple
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from changeweir import party
-from changeweir.cli.options import add_command, add_today, rows_at
-from changeweir.jobs.maintenance import compact
+from changeweir.cli.options import Command, add_command, add_today, rows_at, table_at
+from changeweir.jobs.maintenance import HISTORY_SCHEMA, compact, compact_partitions, maintain
 from changeweir.jobs.report_pack import write_report_pack
+from changeweir.jobs.retention import expired_folders
 from changeweir.jobs.routing import release_from_quarantine
-from changeweir.plans.sizing import MIB, TARGET_BYTES
+from changeweir.plans.sizing import COMPACT_ABOVE_FILES, MIB, TARGET_BYTES
 from changeweir.queries import ready_made
-from changeweir.sources.catalog import temporary_views
+from changeweir.sources.catalog import CatalogTable, temporary_views
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
 
+_TABLE = "the table's folder or, if it has one, its name"
+
 
 def add_commands(commands) -> None:
-    parser = add_command(commands, "compact", compact_table, table="the table's folder")
-    parser.add_argument("--target-mib", type=int, default=TARGET_BYTES // MIB, help="file size")
+    parser = _add_compaction(commands, "compact", compact_table, table=_TABLE)
     parser.add_argument("--only-above-files", type=int, default=0, help="spare smaller tables")
     parser.add_argument("--cluster-by", nargs="+", default=(), help="give files ranges of these")
 
-    add_command(commands, "superseded", list_superseded, table="the table's folder")
+    partitions = _add_compaction(
+        commands, "compact-partitions", compact_by_partition, table="catalog name of the table"
+    )
+    due = _add_compaction(commands, "maintain", maintain_tables, history="folder for the records")
+    due.add_argument("--tables", nargs="+", required=True, help="their folders or names")
+    due.add_argument("--cluster-by", nargs="+", default=party.CHANGES.keys, help="key columns")
+    for parser in (partitions, due):
+        parser.add_argument("--file-limit", type=int, default=COMPACT_ABOVE_FILES, help="due above")
+
+    parser = add_command(commands, "superseded", list_superseded, table=_TABLE)
+    parser.add_argument("--grace-hours", type=float, default=24, help="spare newer replacements")
+    parser.add_argument("--checkpoints", nargs="+", default=(), help="of the streams that read it")
+    parser.add_argument("--catalog-table", help="spare the folder that this table points to")
 
     parser = add_command(commands, "recheck", recheck, tables="folder of the layer tables")
     parser.add_argument("--countries", help="Parquet files whose column country lists the allowed")
@@ -41,6 +56,12 @@ def add_commands(commands) -> None:
     parser.add_argument("--output", help="new folder for the result (default: show its first rows)")
 
 
+def _add_compaction(commands, name: str, run: Command, **required: str) -> ArgumentParser:
+    parser = add_command(commands, name, run, **required)
+    parser.add_argument("--target-mib", type=int, default=TARGET_BYTES // MIB, help="file size")
+    return parser
+
+
 def _query_list() -> str:
     purposes = {name: query.__doc__.partition("\n")[0] for name, query in ready_made().items()}
     return "\n".join(f"{name}\n    {purpose}" for name, purpose in sorted(purposes.items()))
@@ -48,13 +69,28 @@ def _query_list() -> str:
 
 def compact_table(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files without changing its rows."""
-    table = FolderTable.existing(SharedPath(spark, args.table))
+    table = table_at(spark, args.table)
     compact(table, args.target_mib * MIB, args.only_above_files, args.cluster_by)
 
 
+def compact_by_partition(spark: SparkSession, args: Namespace) -> None:
+    """Merge the files of those partitions of a catalog table that have too many."""
+    compact_partitions(CatalogTable(spark, args.table), args.target_mib * MIB, args.file_limit)
+
+
+def maintain_tables(spark: SparkSession, args: Namespace) -> None:
+    """After the day's last load, compact and cluster the tables that have too many files."""
+    tables = {name: table_at(spark, name) for name in args.tables}
+    history = FolderTable(SharedPath(spark, args.history), HISTORY_SCHEMA)
+    maintain(tables, history, args.cluster_by, args.file_limit, args.target_mib * MIB)
+
+
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of a table that rewrites have replaced, for a retention policy."""
-    for folder in FolderTable.existing(SharedPath(spark, args.table)).superseded():
+    """Print the replaced folders of a table that nothing needs, for a retention policy."""
+    checkpoints = [SharedPath(spark, checkpoint) for checkpoint in args.checkpoints]
+    in_use = [CatalogTable(spark, args.catalog_table).location()] if args.catalog_table else []
+    grace = timedelta(hours=args.grace_hours)
+    for folder in expired_folders(table_at(spark, args.table), grace, checkpoints, in_use):
         print(folder)
 
 

@@ -28,3 +28,7 @@ class ChecksFailed(DataRefused):
 
 class WriteConflict(RuntimeError):
     """Another writer changed the table after this one had read it. The job can be run again."""
+
+
+class MaintenanceFailed(RuntimeError):
+    """Files could not be brought to their size. The tables are as they were."""

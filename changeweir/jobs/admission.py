@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from changeweir.errors import ChecksFailed
 from changeweir.frames import frame_of, union_all
 from changeweir.operators.expectations import RESULT_SCHEMA, Suite, Verdict
+from changeweir.operators.layout import by_volume
 from changeweir.operators.rules import Rule
 from changeweir.sources.tables import FolderTable
 
@@ -54,7 +55,7 @@ class Gate:
         if self.history:
             self.history.append_rows(verdict.result_rows(), _history_id(load_id, verdict))
         self._enforce(verdict)
-        self.table.append(batch, load_id)
+        self.table.append(by_volume(batch), load_id)
         return verdict
 
     def admit_each(self, feed: DataFrame) -> list[Verdict]:

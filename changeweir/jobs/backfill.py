@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import logging
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.changes import ChangeSpec
+from changeweir.errors import ChecksFailed
 from changeweir.frames import control_rows
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import day_of
+from changeweir.operators.latest import latest_per_key
+from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.latest_table import LatestTable
+from changeweir.sources.scratch import scratch_folder
 from changeweir.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
 
 PROGRESS_SCHEMA = "load_date date, row_count bigint"
 
-_MAX_FULL_SCANS = 6
+_DAY = "backfill_day"
 
 
 def backfill(
@@ -28,30 +31,39 @@ def backfill(
     curated: LatestTable,
     progress: FolderTable,
     spec: ChangeSpec,
-    days_per_step: int = 31,
+    days_per_step: int = 1,
     day_column: str | None = None,
 ) -> list[date]:
     """Merge the log's arrival days into ``curated``, oldest first; return the days it merged.
 
-    Each step merges its days in one job and then notes them in ``progress``. An interrupted
+    Each step merges ``days_per_step`` days and then notes them in ``progress``. An interrupted
     backfill goes on with the first step not noted, and a day that has gained rows since is merged
     again. Merging twice is harmless, so the outcome is that of an uninterrupted run.
 
-    If the log has its arrival date in a ``day_column``, each step reads only its own files. Parquet
-    cannot skip files by a zoneless time, so without one each step scans the log, and the steps are
-    made longer as needed to keep them few.
+    The days that are due are first reduced to their latest rows and laid out in one folder each,
+    so the log is read twice however many steps there are. ``day_column`` names the log's own
+    column of arrival dates, if it has one.
     """
     day = F.col(day_column) if day_column else day_of(spec.arrived_at)
-    dated = changes.where(all_present(*spec.keys, day_column or spec.arrived_at))
-    days = dated.groupBy(day.alias("load_date")).agg(F.count("*").alias("row_count"))
+    dated = changes.withColumn(_DAY, day).where(all_present(*spec.keys, _DAY))
+    days = dated.groupBy(F.col(_DAY).alias("load_date")).agg(F.count("*").alias("row_count"))
     due = sorted(set(control_rows(days, "days")) - set(control_rows(progress.read(), "days")))
-    if not day_column:
-        days_per_step = max(days_per_step, math.ceil(len(due) / _MAX_FULL_SCANS))
+    dates = [row.load_date for row in due]
+
+    staged = DayFolders(scratch_folder(changes.sparkSession, "backfill-days"), _DAY)
+    reduced = latest_per_key(dated.where(F.col(_DAY).isin(dates)), [*spec.keys, _DAY], spec.order)
+    reduced.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(str(staged.root))
+    reader = changes.sparkSession.read.schema(changes.schema).option("recursiveFileLookup", True)
     for start in range(0, len(due), days_per_step):
         step = due[start : start + days_per_step]
-        dates = [row.load_date for row in step]
-        curated.merge(dated.where(day.isin(dates)))
+        curated.merge(reader.parquet(*[str(staged.folder(row.load_date)) for row in step]))
         progress.append_rows(step)
-        log.info("Backfilled %s through %s", dates[0], dates[-1])
+        log.info("Backfilled %s through %s", step[0].load_date, step[-1].load_date)
     curated.fold()
-    return [row.load_date for row in due]
+    return dates
+
+
+def require_size(curated: LatestTable, expected_keys: int) -> None:
+    """Raise ``ChecksFailed`` unless the written table has as many rows as its log has keys."""
+    if (stored := curated.read().count()) != expected_keys:
+        raise ChecksFailed(f"The table has {stored} rows for {expected_keys} keys", ["table_size"])

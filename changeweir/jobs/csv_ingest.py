@@ -23,6 +23,7 @@ from changeweir.plans.sizing import DEFAULT_FILES, TARGET_BYTES, partitions_for
 from changeweir.sources import csv_records
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.latest_table import LatestTable
+from changeweir.sources.named_table import open_table
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
 
@@ -36,18 +37,22 @@ BAD_LINE_SCHEMA = (
 _MALFORMED = "Malformed record in "
 
 # As Parquet, this much CSV text comes to about the target file size.
-_TEXT_BYTES_PER_FILE = 5 * TARGET_BYTES
+TEXT_BYTES_PER_FILE = 5 * TARGET_BYTES
 
 
-def raw_table(path: SharedPath, schema: StructType | str) -> FolderTable:
+def raw_table(
+    path: SharedPath, schema: StructType | str, namespace: str | None = None
+) -> FolderTable:
     """A table for the records of ``schema``, each with the date of its drop."""
-    return FolderTable(path, f"{DROP_DATE} date, {as_struct(schema).toDDL()}")
+    return open_table(path, f"{DROP_DATE} date, {as_struct(schema).toDDL()}", namespace)
 
 
-def quarantine_table(path: SharedPath, schema: StructType | str) -> FolderTable:
+def quarantine_table(
+    path: SharedPath, schema: StructType | str, namespace: str | None = None
+) -> FolderTable:
     """A table for what ``curate_drops`` sets aside: what could be read of it, and the reason."""
     extras = "file_name string, line_text string, reason string"
-    return FolderTable(path, f"{DROP_DATE} date, {as_struct(schema).toDDL()}, {extras}")
+    return open_table(path, f"{DROP_DATE} date, {as_struct(schema).toDDL()}, {extras}", namespace)
 
 
 def require_drop_ready(landing: DayFolders, day: date, schema: StructType | str) -> None:
@@ -65,13 +70,13 @@ def load_drop(
     day: date,
     schema: StructType | str,
     raw: FolderTable,
-    files: int = DEFAULT_FILES,
+    files: int | None = DEFAULT_FILES,
 ) -> bool:
     """Append one day's files to ``raw``, all or nothing. False if the day is there already.
 
     Raises ``MalformedInput`` as soon as a task meets a malformed record, and ``EmptyInput`` if
-    there is no record. The text is parsed once and written in ``files`` files, or in as many as
-    a larger day needs. Only a day that is too small to be read by that many tasks is shuffled.
+    there is no record. The text is parsed once and written in ``files`` files; with None, in as
+    many as its volume needs. Only a day that is read by fewer tasks than that is shuffled.
     """
     if raw.has_load(day):
         return False
@@ -84,7 +89,7 @@ def load_drop(
     complaint = F.concat(F.lit(_MALFORMED), "file_name", F.lit(": "), "problem")
     # As a filter, the check would be pushed below the parsing and would parse every field again.
     checked_day = F.when(F.isnull("problem"), day).otherwise(F.raise_error(complaint))
-    files = max(files, partitions_for(folder.size(), _TEXT_BYTES_PER_FILE))
+    files = files or partitions_for(folder.size(), TEXT_BYTES_PER_FILE)
     try:
         return raw.append(in_files(records.withColumn(DROP_DATE, checked_day), files), day)
     except (PySparkException, Py4JJavaError) as error:
@@ -94,7 +99,10 @@ def load_drop(
 
 
 def load_drops(
-    landing: DayFolders, schema: StructType | str, raw: FolderTable, files: int = DEFAULT_FILES
+    landing: DayFolders,
+    schema: StructType | str,
+    raw: FolderTable,
+    files: int | None = DEFAULT_FILES,
 ) -> dict[date, DataRefused]:
     """``load_drop`` for every day that has a folder. Returns the days that failed, and why."""
 
@@ -150,7 +158,7 @@ def curate_drops(
         {DROP_DATE: landing.day_of("file_path"), "reason": F.coalesce("problem", broken_rule)}
     )
     with cached(checked.drop("file_path")) as checked:
-        quarantine.append_each(checked.where(F.isnotnull("reason")).hint("rebalance", day), day)
+        quarantine.append_each(checked.where(F.isnotnull("reason")), day)
         curated.merge(checked.where(F.isnull("reason")))
         raw.append_each(checked.where(F.isnull("problem")), day)
     return due

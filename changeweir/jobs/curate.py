@@ -11,9 +11,12 @@ from changeweir.changes import ChangeSpec
 from changeweir.errors import ChecksFailed, EmptyInput
 from changeweir.frames import control_rows, union_all
 from changeweir.operators.audit import change_counts, post_load_checks
+from changeweir.operators.lookup import reference_lookup
 from changeweir.operators.merge import upsert_newest, upsert_overwriting
 from changeweir.operators.states import current_state
-from changeweir.sources.catalog import Buckets, CatalogTable
+from changeweir.plans.sizing import partitions_for
+from changeweir.sources.catalog import Buckets, CatalogTable, partition_rows
+from changeweir.sources.file_stats import FileStats, files_of, partition_stats
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.scratch import stash
 from changeweir.sources.tables import FolderTable
@@ -36,6 +39,8 @@ def curate(
     that with its own MERGE. A log without keyed rows raises ``EmptyInput`` and writes nothing.
 
     A table that is created with ``buckets`` keeps them, and later merges shuffle only the log.
+    A partitioned table takes its partition columns from the log, and only the partitions that
+    lose or gain a row are rewritten.
     """
     changes = spark.table(input_table)
     if changes.where(spec.has_key()).isEmpty():
@@ -45,10 +50,12 @@ def curate(
     if not target.exists():
         layout = Buckets(buckets, spec.keys) if buckets else None
         target.create(latest, layout, audit=lambda built: assert_built_from(changes, built, spec))
-    elif target.is_replaceable():
-        target.replace(_merged(target, latest, spec.keys))
-    else:
+    elif not target.is_parquet():
         target.merge_in_place(latest, spec.keys)
+    elif target.partition_columns():
+        _merge_into_partitions(target, stash(latest, "latest"), spec.keys)
+    else:
+        target.replace(_merged(target, latest, spec.keys))
     log.info("%s is up to date with %s", output_table, input_table)
 
 
@@ -56,11 +63,31 @@ def _merged(target: CatalogTable, latest: DataFrame, keys: tuple[str, ...]) -> D
     buckets = target.buckets()
     if buckets and buckets.columns == keys:
         # The changes go to their buckets, and the stored rows never leave theirs.
-        return upsert_overwriting(target.read(), buckets.arrange(latest), keys)
-    merged = upsert_overwriting(target.read(), latest, keys)
+        arranged = buckets.arrange(latest)
+        return upsert_overwriting(target.read(), arranged, keys, max_broadcast_bytes=0)
+    merged = upsert_overwriting(target.read(), stash(latest, "latest"), keys)
     return buckets.arrange(merged) if buckets else merged
 
 
+def _merge_into_partitions(target: CatalogTable, latest: DataFrame, keys: tuple[str, ...]) -> None:
+    if target.buckets():
+        raise ValueError(f"{target.name} has both partitions and buckets, which is not supported")
+    target.finish_replacing()
+    stored, values = target.read(), target.partition_values().alias("values")
+    matched = reference_lookup(stored.select(*keys, values), latest.select(*keys), keys, "left_semi")
+    incoming = latest.select(*[F.col(c.name).cast(c.dataType) for c in stored.schema])
+    arrivals = dict(partition_rows(incoming.groupBy(values).count()))
+    touched = {*arrivals, *(row[0] for row in partition_rows(matched.select("values").distinct()))}
+
+    # The filter is on partition columns alone, so the other partitions are not even listed.
+    rows = stored.where(target.in_partitions(touched))
+    sizes = partition_stats(target, rows)
+    bytes_per_row = FileStats.of(files_of(latest)).total_bytes / sum(arrivals.values())
+    expected = {part: round(arrivals.get(part, 0) * bytes_per_row) for part in touched}
+    files = {part: partitions_for(size + sizes[part].total_bytes) for part, size in expected.items()}
+    target.replace_partitions(upsert_overwriting(rows, incoming, keys), files)
+
+
 def assert_built_from(changes: DataFrame, curated: DataFrame, spec: ChangeSpec) -> None:
     """Raise ``ChecksFailed`` unless the post-load checks pass and a rebuild gives the same rows."""
     rebuild = change_counts(curated, current_state(changes, spec)).select(

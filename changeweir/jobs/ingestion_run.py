@@ -13,13 +13,12 @@ from pyspark.sql.types import StructType
 from changeweir.frames import control_rows, frame_of
 from changeweir.functions.counts import exceeds_share
 from changeweir.jobs.admission import BATCH_ID, Gate, with_stored_counts
-from changeweir.operators.expectations import Suite
+from changeweir.jobs.layered_load import layer_rows
 from changeweir.operators.layers import Layer, LayerNames
 from changeweir.operators.preflight import require_ready
-from changeweir.operators.rules import Action, Rule, with_action, without_dropped
+from changeweir.operators.rules import Rule
 from changeweir.sources.layer_tables import layer_tables
 from changeweir.sources.paths import SharedPath
-from changeweir.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
 
@@ -38,24 +37,26 @@ def run_ingestion(
     names: LayerNames,
     folder: SharedPath,
     max_loss_share: float = 0.05,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Take each batch of ``feed`` through the four steps and report on it in ``REPORT_SCHEMA``.
 
     A scheduler passes one batch per hour and a backfill many, at the same number of Spark jobs.
     A batch that fails the ``suite`` loads nothing. Any other failure is logged with its step and
     raised; a retry then adds only what is missing. ``alert`` is set for a batch of which more
-    than ``max_loss_share`` did not reach gold.
+    than ``max_loss_share`` did not reach gold. With a ``namespace`` the layers are named there.
     """
     with _step("pre-flight check"):
         require_ready(feed, schema)
-    tables = layer_tables(folder, schema, layers)
+    tables = layer_tables(folder, schema, layers, namespace)
     with _step("expectation gate"):
         verdicts = Gate(tables[names.bronze], suite).admit_each(feed)
     passed = [verdict.batch_id for verdict in verdicts if verdict.success]
     with _step("layered load"):
         for layer in layers:
             if layer.upstream:
-                _load_layer(layer, tables[layer.upstream].read_loads(passed), tables[layer.name])
+                rows = layer_rows(layer, tables[layer.upstream].read_loads(passed))
+                tables[layer.name].append_each(rows, F.col(BATCH_ID))
     with _step("reconciliation"):
         runs = [
             (verdict.batch_id, SUCCESS if verdict.success else VALIDATION_FAILED, verdict.row_count)
@@ -69,13 +70,6 @@ def run_ingestion(
         return _with_alerts(counted, max_loss_share)
 
 
-def _load_layer(layer: Layer, upstream: DataFrame, table: FolderTable) -> None:
-    rows = layer.build(upstream)
-    if critical := with_action(layer.expectations, Action.FAIL):
-        Suite(critical).verdict(rows).enforce()
-    table.append_each(without_dropped(rows, layer.expectations), F.col(BATCH_ID))
-
-
 @contextmanager
 def _step(name: str) -> Iterator[None]:
     try:

@@ -3,50 +3,28 @@
 from __future__ import annotations
 
 import logging
-import math
 import time
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from changeweir.frames import control_rows
-from changeweir.functions.counts import total
+from changeweir.errors import MaintenanceFailed
+from changeweir.frames import side_by_side
 from changeweir.operators.layout import in_equal_files, in_key_ranges
-from changeweir.plans.sizing import DEFAULT_FILES, SMALL_FILE_BYTES, TARGET_BYTES, partitions_for
-from changeweir.sources.paths import Staging, parquet_files
+from changeweir.plans.sizing import (
+    COMPACT_ABOVE_FILES,
+    DEFAULT_FILES,
+    SMALL_FILE_BYTES,
+    TARGET_BYTES,
+    partitions_for,
+)
+from changeweir.sources.catalog import CatalogTable
+from changeweir.sources.file_stats import FileStats, folder_stats, partition_stats
+from changeweir.sources.latest_table import RESOLVED
+from changeweir.sources.paths import data_files
 from changeweir.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
 
-# Encoded sizes change when rows are rearranged, so a sized write may need to correct itself.
-_MAX_SIZING_PASSES = 4
-
-
-@dataclass(frozen=True)
-class FileStats:
-    """The number of data files in a table or folder, their total size and the greatest."""
-
-    file_count: int
-    total_bytes: int
-    max_file_bytes: int
-
-    @classmethod
-    def of(cls, files: DataFrame) -> FileStats:
-        largest = F.zeroifnull(F.max("size_bytes"))
-        return cls(*files.agg(F.count("*"), total("size_bytes"), largest).first())
-
-    @classmethod
-    def of_staged(cls, staged: Staging) -> FileStats:
-        return cls.of(parquet_files(staged.spark, [staged / "*.parquet"]))
-
-    def suit(self, target_bytes: int) -> bool:
-        """True if no file is over twice the target, and they average about half of it or more."""
-        few_enough = (self.file_count - 1) * target_bytes <= 2 * self.total_bytes
-        return few_enough and self.max_file_bytes <= 2 * target_bytes
-
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -62,43 +40,44 @@ class CompactionReport:
     execution_time_ms: int
 
 
+def _has_small_files(stats: FileStats, target_bytes: int) -> bool:
+    return stats.total_bytes * TARGET_BYTES <= stats.file_count * target_bytes * SMALL_FILE_BYTES
+
+
 def compact(
     table: FolderTable,
     target_bytes: int = TARGET_BYTES,
     only_above_files: int = 0,
     cluster_by: Sequence[str] = (),
 ) -> CompactionReport:
-    """Merge the table's small files into files of one to two times ``target_bytes``.
+    """Merge the folders whose files are small on average into files of about ``target_bytes``.
 
-    Files near the target or above it are neither read nor copied. Nothing is done unless the
-    table has more than ``only_above_files`` files and merging would lower their number. With
-    ``cluster_by`` the new files cover ranges of those keys. Loads may be appended meanwhile.
+    The other folders are neither read nor copied. Nothing is done unless the table has more than
+    ``only_above_files`` files and merging would lower their number. With ``cluster_by``, a table
+    above that limit is rewritten whole into files that cover consecutive ranges of those keys.
+    Loads may be appended meanwhile.
     """
     started = time.monotonic()
-    basis = table.snapshot()
-    files = table.files(basis)
-    small_bytes = target_bytes * SMALL_FILE_BYTES // TARGET_BYTES
-    is_small = F.col("size_bytes") <= small_bytes
-    before = after = FileStats.of(files)
-    small = FileStats.of(files.where(is_small))
-    removed = added = FileStats(0, 0, 0)
+    snapshot = table.snapshot()
+    folders = folder_stats(table, snapshot)
+    chosen = [n for n, stats in folders.items() if cluster_by or _has_small_files(stats, target_bytes)]
+    before, small = FileStats.together(folders.values()), FileStats.together(map(folders.get, chosen))
     wanted = partitions_for(small.total_bytes, target_bytes)
-    if before.file_count > only_above_files and wanted < small.file_count:
-        kept = control_rows(files.where(~is_small), "files", before.file_count)
-        rows = table.read(basis).where(F.col("_metadata.file_size") <= small_bytes)
-        if cluster_by:
-            merged = in_key_ranges(rows, cluster_by, wanted)
-        else:
-            merged = in_equal_files(rows, wanted)
-        with Staging(table.path) as staged:
-            table.stage(merged, staged)
-            removed, added = small, FileStats.of_staged(staged)
-            table.publish_version(staged, basis, [file.file_path for file in kept])
-        after = FileStats.of(table.files())
+    removed = added = FileStats()
+    if before.file_count > only_above_files and (cluster_by or wanted < small.file_count):
+        basis = snapshot.only(chosen)
+        table = table.with_stored_columns(basis)
+        rows = table.read(basis)
+        merged = in_key_ranges(rows, cluster_by, wanted) if cluster_by else in_equal_files(rows, wanted)
+        # A folder that had one row per key still has, if it is rewritten alone.
+        is_resolved = chosen == [basis.properties.get(RESOLVED)]
+        table.replace(merged, basis, properties={RESOLVED: basis.next_version} if is_resolved else {})
+        added = FileStats.of(data_files(table.spark, [table.path / basis.next_version]))
+        removed, folders = small, {name: folders[name] for name in folders.keys() - chosen}
     report = CompactionReport(
         path=str(table.path),
         before=before,
-        after=after,
+        after=FileStats.together([added, *folders.values()]),
         files_removed=removed.file_count,
         files_added=added.file_count,
         files_skipped=before.file_count - removed.file_count,
@@ -109,6 +88,90 @@ def compact(
     return report
 
 
+HISTORY_SCHEMA = (
+    "table_name string, file_limit int, files_removed bigint, files_added bigint, "
+    "files_skipped bigint, bytes_written bigint, execution_time_ms bigint, error string"
+)
+
+
+def maintain(
+    tables: Mapping[str, FolderTable],
+    history: FolderTable,
+    cluster_by: Sequence[str],
+    file_limit: int = COMPACT_ABOVE_FILES,
+    target_bytes: int = TARGET_BYTES,
+) -> dict[str, CompactionReport]:
+    """The step after a day's last load: compact and cluster the tables above ``file_limit`` files.
+
+    Every table gets a row in ``history``. A table that fails stays as it was and holds up no other;
+    ``MaintenanceFailed`` names it once the others are done.
+    """
+
+    def attempt(name: str) -> CompactionReport | Exception:
+        try:
+            return compact(tables[name], target_bytes, file_limit, cluster_by)
+        except Exception as error:
+            log.error("%s was not compacted: %s", name, error)
+            return error
+
+    outcomes = dict(zip(tables, side_by_side(history.spark, attempt, tables), strict=True))
+    errors = {name: str(error) for name, error in outcomes.items() if isinstance(error, Exception)}
+    measures = history.schema.names[2:-1]
+    history.append_rows(
+        (name, file_limit, *[getattr(outcome, m, None) for m in measures], errors.get(name))
+        for name, outcome in outcomes.items()
+    )
+    if errors:
+        raise MaintenanceFailed(f"These tables were not compacted: {errors}")
+    return outcomes
+
+
+@dataclass(frozen=True)
+class PartitionReport:
+    """What compaction did to the partition with these ``values``."""
+
+    values: tuple[str | None, ...]
+    due: bool
+    files_before: int
+    files_after: int
+    bytes_written: int
+
+
+def compact_partitions(
+    table: CatalogTable, target_bytes: int = TARGET_BYTES, file_limit: int = COMPACT_ABOVE_FILES
+) -> list[PartitionReport]:
+    """Merge the files of those partitions of a named table that have more than ``file_limit``.
+
+    One job rewrites them all, and the other partitions keep their files. A partition is one folder,
+    so it is rewritten whole, and only if its files are small on average.
+    """
+    if not table.is_parquet() or table.buckets() or not table.partition_columns():
+        raise ValueError(f"{table.name} is not a partitioned Parquet table without buckets")
+    table.finish_replacing()
+    before = partition_stats(table, table.read())
+    due = {values: stats for values, stats in before.items() if stats.file_count > file_limit}
+    files = {
+        values: wanted
+        for values, stats in due.items()
+        if (wanted := partitions_for(stats.total_bytes, target_bytes)) < stats.file_count
+        and _has_small_files(stats, target_bytes)
+    }
+    written = {}
+    if files:
+        table.replace_partitions(table.read().where(table.in_partitions(files)), files)
+        written = partition_stats(table, table.read().where(table.in_partitions(files)))
+    return [
+        PartitionReport(
+            values,
+            due=values in due,
+            files_before=stats.file_count,
+            files_after=written.get(values, stats).file_count,
+            bytes_written=written.get(values, FileStats()).total_bytes,
+        )
+        for values, stats in before.items()
+    ]
+
+
 def rewrite_in_key_ranges(
     table: FolderTable,
     keys: Sequence[str],
@@ -117,37 +180,6 @@ def rewrite_in_key_ranges(
 ) -> None:
     """Rewrite the whole table so that its files cover consecutive ranges of ``keys``."""
     basis = table.snapshot()
+    table = table.with_stored_columns(basis)
     wanted = partitions_for(FileStats.of(table.files(basis)).total_bytes, target_bytes)
     table.replace(in_key_ranges(table.read(basis), keys, max(wanted, min_files)), basis)
-
-
-def write_sized(
-    df: DataFrame,
-    table: FolderTable,
-    target_bytes: int = TARGET_BYTES,
-    max_files: int | None = None,
-    expected_bytes: int | None = None,
-) -> FileStats:
-    """Replace the table by ``df`` in files of about ``target_bytes``, at most ``max_files``.
-
-    The encoded size of a result cannot be known beforehand. It is written in the files that
-    ``expected_bytes`` call for, or else as it comes, and then measured. Only if those files do not
-    suit are they rearranged before they are published.
-    """
-    basis = table.snapshot()
-    limit = max_files or math.inf
-    wanted = None
-    if expected_bytes is not None:
-        wanted = min(partitions_for(expected_bytes, target_bytes), limit)
-        df = df.repartition(wanted)
-    with ExitStack() as stagings:
-        for _ in range(_MAX_SIZING_PASSES):
-            staged = stagings.enter_context(Staging(table.path))
-            table.stage(df, staged)
-            stats = FileStats.of_staged(staged)
-            tried, wanted = wanted, min(partitions_for(stats.total_bytes, target_bytes), limit)
-            if (stats.suit(target_bytes) and stats.file_count <= limit) or wanted == tried:
-                break
-            df = table.read_staged(staged).repartition(wanted)
-        table.publish_version(staged, basis)
-    return stats

@@ -1,11 +1,11 @@
 -- The records in each quality layer, in flow order.
 SELECT inline(array(
-  named_struct('layer', :bronze, 'layer_order', 1, 'record_count', bronze),
-  named_struct('layer', :enriched, 'layer_order', 2, 'record_count', enriched),
-  named_struct('layer', :valid, 'layer_order', 3, 'record_count', valid),
-  named_struct('layer', :quarantine, 'layer_order', 4, 'record_count', quarantine),
-  named_struct('layer', :gold, 'layer_order', 5, 'record_count', gold)
-))
+  ('bronze_raw_customers', 1, bronze AS records),
+  ('silver_customers_enriched', 2, enriched AS records),
+  ('silver_customers_valid', 3, valid AS records),
+  ('silver_customers_quarantine', 4, quarantine AS records),
+  ('gold_customer_curated', 5, gold AS records)
+)) AS (layer, layer_order, record_count)
 FROM (
   SELECT
     (SELECT count(*) FROM IDENTIFIER(:bronze)) AS bronze,

@@ -7,17 +7,19 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeweir.changes import ChangeSpec
 from changeweir.frames import side_by_side
+from changeweir.operators.expectations import Suite
 from changeweir.operators.quarantine import REASONS, quarantined_rows, recheck, with_reasons
-from changeweir.operators.rule_table import KEEP, RuleBook, rule_statuses, with_routes
+from changeweir.operators.rule_table import KEEP, STATUS_SCHEMA, RuleBook, status_rows, with_routes
 from changeweir.operators.rules import Action, Rule, breaks_any
 from changeweir.operators.states import latest_valid_state
-from changeweir.sources.paths import SharedPath
+from changeweir.sources.paths import SharedPath, Staging
 from changeweir.sources.tables import FolderTable
 
-_RELEASE_MARK = "released-by-"
+_RELEASE = "dq_release_id"
 
 
 def build_gold(
@@ -42,22 +44,28 @@ def build_gold(
 
 
 def route_load(
-    rows: DataFrame, book: RuleBook, folder: SharedPath, load_id: str
+    rows: DataFrame, book: RuleBook, folder: SharedPath, load_id: str, store_dropped: bool = False
 ) -> dict[str, FolderTable]:
-    """Append one load to three tables in ``folder``, and return them by name.
+    """Append one load to tables in ``folder`` with a single scan, and return them by name.
 
-    ``kept`` and ``quarantine`` take the rows of those routes. Dropped rows are stored nowhere,
-    but ``violations``, with the counts of each rule, includes them.
+    ``kept`` and ``quarantine`` take the rows of those routes, and ``dropped`` exists only with
+    ``store_dropped``. ``violations``, with the counts of each rule, covers all rows.
     """
-    routed = with_routes(rows, book.rules)
-    outputs = {
-        "kept": routed.where(F.col("route") == KEEP),
-        "quarantine": routed.where(F.col("route") == Action.QUARANTINE.value),
-        "violations": rule_statuses(rows, book).withColumn("load_id", F.lit(load_id)),
-    }
-    tables = {name: FolderTable(folder / name, rows.schema) for name, rows in outputs.items()}
-    side_by_side(folder.spark, lambda name: tables[name].append(outputs[name], load_id), outputs)
-    return tables
+    observed, verdict = Suite(book.rules).observe(rows)
+    routed = with_routes(observed, book.rules)
+    routes = {"kept": KEEP, "quarantine": Action.QUARANTINE.value}
+    if store_dropped:
+        routes["dropped"] = Action.DROP.value
+    tables = {name: FolderTable(folder / name, routed.schema) for name in routes}
+    violations = FolderTable(folder / "violations", f"{STATUS_SCHEMA}, load_id string")
+    with Staging(folder) as staged:
+        wanted = routed.where(F.col("route").isin(*routes.values()))
+        wanted.withColumn("_route", F.col("route")).write.partitionBy("_route").parquet(str(staged))
+        violations.append_rows([(*row, load_id) for row in status_rows(verdict(), book)], load_id)
+        for name, route in routes.items():
+            staged.make_folder(f"_route={route}")
+            tables[name].publish_loads(staged, {load_id: f"_route={route}"})
+    return {**tables, "violations": violations}
 
 
 def release_from_quarantine(
@@ -69,24 +77,28 @@ def release_from_quarantine(
     """Move the rows that now meet ``rules`` to ``valid``, and return the ``recheck`` of all rows.
 
     The others stay, with their remaining reasons. Two tables cannot change together, so the
-    decision is first stored in the quarantine table, as a mark in place of the reasons, and then
-    carried out. A run that finds such marks finishes their move; no row is lost or released twice.
+    decision is first stored in the quarantine table, in a column of its own, and then carried
+    out. A run that finds such marks finishes their move; no row is lost or released twice.
     """
-    _move_marked_rows(quarantine, valid)
-    basis = quarantine.snapshot()
-    outcome = recheck(quarantine.read(basis), rules, allowed)
-    mark = F.lit([f"{_RELEASE_MARK}{uuid4().hex}"])
-    decision = F.when(F.col("released"), mark).otherwise(F.col("remaining_reasons"))
-    quarantine.replace(outcome.withColumn(REASONS, decision), basis)
-    _move_marked_rows(quarantine, valid)
+    columns = [column for column in quarantine.schema if column.name != _RELEASE]
+    marked = quarantine.with_schema(StructType(columns).add(_RELEASE, "string"))
+    _move_marked_rows(marked, valid)
+    basis = marked.snapshot()
+    outcome = recheck(marked.read(basis).drop(_RELEASE), rules, allowed)
+    decision = {
+        _RELEASE: F.when(F.col("released"), f"release-{uuid4().hex}"),
+        REASONS: F.when(F.col("released"), F.col(REASONS)).otherwise(F.col("remaining_reasons")),
+    }
+    marked.replace(outcome.withColumns(decision), basis)
+    _move_marked_rows(marked, valid)
     return outcome
 
 
 def _move_marked_rows(quarantine: FolderTable, valid: FolderTable) -> None:
     """The mark is also the load id under which ``valid`` takes the rows, and takes them once."""
     basis = quarantine.snapshot()
-    rows, mark = quarantine.read(basis), F.get(REASONS, 0)
-    is_marked = mark.startswith(_RELEASE_MARK).eqNullSafe(True)
-    if not rows.where(is_marked).isEmpty():
-        valid.append_each(rows.where(is_marked), mark)
-        quarantine.replace(rows.where(~is_marked), basis)
+    rows, mark = quarantine.read(basis), F.col(_RELEASE)
+    if not rows.where(mark.isNotNull()).isEmpty():
+        valid.append_each(rows.where(mark.isNotNull()), mark)
+        staying = rows.where(mark.isNull()).drop(_RELEASE)
+        quarantine.with_schema(staying.schema).replace(staying, basis)

@@ -10,12 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.frames import control_rows, union_all
-from changeweir.operators.quarantine import (
-    IS_QUARANTINED,
-    quarantined_rows,
-    valid_rows,
-    with_reasons,
-)
+from changeweir.operators.quarantine import quarantined_rows, valid_rows, with_reasons
 from changeweir.operators.rules import Rule, without_dropped
 
 log = logging.getLogger(__name__)
@@ -100,20 +95,12 @@ class LayerCounts:
 
     @classmethod
     def stored(cls, tables: Mapping[str, DataFrame], names: LayerNames) -> LayerCounts:
-        """Count layers that have been written, all in one job."""
+        """Count each layer's own rows, all in one job."""
         layers = astuple(names)
         tagged = union_all(tables[name].select(F.lit(name).alias("layer")) for name in layers)
         counts = dict(control_rows(tagged.groupBy("layer").count(), "layers"))
         return cls(*[counts.get(name, 0) for name in layers])
 
-    @classmethod
-    def derived(cls, bronze: DataFrame, enriched: DataFrame) -> LayerCounts:
-        """Count layers that are only views, checking the rules once instead of once per layer."""
-        flag = F.col(IS_QUARANTINED)
-        counts = enriched.agg(F.count("*"), F.count_if(~flag), F.count_if(flag))
-        rows, valid, rejected = counts.first()
-        return cls(bronze.count(), rows, valid, rejected, gold=valid)
-
     def breaches(self) -> list[str]:
         """The relations between layers that do not hold: rows were lost or doubled on the way."""
         relations = {

@@ -11,22 +11,34 @@ from changeweir.changes import ChangeSpec
 from changeweir.frames import union_all
 from changeweir.functions.rows import all_present, first_label, labels_where
 from changeweir.operators.latest import greatest_row, latest_per_key
-from changeweir.operators.lookup import join_shares, salted_join, salted_lookup
+from changeweir.operators.lookup import fits_broadcast, join_shares, salted_join, salted_lookup
+from changeweir.plans.sizing import BROADCAST_LIMIT_BYTES
 
 
-def upsert_overwriting(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_overwriting(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
     """What SQL's MERGE gives when it updates all matched rows and inserts the others.
 
     ``source`` must have one row per key, as ``latest_per_key`` returns. It overwrites every
     target row of its key whatever their age, so repeated target keys stay repeated. Source rows
     with a null key are left out: they match nothing and each rerun would insert them again.
+
+    A source that measures up to ``max_broadcast_bytes`` is sent to the target's rows, which are
+    then not shuffled. With 0 it is not measured.
     """
     values = [name for name in target.columns if name not in keys]
     as_stored = [F.col(column.name).cast(column.dataType) for column in target.schema]
     source = source.select(*as_stored).where(all_present(*keys))
     incoming = source.select(*keys, F.struct(*values).alias("_incoming"))
-    shares = join_shares(target, incoming, keys)
-    if shares is None:
+    if max_broadcast_bytes and fits_broadcast(source, max_broadcast_bytes):
+        known = target.select(*keys).join(F.broadcast(source.select(*keys)), list(keys), "left_semi")
+        inserted = incoming.join(F.broadcast(known.distinct()), list(keys), "left_anti")
+        pairs = union_all([target.join(F.broadcast(incoming), list(keys), "left"), inserted])
+    elif (shares := join_shares(target, incoming, keys)) is None:
         pairs = target.join(incoming, list(keys), "full")
     else:
         # Salting repeats source rows, so the join cannot tell which of them match nothing.

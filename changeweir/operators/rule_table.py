@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from changeweir.frames import control_rows, frame_of
 from changeweir.functions.rows import first_label
-from changeweir.operators.expectations import Suite
+from changeweir.operators.expectations import Suite, Verdict
 from changeweir.operators.rules import (
     Action,
     DateBetween,
@@ -31,6 +31,7 @@ from changeweir.operators.rules import (
 log = logging.getLogger(__name__)
 
 KEEP = "keep"
+STATUS_SCHEMA = "rule_name string, checked_count bigint, failed_count bigint, status string"
 
 # The actions that take a row off its way, strictest first. Any other keeps it with a warning.
 _DIVERSIONS = {action.value: action for action in (Action.DROP, Action.QUARANTINE)}
@@ -90,6 +91,15 @@ def rule_statuses(df: DataFrame, book: RuleBook) -> DataFrame:
     return evaluated.unionByName(frame_of(df.sparkSession, skipped, evaluated.schema))
 
 
+def status_rows(verdict: Verdict, book: RuleBook) -> list[tuple]:
+    """The rows of ``rule_statuses`` from a verdict that has been reached already."""
+    evaluated = [
+        (o.rule.name, o.checked_count, o.failed_count, "pass" if o.success else "fail")
+        for o in verdict.outcomes
+    ]
+    return evaluated + [(name, 0, 0, "skipped") for name in book.skipped]
+
+
 def with_routes(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each row's ``violated_rules`` and its ``route``: drop, quarantine or keep.
 

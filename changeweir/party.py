@@ -25,8 +25,8 @@ from changeweir.operators.rules import (
     Unique,
 )
 from changeweir.sources.latest_table import LatestTable
+from changeweir.sources.named_table import open_table
 from changeweir.sources.paths import SharedPath
-from changeweir.sources.tables import FolderTable
 
 KEY = "party_key"
 CHANGES = ChangeSpec(
@@ -64,6 +64,7 @@ LAYERS = LayerNames(
     quarantine="silver_customers_quarantine",
     gold="gold_customer_curated",
 )
+CURATED = "curated_customers_latest"
 BUSINESS_COLUMNS = ("party_key", "name", "country", "dob", "source_updated_at", "ingested_at")
 
 # A change that breaks a hard rule cannot be ordered or assigned, so its data set is refused.
@@ -132,10 +133,11 @@ def layers(
     checked_at: Column,
     rules: Sequence[Rule] | None = None,
     carry: Sequence[str] = (),
+    names: LayerNames = LAYERS,
 ) -> list[Layer]:
     """The quality layers of party changes. Gold keeps the ``carry`` columns as well."""
     return quality_layers(
-        LAYERS,
+        names,
         quarantine_rules(today) if rules is None else rules,
         checked_at,
         gold_columns=[*carry, *BUSINESS_COLUMNS],
@@ -144,6 +146,8 @@ def layers(
     )
 
 
-def curated_table(path: SharedPath, schema: StructType | str = CHANGE_SCHEMA) -> LatestTable:
+def curated_table(
+    path: SharedPath, schema: StructType | str = CHANGE_SCHEMA, namespace: str | None = None
+) -> LatestTable:
     """The table at ``path`` that keeps the latest change of each party."""
-    return LatestTable(FolderTable(path, schema), CHANGES.keys, CHANGES.order)
+    return LatestTable(open_table(path, schema, namespace), CHANGES.keys, CHANGES.order)

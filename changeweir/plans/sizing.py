@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ SKEWED_PARTITION_BYTES = 256 * MIB
 BROADCAST_LIMIT_BYTES = 50 * MIB
 COMPACT_ABOVE_FILES = 1000
 
-# The number of files in which a load is written unless its volume calls for more.
+# The number of files in which a load is written by default.
 DEFAULT_FILES = 8
 
 
@@ -28,17 +26,12 @@ def partitions_for(total_bytes: int, target_bytes: int = TARGET_BYTES) -> int:
     return max(1, -(-total_bytes // target_bytes))
 
 
-def deduplicated_bytes(log: DataFrame, keys: Sequence[str], log_bytes: int) -> int:
-    """An estimate of what is left of a log's stored bytes when one row per key is kept."""
-    rows, distinct = log.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
-    return log_bytes * min(distinct, rows) // max(rows, 1)
-
-
 def session_settings(input_bytes: int | None = None) -> dict[str, str]:
     """Spark settings for these jobs. With ``input_bytes``, shuffles are sized for that volume."""
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from changeweir import party
 from changeweir.functions.times import moment
 from changeweir.operators.layers import derive_layers
+from changeweir.sources.catalog import create_namespace
 from changeweir.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from changeweir.sources.paths import SharedPath
 from changeweir.sources.scratch import scratch_folder
 from changeweir.sources.tables import FolderTable
 
@@ -36,6 +38,11 @@ def working_table(spark: SparkSession, data_dir: str, name: str) -> FolderTable:
     return table
 
 
+def scratch_namespace(folder: SharedPath, name: str | None = None) -> str:
+    """The namespace for a query's named tables: ``name``, or a new one that belongs to ``folder``."""
+    return create_namespace(name or folder.name.replace("-", "_"), folder)
+
+
 def layers_checked_on_arrival(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The log's quality layers, as if each row had been checked when it arrived, or else today."""
     checked_at = F.coalesce("ingested_at", moment(TODAY))

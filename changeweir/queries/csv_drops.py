@@ -7,7 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from changeweir import party
+from changeweir.frames import frame_of, union_all
 from changeweir.jobs import csv_ingest
+from changeweir.jobs.schema_evolution import EvolvingLoad
 from changeweir.operators.preflight import drop_readiness
 from changeweir.plans.sizing import DEFAULT_FILES
 from changeweir.queries.common import CHANGE_COLUMNS, KEEP_LATEST, date_in
@@ -30,20 +32,22 @@ def _time_in(text: str) -> str:
         THEN {date_in(f"{text}[:10]")} + {text}[12:]::TIME END"""
 
 
-_RECORDS = f"""(
+def _records(lines: str = "delta_csv_lines", field_count: str = "7") -> str:
+    """SQL for the parsed records among ``lines``, each with its ``problem``."""
+    return f"""(
     WITH split AS (
         SELECT *, list_transform(
             regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
             lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
         ) AS fields
-        FROM delta_csv_lines
+        FROM {lines}
         WHERE line_no <> 1 AND line_text <> ''
     )
     SELECT *, fields[1] AS party_key, {_time_in("fields[2]")} AS source_updated_at,
            fields[3] AS name, {date_in("fields[4]")} AS dob, fields[5] AS country,
            CASE lower(fields[6]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_deleted,
            {_time_in("fields[7]")} AS ingested_at,
-           CASE WHEN len(fields) <> 7 THEN 'field_count'
+           CASE WHEN len(fields) <> {field_count} THEN 'field_count'
                 WHEN fields[2] IS NOT NULL AND source_updated_at IS NULL THEN 'source_updated_at'
                 WHEN fields[4] IS NOT NULL AND dob IS NULL THEN 'dob'
                 WHEN fields[6] IS NOT NULL AND is_deleted IS NULL THEN 'is_deleted'
@@ -94,7 +98,7 @@ def bulk_csv_ingest_job(
 
 BULK_CSV_INGEST_JOB_SQL = f"""
 SELECT drop_date, {CHANGE_COLUMNS}
-FROM {_RECORDS}
+FROM {_records()}
 QUALIFY count(problem) OVER (PARTITION BY drop_date) = 0
 """
 
@@ -110,7 +114,7 @@ def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_MALFORMED_QUARANTINE_SQL = f"""
-SELECT drop_date, file_name, line_no, line_text, problem FROM {_RECORDS} WHERE problem IS NOT NULL
+SELECT drop_date, file_name, line_no, line_text, problem FROM {_records()} WHERE problem IS NOT NULL
 """
 
 
@@ -131,8 +135,35 @@ def csv_to_curated_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_TO_CURATED_JOB_SQL = f"""
 SELECT {CHANGE_COLUMNS}
-FROM {_RECORDS}
+FROM {_records()}
 WHERE problem IS NULL AND party_key IS NOT NULL AND source_updated_at IS NOT NULL
   AND (ingested_at < source_updated_at) IS NOT TRUE
 {KEEP_LATEST}
 """
+
+
+def csv_schema_evolution_job(
+    spark: SparkSession, data_dir: str, approved: tuple[str, ...] = ("channel",)
+) -> DataFrame:
+    """Load the drops into a raw table that gains the ``approved`` columns when files bring them."""
+    folder, lines = scratch_folder(spark, "evolving"), read_dataset(spark, data_dir, "delta_csv_lines")
+    load = EvolvingLoad(folder, party.CSV_SCHEMA, approved)
+    load.load_all(restore_csv_drops(lines, folder / "landing", default_header=""))
+    not_yet_seen = frame_of(spark, [], ", ".join(f"`{name}` string" for name in approved))
+    return union_all([load.raw().read(), not_yet_seen])
+
+
+_HEADER = CHANGE_COLUMNS.replace(" ", "")
+
+_ACCEPTED_LINES = f"""delta_csv_lines JOIN (
+    SELECT drop_date, file_name, len(string_split(line_text, ',')) AS names
+    FROM delta_csv_lines
+    WHERE line_no = 1 AND line_text IN ('{_HEADER}', '{_HEADER},channel')
+    GROUP BY ALL
+) USING (drop_date, file_name)"""
+
+CSV_SCHEMA_EVOLUTION_JOB_SQL = f"""
+SELECT drop_date, {CHANGE_COLUMNS}, fields[8] AS channel
+FROM {_records(_ACCEPTED_LINES, "names")}
+WHERE problem IS NULL
+"""

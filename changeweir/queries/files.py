@@ -7,7 +7,8 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from changeweir.frames import frame_of
-from changeweir.jobs.maintenance import rewrite_in_key_ranges, write_sized
+from changeweir.jobs.maintenance import rewrite_in_key_ranges
+from changeweir.jobs.sized_writes import write_sized
 from changeweir.operators import layout
 from changeweir.operators.states import current_state
 from changeweir.party import CHANGE_SCHEMA, CHANGES
@@ -52,9 +53,8 @@ def sized_curated_write(
 ) -> DataFrame:
     """Write the curated table in files of about ``target_bytes``, and describe what was written."""
     curated = FolderTable(scratch_folder(spark, "curated"), CHANGE_SCHEMA)
-    deltas = read_deltas(spark, data_dir)
-    expected = sizing.deduplicated_bytes(deltas, CHANGES.keys, _log_bytes(spark, data_dir))
-    stats = write_sized(current_state(deltas, CHANGES), curated, target_bytes, max_files, expected)
+    latest = current_state(read_deltas(spark, data_dir), CHANGES)
+    stats = write_sized(latest, curated, target_bytes, max_files)
     return frame_of(
         spark,
         [(curated.read().count(), *astuple(stats))],

@@ -7,8 +7,11 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill
+from changeweir.functions.counts import total
+from changeweir.functions.times import day_of
+from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill, require_size
 from changeweir.jobs.curate import curate, merge_newest, merge_repeatedly
 from changeweir.operators.arrivals import daily_load_effects
 from changeweir.operators.lookup import reference_lookup
@@ -26,7 +29,7 @@ from changeweir.queries.common import (
 )
 from changeweir.sources.catalog import Buckets, CatalogTable, temporary_views
 from changeweir.sources.datasets import dataset_path, read_dataset
-from changeweir.sources.scratch import scratch_folder
+from changeweir.sources.scratch import scratch_folder, stash
 from changeweir.sources.tables import FolderTable
 
 
@@ -60,7 +63,8 @@ CURATE_FIRST_LOAD_JOB_SQL = CURRENT_PARTIES
 def curate_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log's latest records into the stored curated table, overwriting what they match."""
     with _named_target(spark) as target:
-        target.create(read_curated(spark, data_dir))
+        stored = dataset_path(spark, data_dir, "party_curated")
+        target.adopt(stored, read_curated(spark, data_dir).schema)
         return _curate(read_deltas(spark, data_dir), target)
 
 
@@ -72,6 +76,22 @@ SELECT * FROM party_curated ANTI JOIN source USING (party_key)
 """
 
 
+def curate_partitioned_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log into the curated table, partitioned by month of arrival; parties may move."""
+    month = {"ingestion_month": F.trunc(day_of("ingested_at"), "month")}
+    with _named_target(spark) as target:
+        stored = read_curated(spark, data_dir).withColumns(month)
+        target.create_partitioned(stored.hint("rebalance", *month), list(month))
+        merged = _curate(read_deltas(spark, data_dir).withColumns(month), target)
+        # Partitions are looked up in the catalog while they are read, so the name must still exist.
+        return stash(merged, "merged")
+
+
+CURATE_PARTITIONED_MERGE_JOB_SQL = f"""
+SELECT *, date_trunc('month', ingested_at)::DATE AS ingestion_month FROM ({CURATE_MERGE_JOB_SQL})
+"""
+
+
 def curate_bucketed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored table in buckets, one row per key, and merge the log into that.
 
@@ -164,7 +184,9 @@ def backfill_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     deltas, folder = read_deltas(spark, data_dir), scratch_folder(spark, "backfill")
     curated = curated_table(folder / "curated")
     backfill(deltas, curated, FolderTable(folder / "progress", PROGRESS_SCHEMA), CHANGES)
-    return daily_load_effects(deltas, CHANGES)
+    effects = stash(daily_load_effects(deltas, CHANGES), "load-effects")
+    require_size(curated, effects.agg(total("inserted_keys")).first()[0])
+    return effects.orderBy("load_date")
 
 
 BACKFILL_DAILY_REPLAY_SQL = """

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeweir import party
 from changeweir.frames import union_all
@@ -15,8 +14,8 @@ from changeweir.jobs.routing import build_gold, release_from_quarantine, route_l
 from changeweir.operators import rejections
 from changeweir.operators.layers import derive_layers
 from changeweir.operators.quarantine import REASONS
-from changeweir.operators.rule_table import load_rules, rule_statuses, with_routes
-from changeweir.operators.rules import Action, Rule
+from changeweir.operators.rule_table import load_rules, rule_statuses
+from changeweir.operators.rules import Rule
 from changeweir.queries.common import (
     CHANGE_COLUMNS,
     CHECKED_DELTAS,
@@ -242,9 +241,9 @@ def rule_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each raw record by the rule table. Returns the stored rows and the dropped ones."""
     deltas = read_deltas(spark, data_dir)
     book = load_rules(read_dataset(spark, data_dir, "quality_rules"), deltas.schema)
-    tables = route_load(deltas, book, scratch_folder(spark, "routes"), "party_deltas")
-    dropped = with_routes(deltas, book.rules).where(F.col("route") == Action.DROP.value)
-    return union_all([tables["kept"].read(), tables["quarantine"].read(), dropped])
+    folder = scratch_folder(spark, "routes")
+    tables = route_load(deltas, book, folder, "party_deltas", store_dropped=True)
+    return union_all(tables[name].read() for name in ("kept", "quarantine", "dropped"))
 
 
 RULE_TABLE_ROUTING_SQL = f"""{_RULE_TESTS}

@@ -12,6 +12,7 @@ from changeweir.frames import frame_of, union_all
 from changeweir.jobs.report_pack import write_report_pack
 from changeweir.operators import audit, reconcile
 from changeweir.operators.layers import LayerCounts, LayerNames
+from changeweir.operators.quarantine import IS_QUARANTINED, quarantined_rows, valid_rows
 from changeweir.operators.states import current_state
 from changeweir.party import CHANGES, LAYERS
 from changeweir.queries.common import (
@@ -175,8 +176,7 @@ GROUP BY ALL
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each quality layer, in flow order. Layers out of balance are logged."""
-    layers = layers_checked_on_arrival(spark, data_dir)
-    counts = LayerCounts.derived(layers[LAYERS.bronze], layers[LAYERS.enriched])
+    counts = LayerCounts.stored(layers_checked_on_arrival(spark, data_dir), LAYERS)
     counts.report_breaches()
     rows = zip(astuple(LAYERS), range(1, 6), astuple(counts), strict=True)
     return frame_of(spark, rows, "layer string, layer_order int, record_count bigint")
@@ -197,10 +197,18 @@ ORDER BY layer_order
 def sql_report_pack_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten SQL reports and list them: each ``report``, its ``row_count`` and its ``path``.
 
-    The log's layers are given table names, with the stored curated table as gold.
+    The log is checked once and stored apart by its flag, so each report reads only its own layer.
+    The stored curated table is gold.
     """
-    layers = layers_checked_on_arrival(spark, data_dir)
-    layers[LAYERS.gold] = read_curated(spark, data_dir)
+    layers, folder = layers_checked_on_arrival(spark, data_dir), scratch_folder(spark, "enriched")
+    layers[LAYERS.enriched].write.partitionBy(IS_QUARANTINED).parquet(str(folder))
+    enriched = spark.read.schema(layers[LAYERS.enriched].schema).parquet(str(folder))
+    layers |= {
+        LAYERS.enriched: enriched,
+        LAYERS.valid: valid_rows(enriched),
+        LAYERS.quarantine: quarantined_rows(enriched),
+        LAYERS.gold: read_curated(spark, data_dir),
+    }
     run = uuid4().hex
     views = {f"{name}_{run}": layers[name] for name in astuple(LAYERS)}
     with temporary_views(views):

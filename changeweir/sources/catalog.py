@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeweir.frames import control_rows
-from changeweir.functions.rows import all_of
+from changeweir.frames import control_rows, frame_of
+from changeweir.functions.rows import all_of, row_spread
 from changeweir.sources.paths import SharedPath, Staging
-from changeweir.sources.tables import Audit, FolderTable
+from changeweir.sources.tables import VERSION, Audit, FolderTable
 
+_PARTITION_VALUES = "_partitions.json"
+_IN_CATALOG = "_in_catalog"
 
-def _sql_text(value: str) -> str:
+
+def sql_text(value: str | None) -> str:
+    """A text, or null, as a literal of Spark's SQL."""
+    if value is None:
+        return "NULL"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -35,7 +43,7 @@ class Buckets:
 
 
 class CatalogTable:
-    """A named table. One in unpartitioned Parquet is replaced by pointing it at a new folder.
+    """A named table. In Parquet it, or a partition of it, is replaced by a change of location.
 
     The name moves only when the new folder is complete, so readers see the old rows or the new
     ones. The folders lie in ``storage``, by default beside the session's other tables. One job at
@@ -45,8 +53,15 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, name: str, storage: SharedPath | None = None):
         self.spark = spark
         self.name = name
-        warehouse = SharedPath(spark, spark.conf.get("spark.sql.warehouse.dir"))
-        self.storage = storage or warehouse / f"{name}.versions"
+        self._storage = storage
+
+    @property
+    def storage(self) -> SharedPath:
+        warehouse = SharedPath(self.spark, self.spark.conf.get("spark.sql.warehouse.dir"))
+        on_cluster = not self.spark.sparkContext.master.startswith("local")
+        if on_cluster and not self._storage and warehouse.qualified().startswith("file:"):
+            raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share")
+        return self._storage or warehouse / f"{self.name}.versions"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -54,11 +69,24 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def is_replaceable(self) -> bool:
-        """False for another format or a partitioned table, which a new location would break."""
-        details = self._details()
-        is_parquet = details.get("Provider", "").lower() == "parquet"
-        return is_parquet and "# Partition Information" not in details
+    def location(self) -> SharedPath:
+        return SharedPath(self.spark, self._details()["Location"])
+
+    def is_parquet(self) -> bool:
+        return self._details().get("Provider", "").lower() == "parquet"
+
+    def partition_columns(self) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
+
+    def partition_values(self) -> Column:
+        """The values of a row's partition as texts, the form in which the catalog knows them."""
+        values = [F.col(name).cast("string") for name in self.partition_columns()]
+        return F.array(*[F.nullif(value, F.lit("")) for value in values])
+
+    def in_partitions(self, partitions: Iterable[tuple]) -> Column:
+        """True for the rows whose ``partition_values`` are among the given ones."""
+        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        return F.array_contains(listed, self.partition_values())
 
     def buckets(self) -> Buckets | None:
         details = self._details()
@@ -81,12 +109,66 @@ class CatalogTable:
         location = self._write_version(rows, df.schema, buckets, audit)
         self._register(df.schema, buckets, location)
 
+    def adopt(self, files: SharedPath, schema: StructType) -> None:
+        """Create the table from Parquet files that lie elsewhere. They are only ever read."""
+        self._register(schema, None, files.qualified())
+
+    def create_partitioned(self, df: DataFrame, columns: Sequence[str]) -> None:
+        """Create the table in partitions. Each gets a file from every task that has rows for it."""
+        location = (self.storage / f"first-{uuid4().hex}").qualified()
+        df.write.partitionBy(*columns).saveAsTable(self.name, "parquet", path=location)
+
+    def replace_partitions(self, df: DataFrame, files: Mapping[tuple, int]) -> None:
+        """Put ``df`` in the place of some partitions, and leave the files of the others alone.
+
+        ``files`` says for the ``partition_values`` of each in how many files it is written; one
+        without rows ends empty. All are written before the first is switched over, and
+        ``finish_replacing`` completes a switch that was interrupted.
+        """
+        places = zip(files, files.values(), accumulate(files.values(), initial=0))
+        plan = frame_of(
+            self.spark,
+            [(number, *place) for number, place in enumerate(places)],
+            "_partition int, _values array<string>, _files int, _first_file int",
+        )
+        stored = self.read().drop(*self.partition_columns()).schema
+        file = F.col("_first_file") + F.pmod(row_spread(stored), "_files").cast("int")
+        rows = (
+            df.join(F.broadcast(plan), self.partition_values() == F.col("_values"))
+            .withColumn("_file", file)
+            .repartitionById(sum(files.values()), F.col("_file"))
+            .select(*[F.col(c.name).cast(c.dataType) for c in stored], "_partition")
+        )
+        versions = FolderTable(self.storage, stored)
+        with Staging(self.storage) as staged:
+            rows.write.option("maxRecordsPerFile", 0).partitionBy("_partition").parquet(str(staged))
+            for number in range(len(files)):
+                staged.make_folder(f"_partition={number}")
+            (staged / _PARTITION_VALUES).write_text(json.dumps(list(files)))
+            # Earlier versions hold other partitions, so this one replaces none of them whole.
+            versions.publish_version(staged, versions.snapshot().only([]))
+        self.finish_replacing()
+
+    def finish_replacing(self) -> None:
+        """Point the catalog at the partitions that were written last, unless that is done."""
+        newest = self.storage / f"{VERSION}{FolderTable(self.storage, StructType()).snapshot().version}"
+        if not (newest / _PARTITION_VALUES).exists() or (newest / _IN_CATALOG).exists():
+            return
+        columns = self.partition_columns()
+        for number, values in enumerate(json.loads((newest / _PARTITION_VALUES).read_text())):
+            spec = ", ".join(f"`{name}` = {sql_text(value)}" for name, value in zip(columns, values))
+            location = f"LOCATION {sql_text((newest / f'_partition={number}').qualified())}"
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec}) {location}")
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) PARTITION ({spec}) SET {location}")
+        self.spark.catalog.refreshTable(self.name)
+        (newest / _IN_CATALOG).touch()
+
     def replace(self, df: DataFrame) -> None:
         """Put ``df`` in the place of all rows. It should come arranged in the table's buckets."""
-        if not self.is_replaceable():
+        if not self.is_parquet() or self.partition_columns():
             raise ValueError(f"{self.name} is not a Parquet table without partitions")
         location = self._write_version(df, self.read().schema, self.buckets())
-        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_sql_text(location)}")
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_text(location)}")
         self.spark.catalog.refreshTable(self.name)
 
     def forget(self) -> None:
@@ -107,7 +189,7 @@ class CatalogTable:
             columns = ", ".join(f"`{column}`" for column in buckets.columns)
             layout = f"CLUSTERED BY ({columns}) INTO {buckets.count} BUCKETS"
         definition = f"({schema.toNullable().toDDL()}) USING parquet {layout}"
-        self._sql(f"CREATE TABLE IDENTIFIER(:name) {definition} LOCATION {_sql_text(location)}")
+        self._sql(f"CREATE TABLE IDENTIFIER(:name) {definition} LOCATION {sql_text(location)}")
 
     def _write_version(
         self, df: DataFrame, schema: StructType, buckets: Buckets | None, audit: Audit | None = None
@@ -123,7 +205,7 @@ class CatalogTable:
             if audit:
                 audit(versions.read_staged(staged))
             versions.publish_version(staged, basis)
-        return versions.snapshot().rewritten[0].qualified()
+        return (self.storage / basis.next_version).qualified()
 
     def _stage_buckets(self, df: DataFrame, buckets: Buckets, staged: Staging) -> None:
         """Spark writes buckets only for a named table, so the staging folder briefly has a name."""
@@ -135,6 +217,11 @@ class CatalogTable:
             interim.forget()
 
 
+def partition_rows(per_partition: DataFrame) -> list[tuple]:
+    """Fetch one row per partition. Its first column, the ``partition_values``, becomes a tuple."""
+    return [(tuple(values), *rest) for values, *rest in control_rows(per_partition, "partitions")]
+
+
 @contextmanager
 def temporary_views(frames: Mapping[str, DataFrame]) -> Iterator[None]:
     """Make DataFrames known to SQL under the given, unused names for the length of the block."""
@@ -143,3 +230,10 @@ def temporary_views(frames: Mapping[str, DataFrame]) -> Iterator[None]:
             df.createTempView(name)
             views.callback(df.sparkSession.catalog.dropTempView, name)
         yield
+
+
+def create_namespace(name: str, location: SharedPath) -> str:
+    """Make sure that there is a namespace of this name, and return the name."""
+    statement = f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(location.qualified())}"
+    location.spark.sql(statement, {"name": name})
+    return name

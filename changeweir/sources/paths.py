@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from changeweir.frames import frame_of
 
+# The schemes of object stores that rename a folder by copying one file after the other.
+_NO_ATOMIC_RENAME = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "swift")
+
 
 class SharedPath:
     """A file or folder, reached through the same Hadoop file system that Spark uses for it."""
@@ -52,14 +56,20 @@ class SharedPath:
         """The sorted names in this folder that begin with ``prefix``; none if it is absent."""
         if not self.exists():
             return []
-        statuses = self._fs.listStatus(self._path)
+        found = self._relative(self._fs.listStatus(self._path))
+        return [name for name in found if name.startswith(prefix)]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that fit a glob, relative to it."""
+        return self._relative(self._fs.globStatus((self / pattern)._path))
+
+    def _relative(self, statuses) -> list[str]:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         if not paths:
             return []
         # One call for all paths, as "{a,b}": in a large folder, one per name is slow.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        found = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
-        return sorted(name for name in found if name.startswith(prefix))
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified()}/")[1:])
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -69,6 +79,10 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def touch(self) -> None:
+        """Create an empty file, unless it exists."""
+        self._fs.createNewFile(self._path)
+
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if it exists."""
         with closing(self._fs.create(self._path, False)) as stream:
@@ -84,6 +98,8 @@ class Staging(SharedPath):
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder.spark, folder / f"_staging-{uuid4().hex}")
+        if (urlsplit(str(self)).scheme or self._fs.getScheme()) in _NO_ATOMIC_RENAME:
+            raise OSError(f"{folder} cannot hold a table: its store does not rename atomically")
 
     def __enter__(self) -> Staging:
         return self
@@ -91,15 +107,25 @@ class Staging(SharedPath):
     def __exit__(self, *_) -> None:
         self._fs.delete(self._path, True)
 
-    def publish_as(self, target: SharedPath, part: str | None = None) -> bool:
-        """Give what was staged, or its subfolder ``part``, a final name. False if it is taken.
+    def make_folder(self, name: str) -> None:
+        """Stage an empty subfolder, unless there is one of that name."""
+        self._fs.mkdirs((self / name)._path)
+
+    def take_from(self, other: Staging, names: Iterable[str]) -> None:
+        """Move the named files here from another staging folder."""
+        for name in names:
+            if not self._fs.rename((other / name)._path, (self / name)._path):
+                raise OSError(f"Could not move {other / name} to {self}")
+
+    def publish_as(self, target: SharedPath, part: str | None = None) -> Published | None:
+        """Give what was staged, or its subfolder ``part``, a final name. None if it is taken.
 
         Of several writers that race for a name exactly one wins. Hadoop moves a folder *into*
         a target that exists, so the folder travels under a hidden name of its own: a loser's
         files stay invisible inside the winner's folder until the loser has taken them out again.
         """
         if target.exists():
-            return False
+            return None
         source = self / part if part else self
         parent = SharedPath(self.spark, target._path.getParent().toString())
         self._fs.mkdirs(parent._path)
@@ -112,17 +138,24 @@ class Staging(SharedPath):
             stranded = target / hidden.name
             if stranded.exists():
                 self._fs.rename(stranded._path, hidden._path)
-                return False
-            return moved
+                return None
+            return Published(self.spark, target) if moved else None
+
+
+class Published(SharedPath):
+    """What this run has staged and published itself. Only that can be removed again."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
 
 
-def parquet_files(spark: SparkSession, paths: Sequence[object]) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of the Parquet files at ``paths``; none is opened."""
+def data_files(spark: SparkSession, paths: Sequence[object]) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of all that a scan of ``paths`` reads; none is opened."""
     if not paths:
         return frame_of(spark, [], "file_path string, size_bytes bigint")
     return (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .option("recursiveFileLookup", True)
         .load([str(path) for path in paths])
         .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
     )

@@ -1,15 +1,17 @@
 """Parquet tables whose writes are all or nothing and safe to retry.
 
 Every write goes to a hidden folder and becomes visible through one rename. Published files are
-never changed or removed, so a DataFrame keeps showing the table as it was when it was read, and
-a job can read the table that it is rewriting. The file system must rename folders atomically.
+never changed, so a DataFrame keeps showing the table as it was when it was read, and a job can
+read the table that it is rewriting. The file system must rename folders atomically.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
+from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -19,117 +21,138 @@ from pyspark.sql.types import StructType
 
 from changeweir.errors import WriteConflict
 from changeweir.frames import as_struct, frame_of
-from changeweir.sources.paths import SharedPath, Staging, parquet_files
+from changeweir.sources.paths import Published, SharedPath, Staging, data_files
 
 Change = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 
 MAX_UPDATE_ATTEMPTS = 10
 
-_LOAD = "load="
-_VERSION = "version="
-_BASIS = "_basis.json"
+LOAD = "load="
+VERSION = "version="
+
+_NOTE = "_note.json"
+# Has an empty file for each load that was replaced, so that its id outlasts its folder.
+_TAKEN = "_taken"
 
 
 def _load_folder(load_id: object) -> str:
-    return _LOAD + quote(str(load_id), safe="")
+    return LOAD + quote(str(load_id), safe="")
+
+
+def _version_number(folder: str) -> int:
+    return int(folder.rpartition(VERSION)[2])
 
 
 def _in_schema(df: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
     """The schema's columns of ``df``, in its order and types, and the ``extra`` ones."""
     if not extra and df.schema.toNullable() == schema:
         return df
-    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema], *extra)
+    return df.select(*[F.col(column.name).cast(column.dataType) for column in schema], *extra)
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """What a ``FolderTable`` consisted of at one moment.
 
-    ``rewritten`` holds the newest version, ``appended`` the loads that came after it, and
-    ``loads`` every load that the table has ever taken. ``label`` is what the writer of the newest
-    version said about it.
+    ``current`` has the folders that hold its rows by name, and ``replaced`` the time at which each
+    of its other folders was replaced. ``properties`` are what its writers have said about it.
     """
 
     version: int
-    rewritten: tuple[SharedPath, ...]
-    appended: tuple[SharedPath, ...]
-    loads: frozenset[str]
-    label: str | None = None
+    current: Mapping[str, SharedPath]
+    replaced: Mapping[str, float] = field(default_factory=dict)
+    properties: Mapping[str, object] = field(default_factory=dict)
 
     @property
-    def parts(self) -> tuple[SharedPath, ...]:
-        return self.rewritten + self.appended
+    def next_version(self) -> str:
+        """The folder that a rewrite of this snapshot goes to."""
+        return f"{VERSION}{self.version + 1}"
+
+    def only(self, folders: Iterable[str]) -> Snapshot:
+        """The snapshot of some folders, to read or rewrite just those."""
+        current = {name: self.current[name] for name in folders}
+        return Snapshot(self.version, current, self.replaced, self.properties)
 
 
 class FolderTable:
-    """A table that takes named loads exactly once and can be rewritten as a whole.
+    """A table that takes named loads exactly once and whose folders can be rewritten.
 
-    ``load=<id>`` holds an appended load. ``version=<n>`` holds a rewrite, which stands for the
-    version before it and for the loads that it had read.
+    ``load=<id>`` holds an appended load, and ``version=<n>`` a rewrite of whole folders. The newest
+    version has a note of the folders that are replaced; all others are the table.
     """
 
     def __init__(self, path: SharedPath, schema: StructType | str):
         self.spark = path.spark
         self.path = path
         self.schema = as_struct(schema).toNullable()
+        self.published: dict[str, Published] = {}
 
     @classmethod
     def existing(cls, path: SharedPath) -> FolderTable:
-        """The table at ``path``, with the schema of its files."""
-        parts = cls(path, StructType()).snapshot().parts
-        if not parts:
+        """The table at ``path``, with every column that one of its files has."""
+        table = FolderTable(path, StructType())
+        snapshot = table.snapshot()
+        if not snapshot.current:
             raise FileNotFoundError(f"No table at {path}")
-        reader = path.spark.read.option("recursiveFileLookup", True)
-        return cls(path, reader.parquet(*map(str, parts)).schema)
+        return table.with_stored_columns(snapshot)
+
+    def with_stored_columns(self, snapshot: Snapshot) -> FolderTable:
+        """The same table with any further columns that the snapshot's files have as well."""
+        if not snapshot.current:
+            return self
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        stored = reader.parquet(*map(str, snapshot.current.values())).schema
+        further = [column for column in stored if column.name not in self.schema.names]
+        return self.with_schema(StructType([*self.schema, *further])) if further else self
+
+    def with_schema(self, schema: StructType | str) -> FolderTable:
+        """The same table with other columns. Those that a file lacks are null in its rows."""
+        other = copy(self)
+        other.schema = as_struct(schema).toNullable()
+        return other
 
     def snapshot(self) -> Snapshot:
-        names = self.path.names()
-        loads = [name for name in names if name.startswith(_LOAD)]
-        versions = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
-        if not versions:
-            return Snapshot(0, (), tuple(self.path / name for name in loads), frozenset(loads))
-        newest = self.path / f"{_VERSION}{max(versions)}"
-        basis_file = newest / _BASIS
-        basis = json.loads(basis_file.read_text()) if basis_file.exists() else {}
-        absorbed = frozenset(basis.get("loads", ()))
-        return Snapshot(
-            version=max(versions),
-            rewritten=(newest, *map(self._locate, basis.get("kept", ()))),
-            appended=tuple(self.path / name for name in loads if name not in absorbed),
-            loads=absorbed.union(loads),
-            label=basis.get("label"),
-        )
+        names = [name for name in self.path.names() if name.startswith((LOAD, VERSION))]
+        version = max((_version_number(n) for n in names if n.startswith(VERSION)), default=0)
+        note_file = self.path / f"{VERSION}{version}" / _NOTE
+        note = json.loads(note_file.read_text()) if version and note_file.exists() else {}
+        times, properties = note.get("replaced", {}), note.get("properties", {})
+        replaced = {name: times[name] for name in names if name in times}
+        current = {name: self.path / name for name in names if name not in replaced}
+        if "adopted" in properties and f"{VERSION}1" in current:
+            current[f"{VERSION}1"] = SharedPath(self.spark, properties["adopted"])
+        return Snapshot(version, current, replaced, properties)
 
     def exists(self) -> bool:
-        return bool(self.snapshot().parts)
+        return bool(self.snapshot().current)
 
     def has_load(self, load_id: object) -> bool:
-        return _load_folder(load_id) in self.snapshot().loads
+        folder = _load_folder(load_id)
+        return (self.path / folder).exists() or (self.path / _TAKEN / folder).exists()
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The table's rows; none if nothing has been written yet."""
-        return self._scan((snapshot or self.snapshot()).parts)
+        return self._scan(list((snapshot or self.snapshot()).current.values()))
 
     def read_loads(self, load_ids: Iterable[object]) -> DataFrame:
         """The rows that the given loads brought, without touching the rest of the table."""
-        wanted = {_load_folder(load_id) for load_id in load_ids}
-        return self._scan([self.path / name for name in self.path.names(_LOAD) if name in wanted])
+        return self._scan([path for path in map(self.load_path, set(load_ids)) if path.exists()])
+
+    def load_path(self, load_id: object) -> SharedPath:
+        return self.path / _load_folder(load_id)
 
     def loads_pattern(self) -> SharedPath:
         """A glob for the appended loads. A stream on it is not disturbed by rewrites."""
-        return self.path / f"{_LOAD}*"
+        return self.path / f"{LOAD}*"
 
     def files(self, snapshot: Snapshot | None = None) -> DataFrame:
         """``file_path`` and ``size_bytes`` of the table's data files."""
-        return parquet_files(self.spark, (snapshot or self.snapshot()).parts)
+        return data_files(self.spark, list((snapshot or self.snapshot()).current.values()))
 
     def superseded(self) -> list[str]:
-        """The folders that no new read needs, for a retention policy to remove in its own time."""
-        names = self.path.names(_LOAD) + self.path.names(_VERSION)
-        parts = [str(part).removeprefix(f"{self.path}/") for part in self.snapshot().parts]
-        needed = {part.partition("/")[0] for part in parts}
-        return [str(self.path / name) for name in names if name not in needed]
+        """The folders that have been replaced. Streams may still need them; see ``retention``."""
+        return [str(self.path / name) for name in sorted(self.snapshot().replaced)]
 
     def adopt(self, files: SharedPath) -> None:
         """Start a new table from Parquet files that lie elsewhere, without copying them.
@@ -137,10 +160,10 @@ class FolderTable:
         They are only ever read, and must stay as they are until the table has been rewritten.
         """
         basis = self.snapshot()
-        if basis.parts:
+        if basis.current:
             raise FileExistsError(f"There is already a table at {self.path}")
         with Staging(self.path) as staged:
-            self.publish_version(staged, basis, [files.qualified()])
+            self.publish_version(staged, basis, properties={"adopted": files.qualified()})
 
     def append(self, df: DataFrame, load_id: object = None, audit: Audit | None = None) -> bool:
         """Add ``df`` as one load. False, and nothing is written, if the table has that load.
@@ -148,13 +171,11 @@ class FolderTable:
         A load without an id is always new. ``audit`` sees the written rows before anyone else
         can, and stops the load by raising.
         """
-        if load_id is None:
-            load_id = uuid4().hex
-        elif self.has_load(load_id):
-            return False
+        load_id = uuid4().hex if load_id is None else load_id
         with Staging(self.path) as staged:
-            self.stage(df, staged, audit)
-            return staged.publish_as(self.path / _load_folder(load_id))
+            if not self.has_load(load_id):
+                self.stage(df, staged, audit)
+            return bool(self.publish_loads(staged, {load_id: None}))
 
     def append_rows(self, rows: Iterable[Sequence], load_id: object = None) -> bool:
         """``append`` for a few rows of bookkeeping, which go into a single file."""
@@ -163,26 +184,21 @@ class FolderTable:
     def append_each(self, df: DataFrame, load_id: Column) -> list[str]:
         """Add many loads with one Spark job and return the ids of those that were new.
 
-        ``load_id`` names each row's load. Every load is published on its own, all or nothing.
+        ``load_id`` names each row's load. Every load is published on its own, all or nothing, in as
+        many files as its volume needs.
         """
-        known = self.snapshot().loads
-        added = []
         with Staging(self.path) as staged:
             rows = _in_schema(df, self.schema, load_id.cast("string").alias("load"))
-            rows.write.partitionBy("load").parquet(str(staged))
-            for name in staged.names(_LOAD):
-                identity = unquote(name.removeprefix(_LOAD))
-                folder = _load_folder(identity)
-                if folder not in known and staged.publish_as(self.path / folder, name):
-                    added.append(identity)
-        return added
+            rows.hint("rebalance", "load").write.partitionBy("load").parquet(str(staged))
+            parts = {unquote(name.removeprefix(LOAD)): name for name in staged.names(LOAD)}
+            return self.publish_loads(staged, parts)
 
     def replace(
         self,
         df: DataFrame,
         basis: Snapshot | None = None,
         audit: Audit | None = None,
-        label: str | None = None,
+        properties: Mapping[str, object] | None = None,
     ) -> None:
         """Put ``df`` in the place of everything in ``basis``, by default the whole table.
 
@@ -191,14 +207,17 @@ class FolderTable:
         basis = basis or self.snapshot()
         with Staging(self.path) as staged:
             self.stage(df, staged, audit)
-            self.publish_version(staged, basis, label=label)
+            self.publish_version(staged, basis, properties=properties)
 
-    def update(self, change: Change, label: str | None = None) -> None:
+    def update(self, change: Change) -> None:
         """Replace the table by ``change(table)``, starting over if another writer came first."""
+        self.retrying(lambda basis: self.replace(change(self.read(basis)), basis))
+
+    def retrying(self, rewrite: Callable[[Snapshot], None]) -> None:
+        """Call ``rewrite`` with a fresh snapshot until no other writer comes in between."""
         for attempt in range(1, MAX_UPDATE_ATTEMPTS + 1):
-            basis = self.snapshot()
             try:
-                return self.replace(change(self.read(basis)), basis, label=label)
+                return rewrite(self.snapshot())
             except WriteConflict:
                 if attempt == MAX_UPDATE_ATTEMPTS:
                     raise
@@ -212,37 +231,49 @@ class FolderTable:
     def read_staged(self, staged: Staging) -> DataFrame:
         return self._scan([staged / "*.parquet"])
 
+    def publish_loads(self, staged: Staging, parts: Mapping[object, str | None]) -> list:
+        """Make staged subfolders, or with None all that is staged, the loads of the given ids.
+
+        Returns the ids that were new.
+        """
+        return [
+            load_id
+            for load_id, part in parts.items()
+            if not self.has_load(load_id) and self._publish(staged, _load_folder(load_id), part)
+        ]
+
     def publish_version(
         self,
         staged: Staging,
         basis: Snapshot,
-        kept: Sequence[str] = (),
         part: str | None = None,
-        label: str | None = None,
+        properties: Mapping[str, object] | None = None,
     ) -> None:
-        """Make the staged files, or those in ``part``, the version that follows ``basis``.
-
-        The files at the qualified paths in ``kept`` belong to it as well and stay where they are.
-        """
-        if basis.loads or kept or label:
-            own = f"{self.path.qualified()}/"
-            files = [file.removeprefix(own) for file in kept]
-            record = {"loads": sorted(basis.loads), "kept": files, "label": label}
-            ((staged / part if part else staged) / _BASIS).write_text(json.dumps(record))
-        following = self.path / f"{_VERSION}{basis.version + 1}"
-        # Retention may have freed the following name, so winning it is not proof enough.
-        if self.snapshot().version != basis.version or not staged.publish_as(following, part):
+        """Put the staged files, or those in ``part``, in the place of the folders of ``basis``."""
+        note = {
+            "replaced": {**basis.replaced, **dict.fromkeys(basis.current, time.time())},
+            "properties": {**basis.properties, **(properties or {})},
+        }
+        if any(note.values()):
+            ((staged / part if part else staged) / _NOTE).write_text(json.dumps(note))
+        for name in basis.current:
+            if name.startswith(LOAD):
+                (self.path / _TAKEN / name).touch()
+        # Retention may have freed the next name, so winning it is not proof enough.
+        is_first = self.snapshot().version == basis.version
+        if not (is_first and self._publish(staged, basis.next_version, part)):
             raise WriteConflict(f"{self.path} has moved on from version {basis.version}")
 
-    def _locate(self, kept: str) -> SharedPath:
-        """The table's own files are noted relative to it, and only adopted ones with a scheme."""
-        return SharedPath(self.spark, kept) if ":" in kept else self.path / kept
+    def _publish(self, staged: Staging, folder: str, part: str | None) -> bool:
+        if published := staged.publish_as(self.path / folder, part):
+            self.published[folder] = published
+        return published is not None
 
-    def _scan(self, parts: Sequence[SharedPath]) -> DataFrame:
-        if not parts:
+    def _scan(self, paths: Sequence[SharedPath]) -> DataFrame:
+        if not paths:
             return frame_of(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(str, parts))
+        return reader.parquet(*map(str, paths))
 
 
 class PartitionedTable:
@@ -258,10 +289,22 @@ class PartitionedTable:
         self.schema = as_struct(schema).toNullable()
         self.column = column
 
+    @classmethod
+    def existing(cls, path: SharedPath) -> PartitionedTable:
+        """The table at ``path``, with the schema of its files and folders."""
+        folders = path.matching(f"*=*/{VERSION}*")
+        if not folders:
+            raise FileNotFoundError(f"No partitioned table at {path}")
+        column = folders[0].partition("=")[0]
+        current = cls(path, StructType(), column).partitions()
+        rows = path.spark.read.option("basePath", str(path)).parquet(*current)
+        return cls(path, rows.drop(VERSION.rstrip("=")).schema, column)
+
     def partitions(self) -> list[str]:
         """The folders of the current version of each partition."""
-        tables = [self._partition(name) for name in self.path.names(f"{self.column}=")]
-        return [str(part) for table in tables for part in table.snapshot().parts]
+        versions = sorted(self.path.matching(f"{self.column}=*/{VERSION}*"), key=_version_number)
+        newest = {folder.partition("/")[0]: folder for folder in versions}
+        return [str(self.path / folder) for folder in sorted(newest.values())]
 
     def read(self) -> DataFrame:
         folders = self.partitions()
@@ -274,10 +317,20 @@ class PartitionedTable:
         """The rows of one partition, without listing the others."""
         return self._with_value(self._partition(f"{self.column}={value}").read(), value)
 
-    def overwrite_partitions(self, df: DataFrame) -> list[str]:
-        """Replace the partitions that ``df`` has rows for and return their values as text."""
+    def overwrite_partitions(
+        self, df: DataFrame, also: Iterable[object] = (), as_arranged: bool = False
+    ) -> list[str]:
+        """Replace the partitions that ``df`` has rows for and return their values as text.
+
+        Those in ``also`` are replaced even if that leaves them empty. A partition gets as many
+        files as its volume needs, or ``as_arranged`` one from each task that has rows for it.
+        """
+        rows = _in_schema(df, self.schema)
+        rows = rows if as_arranged else rows.hint("rebalance", self.column)
         with Staging(self.path) as staged:
-            _in_schema(df, self.schema).write.partitionBy(self.column).parquet(str(staged))
+            rows.write.partitionBy(self.column).parquet(str(staged))
+            for value in also:
+                staged.make_folder(f"{self.column}={value}")
             names = staged.names(f"{self.column}=")
             for name in names:
                 partition = self._partition(name)
@@ -290,7 +343,7 @@ class PartitionedTable:
         partition.update(lambda stored: change(self._with_value(stored, value)))
 
     def _partition(self, folder: str) -> FolderTable:
-        stored = StructType([field for field in self.schema if field.name != self.column])
+        stored = StructType([column for column in self.schema if column.name != self.column])
         return FolderTable(self.path / folder, stored)
 
     def _with_value(self, stored: DataFrame, value: object) -> DataFrame:

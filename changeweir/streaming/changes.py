@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from changeweir.functions.rows import all_present
 from changeweir.functions.times import hour_start
+from changeweir.jobs.sized_writes import append_sized
+from changeweir.operators.layout import by_volume
 from changeweir.operators.rejections import ALERT_ABOVE_PCT, with_rejection_rate
 from changeweir.operators.rules import Rule, breaks_any
+from changeweir.plans.sizing import TARGET_BYTES
 from changeweir.sources.latest_table import LatestTable
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
@@ -34,6 +37,17 @@ def start_upsert(source: Source, curated: LatestTable, options: StreamOptions) -
     return start_stream(source, merge, options)
 
 
+def start_sized_appends(
+    source: Source, output: FolderTable, options: StreamOptions, target_bytes: int = TARGET_BYTES
+) -> RunningStream:
+    """Start appending every batch unchanged, in files that are measured to suit ``target_bytes``."""
+
+    def append(batch: Batch) -> None:
+        append_sized(batch.rows, output, batch.load_id, target_bytes)
+
+    return start_stream(source, append, options)
+
+
 def start_dropping_redeliveries(
     stream: DataFrame, output: FolderTable, options: StreamOptions
 ) -> RunningStream:
@@ -52,7 +66,7 @@ def start_dropping_redeliveries(
     )
 
     def append(batch: Batch) -> None:
-        output.append(batch.rows, batch.load_id)
+        output.append(by_volume(batch.rows), batch.load_id)
 
     return start_stream(
         first_sightings, append, options, "update", keep_batch=True, large_state=True

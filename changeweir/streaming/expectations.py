@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeweir.frames import frame_of, union_all
 from changeweir.functions.counts import total
 from changeweir.operators.expectations import Suite
+from changeweir.operators.layout import by_volume
 from changeweir.operators.rules import Action, Rule, with_action, without_dropped
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming.runner import Batch, RunningStream, Source, StreamOptions, start_stream
@@ -37,7 +38,7 @@ def start_expectations(
         if critical.rules:
             critical.verdict(batch.rows, batch.batch_id).enforce()
         if metrics is None:
-            output.append(without_dropped(batch.rows, rules), batch.load_id)
+            output.append(by_volume(without_dropped(batch.rows, rules)), batch.load_id)
             return
         rows, verdict = counted.observe(batch.rows, batch.batch_id)
 
@@ -45,7 +46,7 @@ def start_expectations(
             metrics.append_rows(verdict().result_rows(), batch.load_id)
 
         # The counts come with the write, and are stored before its rows become visible.
-        output.append(without_dropped(rows, rules), batch.load_id, audit=store_counts)
+        output.append(by_volume(without_dropped(rows, rules)), batch.load_id, audit=store_counts)
 
     return start_stream(source, write, options)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from changeweir.frames import side_by_side
 from changeweir.jobs.admission import HISTORY_SCHEMA
+from changeweir.jobs.layered_load import in_flow_order
 from changeweir.operators.layers import Layer
 from changeweir.sources.layer_tables import layer_tables
 from changeweir.sources.paths import SharedPath
@@ -21,16 +22,22 @@ class LayeredStream:
     """One stream, checkpoint and table per layer; each takes in only the new rows of its upstream.
 
     ``tables`` has the layers' tables by name, and ``metrics`` the counts of those layers that
-    declare expectations. A layer that stops holds up only the layers behind it.
+    declare expectations. A layer that stops holds up only the layers behind it. With a
+    ``namespace``, each layer can be queried there by its name.
     """
 
     def __init__(
-        self, source: DataFrame, layers: Sequence[Layer], folder: SharedPath, options: StreamOptions
+        self,
+        source: DataFrame,
+        layers: Sequence[Layer],
+        folder: SharedPath,
+        options: StreamOptions,
+        namespace: str | None = None,
     ):
         self._source = source
         self._layers = layers
         self._options = options
-        self.tables = layer_tables(folder, source.schema, layers)
+        self.tables = layer_tables(folder, source.schema, layers, namespace)
         self.metrics = {
             layer.name: FolderTable(folder / f"{layer.name}_expectations", HISTORY_SCHEMA)
             for layer in layers
@@ -51,10 +58,8 @@ class LayeredStream:
     def catch_up(self) -> None:
         """Take the available data through all layers, upstream ones first, and return."""
         spark, options = self._source.sparkSession, StreamOptions(self._options.checkpoint)
-        finished: list[str | None] = [None]
-        while ready := [layer for layer in self._layers if layer.upstream in finished]:
+        for ready in in_flow_order(self._layers):
             side_by_side(spark, lambda layer: self._start(layer, options).wait(), ready)
-            finished = [layer.name for layer in ready]
 
     def _start(self, layer: Layer, options: StreamOptions) -> RunningStream:
         upstream = table_stream(self.tables[layer.upstream]) if layer.upstream else self._source

@@ -105,7 +105,7 @@ def start_stream(
     refusals: list[DataRefused] = []
 
     def on_notice(_: DataFrame, place: int) -> None:
-        batch_id = source.batch_ids()[place]
+        batch_id = source.batch_at(place)
         handle(Batch(source.read(batch_id), batch_id, str(batch_id)))
 
     def on_rows(rows: DataFrame, batch_id: int) -> None:

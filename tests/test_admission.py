@@ -122,6 +122,8 @@ def test_rows_are_released_once_wherever_the_recheck_crashed(spark, folder, writ
     countries = frame_of(spark, [("NO",), ("NO",)], "country string")
     with crashing(Staging, "publish_as", after=writes_before_crash):
         release_from_quarantine(quarantine, valid, RULES, [countries])
+    reasons = {reason for row in quarantine.read().collect() for reason in row[REASONS]}
+    assert reasons == {"invalid_country", "name_null"}
     rewrite_in_key_ranges(quarantine, [party.KEY])
     release_from_quarantine(quarantine, valid, RULES, [countries])
     assert bag(valid.read()) == bag([freed, freed])

@@ -16,6 +16,7 @@ from changeweir.frames import frame_of
 from changeweir.jobs.client_load import client_table
 from changeweir.party import LAYERS
 from changeweir.plans.sizing import session_settings
+from changeweir.sources.catalog import create_namespace
 from changeweir.sources.datasets import SCHEMAS
 from changeweir.sources.json_messages import MESSAGE_SCHEMA
 from tests.odd_data import HEADER, SOUND_LINES
@@ -49,6 +50,29 @@ def test_csv_commands(run, folder, tmp_path):
     assert bag(folder.spark.table("from_csv").select(party.KEY)) == bag([("k1",)])
 
 
+def test_named_tables_are_loaded_and_maintained(run, spark, folder, tmp_path):
+    for day, (header, line) in {16: (HEADER, ""), 17: (f"{HEADER},channel", ",web")}.items():
+        (tmp_path / f"in/drop_date=2024-03-{day}").mkdir(parents=True)
+        (tmp_path / f"in/drop_date=2024-03-{day}/a.csv").write_text(f"{header}\n{SOUND_LINES[0]}{line}")
+    create_namespace("commands", folder / "out")
+    assert run("evolve-csv --landing @in --tables @out --approved channel --namespace commands") == 0
+    assert run("maintain --tables commands.raw --history @history --file-limit 1") == 0
+    stored = spark.table("commands.raw")
+    assert bag(stored.select(party.KEY, "channel")) == bag([("k1", None), ("k1", "web")])
+    assert rows_at(spark, f"{folder}/history").first().files_removed == 2
+    stored.repartition(2).write.partitionBy(party.KEY).saveAsTable("commands.by_key")
+    assert run("compact-partitions --table commands.by_key --file-limit 1") == 0
+    assert len(spark.table("commands.by_key").inputFiles()) == 1
+
+
+def test_replay(run, spark, folder):
+    feed(spark, feed_row(1, "a"), feed_row(2, "b")).write.parquet(str(folder / "first"))
+    feed(spark, feed_row(3, "c")).write.parquet(str(folder / "second"))
+    assert run("replay --input @first --tables @out") == 0
+    assert run("replay --input @second --tables @out --withdraw 1") == 0
+    assert keys_at(folder / "out" / LAYERS.gold) == ["b", "c"]
+
+
 def test_load_clients(run, spark, folder):
     spark.range(2).toDF("client_id").write.parquet(str(folder / "in/date=2024-03-09"))
     command = "load-clients --landing @in --table @clients --run-id first --environment test"
@@ -63,8 +87,10 @@ def test_validate_then_compact(run, spark, folder, capsys):
     changes(spark, change(None)).write.parquet(str(folder / "bad"))
     assert run("validate --input @good --tables @out --batch-id 1") == 0
     assert run("validate --input @bad --tables @out --batch-id 2") == REFUSED
-    assert run("compact --table @out/validated") == 0
+    assert run("compact --table @out/validated --cluster-by party_key") == 0
     assert run("superseded --table @out/validated") == 0
+    assert run("superseded --table @out/validated --grace-hours 0 --checkpoints @unstarted") == 0
+    assert run("superseded --table @out/validated --grace-hours 0") == 0
     assert capsys.readouterr().out == f"{folder}/out/validated/load=1\n"
     assert keys_at(folder / "out/validated") == ["a", "b"]
 

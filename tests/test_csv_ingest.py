@@ -11,8 +11,9 @@ from changeweir import party
 from changeweir.errors import ChecksFailed, EmptyInput, MalformedInput
 from changeweir.frames import frame_of
 from changeweir.jobs import csv_ingest
+from changeweir.jobs.schema_evolution import EvolvingLoad
 from changeweir.party import CSV_SCHEMA
-from changeweir.sources.csv_records import read_files
+from changeweir.sources.csv_records import parse_lines, read_files
 from changeweir.sources.datasets import SCHEMAS
 from changeweir.sources.day_folders import DayFolders
 from changeweir.sources.replay import restore_csv_drops
@@ -150,3 +151,43 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_record(spark, folder
     records = read_files(spark, [restored.folder(MONDAY)], CSV_SCHEMA)
     assert len(records.inputFiles()) == 3
     assert bag(records.select(party.KEY)) == bag(zip(keys))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_is_text_whatever_ends_the_lines(spark, landing, raw, ending):
+    lines = [record("a").replace("Ada", '"x\ry"'), "", "b,,,,,,", 'c,,,,,,"2024-03-18 20:00:00"', ""]
+    drop(landing, MONDAY, *lines, ending=ending)
+    csv_ingest.require_drop_ready(landing, MONDAY, CSV_SCHEMA)
+    csv_ingest.load_drop(landing, MONDAY, CSV_SCHEMA, raw)
+    assert bag(raw.read().select("name")) == bag([("x\ry",), (None,), (None,)])
+    parsed = parse_lines(numbered(spark, lines), CSV_SCHEMA).where("problem IS NULL")
+    assert bag(parsed.select(*raw.schema.names)) == bag(raw.read())
+
+
+def test_the_number_of_files_is_kept_at_any_volume_unless_it_is_left_open(landing, raw, monkeypatch):
+    monkeypatch.setattr(csv_ingest, "TEXT_BYTES_PER_FILE", 1000)
+    for day, files, expected in [(MONDAY, 2, 2), (TUESDAY, None, 7)]:
+        drop(landing, day, *100 * [record("a")])
+        csv_ingest.load_drop(landing, day, CSV_SCHEMA, raw, files)
+        assert len(raw.read_loads([day]).inputFiles()) == expected
+
+
+def test_the_raw_table_gains_approved_columns_and_refuses_other_files(spark, folder, landing):
+    drop(landing, MONDAY, record("a"))
+    drop(landing, TUESDAY, record("b"), f"{record('c')},web")
+    for name, extras in {"wide 1": ",channel", "twice": ",channel,channel", "new": ",age"}.items():
+        lines = f"{HEADER}{extras}\n{record(name)}{extras}"
+        Path(str(landing.folder(TUESDAY)), f"{name}.csv").write_text(lines)
+    load = EvolvingLoad(folder / "tables", CSV_SCHEMA, ["channel", "unused"])
+    load.load(landing, MONDAY)
+    first_files = load.raw().read().inputFiles()
+    assert "channel" not in load.raw().schema.names
+
+    with crashing(load.bad_lines, "append"):
+        load.load_all(landing)
+    assert [load.load_all(landing), load.load_all(landing)] == [[TUESDAY], []]
+    stored = load.raw().read()
+    assert bag(stored.select(party.KEY, "channel")) == bag([("a", None), ("b", None), ("wide 1", "channel")])
+    assert set(first_files) < set(stored.inputFiles())
+    assert bag(load.schema_changes.read()) == bag([(TUESDAY, "channel")])
+    assert (load.refused_files.read().count(), load.bad_lines.read().count()) == (2, 1)

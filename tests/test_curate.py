@@ -7,10 +7,11 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import functions as F
 
 from changeweir import party
 from changeweir.errors import ChecksFailed, EmptyInput
-from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill
+from changeweir.jobs.backfill import PROGRESS_SCHEMA, backfill, require_size
 from changeweir.jobs.curate import assert_built_from, curate, merge_newest
 from changeweir.operators.merge import upsert_overwriting
 from changeweir.party import CHANGE_SCHEMA, CHANGES
@@ -65,6 +66,32 @@ def test_an_empty_log_or_a_crash_leaves_the_table_as_it_was(spark, target):
     assert bag(spark.table(target)) == bag([change("a")])
 
 
+@pytest.mark.parametrize("crash_in", [None, "publish_version", "finish_replacing"])
+def test_a_partitioned_table_is_rewritten_only_where_rows_move(spark, target, crash_in):
+    rows = [change("a", country=None), change("b", country="U/K"), change("c", country="IN")]
+    changes(spark, rows[0], *rows).write.partitionBy("country").saveAsTable(target)
+    news = [change("a", 5, country="U/K"), change("d", country="CA")]
+
+    def stored():
+        return spark.table(target).select(*changes(spark).columns)
+
+    def files_of_india() -> list:
+        return stored().where("country = 'IN'").select(F.input_file_name()).collect()
+
+    untouched = files_of_india()
+    if crash_in == "publish_version":
+        with crashing(FolderTable, crash_in):
+            curate_rows(spark, target, *news)
+        assert bag(stored()) == bag([rows[0], *rows])
+    elif crash_in:
+        with crashing(CatalogTable, crash_in, after=1):
+            curate_rows(spark, target, *news)
+    for _ in range(2):
+        curate_rows(spark, target, *news)
+        assert bag(stored()) == bag([news[0], *news, *rows[1:]])
+    assert files_of_india() == untouched
+
+
 def test_a_table_in_another_format_is_left_to_its_own_merge(spark, target):
     changes(spark, change("a")).write.format("orc").saveAsTable(target)
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
@@ -106,3 +133,15 @@ def test_a_backfill_resumes_and_takes_up_days_that_have_gained_rows(spark, folde
     log.append(change("c", 7))
     assert run() == [date(2024, 3, 1)]
     assert bag(curated.read()) == bag([change("a", 5), change("b", DAY), change("c", 7)])
+
+
+def test_a_backfill_that_stopped_after_ten_days_goes_on_with_the_eleventh(spark, folder):
+    curated = party.curated_table(folder / "curated")
+    progress = FolderTable(folder / "progress", PROGRESS_SCHEMA)
+    log = changes(spark, *[change(f"k{day % 9}", day * DAY) for day in range(12)])
+    with crashing(curated, "merge", after=10):
+        backfill(log, curated, progress, CHANGES)
+    assert backfill(log, curated, progress, CHANGES) == [date(2024, 3, 11), date(2024, 3, 12)]
+    require_size(curated, 9)
+    with pytest.raises(ChecksFailed):
+        require_size(curated, 12)

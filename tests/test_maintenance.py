@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeweir.jobs.maintenance import FileStats, compact, rewrite_in_key_ranges, write_sized
+from changeweir.errors import MaintenanceFailed
+from changeweir.jobs.maintenance import compact, rewrite_in_key_ranges
+from changeweir.jobs.sized_writes import append_sized, write_sized
 from changeweir.operators.layout import in_equal_files
 from changeweir.plans.sizing import MIB, partitions_for, session_settings
 from changeweir.queries import files
 from changeweir.queries.common import read_deltas
+from changeweir.sources.file_stats import FileStats
 from changeweir.sources.tables import FolderTable
 from tests.brute_force import nulls_lowest
-from tests.support import bag, crashing, plan_of
+from tests.support import bag, crashing, plan_of, settings
 
 # Stands in for the 128 MiB of a real table. A thousand rows of ``noise`` take about this much.
 TARGET = 70_000
@@ -80,9 +83,43 @@ def test_a_failed_compaction_or_rewrite_leaves_the_table_whole(spark, table):
     assert ids(table) == list(range(50))
 
 
-@pytest.mark.parametrize("expected_bytes", [None, 1, 40 * TARGET])
-def test_a_sized_write_corrects_a_wrong_estimate(spark, table, expected_bytes):
-    stats = write_sized(noise(spark, 0, 6000, 30), table, TARGET, expected_bytes=expected_bytes)
+def test_compaction_loses_no_file_whatever_its_name_and_size(spark, tmp_path, folder, table):
+    noise(spark, 0, 3000, 1).write.parquet(str(folder / "theirs"))
+    next((tmp_path / "theirs").glob("*.parquet")).rename(tmp_path / "theirs" / "000000_0")
+    noise(spark, 3000, 3030, 5).write.parquet(str(folder / "theirs"), "append")
+    table.adopt(folder / "theirs")
+    assert compact(table, TARGET).files_removed == 6
+    assert ids(table) == list(range(3030))
+
+
+def test_a_sized_write_normally_writes_once(spark, table, monkeypatch):
+    stage, writes = table.stage, []
+    monkeypatch.setattr(table, "stage", lambda *args: writes.append(stage(*args)))
+    assert write_sized(noise(spark, 0, 6000, 3), table, TARGET).file_count > 3
+    assert len(writes) == 1
+
+
+def test_a_size_that_cannot_be_met_is_refused(spark, table):
+    with pytest.raises(MaintenanceFailed):
+        write_sized(noise(spark, 0, 1, 1), table, target_bytes=300)
+    assert not table.exists()
+
+
+def test_a_sized_append_adds_no_file_for_an_empty_or_repeated_load(spark, table):
+    added = [append_sized(noise(spark, 0, n, 20), table, load) for n, load in [(50, 1), (9, 1), (0, 2)]]
+    assert [stats.file_count for stats in added] == [1, 0, 0]
+    assert FileStats.of(table.files()) == added[0]
+
+
+def test_scattered_loads_are_appended_in_one_file_each(spark, table):
+    table.append_each(noise(spark, 0, 600, 20), F.col("id") % 3)
+    assert FileStats.of(table.files()).file_count == 3
+
+
+@pytest.mark.parametrize("advised_bytes", [TARGET // 10, TARGET * 3 // 5, 40 * TARGET])
+def test_a_sized_write_corrects_a_wrong_estimate(spark, table, advised_bytes):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advised_bytes)}):
+        stats = write_sized(noise(spark, 0, 6000, 30), table, TARGET)
     assert stats == FileStats.of(table.files())
     assert stats.max_file_bytes <= 2 * TARGET
     assert stats.file_count <= 1 + 2 * stats.total_bytes / TARGET

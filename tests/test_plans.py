@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from changeweir import party
+from changeweir.operators.merge import upsert_overwriting
 from changeweir.queries import ready_made
+from changeweir.queries.common import read_curated
 from tests.brute_force import nulls_lowest
-from tests.support import plan_of, settings
+from tests.support import change, changes, plan_of, settings
 
 QUERIES = ready_made()
 
@@ -41,6 +44,30 @@ def test_the_latest_row_is_chosen_within_each_task_before_the_shuffle(spark, sam
     assert "PushedFilters: [IsNotNull(party_key)]" in before_shuffle
 
 
+def test_a_key_filter_reaches_the_scan_of_the_rows_that_are_not_salted(spark, sample_dir):
+    one_party = QUERIES["deltas_against_curated"](spark, sample_dir).where("party_key = 'P1'")
+    scans = [line for line in plan_of(one_party).splitlines() if "FileScan" in line]
+    assert any("EqualTo(party_key,P1)" in scan and "is_deleted" in scan for scan in scans)
+
+
+def test_a_small_delta_is_merged_without_shuffling_the_stored_rows(spark, sample_dir):
+    delta = changes(spark, change("new"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(upsert_overwriting(read_curated(spark, sample_dir), delta, ["party_key"]))
+    stored_rows, _ = plan.split("LeftAnti")
+    assert "LeftOuter" in stored_rows and " Exchange " not in stored_rows
+    assert "SortMergeJoin" not in plan
+
+
+def test_a_waiting_batch_does_not_make_readers_shuffle_the_stored_rows(spark, sample_dir, folder):
+    curated = party.curated_table(folder)
+    curated.merge(read_curated(spark, sample_dir))
+    curated.merge(changes(spark, change("new")))
+    untouched, resolved = plan_of(curated.read()).split("SortAggregate", 1)
+    assert " Exchange " not in untouched.split("FileScan")[0]
+    assert "LeftAnti" in untouched and "LeftSemi" in resolved
+
+
 def test_counting_keys_reads_no_other_column(spark, sample_dir):
     plan = plan_of(QUERIES["duplicate_histogram"](spark, sample_dir))
     assert "ReadSchema: struct<party_key:string>" in plan

@@ -11,7 +11,7 @@ from changeweir.queries import ready_made
 from tests.support import assert_matches_sql, sql_of
 
 QUERIES = ready_made()
-REFUSE_EMPTY_INPUT = ["curate_first_load_job", "curate_merge_job", "curate_bucketed_job"]
+REFUSE_EMPTY_INPUT = [name for name in QUERIES if name.startswith("curate_")]
 
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 from changeweir.frames import side_by_side
 from changeweir.jobs.report_pack import REPORTS, run_report
@@ -28,3 +28,5 @@ def test_the_pack_stores_every_report_whole(spark, odd_dir):
     stored = sql_report_pack_job(spark, odd_dir).collect()
     expected = {report: len(run_sql(odd_dir, sql_of(report))[1]) for report in REPORTS}
     assert {row.report: row.row_count for row in stored} == expected
+    (counts,) = (spark.read.parquet(row.path) for row in stored if row.report == "layer_counts")
+    assert {row.layer for row in counts.collect()} == set(astuple(LAYERS))

@@ -21,7 +21,7 @@ from changeweir.operators.rules import Action, Unique
 from changeweir.party import CHANGE_SCHEMA, FEED_SCHEMA, LAYERS
 from changeweir.sources.batch_feed import BatchFeed
 from changeweir.sources.json_messages import MESSAGE_SCHEMA
-from changeweir.sources.streams import table_stream, ticks, topic_messages
+from changeweir.sources.streams import table_stream, topic_messages
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming import changes as change_streams
 from changeweir.streaming import messages
@@ -110,7 +110,7 @@ def test_batches_keep_their_order_whatever_the_file_times(spark, tmp_path, batch
 
 
 def test_gate_keeps_running_on_an_endless_source(spark, folder):
-    source = ticks(spark, rows_per_second=20)
+    source = spark.readStream.format("rate").option("rowsPerSecond", 20).load().select("value")
     gate = Gate(FolderTable(folder / "validated", source.schema), [Unique("rising", "value")])
     stream = start_gate(source, gate, StreamOptions(folder / "checkpoint", "1 second"), "test")
     try:

@@ -13,7 +13,8 @@ from changeweir import party
 from changeweir.errors import WriteConflict
 from changeweir.frames import control_rows, frame_of, side_by_side
 from changeweir.jobs.maintenance import compact
-from changeweir.sources.paths import Staging
+from changeweir.sources.latest_table import LatestTable, current_rows
+from changeweir.sources.paths import SharedPath, Staging
 from changeweir.sources.scratch import scratch_root, stash
 from changeweir.sources.tables import FolderTable, PartitionedTable
 from tests.support import Crash, bag, change, changes, crash
@@ -139,6 +140,21 @@ def test_a_small_batch_is_merged_without_a_rewrite_and_survives_compaction(spark
     assert bag(curated.storage.read()) == bag(rows)
 
 
+def test_many_small_batches_are_merged_among_themselves_and_every_reader_resolves_them(spark, folder):
+    storage = FolderTable(folder, "id bigint, version bigint")
+    latest = LatestTable(storage, ["id"], ["version"], rewrite_share=100, max_waiting_folders=2)
+    for version, key in enumerate([1, None, 1, None, 2]):
+        latest.merge(frame_of(spark, [(key, version)], storage.schema))
+    assert "version=1" in storage.snapshot().current and len(storage.snapshot().current) == 3
+    assert bag(current_rows(FolderTable.existing(folder))) == bag([(1, 2), (None, 3), (2, 4)])
+
+
+def test_a_store_without_atomic_renames_is_refused(spark):
+    # The bucket is made up for the test, and is never reached.
+    with pytest.raises(OSError, match="does not rename atomically"):
+        FolderTable(SharedPath(spark, "s3a://made-up/table"), "id bigint").append(spark.range(1))
+
+
 def test_lineage_is_cut_in_the_checkpoint_folder_of_the_session(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).as_uri()
     files = stash(spark.range(3), "numbers").inputFiles()
