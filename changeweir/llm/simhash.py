@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from changeweir.llm.batches import owners_of, ranges, runs_within, with_computed
 from changeweir.llm.columns import quoted, text_of
 from changeweir.operators.clusters import connected_components
-from changeweir.operators.lookup import salted_lookup
+from changeweir.operators.lookup import reference_lookup, salted_lookup
 from changeweir.sources.scratch import stash
 
 HASH_SEED = 42
@@ -90,14 +90,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups`` the row with the least id, with all its columns.
 
-    Exactly one row of a group stays, also where ids are null or repeated.
+    Exactly one row of a group stays, also where ids are null or repeated. The texts are shuffled
+    only if the list of duplicates measures too much to be broadcast.
     """
     members = _members(docs, id_col, text_col, shingle_words)
-    leaders = _leaders(members, max_distance, SHARD_ROWS).where("leads").select("leader")
-    rows = docs.select(F.struct("*").alias("row"), _member(id_col, text_col).alias("leader"))
-    # A row and its exact repeats share one key, so the join gets the first of each task only.
-    firsts = rows.groupBy("leader").agg(F.first("row").alias("row"))
-    return firsts.join(leaders, "leader", "left_semi").select("row.*")
+    leaders = _leaders(members, max_distance, SHARD_ROWS).where("leads")
+    crowded = stash(
+        members.groupBy("member")
+        .count()
+        .join(leaders.select(F.col("leader").alias("member"), "leads"), "member", "left")
+        .where(F.isnull("leads") | (F.col("count") > 1)),
+        "duplicates",
+    )
+    rows = docs.select(F.struct("*").alias("row"), _member(id_col, text_col).alias("member"))
+    kept = reference_lookup(rows, crowded.select("member"), ["member"], "left_anti")
+    # A leader that has exact repeats has gone with them, as nothing tells them apart.
+    repeated = crowded.where("leads").select("member")
+    if not repeated.isEmpty():
+        repeats = reference_lookup(rows, repeated, ["member"], "left_semi")
+        kept = kept.unionByName(repeats.groupBy("member").agg(F.first("row").alias("row")))
+    return kept.select("row.*")
 
 
 def _member(id_col: str, text_col: str) -> Column:
@@ -128,7 +140,9 @@ def _leaders(members: DataFrame, max_distance: int, shard_rows: int) -> DataFram
     )
 
 
-def fingerprint_links(nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def fingerprint_links(
+    nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS
+) -> DataFrame:
     """Links ``(a, b)`` between all ``node`` values whose distinct ``fingerprint`` values are close.
 
     A link may be listed more than once.
@@ -180,11 +194,14 @@ def _longs(values) -> Column:
     return F.array(*[F.lit(value).cast("bigint") for value in values])
 
 
-def _links_in_shards(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _links_in_shards(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     for entries in _whole_shards(batches):
         prints, masks = entries["fingerprint"].to_numpy(), entries["mask"].to_numpy()
         for left, right in _close_pairs(prints, masks, _shard_numbers(entries), max_distance):
-            yield pa.record_batch({"a": entries["node"].take(left), "b": entries["node"].take(right)})
+            nodes = entries["node"]
+            yield pa.record_batch({"a": nodes.take(left), "b": nodes.take(right)})
 
 
 def _shard_numbers(entries: pa.RecordBatch) -> np.ndarray:

@@ -25,7 +25,8 @@ def plain_fingerprint(text: str | None) -> int:
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     original = prose("original", 900)
     near_copies = [f"{original} {prose(n, n % 25)}" for n in range(60)]
-    texts = [*ODD_TEXTS, *near_copies, original.upper(), prose("long", 70_000), *map(prose, range(20))]
+    others = [prose("long", 70_000), *map(prose, range(20))]
+    texts = [*ODD_TEXTS, *near_copies, original.upper(), *others]
     prints = list(map(plain_fingerprint, texts))
     leaders = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
@@ -58,7 +59,8 @@ def test_the_index_loses_no_link_in_a_crowd_of_near_copies(spark, max_distance,
 
 def test_exactly_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     a, b, c, d = map(prose, "abcd")
-    docs = with_clashing_columns(documents(spark, [a, a, a, a, b, b, c, d], [5, 2, 2, None, None, None, 7, 7]))
+    ids = [5, 2, 2, None, None, None, 7, 7]
+    docs = with_clashing_columns(documents(spark, [a, a, a, a, b, b, c, d], ids))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id", "text")) == bag([(2, a), (None, b), (7, c), (7, d)])
