@@ -57,7 +57,9 @@ def _templates(hosts: pa.Array, classes: pa.ListArray) -> Iterator[Template]:
         yield built[host]
 
 
-def _class_checks(sequences: pa.Array, tokens: pa.Array, hosts: pa.Array, classes: pa.Array) -> list:
+def _class_checks(
+    sequences: pa.ListArray, tokens: pa.ListArray, hosts: pa.Array, classes: pa.ListArray
+) -> list:
     pages = zip(_templates(hosts, classes), sequences.to_pylist(), tokens.to_pylist())
     fits = (template.fit([distinct[n] for n in sequence]) for template, sequence, distinct in pages)
     return [[[(n, parent, n in fit.broken) for n, parent in fit.parents.items()] for fit in fits]]
@@ -98,7 +100,8 @@ class HtmlExtractor:
 
         Copies of a page count once, and pages without a host not at all.
         """
-        hosted = pages.select(self._host(), text_of(self.html_col).alias("html")).where("host != ''")
+        rows = pages.select(self._host(), text_of(self.html_col).alias("html"))
+        hosted = rows.where(F.col("host") != "")
         read = with_computed(hosted, [F.col("html")], _token_uses, f"sequence array<int>, {_USES}")
         distinct = stash(read.drop("html").distinct(), "page-tokens")
         candidates = stash(self._equivalence_classes(distinct), "token-classes")

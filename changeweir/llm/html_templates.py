@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from changeweir.llm.html_tokens import Block, Element, Page
+from changeweir.llm.html_tokens import HEADINGS, Block, Element, Page
 
 # The parent of a class that lies in no other.
 TOP = 0
@@ -43,7 +43,9 @@ class Template:
             for place, token in enumerate(group["tokens"])
         }
         self._slot_sizes = {
-            token: size for group in classes for token, size in zip(group["tokens"], group["slot_sizes"])
+            token: size
+            for group in classes
+            for token, size in zip(group["tokens"], group["slot_sizes"])
         }
 
     def fit(self, tokens: Sequence[int]) -> Fit:
@@ -104,11 +106,23 @@ class Template:
         # The main text may be in several like parts. Of forms, only one around it is no furniture.
         in_main = _Nearest(lambda element: element.token == main.token)
         form_of = _Nearest(lambda element: element.tag == "form")
-        inside = [b for b in blocks if in_main(b.holder) and form_of(b.holder) in (None, form_of(core))]
-        headlines = [b for b in blocks if b.holder.tag == "h1" and b.place <= inside[-1].place]
-        if headlines and headlines[-1].place < inside[0].place and not _mostly_links(headlines[-1]):
-            inside.insert(0, headlines[-1])
-        return [b for b in inside if not (b.holder.tag in ("li", "div") and _mostly_links(b))]
+        own_forms = (None, form_of(core))
+        inside = [b for b in blocks if in_main(b.holder) and form_of(b.holder) in own_forms]
+        before = [b for b in blocks if b.place < inside[0].place and not _mostly_links(b)]
+        has_headline = any(block.holder.tag == "h1" for block in inside)
+        text = inside if has_headline else [*_opening(before, main), *inside]
+        return [b for b in text if not (b.holder.tag in ("li", "div") and _mostly_links(b))]
+
+
+def _opening(before: list[Block], main: Element) -> list[Block]:
+    """The headline that stands ahead of the main part, and what follows it if they are siblings."""
+    for place in reversed(range(len(before))):
+        holder = before[place].holder
+        if holder.tag in HEADINGS and holder.parent is main.parent and main.parent.parent:
+            return before[place:]
+        if holder.tag == "h1" and not main.in_article:
+            return [before[place]]
+    return []
 
 
 def _mostly_links(block: Block) -> bool:

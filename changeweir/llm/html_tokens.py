@@ -18,7 +18,7 @@ _FLOW = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup legend li ol p pre section summary table td th tr ul".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, as their own end tags may be left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
@@ -45,7 +45,7 @@ _MARKUP = re.compile(
 # Inline elements whose contents are no running text.
 _SILENT = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.I)
-_HIDDEN = re.compile(r"""\shidden(?![^"']*["']\s*$)\b|aria-hidden=["']?true|display:\s*none""", re.I)
+_HIDDEN = re.compile(r"""\shidden(?![^\s=/])|aria-hidden=["']?true|display:\s*none""", re.I)
 _LETTERS = re.compile("[a-z]+")
 
 
@@ -55,7 +55,7 @@ def _token(content: str, context: int) -> int:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``token`` stands for its start tag at its path; ``token ^ 1`` for its end."""
+    """A block element. ``token`` stands for its start tag at its path, ``token ^ 1`` its end."""
 
     tag: str
     token: int
@@ -146,19 +146,21 @@ class _Reader:
             # Without names, only their order tells the parts of a page apart.
             role, parent.bare_divs = str(parent.bare_divs), parent.bare_divs + 1
         marked = name in _FURNITURE_TAGS and not (name == "header" and parent.in_article)
+        # A wrapper may be named after the sidebar beside the main part that it also holds.
+        inherited = parent.furniture and name != "main"
         self._open = Element(
             name,
             _token(f"{name} {role}", parent.token),
             parent,
             named=bool(words),
-            furniture=parent.furniture or marked or hidden or not _FURNITURE_WORDS.isdisjoint(words),
+            furniture=inherited or marked or hidden or bool(_FURNITURE_WORDS & set(words)),
             in_article=parent.in_article or name == "article",
         )
         self._open_tags[name] = self._open_tags.get(name, 0) + 1
         self.page.tokens.append(self._open.token)
 
     def _end(self, name: str) -> None:
-        if name in _HEADINGS and self._open.tag in _HEADINGS:
+        if name in HEADINGS and self._open.tag in HEADINGS:
             self._close()
         elif self._open_tags.get(name):
             while self._close() != name:
@@ -178,7 +180,8 @@ def read_page(html: str) -> Page:
     names = [name and name.lower() for name in parts[3::5]]
     last_ends = {name: n for n, name in enumerate(names) if name in _SILENT and parts[5 * n + 2]}
     reader.text(parts[0])
-    for n, (closing, name, attributes, text) in enumerate(zip(parts[2::5], names, parts[4::5], parts[5::5])):
+    tags = zip(parts[2::5], names, parts[4::5], parts[5::5])
+    for n, (closing, name, attributes, text) in enumerate(tags):
         if not closing and n < last_ends.get(name, 0) and not attributes.endswith("/"):
             reader.silence_until_end_of(name)
         elif name:

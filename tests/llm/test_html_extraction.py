@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from tests.llm.support import by_id, prose, with_clashing_columns
 from tests.support import bag
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = "<p> </p> <div> </div> <article> <form> <h1> <a> <li> < x &".split()
 
 
 def flat(seed: object, words: int) -> str:
@@ -36,10 +39,11 @@ def unmarked_page(n: int, blocks: list[str]) -> str:
 
 def marked_page(n: int, blocks: list[str]) -> str:
     title, *paragraphs = blocks
-    comments = "".join(f"<div class=comment><p>{flat(('c', n, k), 300)}</div>" for k in range(n % 4))
+    comments = n % 4 * f"<div class=comment><p>{flat(('comment', n), 300)}</div>"
     return (
-        f"<!DOCTYPE html><title>{title}</title><script>'</p>'</script><header><h1>Site</h1></header>"
-        f"<nav><a href=/>Home</a></nav><main class=has-sidebar><article id=post-{n}><header><h1>{title}"
+        f"<!DOCTYPE html><title>{title}</title><script>'</p>'</script>"
+        "<header><h1>Site</h1></header><nav><a href=/>Home</a></nav>"
+        f"<main class=has-sidebar><article id=post-{n}><header><h1>{title}"
         f"</h1></header><div class='ad-slot'>{flat(('ad', n), 9)}</div><p>{'<p>'.join(paragraphs)}"
         f"<form><label>Your name</label></form></article>{comments}</main><footer>{n}</footer>"
     )
@@ -55,26 +59,29 @@ def alone(html: str) -> str:
         ("", ""),
         ("just text", "just text"),
         ("<p>a<b>b</b>\n c&nbsp;&amp;lt; &#x65E5;<br>d<p> <p>1 < 2", "ab c &lt; 日 d\n\n1 < 2"),
-        ("<P title='a>b'>one<!-- <p>no --></span></div><svg><text>no</text></svg><p>cut <a hr", "one\n\ncut"),
+        ("<P title='a>b'>one<!-- <p>no --></b></div><svg>no</svg><p>cut <a hr", "one\n\ncut"),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", "one\n\ntwo\n\na\n\nb"),
         ("<div><div>one</div><div>two</div></div><div hidden>secret words</div>", "one\n\ntwo"),
-        ("<form><div id=body><p>all in a form</p><button>Send</button></div></form>", "all in a form"),
+        ("<form><div id=body><p>in a form</p><button>Send</button></div></form>", "in a form"),
+        ("<div id=a><h2>A</h2><p>B</p><div id=b><p>the rest</div></div>", "A\n\nB\n\nthe rest"),
+        ("<div class=sidebar-wrap><main>text</main><div>more than the text</div></div>", "text"),
         ("<nav>menu</nav><script>never closed <p>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(9),
+    ids=count(),
 )
 def test_single_pages(html, text):
     assert alone(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <form> <h1> <a> <li> < x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_is_read(parts):
     assert alone("".join(parts)).count("x") <= parts.count("x")
 
 
 @pytest.mark.parametrize(
-    "tokens, broken", [([1, 8, 9, 8, 9, 2, 3], []), ([1, 8, 2, 9, 3], [20]), ([1, 8, 9, 3, 2], [10])]
+    "tokens, broken",
+    [([1, 8, 9, 8, 9, 2, 3], []), ([1, 8, 2, 9, 3], [20]), ([1, 8, 9, 3, 2], [10])],
 )
 def test_classes_must_keep_their_order_and_nest(tokens, broken):
     classes = {10: [1, 2, 3], 20: [8, 9]}
@@ -100,7 +107,7 @@ def test_odd_pages_have_a_defined_text(spark):
     blocks, long = article(1), ["Long", *[f"Paragraph {n}." for n in range(30_000)]]
     rows = [(None, None, None, ""), (1, "http://a.test/", "", ""), (1, "http://a.test/", "", "")]
     rows += [(2, None, marked_page(0, long), "\n\n".join(long))]
-    rows += [(3, "http://mirror.test/", marked_page(n, blocks), "\n\n".join(blocks)) for n in range(6)]
+    rows += [(3, "http://m.test/", marked_page(n, blocks), "\n\n".join(blocks)) for n in range(6)]
     extracted = HtmlExtractor().extract(frame_of(spark, [row[:3] for row in rows], PAGES))
     assert bag(extracted) == bag((n, url, text, len(text)) for n, url, _, text in rows)
     assert by_id(HtmlExtractor().extract(frame_of(spark, [], PAGES))) == {}
