@@ -30,7 +30,7 @@ class BlockMaxIndex:
         np.maximum.at(self._maxima.reshape(-1), cells, rows.values)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Numbers and scores of the ``k`` best rows that share a term. Ties go to the earlier row."""
+        """Numbers and scores of the ``k`` best rows that share a term; ties go to earlier rows."""
         bounds = weights @ self._maxima[terms] * (1 + 1e-9)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, scores, at_once = np.zeros(0, np.int64), np.zeros(0), 2

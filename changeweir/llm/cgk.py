@@ -47,7 +47,7 @@ def walk_length(item_length: int) -> int:
 class SampledWalk:
     """One repetition: the coins of a CGK embedding of ``length`` symbols, and the bits sampled.
 
-    ``coins[step, symbol]`` says whether the head moves on. A symbol is written as ``codes[symbol]``,
+    ``coins[step, symbol]`` says if the head moves on. A symbol is written as ``codes[symbol]``,
     of which the bits ``sampled[step]`` enter the key.
     """
 
@@ -184,12 +184,13 @@ class WindowIndex:
         needed = lengths - self._gram + 1 - budgets * self._gram
         for run in runs_within(sizes, _CELLS_AT_ONCE):
             owners = items[run][owners_of(sizes[run])]
-            known = self._item_grams[self._gram_slots(symbols, ranges(lows[run], sizes[run]), owners)]
+            slots = self._gram_slots(symbols, ranges(lows[run], sizes[run]), owners)
+            known = self._item_grams[slots]
             enough = run_sums(known, offsets_of(sizes[run])) >= needed[run]
-            yield from zip(*[column[run][enough].tolist() for column in (texts, items, lows, highs)])
+            yield from zip(*[part[run][enough].tolist() for part in (texts, items, lows, highs)])
 
     def search(self, points: np.ndarray, offsets: np.ndarray) -> list[Match]:
-        """For each text and item found in it the closest window, of equally close ones the first."""
+        """For each text and item in it the closest window, and of equally close ones the first."""
         symbols, windows, waiting = _symbols(points), set(), np.zeros((3, 0), np.int64)
         for block in self._candidates(symbols, offsets, self.repetitions):
             waiting = np.hstack([waiting, block])
@@ -231,7 +232,8 @@ def edited(text: str, edits: int, rng: random.Random) -> str:
     """``text`` after random insertions, deletions and substitutions with its own characters."""
     characters = list(text)
     for _ in range(edits):
-        place, (removed, added) = rng.randrange(len(characters)), rng.choice([(0, 1), (1, 0), (1, 1)])
+        place = rng.randrange(len(characters))
+        removed, added = rng.choice([(0, 1), (1, 0), (1, 1)])
         characters[place : place + removed] = rng.choice(text) * added
     return "".join(characters)
 

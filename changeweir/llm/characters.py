@@ -77,7 +77,8 @@ class Words:
         owners = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
         sums = _powers(_BASE, len(symbols) + 1)
         sums[1:] *= symbols.astype(np.uint32) + 1
-        return cls(starts, ends, owners, np.cumsum(sums, out=sums), _powers(_INVERSE_BASE, len(sums)))
+        np.cumsum(sums, out=sums)
+        return cls(starts, ends, owners, sums, _powers(_INVERSE_BASE, len(sums)))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in any batch."""

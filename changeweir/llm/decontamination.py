@@ -30,7 +30,7 @@ class Folding:
         self._table = table
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The folded code points, the offsets of the texts, and each one's place in its own text."""
+        """The folded code points, the offsets of the texts, and each point's place in its text."""
         points, offsets = code_points(texts)
         folded = self._table[points]
         after_space = np.append(True, folded == SPACE)
@@ -129,10 +129,12 @@ class Decontaminator:
             .distinct(),
             "benchmark-items",
         )
-        for walk, characters in sorted(items.groupBy("walk").agg(F.sum(F.length("item"))).collect()):
+        sizes = items.groupBy("walk").agg(F.sum(F.length("item")))
+        for walk, characters in sorted(sizes.collect()):
             blocks = -(-characters // self.block_chars)
             for block in range(blocks):
-                chosen = (F.col("walk") == walk) & (F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+                in_block = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
+                chosen = (F.col("walk") == walk) & in_block
                 ids: dict[str, list] = {}
                 for row in sorted(items.where(chosen).collect(), key=lambda row: row.item):
                     ids.setdefault(row.item, []).append(row.id)

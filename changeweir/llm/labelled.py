@@ -12,7 +12,7 @@ from changeweir.sources.scratch import stash
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, limit: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """``id``, ``text`` and integer ``label`` of the labelled rows with the least hashes of their id.
+    """``id``, ``text`` and integer ``label`` of the labelled rows whose ids hash lowest.
 
     At most ``limit`` ids are drawn, so they can be broadcast and no text is shuffled. Null labels,
     null ids and labels without a document are passed over. Of an id's labels the greatest counts.

@@ -59,10 +59,12 @@ CUES = (
 # The identifiers of a sentence that grants or withholds a licence in unknown words, and of prose.
 UNKNOWN, PROSE = "unknown", "-"
 
-_UNDER = r"(?:under|subject to|governed by|license|license identifier)(?: the terms of)?(?: the| an?)? "
+_GRANTING = r"(?:under|subject to|governed by|license(?: identifier)?)"
+_UNDER = rf"{_GRANTING}(?: the terms of)?(?: the| an?)? "
 _NUMBER = r"(?:version |v ?)?(\d(?:\.\d)?)\b"
 _VERSION = rf"(?: license)?(?: ?{_NUMBER})?"
-_GNU_VERSION = rf"(?: [al]?gpl\b)?(?:(?: as published by the free software foundation(?: either)?)? ?{_NUMBER})?"
+_PUBLISHER = r"(?: as published by the free software foundation(?: either)?)?"
+_GNU_VERSION = rf"(?: [al]?gpl\b)?(?:{_PUBLISHER} ?{_NUMBER})?"
 
 _GNU_FAMILY = {"AGPL": "affero ", "LGPL": "(?:lesser|library) ", "GPL": ""}
 _CC_TERMS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s"}
@@ -77,60 +79,77 @@ _CC_FAMILY = {
 }
 
 
-def _creative_commons(name: str) -> KnownSentence:
+def _gnu(name: str) -> str:
+    titles = f"{_GNU_FAMILY[name]}general public license|{name.lower()}"
+    return rf"(?:^|{_UNDER})(?:gnu )?(?:{titles}){_GNU_VERSION}"
+
+
+def _creative_commons(name: str) -> str:
     terms = "".join(f" (?:{term}|{_CC_TERMS[term]})" for term in name.lower().split("-")[2:])
-    return KnownSentence(name.lower(), rf"(?:cc by|creative commons attribution){terms}\b{_VERSION}")
+    return rf"(?:cc by|creative commons attribution){terms}\b{_VERSION}"
+
+
+# The clauses of licence texts and of their standard headers.
+_CLAUSES = {
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit-condition": "the above copyright notice and this permission notice .{0,40}shall be",
+    "mit-disclaimer": "the software is provided as is without warranty of any kind",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification",
+    "bsd-source": "redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software",
+    "bsd-endorsement": "be used to endorse or promote products derived from this software",
+    "bsd-disclaimer": "as is and any express or implied warranties including but not limited to",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute .{0,40}with or without fee",
+    "isc-disclaimer": "as is and the authors? disclaims? all warranties with regard to this",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including",
+    "apache-compliance": "you may not use this file except in compliance with the license",
+    "apache-copy": "you may obtain a copy of the license at",
+    "apache-disclaimer": "distributed under the license is distributed on an as is basis",
+    "apache-details": "see the license for the specific language governing permissions",
+    "gnu-disclaimer": "in the hope that it will be useful but without any warranty",
+    "gnu-details": r"see the gnu (?:\w+ )?general public license for more details",
+    "gnu-copy": r"you should have received a copy of the gnu (?:\w+ )?general public license",
+}
 
+# The sentences that grant a licence by its name.
+_NOTICES = {
+    "apache": rf"(?:^|{_UNDER})apache(?: software)?(?= license| v?\d){_VERSION}",
+    **{name.lower(): _gnu(name) for name in _GNU_FAMILY},
+    "gfdl": rf"{_UNDER}gnu free documentation license{_VERSION}",
+    "mpl": rf"{_UNDER}(?:mozilla public license|mpl\b){_VERSION}",
+    "epl": rf"{_UNDER}(?:eclipse public license|epl\b){_VERSION}",
+    "mit": (
+        rf"(?:^(?:the )?mit license(?: mit)?(?:$| copyright)|{_UNDER}mit(?: style)? license"
+        r"|license(?:d under| identifier)? mit\b|mit licensed)"
+    ),
+    "bsd-3": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd)",
+    "bsd-2": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "bsd": rf"{_UNDER}bsd(?: style)? license",
+    "isc": rf"(?:{_UNDER}isc license|license(?: identifier)? isc\b)",
+    "unlicense": rf"(?:unencumbered software released into the public domain|{_UNDER}unlicense)",
+    **{name.lower(): _creative_commons(name) for name in _CC_FAMILY},
+    "cc0": rf"(?:{_UNDER}cc0|cc0 1\.0|creative commons zero)\b",
+    "public-domain": "(?:is|are|released|dedicated|placed) (?:in|into|to) the public domain",
+    "reserved": "all rights reserved",
+}
 
 # The first sentence that fits gives the identifier.
 SENTENCES = (
     KnownSentence(UNKNOWN, r"(?:not|never|no longer) (?:be |been )?(?:\w+ed|available) under"),
-    KnownSentence("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    KnownSentence("mit-condition", r"the above copyright notice and this permission notice\b.{0,40} shall be included"),
-    KnownSentence("mit-disclaimer", r"the software is provided as is without warranty of any kind"),
-    KnownSentence("bsd-grant", r"redistribution and use in source and binary forms with or without modification"),
-    KnownSentence("bsd-source", r"redistributions of source code must retain the above copyright notice"),
-    KnownSentence("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    KnownSentence("bsd-advertising", r"all advertising materials mentioning features or use of this software"),
-    KnownSentence("bsd-endorsement", r"be used to endorse or promote products derived from this software"),
-    KnownSentence("bsd-disclaimer", r"as is and any express or implied warranties including but not limited to"),
-    KnownSentence("isc-grant", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
-    KnownSentence("isc-disclaimer", r"as is and the authors? disclaims? all warranties with regard to this software"),
-    KnownSentence("zlib-grant", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
-    KnownSentence("apache-compliance", r"you may not use this file except in compliance with the license"),
-    KnownSentence("apache-copy", r"you may obtain a copy of the license at"),
-    KnownSentence("apache-disclaimer", r"distributed under the license is distributed on an as is basis"),
-    KnownSentence("apache-details", r"see the license for the specific language governing permissions"),
-    KnownSentence("gnu-disclaimer", r"in the hope that it will be useful but without any warranty"),
-    KnownSentence("gnu-details", r"see the gnu (?:\w+ )?general public license for more details"),
-    KnownSentence("gnu-copy", r"you should have received a copy of the gnu (?:\w+ )?general public license"),
-    KnownSentence("apache", rf"{_UNDER}apache(?: software)?(?= license| v?\d){_VERSION}"),
-    KnownSentence("apache", rf"^apache license {_NUMBER}"),
-    *[
-        KnownSentence(name.lower(), rf"(?:^|{_UNDER})(?:gnu )?(?:{kind}general public license|{name.lower()}){_GNU_VERSION}")
-        for name, kind in _GNU_FAMILY.items()
-    ],
-    KnownSentence("gfdl", rf"{_UNDER}gnu free documentation license{_VERSION}"),
-    KnownSentence("mpl", rf"{_UNDER}(?:mozilla public license|mpl\b){_VERSION}"),
-    KnownSentence("epl", rf"{_UNDER}(?:eclipse public license|epl\b){_VERSION}"),
-    KnownSentence("mit", rf"(?:(?:^(?:the )?|{_UNDER})mit(?: style)? license|license(?:d under| identifier)? mit\b|mit licensed)"),
-    KnownSentence("bsd-3", rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd)"),
-    KnownSentence("bsd-2", rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    KnownSentence("bsd", rf"{_UNDER}bsd(?: style)? license"),
-    KnownSentence("isc", rf"(?:{_UNDER}isc license|license(?: identifier)? isc\b)"),
-    KnownSentence("unlicense", rf"(?:free and unencumbered software released into the public domain|{_UNDER}unlicense)"),
-    *map(_creative_commons, _CC_FAMILY),
-    KnownSentence("cc0", rf"(?:{_UNDER}cc0|cc0 1\.0|creative commons zero)\b"),
-    KnownSentence("public-domain", r"(?:is|are|released|dedicated|placed) (?:in|into|to) the public domain"),
-    KnownSentence("reserved", r"all rights reserved"),
-    KnownSentence(UNKNOWN, r"(?:licensed under|under (?:\S+ ){1,6}license\b|spdx license identifier)"),
+    *[KnownSentence(name, pattern) for name, pattern in (_CLAUSES | _NOTICES).items()],
+    KnownSentence(UNKNOWN, r"(?:licensed under|under (?:\S+ ){1,6}license\b|license identifier)"),
 )
 
+_BSD = "bsd-grant bsd-source bsd-binary"
+_APACHE_HEADER = "apache-compliance? apache-copy? apache-disclaimer? apache-details?"
+_GNU_HEADER = "gnu-disclaimer? gnu-details? gnu-copy?"
+
 # At each sentence the first rule that fits is applied, and takes up the sentences that it names.
 RULES = (
-    LicenseRule("BSD-4-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement? bsd-disclaimer?"),
-    LicenseRule("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-endorsement bsd-disclaimer?"),
-    LicenseRule("BSD-2-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-disclaimer?"),
+    LicenseRule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement?"),
+    LicenseRule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement bsd-disclaimer?"),
+    LicenseRule("BSD-2-Clause", "permissive", f"{_BSD} bsd-disclaimer?"),
     LicenseRule("BSD-3-Clause", "permissive", "bsd-3"),
     LicenseRule("BSD-2-Clause", "permissive", "bsd-2"),
     LicenseRule("BSD", "permissive", "bsd"),
@@ -141,8 +160,8 @@ RULES = (
     LicenseRule("ISC", "permissive", "isc-grant isc-disclaimer?"),
     LicenseRule("ISC", "permissive", "isc"),
     LicenseRule("Zlib", "permissive", "zlib-grant"),
-    LicenseRule("Apache", "permissive", "apache apache-compliance? apache-copy? apache-disclaimer? apache-details?"),
-    *[LicenseRule(name, "copyleft", f"{name.lower()} gnu-disclaimer? gnu-details? gnu-copy?") for name in _GNU_FAMILY],
+    LicenseRule("Apache", "permissive", f"apache {_APACHE_HEADER}"),
+    *[LicenseRule(name, "copyleft", f"{name.lower()} {_GNU_HEADER}") for name in _GNU_FAMILY],
     *[LicenseRule(name, "copyleft", name.lower()) for name in ("GFDL", "MPL", "EPL")],
     *[LicenseRule(name, category, name.lower()) for name, category in _CC_FAMILY.items()],
     LicenseRule("CC0-1.0", "public-domain", "cc0"),

@@ -24,7 +24,7 @@ _COMMENT_MARKS = r"(?m)^[ \t]*+(?:/[/*]++|[*#;%]++/?|--++|<!--)[ \t*]*+"
 # A sentence ends after its punctuation, at a blank line, and before a line that opens a notice.
 _SENTENCE_END = (
     r"""(?<!\bv|\bInc|\bLtd)[.!?]["')]?\s|\n[ \t\r]*+\n|:\s++(?=(?:\d\W|\W)?\s*Redistributions)"""
-    r"|\n[ \t]*+(?=Copyright|SPDX|Licen[sc]ed|Licen[sc]e:|Released|Distributed|Permission|This |All )"
+    r"|\n[ \t]*+(?=Copyright|SPDX|Licen[sc]e[d:]|Released|Distributed|Permission|This |All )"
 )
 _NOT_IN_WORDS = r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++"
 
@@ -35,6 +35,10 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(spelled, _NOT_IN_WORDS, " "))
 
 
+def _joined(separator: str, name: Column, addition: Column) -> Column:
+    return F.when(addition == "", name).otherwise(F.concat_ws(separator, name, addition))
+
+
 def _sequence_pattern(rule: LicenseRule) -> str:
     """The rule as a pattern on identifiers, each of which is written as ``<name:captured>``."""
     steps = (re.fullmatch(r"(.+?)(\??)", step).groups() for step in rule.sequence.split())
@@ -43,7 +47,7 @@ def _sequence_pattern(rule: LicenseRule) -> str:
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """The known ``sentences``, the ordered ``rules``, and the ``cues`` of which a sentence needs one."""
+    """The known ``sentences``, the ordered ``rules``, and ``cues``, one of which a sentence has."""
 
     sentences: Sequence[KnownSentence] = catalog.SENTENCES
     rules: Sequence[LicenseRule] = catalog.RULES
@@ -52,13 +56,14 @@ class LicenseScanner:
     def scan(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Each row's id, ``license``, ``category``, all ``licenses`` and their ``sentence_ids``.
 
-        ``licenses`` are the distinct ones of the whole text, in its order. ``license`` is the one in
+        ``licenses`` are the distinct ones of the whole text, in order. ``license`` is the one in
         the most restrictive category, and of several such the first. A grant in unknown words, or
         a negated one, is ``Unknown``. A null, empty or other text without any has null and empty
-        lists. Repeated rows each get their row, other columns are ignored, and no rows give no rows.
+        lists. Repeated rows each get their row, other columns are ignored, and no rows give none.
         """
         text = text_of(text_col)
-        rows = docs.select(quoted(id_col).alias("id"), text.alias("text"), F.lower(text).alias("lower"))
+        rows = docs.select(quoted(id_col).alias("id"), text.alias("text"))
+        rows = rows.withColumn("lower", F.lower("text"))
         cut = F.split(F.regexp_replace("text", _COMMENT_MARKS, ""), _SENTENCE_END)
         sentences = F.filter(cut, lambda sentence: sentence.rlike(r"\p{L}{2}"))
         identifiers = F.transform(F.transform(sentences, F.lower), self._normalised_if_cued)
@@ -88,12 +93,12 @@ class LicenseScanner:
         for known in self.sentences:
             pattern, name = rf"\b{known.pattern}", F.lit(known.name)
             if re.compile(pattern).groups:
-                name = F.concat_ws(":", name, F.nullif(F.regexp_extract(sentence, pattern, 1), F.lit("")))
+                name = _joined(":", name, F.regexp_extract(sentence, pattern, 1))
             identifier = identifier.when(sentence.rlike(pattern), name)
         return identifier.otherwise(catalog.PROSE)
 
     def _statements(self, identifiers: Column) -> Column:
-        """The runs of identifiers that rules take up. Alternatives are tried in the rules' order."""
+        """The runs of identifiers that rules take up. Alternatives are tried in their order."""
         sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
         any_rule = "|".join(map(_sequence_pattern, self.rules))
         return F.regexp_extract_all(sequence, F.lit(f"(?:<{catalog.PREAMBLE}>)?({any_rule})"), 1)
@@ -104,7 +109,7 @@ class LicenseScanner:
             F.when(
                 statement.rlike(f"^{_sequence_pattern(rule)}$"),
                 F.struct(
-                    F.concat_ws("-", F.lit(rule.license), F.nullif(version, F.lit(""))).alias("license"),
+                    _joined("-", F.lit(rule.license), version).alias("license"),
                     F.lit(catalog.CATEGORIES.index(rule.category)).alias("rank"),
                 ),
             )

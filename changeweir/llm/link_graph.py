@@ -38,7 +38,8 @@ def host_reputation(
     degrees = stash(arcs.groupBy(*keys).agg(F.count("*").alias("degree")), "degrees")
     hubs = join_shares(arcs, degrees, keys)
 
-    waves = [stash(seeds.select(*keys).dropna().distinct().withColumn("visits", F.lit(1.0)), "wave")]
+    walkers = seeds.select(*keys).dropna().distinct().withColumn("visits", F.lit(1.0))
+    waves = [stash(walkers, "wave")]
     while not waves[-1].where(F.col("visits") >= tolerance).isEmpty():
         per_link = damping * F.col("visits") / F.col("degree")
         leaving = waves[-1].join(degrees, keys).select(*keys, per_link.alias("visits"))

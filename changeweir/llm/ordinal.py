@@ -58,7 +58,7 @@ class OrdinalModel:
     def fit(
         cls, blocks: Sequence[SparseRows], ratings: np.ndarray, width: int, penalty: float
     ) -> OrdinalModel:
-        """Maximise the likelihood of the ``ratings``, less ``penalty / 2`` times the squared weights.
+        """Maximise the log-likelihood of the ``ratings``, less ``penalty / 2`` per squared weight.
 
         The grades are those that occur. With fewer than two there is nothing to learn.
         """

@@ -92,7 +92,8 @@ class Normaliser:
             if start >= done:
                 characters[start:end] = [self._replacements[rule]] + [""] * (end - start - 1)
                 done = end
-        return pa.array(["".join(characters[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+        rewritten = ["".join(characters[start:end]) for start, end in zip(offsets, offsets[1:])]
+        return pa.array(rewritten, pa.string())
 
 
 @dataclass(frozen=True)

@@ -62,7 +62,7 @@ class MergeGrammar:
             }
         )
         ranks = {piece: -model.scores[n] for piece, n in symbols.items()}
-        histories = [_merge_history(piece, ranks) if piece in ranks else [] for piece in model.pieces]
+        histories = [_merge_history(p, ranks) if p in ranks else [] for p in model.pieces]
         self.reachable = {p: n for p, n in symbols.items() if histories[n][-1][0] == p}
         firsts, lasts, next_ranks = zip(*[step for history in histories for step in history])
         self._first_step = offsets_of([len(history) for history in histories])
@@ -175,7 +175,7 @@ class Encoder:
         solved side by side, one character deeper per step. One state per place is enough: without
         G there is only one, and with G only one can be reached, as a text has a single encoding.
         """
-        passing = np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+        passing = np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends)
         joints = np.flatnonzero(np.cumsum(passing) == 0)
         depth = np.arange(size) - np.repeat(joints[:-1], np.diff(joints))
         arc_depth = depth.astype(np.min_scalar_type(depth.max()))[starts]
@@ -246,7 +246,9 @@ class Decoder:
             decoded = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
             return pa.array([text.translate(stray_bytes) for text in decoded], pa.string())
 
-    def _leading_spaces(self, ids: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _leading_spaces(
+        self, ids: np.ndarray, offsets: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
         """How many spaces at the start of each text stand for the normaliser's prefix."""
         if not self._drops_prefix:
             return np.zeros(len(offsets) - 1, np.int64)

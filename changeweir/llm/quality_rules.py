@@ -64,7 +64,7 @@ class QualityRules:
     source_col: str = "source"
 
     def judge(self, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-        """Each row's id and text statistics, ``base_failed``, ``kept``, ``distance``, ``judged_by``.
+        """Each row's id and statistics, ``base_failed``, ``kept``, ``distance`` and ``judged_by``.
 
         ``distance`` is the Mahalanobis distance from the population that ``judged_by`` names. The
         texts are read once and never shuffled. Other columns of ``docs`` are ignored.
@@ -100,7 +100,7 @@ class QualityRules:
         return ~self._base_failed() & (F.coalesce(distance, F.lit(0.0)) <= cutoff)
 
     def _described(self, docs: DataFrame, identity: Column) -> DataFrame:
-        """``id``, the counts, their transformed ``point``, and the keys of language and ``group``."""
+        """``id``, the counts, their transformed ``point``, and keys for language and ``group``."""
         lang, source = (quoted(name).cast("string") for name in (self.lang_col, self.source_col))
         texts = docs.select(
             identity.alias("id"),
@@ -117,7 +117,7 @@ class QualityRules:
         return stash(self._described(docs, identity), "text-statistics")
 
     def _norms(self, counted: DataFrame) -> DataFrame:
-        """Each ``group`` with its ``norm``: level and estimate of its narrowest fitted population."""
+        """Each ``group`` with its ``norm``: level and estimate of its narrowest population."""
         populations = F.array("group", "language", F.lit("[]"))
         sound = counted.where(~self._base_failed()).select("group", "language", "point")
         distinct = stash(sound.distinct(), "points")

@@ -45,7 +45,7 @@ def chi_square_cdf(value: float, degrees: int) -> float:
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
-    """The value that a chi-square variable of up to 100 degrees stays below with chance ``share``."""
+    """The quantile at ``share`` of a chi-square variable with up to 100 degrees of freedom."""
     low, high = 0.0, 300.0
     while high - low > 1e-9:
         middle = (low + high) / 2
@@ -57,7 +57,8 @@ def squared_distance(point: str, estimate: str, dimensions: int) -> Column:
     """The squared Mahalanobis distance of an array column from a column of estimates."""
     rows = (
         " + ".join(
-            f"{estimate}.whitening[{row * dimensions + n}] * ({point}[{n}] - {estimate}.centre[{n}])"
+            f"{estimate}.whitening[{row * dimensions + n}] * "
+            f"({point}[{n}] - {estimate}.centre[{n}])"
             for n in range(row + 1)
         )
         for row in range(dimensions)

@@ -56,8 +56,8 @@ class _JsonTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
-        self.vocabulary = sorted({token.removesuffix(suffix) for token in self._tokenizer.get_vocab()})
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.vocabulary = sorted({t.removesuffix(suffix) for t in self._tokenizer.get_vocab()})
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _normalised(self, text: str) -> str:
         normaliser = self._tokenizer.normalizer
@@ -79,7 +79,7 @@ class _JsonTokenizer:
         return {
             row: len(self._tokenizer.encode(text, add_special_tokens=False))
             for row, text in enumerate(texts.to_pylist())
-            if any(token in form for form in (text, self._normalised(text)) for token in self._added)
+            if any(t in form for form in (text, self._normalised(text)) for t in self._added)
         }
 
 

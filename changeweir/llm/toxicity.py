@@ -126,7 +126,7 @@ class NeighbourVote:
         return SparseRows(offsets_of(sizes), *map(np.concatenate, zip(*found)))
 
     def _votes(self, near: SparseRows, density: np.ndarray) -> np.ndarray:
-        """What the curve weighs. A cosine ignores how rare the terms are in the text; this doesn't."""
+        """What the curve weighs. Unlike a cosine, it heeds how rare the terms are in the text."""
         toxic, other = near.times(self._toxic), near.times(~self._toxic)
         return np.stack([np.ones(len(near)), toxic, other, toxic * density], axis=1)
 
@@ -205,7 +205,8 @@ class ToxicityScorer:
         vote = NeighbourVote(examples.toArrow(), _idf(counted, len(terms)), self.neighbours)
         example = f"example_id {dict(counted.dtypes)['id']}, cosine double, toxic boolean"
         inputs = [F.col(name) for name in ("terms", "counts", "n_words")]
-        scored = with_computed(counted, inputs, vote, f"score double, evidence array<struct<{example}>>")
+        schema = f"score double, evidence array<struct<{example}>>"
+        scored = with_computed(counted, inputs, vote, schema)
         return scored.select(F.col("id").alias(id_col), "score", "evidence")
 
     def _vocabulary(self, described: DataFrame, weights: DataFrame) -> list[int]:

@@ -30,7 +30,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     return _ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
@@ -102,7 +102,7 @@ class UrlFilter:
         are ignored, and no rows give no rows.
         """
         links = host_links(pages, self.url_col, self.html_col)
-        reputation = stash(host_reputation(links, seeds, self.damping, self.tolerance), "reputation")
+        reputation = stash(host_reputation(links, seeds, self.damping, self.tolerance), "hosts")
         url = quoted(self.url_col)
         places = pages.select(
             quoted(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")
@@ -114,11 +114,12 @@ class UrlFilter:
             .fillna(0.0, ["trust", "distrust"])
             .withColumn("rule", self._rule_for(F.col("host"), F.col("path")))
             .withColumn("verdict", F.coalesce(self._verdict_of(F.col("rule")), by_reputation))
-            .select(F.col("id").alias(id_col), "host", "path", "rule", "verdict", "trust", "distrust")
+            .select("id", "host", "path", "rule", "verdict", "trust", "distrust")
+            .withColumnRenamed("id", id_col)
         )
 
     def _rule_for(self, host: Column, path: Column) -> Column:
-        longest_first = sorted(self.rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
+        longest_first = sorted(self.rules, key=lambda rule: -len(str(rule)))
         return first_label({str(rule): rule.fits(host, path) for rule in longest_first})
 
     def _verdict_of(self, rule: Column) -> Column:

@@ -3,5 +3,7 @@
 from hypothesis import HealthCheck, settings
 
 # A Spark session shares the machine, so the time that one example takes says nothing.
-settings.register_profile("beside-spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.register_profile(
+    "beside-spark", deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
 settings.load_profile("beside-spark")

@@ -7,6 +7,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
@@ -35,8 +36,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_a_computed_column_is_evaluated_once_and_keeps_its_rows_across_slabs(spark):
-    rows = spark.range(50).select("id", F.repeat(F.lit("x"), "id").alias("text"), F.lit(0).alias("N"))
-    sized = with_computed(rows, [F.col("text")], lambda t: [list(map(len, t.to_pylist()))], "n int", 60)
+    rows = spark.range(50).selectExpr("id", "repeat('x', id) AS text", "0 AS N")
+    sized = with_computed(rows, [F.col("text")], lambda texts: [pc.utf8_length(texts)], "n int", 60)
     odd = sized.where("n % 2 = 1").select("id", "n")
     assert sized.columns == ["id", "text", "n"]
     assert bag(odd) == bag((n, n) for n in range(1, 50, 2))

@@ -33,7 +33,8 @@ def least_distance(pattern: str, text: str, whole: bool = False) -> int:
 @given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=25))
 def test_verification_gives_the_exact_distance_and_place(pattern, text):
     distance, start, end = closest_substring(pattern, text)
-    assert distance == least_distance(pattern, text) == least_distance(pattern, text[start:end], True)
+    assert distance == least_distance(pattern, text)
+    assert distance == least_distance(pattern, text[start:end], whole=True)
 
 
 def test_keys_are_equal_exactly_if_the_sampled_bits_of_the_embeddings_are():
@@ -64,7 +65,8 @@ def test_recall_at_the_greatest_distance_reaches_the_target(share, words):
 
 
 def test_items_are_found_anywhere_in_any_format_and_near_misses_are_not(spark):
-    item, short, dense = prose("item", 40), "what is the capital of peru", "日本語の長い問題文がここに隙間なく書かれています"
+    item, short = prose("item", 40), "what is the capital of peru"
+    dense = "日本語の長い問題文がここに隙間なく書かれています"
     benchmark = [(1, item), (1, item), (2, item), (3, short), (4, dense), (5, None), (6, "the")]
     leaks = {
         item: [1, 2],
@@ -88,7 +90,8 @@ def test_items_are_found_anywhere_in_any_format_and_near_misses_are_not(spark):
 
 def test_empty_tables_and_repeated_rows(spark):
     item = prose("item", 30)
-    docs, benchmark = documents(spark, [item, item], [None, None]), frame_of(spark, [(None, item)], BENCHMARK)
-    assert [row.contaminated for row in Decontaminator().scan(docs, benchmark).collect()] == [True, True]
+    docs = documents(spark, [item, item], [None, None])
+    benchmark = frame_of(spark, [(None, item)], BENCHMARK)
+    assert bag(Decontaminator().scan(docs, benchmark).drop("matches")) == bag(2 * [(None, True)])
     assert bag(Decontaminator().scan(docs, benchmark.limit(0))) == bag(2 * [(None, False, [])])
     assert Decontaminator().scan(docs.limit(0), benchmark).collect() == []

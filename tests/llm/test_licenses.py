@@ -27,7 +27,8 @@ GNU = """# This program is free software: you can redistribute it and/or modify
 # version {} of the License, or (at your option) any later version.
 #
 # See the GNU General Public License for more details."""
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software,
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software,
 subject to the following conditions:\r\n\r
 The above copyright notice and this permission notice shall be included in all copies."""
 
@@ -44,7 +45,7 @@ NOTICES = {
     'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
     "It is subject to the terms of the Mozilla Public License, v. 2.0. If not, ask.": ["MPL-2.0"],
-    "Under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence.": ["CC-BY-NC-SA-3.0"],
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence.": ["CC-BY-NC-SA-3.0"],
     "Photo: CC-BY 4.0": ["CC-BY-4.0"],
     "Copyright 2020. All rights\nreserved.": ["All-Rights-Reserved"],
     "This is not licensed under the MIT License.": ["Unknown"],
@@ -64,7 +65,7 @@ def test_licences_are_told_apart_by_their_sentences_and_their_order(spark):
 
 
 def test_the_first_of_the_most_restrictive_licences_is_the_documents(spark):
-    text = "Released under the MIT License. Parts are under GPLv2. Others under the MPL 2.0. MIT licensed."
+    text = "Under the MIT License. Parts are under GPLv2. Others under the MPL 2.0. MIT licensed."
     scanned = LicenseScanner().scan(documents(spark, [text, text, None], [1, 1, None]))
     mixed = (1, "GPL-2.0", "copyleft", ["MIT", "GPL-2.0", "MPL-2.0"])
     assert bag(scanned.drop("sentence_ids")) == bag([mixed, mixed, (None, None, None, [])])

@@ -75,9 +75,12 @@ def test_any_text_is_encoded_as_by_the_library(encode, library, texts):
 @pytest.mark.parametrize("rules", ["identity", "nmt_nfkc_cf"])
 def test_other_models_and_normalisers(tmp_path, algorithm, rules):
     random = Random(algorithm)
-    pieces = {*"abf▁", *["".join(random.choices("abf▁", k=random.randint(2, 4))) for _ in range(60)]}
+    pieces = {*"abf▁", *["".join(random.choices("abf▁", k=2 + n % 3)) for n in range(60)]}
     normaliser = SentencePieceNormalizer(
-        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+        rule_name=rules,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
     )
     scores = {piece: -random.randrange(1, 1 << 14) / 1024 for piece in sorted(pieces)}
     path = write_model(tmp_path / "m", algorithm, scores, normaliser.serialized_model_proto())
@@ -109,7 +112,7 @@ def test_odd_ids_have_a_defined_text(spark, library, model_path):
 
 @pytest.mark.parametrize("name", [PIECE_MODEL, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_those_of_the_tokenizer(spark, library, name):
-    texts = [*ODD_TEXTS, *jumbles(FRAGMENTS, 500), prose(1), prose(1), prose("long", 50_000), "of the"]
+    texts = [*ODD_TEXTS, *jumbles(FRAGMENTS, 500), prose(1), prose(1), prose(2, 50_000), "of the"]
     docs = with_clashing_columns(documents(spark, texts))
     rows = by_id(with_token_counts(docs, tokenizer_path(name)))
     if name == PIECE_MODEL:

@@ -49,7 +49,7 @@ def test_held_out_texts_get_their_grade_and_odd_ones_a_defined_one(spark):
     assert bag(classifier.keep(docs, 4)) == bag(r for r in docs.collect() if rows[r.doc_id].kept)
 
 
-@pytest.mark.parametrize("ratings, outcome", [([], (None, 1.0, True)), ([(0, 2)], (2.0, 0.0, False))])
+@pytest.mark.parametrize("ratings, outcome", [([], (None, 1, True)), ([(0, 2)], (2, 0, False))])
 def test_too_few_grades_to_learn_from(spark, ratings, outcome):
     docs = documents(spark, ["a", "a"], [0, 0])
     classifier = QualityClassifier.fit(docs, frame_of(spark, ratings, RATINGS))
@@ -61,6 +61,7 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     docs = documents(spark, list(map(str, range(100))))
     ratings = frame_of(spark, [(n, n % 3) for n in range(1000)], RATINGS)
     one, other = (
-        bag(labelled_sample(docs, ratings.repartition(n), "grade", 10, "doc_id", "text")) for n in (1, 7)
+        bag(labelled_sample(docs, ratings.repartition(n), "grade", 10, "doc_id", "text"))
+        for n in (1, 7)
     )
     assert one == other and one.total() == 10

@@ -58,7 +58,8 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_is_a_fixed_point_on_all_ro
     subset = points[np.argsort(distances)[:15_000]]
     consistency = 0.75 / chi_square_cdf(chi_square_quantile(0.75, 2), 4)
     assert centre == pytest.approx(subset.mean(axis=0), abs=2e-3)
-    assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(consistency * np.cov(subset.T), rel=5e-3)
+    expected = consistency * np.cov(subset.T)
+    assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(expected, rel=5e-3)
 
 
 def test_each_source_is_judged_by_its_own_norm_and_copies_do_not_set_it(spark):
@@ -69,7 +70,7 @@ def test_each_source_is_judged_by_its_own_norm_and_copies_do_not_set_it(spark):
         "code": [(with_symbols(prose(n, 60 + n)), "xx", None) for n in range(120)],
         "rare prose": [(prose("rare"), "en", "rare"), (prose("long", 50_000), "en", "rare")],
         "rare junk": [(prose("rare").upper(), "en", "rare"), (prose("rare").upper(), None, None)],
-        "short": [(text, "en", "news") for text in [*ODD_TEXTS, prose(0, 49), 9 * (prose(0) + " ")]],
+        "short": [(t, "en", "news") for t in [*ODD_TEXTS, prose(0, 49), 9 * (prose(0) + " ")]],
     }
     kinds = [kind for kind, rows in groups.items() for _ in rows]
     rows = [(n, *row) for n, row in enumerate(sum(groups.values(), []))]

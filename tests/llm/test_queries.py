@@ -27,9 +27,11 @@ def tables(spark, sample_dir) -> dict[str, dict]:
 
 def test_quality_rules_count_as_the_sql_does_and_agree_with_the_labels(spark, sample_dir, tables):
     judged = queries.quality_rules(spark, sample_dir)
-    assert_matches_sql(judged.select(judged.columns[:7]), sample_dir, queries.BASE_QUALITY_COUNTS_SQL)
+    counts = judged.drop("kept", "distance", "judged_by")
+    assert_matches_sql(counts, sample_dir, queries.BASE_QUALITY_COUNTS_SQL)
     rows = by_id(judged.where("not base_failed"))
-    assert np.mean([rows[n].kept == r.quality for n, r in tables["labels"].items() if n in rows]) > 0.98
+    agreed = [rows[n].kept == label.quality for n, label in tables["labels"].items() if n in rows]
+    assert np.mean(agreed) > 0.98
 
 
 def test_url_rules_decide_as_the_sql_does(spark, sample_dir):
@@ -58,7 +60,8 @@ def test_every_page_gives_its_article(spark, sample_dir, tables):
 
 def test_toxicity_holds_on_the_held_out_labels(spark, sample_dir, tables):
     scored = by_id(queries.toxicity(spark, sample_dir).where("held_out"))
-    outcomes = bag((r.toxic, scored[n].predicted) for n, r in tables["labels"].items() if n in scored)
+    labels = tables["labels"]
+    outcomes = bag((labels[n].toxic, scored[n].predicted) for n in labels.keys() & scored.keys())
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
@@ -66,12 +69,13 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_dir, tables):
     scanned = by_id(queries.benchmark_decontamination(spark, sample_dir))
     exact = {(n, m.item_id) for n, row in scanned.items() for m in row.matches if not m.distance}
     items, docs = tables["benchmark"].values(), tables["documents"].values()
-    assert exact == {(d.doc_id, i.item_id) for d in docs for i in items if i.text in d.text} != set()
+    assert exact == {(d.doc_id, i.item_id) for d in docs for i in items if i.text in d.text}
+    assert exact
 
 
 def test_every_licence_line_is_recognised(spark, sample_dir, tables):
     scanned = by_id(queries.license_scan(spark, sample_dir).where("category != 'unknown'"))
-    stating = {n for n, doc in tables["documents"].items() if re.search("icense|rights res", doc.text)}
+    stating = {n for n, d in tables["documents"].items() if re.search("icense|rights res", d.text)}
     assert scanned.keys() == stating != set()
 
 

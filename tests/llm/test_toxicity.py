@@ -25,7 +25,8 @@ def insulting(seed: int) -> str:
 
 
 def sparse(matrix: np.ndarray) -> SparseRows:
-    return SparseRows(offsets_of((matrix > 0).sum(axis=1)), np.nonzero(matrix)[1], matrix[matrix > 0])
+    sizes = np.count_nonzero(matrix, axis=1)
+    return SparseRows(offsets_of(sizes), np.nonzero(matrix)[1], matrix[matrix > 0])
 
 
 @pytest.mark.parametrize("k", [1, 7, 600])
@@ -58,10 +59,10 @@ def test_held_out_insults_are_found_with_their_evidence(spark):
     labels = frame_of(spark, [*labels, (0, 0), (None, 1), (301, None)], LABELS)
     rows = by_id(ToxicityScorer().score(with_clashing_columns(documents(spark, texts)), labels))
 
-    assert all((rows[n].score > 0.9) if n % 5 == 0 else (rows[n].score < 0.1) for n in range(300, 400))
+    assert all(abs(rows[n].score - (n % 5 == 0)) < 0.1 for n in range(300, 400))
     assert len(rows[305].evidence) == 15 and rows[305].evidence[0].cosine == pytest.approx(1)
     assert all(near.toxic and not 300 <= near.example_id < 400 for near in rows[305].evidence)
-    assert {(rows[n].score, len(rows[n].evidence)) for n in range(460, len(texts) - 1)} == {(rows[301].score, 0)}
+    assert all(rows[n][1:] == (rows[301].score, []) for n in range(460, len(texts) - 1))
     assert rows[len(texts) - 1].score > 0.5
 
 

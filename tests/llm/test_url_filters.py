@@ -47,7 +47,8 @@ def test_only_endorsed_links_to_hosts_are_edges(spark):
 
 def test_reputation_solves_the_pagerank_equations(spark):
     random, hosts = Random(0), 30
-    edges = [(random.choice([0, n]), random.choice([1, random.randrange(hosts)])) for n in 3 * [*range(hosts)]]
+    sources = [random.choice([0, n % hosts]) for n in range(3 * hosts)]
+    edges = [(source, random.choice([1, random.randrange(hosts)])) for source in sources]
     links = np.zeros((hosts, hosts))
     for source, target in edges:
         links[source, target] = source != target
