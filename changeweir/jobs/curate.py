@@ -74,7 +74,8 @@ def _merge_into_partitions(target: CatalogTable, latest: DataFrame, keys: tuple[
         raise ValueError(f"{target.name} has both partitions and buckets, which is not supported")
     target.finish_replacing()
     stored, values = target.read(), target.partition_values().alias("values")
-    matched = reference_lookup(stored.select(*keys, values), latest.select(*keys), keys, "left_semi")
+    placed = stored.select(*keys, values)
+    matched = reference_lookup(placed, latest.select(*keys), keys, "left_semi")
     incoming = latest.select(*[F.col(c.name).cast(c.dataType) for c in stored.schema])
     arrivals = dict(partition_rows(incoming.groupBy(values).count()))
     touched = {*arrivals, *(row[0] for row in partition_rows(matched.select("values").distinct()))}
@@ -84,7 +85,7 @@ def _merge_into_partitions(target: CatalogTable, latest: DataFrame, keys: tuple[
     sizes = partition_stats(target, rows)
     bytes_per_row = FileStats.of(files_of(latest)).total_bytes / sum(arrivals.values())
     expected = {part: round(arrivals.get(part, 0) * bytes_per_row) for part in touched}
-    files = {part: partitions_for(size + sizes[part].total_bytes) for part, size in expected.items()}
+    files = {part: partitions_for(expected[part] + sizes[part].total_bytes) for part in touched}
     target.replace_partitions(upsert_overwriting(rows, incoming, keys), files)
 
 

@@ -55,12 +55,17 @@ class ReplayableLayers:
     """
 
     def __init__(
-        self, folder: SharedPath, schema: StructType | str, layers: Sequence[Layer], names: LayerNames
+        self,
+        folder: SharedPath,
+        schema: StructType | str,
+        layers: Sequence[Layer],
+        names: LayerNames,
     ):
         self._layers, self._names = layers, names
         views = derive_layers(frame_of(folder.spark, [], schema), layers)
         self.tables = {
-            name: PartitionedTable(folder / name, view.schema, BATCH_ID) for name, view in views.items()
+            name: PartitionedTable(folder / name, view.schema, BATCH_ID)
+            for name, view in views.items()
         }
 
     def load(self, rows: DataFrame, withdrawn: Iterable[int] = ()) -> LayerCounts:
@@ -80,7 +85,8 @@ class ReplayableLayers:
 
         for ready in in_flow_order(self._layers):
             side_by_side(rows.sparkSession, load, ready)
-        counts = LayerCounts.stored({n: table.read() for n, table in self.tables.items()}, self._names)
+        stored = {name: table.read() for name, table in self.tables.items()}
+        counts = LayerCounts.stored(stored, self._names)
         if breaches := counts.breaches():
             raise ChecksFailed(f"The layers are out of balance: {counts}", breaches)
         return counts

@@ -60,18 +60,23 @@ def compact(
     started = time.monotonic()
     snapshot = table.snapshot()
     folders = folder_stats(table, snapshot)
-    chosen = [n for n, stats in folders.items() if cluster_by or _has_small_files(stats, target_bytes)]
-    before, small = FileStats.together(folders.values()), FileStats.together(map(folders.get, chosen))
+    chosen = [n for n in folders if cluster_by or _has_small_files(folders[n], target_bytes)]
+    before = FileStats.together(folders.values())
+    small = FileStats.together(folders[name] for name in chosen)
     wanted = partitions_for(small.total_bytes, target_bytes)
     removed = added = FileStats()
     if before.file_count > only_above_files and (cluster_by or wanted < small.file_count):
         basis = snapshot.only(chosen)
         table = table.with_stored_columns(basis)
         rows = table.read(basis)
-        merged = in_key_ranges(rows, cluster_by, wanted) if cluster_by else in_equal_files(rows, wanted)
+        if cluster_by:
+            merged = in_key_ranges(rows, cluster_by, wanted)
+        else:
+            merged = in_equal_files(rows, wanted)
         # A folder that had one row per key still has, if it is rewritten alone.
         is_resolved = chosen == [basis.properties.get(RESOLVED)]
-        table.replace(merged, basis, properties={RESOLVED: basis.next_version} if is_resolved else {})
+        properties = {RESOLVED: basis.next_version} if is_resolved else {}
+        table.replace(merged, basis, properties=properties)
         added = FileStats.of(data_files(table.spark, [table.path / basis.next_version]))
         removed, folders = small, {name: folders[name] for name in folders.keys() - chosen}
     report = CompactionReport(

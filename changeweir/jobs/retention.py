@@ -53,7 +53,8 @@ def expired_folders(
     ``in_use`` are folders to spare in any case, such as the location of a catalog table.
     """
     cutoff, spared = time.time() - grace.total_seconds(), {path.qualified() for path in in_use}
-    old = [table.path / name for name, at in sorted(table.snapshot().replaced.items()) if at <= cutoff]
+    replaced = table.snapshot().replaced
+    old = [table.path / name for name in sorted(replaced) if replaced[name] <= cutoff]
     if isinstance(table, NamedTable):
         table.update_catalog()
     loads = data_files(table.spark, [path for path in old if path.name.startswith(LOAD)])
@@ -90,7 +91,8 @@ def _files_read(checkpoint: SharedPath) -> DataFrame:
     committed = [int(name) for name in (checkpoint / "commits").names() if name.isdigit()]
     if not committed:
         return frame_of(checkpoint.spark, [], "file string")
-    entries = checkpoint.spark.read.json(str(checkpoint / "sources/0"), "path string, batchId bigint")
+    reader = checkpoint.spark.read.schema("path string, batchId bigint")
+    entries = reader.json(str(checkpoint / "sources/0")).where(F.col("batchId") <= max(committed))
     # The log has URIs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return entries.where(F.col("batchId") <= max(committed)).select(_folder_and_file(path).alias("file"))
+    return entries.select(_folder_and_file(path).alias("file"))

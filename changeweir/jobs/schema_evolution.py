@@ -42,7 +42,7 @@ class EvolvingLoad:
         self._schema, self._approved = as_struct(schema), set(approved)
         day, file = f"{DROP_DATE} date", "file_path string"
         self.schema_changes = FolderTable(folder / "schema_changes", f"{day}, column_name string")
-        self.refused_files = FolderTable(folder / "refused_files", f"{day}, {file}, first_line string")
+        self.refused_files = FolderTable(folder / "refused_files", f"{day}, {file}, header string")
         self.bad_lines = FolderTable(
             folder / "bad_lines", f"{day}, {file}, line_text string, problem string"
         )

@@ -22,7 +22,10 @@ _MAX_CORRECTIONS = 4
 
 
 def write_sized(
-    df: DataFrame, table: FolderTable, target_bytes: int = TARGET_BYTES, max_files: int | None = None
+    df: DataFrame,
+    table: FolderTable,
+    target_bytes: int = TARGET_BYTES,
+    max_files: int | None = None,
 ) -> FileStats:
     """Replace the table by ``df`` in files that ``suit`` the target, but in ``max_files`` at most.
 

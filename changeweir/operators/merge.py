@@ -35,7 +35,8 @@ def upsert_overwriting(
     source = source.select(*as_stored).where(all_present(*keys))
     incoming = source.select(*keys, F.struct(*values).alias("_incoming"))
     if max_broadcast_bytes and fits_broadcast(source, max_broadcast_bytes):
-        known = target.select(*keys).join(F.broadcast(source.select(*keys)), list(keys), "left_semi")
+        source_keys = F.broadcast(source.select(*keys))
+        known = target.select(*keys).join(source_keys, list(keys), "left_semi")
         inserted = incoming.join(F.broadcast(known.distinct()), list(keys), "left_anti")
         pairs = union_all([target.join(F.broadcast(incoming), list(keys), "left"), inserted])
     elif (shares := join_shares(target, incoming, keys)) is None:

@@ -99,7 +99,9 @@ def shares_per_key(rows: DataFrame, keys: StructType, tasks: int | None = None)
     return shares_by_count(records_per_key(sample, keys.names), keys, sampled, tasks)
 
 
-def shares_by_count(counts: DataFrame, keys: StructType, all_rows: int, tasks: int) -> Column | None:
+def shares_by_count(
+    counts: DataFrame, keys: StructType, all_rows: int, tasks: int
+) -> Column | None:
     """``shares_per_key`` for a caller that has each key's ``record_count`` out of ``all_rows``.
 
     At most four keys per task can be hot. They are known by a 64-bit hash, however long they are.

@@ -39,7 +39,7 @@ def working_table(spark: SparkSession, data_dir: str, name: str) -> FolderTable:
 
 
 def scratch_namespace(folder: SharedPath, name: str | None = None) -> str:
-    """The namespace for a query's named tables: ``name``, or a new one that belongs to ``folder``."""
+    """The namespace for a query's named tables: ``name``, or else a new one for ``folder``."""
     return create_namespace(name or folder.name.replace("-", "_"), folder)
 
 

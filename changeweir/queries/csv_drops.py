@@ -146,7 +146,8 @@ def csv_schema_evolution_job(
     spark: SparkSession, data_dir: str, approved: tuple[str, ...] = ("channel",)
 ) -> DataFrame:
     """Load the drops into a raw table that gains the ``approved`` columns when files bring them."""
-    folder, lines = scratch_folder(spark, "evolving"), read_dataset(spark, data_dir, "delta_csv_lines")
+    folder = scratch_folder(spark, "evolving")
+    lines = read_dataset(spark, data_dir, "delta_csv_lines")
     load = EvolvingLoad(folder, party.CSV_SCHEMA, approved)
     load.load_all(restore_csv_drops(lines, folder / "landing", default_header=""))
     not_yet_seen = frame_of(spark, [], ", ".join(f"`{name}` string" for name in approved))

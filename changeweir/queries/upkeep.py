@@ -152,7 +152,7 @@ def table_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layers_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed through the layers, replay its resent batches, and return gold and quarantine."""
+    """Load the feed through the layers and replay its resent batches; give gold and quarantine."""
     layers = party.layers(TODAY, in_utc(F.current_timestamp()), carry=[BATCH_ID])
     folder = scratch_folder(spark, "replayed")
     stored = ReplayableLayers(folder, party.FEED_SCHEMA, layers, party.LAYERS)

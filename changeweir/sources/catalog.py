@@ -151,14 +151,17 @@ class CatalogTable:
 
     def finish_replacing(self) -> None:
         """Point the catalog at the partitions that were written last, unless that is done."""
-        newest = self.storage / f"{VERSION}{FolderTable(self.storage, StructType()).snapshot().version}"
+        version = FolderTable(self.storage, StructType()).snapshot().version
+        newest = self.storage / f"{VERSION}{version}"
         if not (newest / _PARTITION_VALUES).exists() or (newest / _IN_CATALOG).exists():
             return
         columns = self.partition_columns()
         for number, values in enumerate(json.loads((newest / _PARTITION_VALUES).read_text())):
-            spec = ", ".join(f"`{name}` = {sql_text(value)}" for name, value in zip(columns, values))
+            spec = ", ".join(f"`{name}` = {sql_text(text)}" for name, text in zip(columns, values))
             location = f"LOCATION {sql_text((newest / f'_partition={number}').qualified())}"
-            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec}) {location}")
+            self._sql(
+                f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec}) {location}"
+            )
             self._sql(f"ALTER TABLE IDENTIFIER(:name) PARTITION ({spec}) SET {location}")
         self.spark.catalog.refreshTable(self.name)
         (newest / _IN_CATALOG).touch()
@@ -234,6 +237,7 @@ def temporary_views(frames: Mapping[str, DataFrame]) -> Iterator[None]:
 
 def create_namespace(name: str, location: SharedPath) -> str:
     """Make sure that there is a namespace of this name, and return the name."""
-    statement = f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(location.qualified())}"
+    place = sql_text(location.qualified())
+    statement = f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION {place}"
     location.spark.sql(statement, {"name": name})
     return name

@@ -40,7 +40,7 @@ def start_upsert(source: Source, curated: LatestTable, options: StreamOptions) -
 def start_sized_appends(
     source: Source, output: FolderTable, options: StreamOptions, target_bytes: int = TARGET_BYTES
 ) -> RunningStream:
-    """Start appending every batch unchanged, in files that are measured to suit ``target_bytes``."""
+    """Start appending every batch unchanged, in files measured to suit ``target_bytes``."""
 
     def append(batch: Batch) -> None:
         append_sized(batch.rows, output, batch.load_id, target_bytes)

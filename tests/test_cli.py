@@ -53,9 +53,11 @@ def test_csv_commands(run, folder, tmp_path):
 def test_named_tables_are_loaded_and_maintained(run, spark, folder, tmp_path):
     for day, (header, line) in {16: (HEADER, ""), 17: (f"{HEADER},channel", ",web")}.items():
         (tmp_path / f"in/drop_date=2024-03-{day}").mkdir(parents=True)
-        (tmp_path / f"in/drop_date=2024-03-{day}/a.csv").write_text(f"{header}\n{SOUND_LINES[0]}{line}")
+        lines = f"{header}\n{SOUND_LINES[0]}{line}"
+        (tmp_path / f"in/drop_date=2024-03-{day}/a.csv").write_text(lines)
     create_namespace("commands", folder / "out")
-    assert run("evolve-csv --landing @in --tables @out --approved channel --namespace commands") == 0
+    evolve = "evolve-csv --landing @in --tables @out --approved channel"
+    assert run(f"{evolve} --namespace commands") == 0
     assert run("maintain --tables commands.raw --history @history --file-limit 1") == 0
     stored = spark.table("commands.raw")
     assert bag(stored.select(party.KEY, "channel")) == bag([("k1", None), ("k1", "web")])

@@ -155,7 +155,7 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_record(spark, folder
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_a_quoted_carriage_return_is_text_whatever_ends_the_lines(spark, landing, raw, ending):
-    lines = [record("a").replace("Ada", '"x\ry"'), "", "b,,,,,,", 'c,,,,,,"2024-03-18 20:00:00"', ""]
+    lines = ['a,,"x\ry",,,,2024-03-18 20:00:00', "", "b,,,,,,", 'c,,,,,,"2024-03-18 20:00:00"', ""]
     drop(landing, MONDAY, *lines, ending=ending)
     csv_ingest.require_drop_ready(landing, MONDAY, CSV_SCHEMA)
     csv_ingest.load_drop(landing, MONDAY, CSV_SCHEMA, raw)
@@ -164,7 +164,7 @@ def test_a_quoted_carriage_return_is_text_whatever_ends_the_lines(spark, landing
     assert bag(parsed.select(*raw.schema.names)) == bag(raw.read())
 
 
-def test_the_number_of_files_is_kept_at_any_volume_unless_it_is_left_open(landing, raw, monkeypatch):
+def test_the_number_of_files_follows_the_volume_only_if_left_open(landing, raw, monkeypatch):
     monkeypatch.setattr(csv_ingest, "TEXT_BYTES_PER_FILE", 1000)
     for day, files, expected in [(MONDAY, 2, 2), (TUESDAY, None, 7)]:
         drop(landing, day, *100 * [record("a")])
@@ -187,7 +187,8 @@ def test_the_raw_table_gains_approved_columns_and_refuses_other_files(spark, fol
         load.load_all(landing)
     assert [load.load_all(landing), load.load_all(landing)] == [[TUESDAY], []]
     stored = load.raw().read()
-    assert bag(stored.select(party.KEY, "channel")) == bag([("a", None), ("b", None), ("wide 1", "channel")])
+    expected = [("a", None), ("b", None), ("wide 1", "channel")]
+    assert bag(stored.select(party.KEY, "channel")) == bag(expected)
     assert set(first_files) < set(stored.inputFiles())
     assert bag(load.schema_changes.read()) == bag([(TUESDAY, "channel")])
     assert (load.refused_files.read().count(), load.bad_lines.read().count()) == (2, 1)

@@ -138,5 +138,6 @@ def test_gaps_of_any_width_are_found_across_words_and_ranges(spark):
     random = Random(0)
     centres = [0, 64, 1 << 21, -1 << 21, 5 << 42, 1 << 61]
     numbers = sorted({centre + random.randint(-99, 99) for centre in centres for _ in range(150)})
-    gaps = sequence_gaps(frame_of(spark, [("a", n) for n in numbers], "key string, n long"), ["key"], "n")
-    assert bag(gaps) == bag(("a", a + 1, b - 1, b - a - 1) for a, b in pairwise(numbers) if b > a + 1)
+    rows = frame_of(spark, [("a", n) for n in numbers], "key string, n bigint")
+    expected = [("a", a + 1, b - 1, b - a - 1) for a, b in pairwise(numbers) if b > a + 1]
+    assert bag(sequence_gaps(rows, ["key"], "n")) == bag(expected)

@@ -106,7 +106,8 @@ def test_a_size_that_cannot_be_met_is_refused(spark, table):
 
 
 def test_a_sized_append_adds_no_file_for_an_empty_or_repeated_load(spark, table):
-    added = [append_sized(noise(spark, 0, n, 20), table, load) for n, load in [(50, 1), (9, 1), (0, 2)]]
+    loads = [(50, "first"), (9, "first"), (0, "empty")]
+    added = [append_sized(noise(spark, 0, rows, 20), table, name) for rows, name in loads]
     assert [stats.file_count for stats in added] == [1, 0, 0]
     assert FileStats.of(table.files()) == added[0]
 

@@ -74,7 +74,8 @@ def test_the_curated_name_has_one_row_per_key_while_batches_wait(spark, folder,
 
 
 def test_one_failing_table_is_reported_and_holds_up_no_other(spark, folder, table, monkeypatch):
-    broken, history = FolderTable(folder / "b", "id long"), FolderTable(folder / "h", HISTORY_SCHEMA)
+    broken = FolderTable(folder / "broken", table.schema)
+    history = FolderTable(folder / "history", HISTORY_SCHEMA)
     for each in (table, broken):
         each.append(spark.range(0, 9, 1, 3))
     monkeypatch.setattr(broken, "publish_version", lambda *_, **__: crash())
@@ -132,7 +133,8 @@ def test_the_retention_query_copies_every_row_once(spark, data_dir):
     batches = sorted({row.batch_id for row in feed})
     early = sum(row.batch_id in batches[: len(batches) // 2] for row in feed)
     stages = upkeep.table_retention_job(spark, data_dir).collect()
-    assert [(s.raw_rows, s.copied_rows) for s in stages] == 3 * [(len(feed), early)] + [2 * (len(feed),)]
+    assert {stage.raw_rows for stage in stages} == {len(feed)}
+    assert [stage.copied_rows for stage in stages] == [early, early, early, len(feed)]
     unread = len(batches) - len(batches) // 2
     assert [stage.obsolete_files for stage in stages] == [len(batches), len(batches), unread, 0]
 

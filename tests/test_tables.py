@@ -140,7 +140,7 @@ def test_a_small_batch_is_merged_without_a_rewrite_and_survives_compaction(spark
     assert bag(curated.storage.read()) == bag(rows)
 
 
-def test_many_small_batches_are_merged_among_themselves_and_every_reader_resolves_them(spark, folder):
+def test_small_batches_are_merged_among_themselves_and_every_reader_resolves_them(spark, folder):
     storage = FolderTable(folder, "id bigint, version bigint")
     latest = LatestTable(storage, ["id"], ["version"], rewrite_share=100, max_waiting_folders=2)
     for version, key in enumerate([1, None, 1, None, 2]):

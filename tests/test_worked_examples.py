@@ -52,7 +52,8 @@ def test_the_rejection_alert_needs_a_rounded_rate_above_five_percent(result):
     def day(number: int, rejected: int, rows: int) -> list[tuple]:
         return [change(None if n < rejected else "a", number * DAY) for n in range(rows)]
 
-    raw = [*day(0, 1, 20), *day(1, 100, 1999), *day(2, 1, 19), *day(3, 0, 5), change("a", arrived=None)]
+    raw = [*day(0, 1, 20), *day(1, 100, 1999), *day(2, 1, 19), *day(3, 0, 5)]
+    raw.append(change("a", arrived=None))
     assert result("rejection_rate_daily", party_deltas=raw) == [
         (TODAY, 1, 1, 100.0, True),
         (THIRD, 1, 19, 5.26, True),
@@ -86,7 +87,8 @@ def test_drift_counts_top_level_members_of_complete_objects_once(result):
 
 def test_ties_at_rank_twenty_go_to_the_lesser_key_and_null_comes_last(result):
     counts = {None: 2, **dict.fromkeys("abcdefghij", 2), **dict.fromkeys("KLMNOPQRStu", 1)}
-    top = result("skew_top_keys", party_deltas=[change(k) for k, n in counts.items() for _ in range(n)])
+    raw = [change(key) for key, rows in counts.items() for _ in range(rows)]
+    top = result("skew_top_keys", party_deltas=raw)
     assert sorted(top) == [
         (rank, key, counts[key], 1.5, counts[key] / 1.5, counts[key] / 33)
         for rank, key in enumerate([*"abcdefghij", None, *"KLMNOPQRS"], 1)
@@ -97,7 +99,7 @@ def test_unexpected_values_are_ranked_by_count_and_then_by_code_point(result):
     countries = ["us", "us", "", None, *"ABCDEFGHIJKLMNOPQRS"]
     births = ["1899-12-31", "1900-01-01", "2024-12-31", "2025-01-01", None]
     raw = [change("a", country=c) for c in countries] + [change("a", dob=dob) for dob in births]
-    once = [("country", rank, value, 1) for rank, value in enumerate(["", *"ABCDEFGHIJKLMNOPQR"], 2)]
+    once = [("country", rank, text, 1) for rank, text in enumerate(["", *"ABCDEFGHIJKLMNOPQR"], 2)]
     expected = [("country", 1, "us", 2), *once, ("dob", 1, births[0], 1), ("dob", 2, births[3], 1)]
     assert sorted(result("unexpected_values_top", party_deltas=raw)) == expected
 
