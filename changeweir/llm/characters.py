@@ -57,6 +57,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The highest ``bits`` of 64-bit hashes, as ordinary integers."""
+    return (hashes >> 64 - bits).view(np.int64)
+
+
 @dataclass
 class Words:
     """The words of a batch of texts: word ``n`` is ``starts[n]:ends[n]`` of text ``owners[n]``."""
@@ -92,6 +97,12 @@ class Words:
         """A hash of each word's last ``size`` symbols, unlike that of any whole word."""
         return self._hash(np.maximum(self.ends - size, self.starts), self.ends, salt=2 * size + 1)
 
+    def phrases(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text's number and a hash, for every three consecutive words of a text."""
+        hashes, inside = self.hashes(), self.owners[:-2] == self.owners[2:]
+        combined = hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:]
+        return self.owners[:-2][inside], mixed(combined[inside])
+
     def _hash(self, starts: np.ndarray, ends: np.ndarray, salt: int) -> np.ndarray:
         polynomial = (self._sums[ends] - self._sums[starts]) * self._rewind[starts]
         return mixed(polynomial ^ np.uint64(salt << 48))

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.llm.batches import flat_lists, lists_of, with_computed
-from changeweir.llm.characters import SPACE, Words, utf8_bytes
+from changeweir.llm.characters import SPACE, Words, top_bits, utf8_bytes
 from changeweir.llm.columns import text_of
 from changeweir.llm.labelled import labelled_sample
 from changeweir.llm.ordinal import OrdinalModel, SparseRows
 from changeweir.sources.scratch import stash
 
 _FEATURE_BITS = 15
+_REPEAT_FEATURE = 0
+_PHRASE_BITS = 40
 _EDGE_BYTES = 2
 _SLAB_SIZE = 1 << 20
 
@@ -28,13 +30,20 @@ _SLAB_SIZE = 1 << 20
 def hashed_counts(texts: pa.Array) -> SparseRows:
     """How often each text has each hashed word, word beginning and word ending.
 
-    Case and punctuation are kept, as they tell much about quality.
+    Case and punctuation are kept, as they tell much about quality. So does repetition, which no
+    single word shows; one more feature counts the three-word phrases that the text has had before.
     """
     content, offsets = utf8_bytes(texts)
     words = Words.between(content, offsets, content <= SPACE)
     hashes = [words.hashes(), words.prefix_hashes(_EDGE_BYTES), words.suffix_hashes(_EDGE_BYTES)]
-    buckets = (np.stack(hashes) >> 64 - _FEATURE_BITS).view(np.int64)
-    keys, counts = np.unique(words.owners << _FEATURE_BITS | buckets, return_counts=True)
+    buckets = np.maximum(top_bits(np.stack(hashes), _FEATURE_BITS), _REPEAT_FEATURE + 1)
+    owners, phrases = words.phrases()
+    phrases = np.sort(owners << _PHRASE_BITS | top_bits(phrases, _PHRASE_BITS))
+    repeating = phrases[1:][phrases[1:] == phrases[:-1]] >> _PHRASE_BITS
+    occurrences = np.append(
+        words.owners << _FEATURE_BITS | buckets, repeating << _FEATURE_BITS | _REPEAT_FEATURE
+    )
+    keys, counts = np.unique(occurrences, return_counts=True)
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS)
     return SparseRows(bounds, (keys & (1 << _FEATURE_BITS) - 1).astype(np.int16), counts)
 

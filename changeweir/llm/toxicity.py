@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from changeweir.llm.batches import flat_lists, lists_of, offsets_of, owners_of, with_computed
 from changeweir.llm.block_max import BlockMaxIndex
-from changeweir.llm.characters import SPACE, Words, code_points, folding_table, mixed
+from changeweir.llm.characters import SPACE, Words, code_points, folding_table, top_bits
 from changeweir.llm.columns import quoted, text_of
 from changeweir.llm.integer_map import IntegerMap
 from changeweir.llm.labelled import labelled_sample
@@ -53,15 +53,13 @@ class TermReader:
             longer = words.ends - words.starts > size
             owners.append(words.owners[longer])
             hashes.append(words.prefix_hashes(size)[longer])
-        return np.concatenate(owners), (np.concatenate(hashes) >> 64 - _TERM_BITS).view(np.int64)
+        return np.concatenate(owners), top_bits(np.concatenate(hashes), _TERM_BITS)
 
     def describe(self, texts: pa.Array) -> list:
         """Each text's distinct terms, and the least hashes of its three-word phrases."""
         words = self.words(texts)
-        hashes = words.hashes()
-        phrases = mixed(hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:]) >> 64 - _TERM_BITS
-        inside = words.owners[:-2] == words.owners[2:]
-        marks = _tally(words.owners[:-2][inside], phrases.view(np.int64)[inside], len(texts))
+        owners, phrases = words.phrases()
+        marks = _tally(owners, top_bits(phrases, _TERM_BITS), len(texts))
         terms = _tally(*self.terms(words), len(texts))
         least = pc.list_slice(lists_of(marks.features, marks.offsets), 0, _PHRASE_MARKS)
         return [lists_of(terms.features, terms.offsets), least]

@@ -49,6 +49,12 @@ def test_held_out_texts_get_their_grade_and_odd_ones_a_defined_one(spark):
     assert bag(classifier.keep(docs, 4)) == bag(r for r in docs.collect() if rows[r.doc_id].kept)
 
 
+def test_repetition_is_learnt_although_its_words_are_ordinary(spark):
+    docs = documents(spark, [prose(n) if n % 2 else 4 * f"{prose(n, 30)} " for n in range(100)])
+    ratings = frame_of(spark, [(n, n % 2) for n in range(60)], RATINGS)
+    assert sorted(by_id(QualityClassifier.fit(docs, ratings).keep(docs, 1))) == [*range(1, 100, 2)]
+
+
 @pytest.mark.parametrize("ratings, outcome", [([], (None, 1, True)), ([(0, 2)], (2, 0, False))])
 def test_too_few_grades_to_learn_from(spark, ratings, outcome):
     docs = documents(spark, ["a", "a"], [0, 0])
