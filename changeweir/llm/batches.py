@@ -40,6 +40,7 @@ def with_computed(
                 columns = compute(*batch[rows].flatten())
                 arrays = [_as_array(column, f.type) for column, f in zip(columns, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+                pa.default_memory_pool().release_unused()
 
     packed = F.struct(*[column.alias(f"input_{n}") for n, column in enumerate(inputs)])
     return with_fields(df, computed(packed), struct.names)

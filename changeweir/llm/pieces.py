@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from changeweir.llm.batches import with_computed
@@ -9,8 +11,6 @@ from changeweir.llm.columns import quoted, text_of
 from changeweir.llm.piece_model import PieceModel
 from changeweir.llm.piece_transducer import Decoder, Encoder
 
-# Larger slabs repeat more of their words, each of which is encoded once.
-_ENCODING_SLAB = 6 << 20
 _DECODING_SLAB = 1 << 20
 
 
@@ -25,7 +25,23 @@ def with_piece_ids(
     """
     encode = Encoder(PieceModel.load(model_path))
     schema = f"`{ids_col}` array<int>"
-    return with_computed(docs, [text_of(text_col)], lambda t: [encode(t)], schema, _ENCODING_SLAB)
+    return with_computed(docs, [text_of(text_col)], lambda texts: [encode(texts)], schema)
+
+
+def with_checked_piece_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """``with_piece_ids``, and as ``round_trip`` whether the ``token_ids`` decode to the text again.
+
+    Both directions run in one step, so the ids cross from Python only once.
+    """
+    model = PieceModel.load(model_path)
+    encode, decode = Encoder(model), Decoder(model)
+
+    def both_ways(texts: pa.Array) -> list:
+        ids = encode(texts)
+        return [ids, pc.equal(decode(ids), texts)]
+
+    schema = "token_ids array<int>, round_trip boolean"
+    return with_computed(docs, [text_of(text_col)], both_ways, schema)
 
 
 def with_decoded_text(

@@ -1,6 +1,6 @@
 """Each operator applied, with its production settings, to its whole table in a data folder.
 
-The tables are ``documents`` (doc_id, text, lang, source), their ``labels`` (doc_id, quality, toxic),
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 the ``benchmark`` (item_id, text) and crawled ``pages`` (page_id, url, html).
 """
 
@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeweir.llm.columns import text_of
 from changeweir.llm.decontamination import Decontaminator
 from changeweir.llm.html_extraction import HtmlExtractor
 from changeweir.llm.licenses import LicenseScanner
 from changeweir.llm.piece_model import tokenizer_path
-from changeweir.llm.pieces import with_decoded_text, with_piece_ids
+from changeweir.llm.pieces import with_checked_piece_ids
 from changeweir.llm.quality_classifier import QualityClassifier
 from changeweir.llm.quality_rules import QualityRules
 from changeweir.llm.simhash import near_duplicate_groups
@@ -61,7 +60,8 @@ WITH texts AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS three
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS three
     FROM places WINDOW later AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE three IS NOT NULL
@@ -70,7 +70,9 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
     FROM repeated, range(3) AS steps(step) GROUP BY doc_id
 ), lined AS (
-    SELECT *, [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    SELECT *, list_filter(
+        string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+    ) AS lines
     FROM texts
 )
 SELECT doc_id,
@@ -99,15 +101,10 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_and_checked(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens``, and as ``round_trip`` whether they decode to the text."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = with_piece_ids(docs.select("doc_id", "text"), model)
-    return with_decoded_text(encoded, model, text_col="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == text_of("text")).alias("round_trip"),
-    )
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``: do the ids decode to the text?"""
+    encoded = with_checked_piece_ids(docs, tokenizer_path(PIECE_MODEL))
+    n_tokens = F.size("token_ids").cast("bigint")
+    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "round_trip")
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
