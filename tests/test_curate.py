@@ -49,7 +49,8 @@ def test_a_bucketed_table_keeps_its_buckets_and_is_merged_without_being_shuffled
     assert CatalogTable(spark, target).buckets() == Buckets(4, CHANGES.keys)
     assert len(spark.table(target).inputFiles()) == 4
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        again = upsert_overwriting(spark.table(target), changes(spark, *news), CHANGES.keys)
+        stored, incoming = spark.table(target), changes(spark, *news)
+        again = upsert_overwriting(stored, incoming, CHANGES.keys, max_broadcast_bytes=0)
         assert plan_of(again).count("Bucketed: true") == plan_of(again).count("FileScan") > 0
         assert bag(again) == bag([*first[:30], *news])
 
