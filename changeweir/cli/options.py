@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from changeweir.sources.latest_table import current_rows
-from changeweir.sources.named_table import NamedTable
+from changeweir.sources.named_table import NamedTable, existing_table
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable, PartitionedTable
 
@@ -42,7 +42,7 @@ def add_namespace(parser: ArgumentParser) -> None:
 def table_at(spark: SparkSession, location: str) -> FolderTable:
     """A table that a job wrote, by its folder or by its name."""
     if "/" in location:
-        return FolderTable.existing(SharedPath(spark, location))
+        return existing_table(SharedPath(spark, location))
     if table := NamedTable.by_name(spark, location):
         return table
     raise LookupError(f"{location} is not the name of a table that a job wrote")

@@ -17,6 +17,7 @@ from changeweir.jobs.routing import release_from_quarantine
 from changeweir.plans.sizing import COMPACT_ABOVE_FILES, MIB, TARGET_BYTES
 from changeweir.queries import ready_made
 from changeweir.sources.catalog import CatalogTable, temporary_views
+from changeweir.sources.named_table import existing_table, open_table
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
 
@@ -40,7 +41,6 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "superseded", list_superseded, table=_TABLE)
     parser.add_argument("--grace-hours", type=float, default=24, help="spare newer replacements")
     parser.add_argument("--checkpoints", nargs="+", default=(), help="of the streams that read it")
-    parser.add_argument("--catalog-table", help="spare the folder that this table points to")
 
     parser = add_command(commands, "recheck", recheck, tables="folder of the layer tables")
     parser.add_argument("--countries", help="Parquet files whose column country lists the allowed")
@@ -88,18 +88,17 @@ def maintain_tables(spark: SparkSession, args: Namespace) -> None:
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the replaced folders of a table that nothing needs, for a retention policy."""
     checkpoints = [SharedPath(spark, checkpoint) for checkpoint in args.checkpoints]
-    in_use = [CatalogTable(spark, args.catalog_table).location()] if args.catalog_table else []
     grace = timedelta(hours=args.grace_hours)
-    for folder in expired_folders(table_at(spark, args.table), grace, checkpoints, in_use):
+    for folder in expired_folders(table_at(spark, args.table), grace, checkpoints):
         print(folder)
 
 
 def recheck(spark: SparkSession, args: Namespace) -> None:
     """Check the quarantine again, and move the rows that now pass to the valid table."""
     tables = SharedPath(spark, args.tables)
-    quarantine = FolderTable.existing(tables / party.LAYERS.quarantine)
+    quarantine = existing_table(tables / party.LAYERS.quarantine)
     bronze = FolderTable.existing(tables / party.LAYERS.bronze)
-    valid = FolderTable(tables / party.LAYERS.valid, bronze.schema)
+    valid = open_table(tables / party.LAYERS.valid, bronze.schema, namespace=None)
     allowed = [rows_at(spark, args.countries).select("country")] if args.countries else []
     release_from_quarantine(quarantine, valid, party.quarantine_rules(args.today), allowed)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.frames import control_rows, frame_of
+from changeweir.sources.catalog import CatalogTable, name_at
 from changeweir.sources.file_stats import FileStats
 from changeweir.sources.named_table import NamedTable
 from changeweir.sources.paths import SharedPath, data_files
@@ -42,21 +43,15 @@ def obsolete_files(table: FolderTable) -> FileStats:
 
 
 def expired_folders(
-    table: FolderTable,
-    grace: timedelta,
-    checkpoints: Sequence[SharedPath] = (),
-    in_use: Sequence[SharedPath] = (),
+    table: FolderTable, grace: timedelta, checkpoints: Sequence[SharedPath] = ()
 ) -> list[SharedPath]:
-    """The folders that were replaced over ``grace`` ago and that all the streams have read.
+    """The folders replaced over ``grace`` ago that neither a stream nor the catalog still needs.
 
     ``checkpoints`` are those of the streams on the table; one that has not begun needs every load.
-    ``in_use`` are folders to spare in any case, such as the location of a catalog table.
     """
-    cutoff, spared = time.time() - grace.total_seconds(), {path.qualified() for path in in_use}
-    replaced = table.snapshot().replaced
+    cutoff, replaced = time.time() - grace.total_seconds(), table.snapshot().replaced
     old = [table.path / name for name in sorted(replaced) if replaced[name] <= cutoff]
-    if isinstance(table, NamedTable):
-        table.update_catalog()
+    spared = _shown_by_catalog(table.path)
     loads = data_files(table.spark, [path for path in old if path.name.startswith(LOAD)])
     files = loads.select(_folder_and_file(F.col("file_path")).alias("file"))
     unread = set()
@@ -64,7 +59,7 @@ def expired_folders(
         waiting = files.join(_files_read(checkpoint), "file", "left_anti")
         folders = waiting.select(F.substring_index("file", "/", 1)).distinct()
         unread.update(name for (name,) in control_rows(folders, "loads"))
-    return [path for path in old if path.name not in unread and path.qualified() not in spared]
+    return [path for path in old if path.name not in unread and path.qualified() != spared]
 
 
 def free_storage(
@@ -82,6 +77,16 @@ def free_storage(
     return report
 
 
+def _shown_by_catalog(storage: SharedPath) -> str | None:
+    """Let the table's name catch up after any crash; return a folder that it may still use."""
+    name = name_at(storage)
+    if name is None or NamedTable.by_name(storage.spark, name):
+        return None
+    table = CatalogTable(storage.spark, name, storage)
+    table.finish_replacing()
+    return table.location().qualified()
+
+
 def _folder_and_file(path: Column) -> Column:
     return F.substring_index(path, "/", -2)
 

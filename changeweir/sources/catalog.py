@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 from changeweir.frames import control_rows, frame_of
 from changeweir.functions.rows import all_of, row_spread
 from changeweir.sources.paths import SharedPath, Staging
-from changeweir.sources.tables import VERSION, Audit, FolderTable
+from changeweir.sources.tables import VERSION, Audit, FolderTable, Snapshot, version_number
 
 _PARTITION_VALUES = "_partitions.json"
 _IN_CATALOG = "_in_catalog"
+_NAME = "_name"
 
 
 def sql_text(value: str | None) -> str:
@@ -30,6 +31,19 @@ def sql_text(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def note_name(storage: SharedPath, name: str) -> None:
+    """Leave a table's name in its folder, for the jobs that are given only the folder."""
+    if not (storage / _NAME).exists():
+        with Staging(storage) as note:
+            note.write_text(name)
+            note.publish_as(storage / _NAME)
+
+
+def name_at(storage: SharedPath) -> str | None:
+    """The name that ``note_name`` left in a folder."""
+    return (storage / _NAME).read_text() if (storage / _NAME).exists() else None
+
+
 @dataclass(frozen=True)
 class Buckets:
     """A layout in which a table joins on ``columns`` without being shuffled."""
@@ -139,14 +153,13 @@ class CatalogTable:
             .repartitionById(sum(files.values()), F.col("_file"))
             .select(*[F.col(c.name).cast(c.dataType) for c in stored], "_partition")
         )
-        versions = FolderTable(self.storage, stored)
+        versions = self._versions(stored)
         with Staging(self.storage) as staged:
             rows.write.option("maxRecordsPerFile", 0).partitionBy("_partition").parquet(str(staged))
             for number in range(len(files)):
                 staged.make_folder(f"_partition={number}")
             (staged / _PARTITION_VALUES).write_text(json.dumps(list(files)))
-            # Earlier versions hold other partitions, so this one replaces none of them whole.
-            versions.publish_version(staged, versions.snapshot().only([]))
+            versions.publish_version(staged, _outlived(versions.snapshot(), set(files)))
         self.finish_replacing()
 
     def finish_replacing(self) -> None:
@@ -179,6 +192,10 @@ class CatalogTable:
         if self.exists() and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
             self._sql("DROP TABLE IDENTIFIER(:name)")
 
+    def _versions(self, schema: StructType) -> FolderTable:
+        note_name(self.storage, self.name)
+        return FolderTable(self.storage, schema)
+
     def _sql(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, {"name": self.name})
 
@@ -198,7 +215,7 @@ class CatalogTable:
         self, df: DataFrame, schema: StructType, buckets: Buckets | None, audit: Audit | None = None
     ) -> str:
         """Write the table's next folder and return its location."""
-        versions = FolderTable(self.storage, schema)
+        versions = self._versions(schema)
         basis = versions.snapshot()
         with Staging(self.storage) as staged:
             if buckets:
@@ -220,6 +237,17 @@ class CatalogTable:
             interim.forget()
 
 
+def _outlived(versions: Snapshot, rewritten: set[tuple]) -> Snapshot:
+    """The versions all of whose partitions are in later ones, or are ``rewritten`` now."""
+    outlived = []
+    for name in sorted(versions.current, key=version_number, reverse=True):
+        listed = json.loads((versions.current[name] / _PARTITION_VALUES).read_text())
+        if rewritten.issuperset(map(tuple, listed)):
+            outlived.append(name)
+        rewritten = rewritten.union(map(tuple, listed))
+    return versions.only(outlived)
+
+
 def partition_rows(per_partition: DataFrame) -> list[tuple]:
     """Fetch one row per partition. Its first column, the ``partition_values``, becomes a tuple."""
     return [(tuple(values), *rest) for values, *rest in control_rows(per_partition, "partitions")]

@@ -40,7 +40,8 @@ def _load_folder(load_id: object) -> str:
     return LOAD + quote(str(load_id), safe="")
 
 
-def _version_number(folder: str) -> int:
+def version_number(folder: str) -> int:
+    """The number at the end of a version's folder."""
     return int(folder.rpartition(VERSION)[2])
 
 
@@ -114,7 +115,7 @@ class FolderTable:
 
     def snapshot(self) -> Snapshot:
         names = [name for name in self.path.names() if name.startswith((LOAD, VERSION))]
-        version = max((_version_number(n) for n in names if n.startswith(VERSION)), default=0)
+        version = max((version_number(n) for n in names if n.startswith(VERSION)), default=0)
         note_file = self.path / f"{VERSION}{version}" / _NOTE
         note = json.loads(note_file.read_text()) if version and note_file.exists() else {}
         times, properties = note.get("replaced", {}), note.get("properties", {})
@@ -302,7 +303,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The folders of the current version of each partition."""
-        versions = sorted(self.path.matching(f"{self.column}=*/{VERSION}*"), key=_version_number)
+        versions = sorted(self.path.matching(f"{self.column}=*/{VERSION}*"), key=version_number)
         newest = {folder.partition("/")[0]: folder for folder in versions}
         return [str(self.path / folder) for folder in sorted(newest.values())]
 

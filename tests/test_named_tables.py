@@ -15,7 +15,7 @@ from changeweir.jobs.retention import expired_folders, free_storage, obsolete_fi
 from changeweir.queries import upkeep
 from changeweir.sources.catalog import CatalogTable, create_namespace
 from changeweir.sources.datasets import read_dataset
-from changeweir.sources.named_table import NamedTable, open_table
+from changeweir.sources.named_table import NamedTable, existing_table, open_table
 from changeweir.sources.streams import table_stream
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming.changes import start_sized_appends
@@ -44,7 +44,8 @@ def test_the_name_follows_appends_rewrites_and_new_columns(spark, table):
     table.append(spark.range(2), "it's 100% odd")
     table.append_each(spark.range(2, 4), F.col("id"))
     assert by_name(table) == [0, 1, 2, 3]
-    compact(NamedTable.by_name(spark, table.name))
+    compact(existing_table(table.path))
+    assert free_storage(table, NO_GRACE).files_freed > 0
     table.append(spark.range(2), "it's 100% odd")
     wider = NamedTable(table.name, table.path, "id bigint, note string")
     wider.append(spark.range(4, 5).withColumn("note", F.lit("new")))
@@ -125,7 +126,26 @@ def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, table):
     table.replace(spark.range(1))
     later_run, old = FolderTable.existing(table.path), table.load_path("old")
     assert free_storage(later_run, NO_GRACE).left == (str(old),) and old.exists()
-    assert expired_folders(later_run, NO_GRACE, in_use=[old]) == []
+
+
+def test_the_folder_that_a_catalog_table_points_to_never_expires(spark, folder, namespace):
+    table = CatalogTable(spark, f"{namespace}.plain", folder / "plain")
+    table.create(spark.range(1))
+    versions = FolderTable.existing(table.storage)
+    versions.replace(spark.range(2))
+    assert expired_folders(versions, NO_GRACE) == []
+    table.replace(spark.range(3))
+    assert [path.name for path in expired_folders(versions, NO_GRACE)] == ["version=1", "version=2"]
+
+
+def test_a_version_of_partitions_is_superseded_with_the_last_of_them(spark, folder, namespace):
+    table = CatalogTable(spark, f"{namespace}.days", folder / "days")
+    rows = spark.range(2).withColumn("day", F.col("id"))
+    table.create_partitioned(rows, ["day"])
+    for days, superseded in [("01", []), ("0", []), ("1", [f"{table.storage}/version=1"])]:
+        table.replace_partitions(rows, {(day,): 1 for day in days})
+        assert FolderTable.existing(table.storage).superseded() == superseded
+    assert bag(table.read()) == bag(rows)
 
 
 def test_the_retention_query_copies_every_row_once(spark, data_dir):
