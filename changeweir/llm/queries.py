@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeweir.llm.columns import text_of
 from changeweir.llm.decontamination import Decontaminator
 from changeweir.llm.html_extraction import HtmlExtractor
 from changeweir.llm.licenses import LicenseScanner
@@ -117,7 +118,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_dataset(spark, data_dir, "documents")
     return with_token_counts(docs, tokenizer_path(PIECE_MODEL)).select(
         "doc_id",
-        F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+        F.octet_length(text_of("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
         "n_whole_tokens",

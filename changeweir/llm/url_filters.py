@@ -31,19 +31,19 @@ def _ascii_lower(text: Column) -> Column:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
-    return _ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
+    return _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
-    """What follows the host up to ``?`` or ``#``; empty for null and without ``://``."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
+    """What follows the host up to ``?`` or ``#``; empty without ``://``."""
+    return F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
 def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(source, target)`` for the hosts that pages link to, unless marked as not endorsed."""
     tags = F.regexp_extract_all(text_of(html_col), F.lit(_LINK_TAGS), 2)
     return (
-        pages.select(host_of(quoted(url_col)).alias("source"), F.explode(tags).alias("tag"))
+        pages.select(host_of(text_of(url_col)).alias("source"), F.explode(tags).alias("tag"))
         .where(F.col("tag").contains("//") & ~F.col("tag").rlike(_NOT_ENDORSED))
         .select("source", _ascii_lower(F.regexp_extract("tag", _LINKED_HOST, 1)).alias("target"))
         .where((F.col("source") != "") & (F.col("target") != ""))
@@ -86,7 +86,7 @@ class UrlFilter:
         A host is blocked if one of the ``blocked_words`` stands in its name between dots or
         hyphens. Otherwise it is trusted or blocked as the rules treat its home page, if they do.
         """
-        hosts = pages.select(host_of(quoted(self.url_col)).alias("host")).distinct()
+        hosts = pages.select(host_of(text_of(self.url_col)).alias("host")).distinct()
         trusted = self._verdict_of(self._rule_for(F.col("host"), F.lit("/"))) == ALLOW
         if blocked_words:
             words = "|".join(map(re.escape, blocked_words))
@@ -103,7 +103,7 @@ class UrlFilter:
         """
         links = host_links(pages, self.url_col, self.html_col)
         reputation = stash(host_reputation(links, seeds, self.damping, self.tolerance), "hosts")
-        url = quoted(self.url_col)
+        url = text_of(self.url_col)
         places = pages.select(
             quoted(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeweir.llm import queries
+from changeweir.llm.command import main
 from changeweir.llm.decontamination import Decontaminator
 from changeweir.llm.quality_rules import QualityRules
 from changeweir.llm.simhash import drop_near_duplicates
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = stash(stage(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main({"pipeline": run})

@@ -12,11 +12,13 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from changeweir.llm import queries
+from changeweir.llm.command import main
 from changeweir.llm.piece_model import tokenizer_path
+from changeweir.session import session_settings
 from changeweir.sources.datasets import read_dataset
 from changeweir.sources.scratch import stash
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashing_columns
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, settings
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,9 @@ def test_every_stage_takes_an_empty_table(spark, sample_dir):
     nothing = read_dataset(spark, sample_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, sample_dir).collect() == []
+
+
+def test_a_command_stores_its_result(spark, sample_dir, tables, folder):
+    with settings(spark, session_settings()):
+        main(argv=["token-counts", "--data-dir", sample_dir, "--output", str(folder / "counts")])
+    assert spark.read.parquet(str(folder / "counts")).count() == len(tables["documents"])
