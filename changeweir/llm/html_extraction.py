@@ -28,23 +28,25 @@ from changeweir.llm.url_filters import host_of
 from changeweir.operators.lookup import reference_lookup
 from changeweir.sources.scratch import stash
 
-# The slot size of a token that is a text itself.
-_IS_TEXT = -1
-_USES = "uses array<struct<token bigint, count int, first_place int, slot_size bigint>>"
+# A text has the token of its ``holder`` and its own size; a start tag the size of the texts in it.
+_USES = "uses array<struct<token bigint, count int, place int, size bigint, holder bigint>>"
+# A slot is filled from a stock if this share of its text is on many pages.
+_STOCK_SHARE = 0.8
 
 
 def _token_uses(htmls: pa.Array) -> list:
-    """Each page's tokens, and how it uses each distinct one."""
+    """Each page's tokens, as numbers in the list of how it uses each distinct one."""
     sequences, uses = [], []
     for page in map(read_page, htmls.to_pylist()):
-        sizes: Counter[int] = Counter()
+        sizes, holders = Counter(), {}
         for block in page.blocks:
-            sizes[page.tokens[block.place]] = _IS_TEXT
-            sizes[block.holder.token] += max(len(block.text) - block.linked, 0)
+            holders[page.tokens[block.place]] = block.holder.token
+            for token in (page.tokens[block.place], block.holder.token):
+                sizes[token] += max(len(block.text) - block.linked, 0)
         counts = Counter(page.tokens)
         numbers = {token: n for n, token in enumerate(counts)}
         sequences.append([numbers[token] for token in page.tokens])
-        uses.append([(token, counts[token], n, sizes[token]) for token, n in numbers.items()])
+        uses.append([(t, counts[t], n, sizes[t], holders.get(t)) for t, n in numbers.items()])
     return [sequences, uses]
 
 
@@ -72,7 +74,7 @@ def _main_texts(htmls: pa.Array, hosts: pa.Array, classes: pa.Array) -> list:
 
 def _per_host(classes: DataFrame) -> DataFrame:
     """``host`` and its ``classes``: those on most pages first, then the longest."""
-    strength = F.struct((-F.col("support")).alias("pages"), (-F.size("tokens")).alias("tokens"))
+    strength = F.struct((-F.col("support")).alias("pages"), (-F.size("members")).alias("tokens"))
     fields = [name for name in classes.columns if name not in ("host", "support")]
     listed = F.sort_array(F.collect_list(F.struct(strength.alias("order"), *fields)))
     return stash(classes.groupBy("host").agg(listed.alias("classes")), "templates")
@@ -126,10 +128,11 @@ class HtmlExtractor:
     ) -> DataFrame:
         """Each row's id, url, main ``text`` and its ``n_chars``, by default by their own templates.
 
-        Character references are decoded, white space and line breaks in a block become one space,
-        and blocks are joined in page order by a blank line. A null or empty page, or one without
-        main text, gives the empty text. A null url has no host and so no template. Repeated rows
-        each get their row, other columns are ignored, and no rows give no rows.
+        Character references are decoded, white space and a single ``<br>`` in a block become one
+        space, and blocks are joined in page order by a blank line. A null or empty page, or one
+        without main text, gives the empty text. Of equally large parts the first is the main one.
+        A null url has no host and so no template. Repeated rows each get their row, other columns
+        are ignored, and no rows give no rows.
         """
         rows = pages.select(
             quoted(id_col).alias("id"),
@@ -150,35 +153,42 @@ class HtmlExtractor:
     def _host(self) -> Column:
         return host_of(text_of(self.url_col)).alias("host")
 
-    def _equivalence_classes(self, pages: DataFrame) -> DataFrame:
-        """``host``, ``id``, ``support``, ``tokens`` and ``slot_sizes`` of the frequent classes."""
+    def _frequent_tokens(self, pages: DataFrame) -> DataFrame:
+        """Each host's tokens on ``min_pages`` or more; ``id`` stands for the occurrence vector."""
         page = F.xxhash64("sequence", "uses.token")
-        tokens = (
+        frequent = stash(
             pages.select("host", page.alias("page"), "uses")
             .select("host", "page", F.inline("uses"))
-            .groupBy("host", "token")
+            .groupBy("host", "token", "holder")
             .agg(
                 F.bit_xor(F.xxhash64("page", "count")).alias("id"),
                 F.count("*").alias("support"),
-                F.sum("first_place").alias("place"),
-                F.avg("slot_size").alias("slot_size"),
+                (F.min("count") == F.max("count")).alias("fixed"),
+                F.sum("place").alias("place"),
+                F.sum("size").alias("size"),
             )
-            .where(F.col("support") >= self.min_pages)
+            .where(F.col("support") >= self.min_pages),
+            "frequent-tokens",
+        )
+        slots = frequent.groupBy("host", F.col("holder").alias("token"))
+        shared = slots.agg(F.sum("size").alias("shared"))
+        return frequent.join(shared, ["host", "token"], "left").withColumns(
+            {
+                "slot_size": F.col("size") / F.col("support"),
+                "stock": F.zeroifnull("shared") > _STOCK_SHARE * F.col("size"),
+            }
         )
+
+    def _equivalence_classes(self, pages: DataFrame) -> DataFrame:
+        """``host``, ``id``, ``support``, ``fixed`` and the ordered ``members`` of each class."""
         sizes = stash(pages.groupBy("host").agg(F.count("*").alias("pages")), "host-sizes")
-        share = F.col("support") / F.col("pages")
-        members = F.sort_array(F.collect_list(F.struct("place", "token", "slot_size")))
+        share, is_tag = F.col("support") / F.col("pages"), F.isnull("holder")
+        members = F.sort_array(F.collect_list(F.struct("place", "token", "slot_size", "stock")))
         return (
-            reference_lookup(tokens, sizes, ["host"])
-            .where((share >= self.min_share) & ((F.col("slot_size") != _IS_TEXT) | (share > 0.5)))
-            .groupBy("host", "id", "support")
-            .agg(members.alias("members"))
-            .select(
-                "host",
-                "id",
-                "support",
-                F.col("members.token").alias("tokens"),
-                F.col("members.slot_size").alias("slot_sizes"),
-            )
-            .where((F.size("tokens") > 1) & (F.array_max("slot_sizes") != _IS_TEXT))
+            reference_lookup(self._frequent_tokens(pages), sizes, ["host"])
+            .where((share >= self.min_share) & (is_tag | (share > 0.5)))
+            .groupBy("host", "id", "support", "fixed")
+            .agg(members.alias("members"), F.bool_or(is_tag).alias("has_tag"))
+            .where((F.size("members") > 1) & F.col("has_tag"))
+            .drop("has_tag")
         )

@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from changeweir.llm.html_tokens import HEADINGS, Block, Element, Page
+from changeweir.llm.html_tokens import BOXES, HEADINGS, Block, Element, Page
 
 # The parent of a class that lies in no other.
 TOP = 0
 # Text in an element that the page calls an article counts this many times.
 _ARTICLE_BONUS = 4
+# In these, a text that is mostly links is a menu even within the main part.
+_LINK_HOLDERS = BOXES | {"li"}
 
 
 @dataclass
@@ -27,26 +29,28 @@ class Fit:
 
 
 class Template:
-    """Classes with their ``id``, ordered ``tokens``, ``slot_sizes`` and, if known, ``parent``.
+    """Classes of tokens, the strongest first.
 
-    The strongest class comes first. A slot size is the mean amount of text per page in the gaps
-    of the element that the token opens.
+    A class has an ``id``, its ``members`` in order, whether pages have it a ``fixed`` number of
+    times, and, if known, its ``parent``. A member has its ``token``. If that opens an element,
+    ``slot_size`` is the mean amount of text per page in the element's gaps, and ``stock`` says that
+    nearly all of it comes from a stock of texts that many pages share, as rotating adverts do.
     """
 
     def __init__(self, classes: Sequence[dict] | None):
         classes = classes or ()
         self._ranks = {group["id"]: rank for rank, group in enumerate(classes)}
         self._parents = {group["id"]: group.get("parent") for group in classes}
-        self._roles = {
-            token: (group["id"], place, len(group["tokens"]))
-            for group in classes
-            for place, token in enumerate(group["tokens"])
-        }
-        self._slot_sizes = {
-            token: size
-            for group in classes
-            for token, size in zip(group["tokens"], group["slot_sizes"])
-        }
+        self._roles, self._slot_sizes, self._fixed, self._stock = {}, {}, set(), set()
+        for group in classes:
+            for place, member in enumerate(group["members"]):
+                token = member["token"]
+                self._roles[token] = group["id"], place, len(group["members"])
+                self._slot_sizes[token] = member.get("slot_size")
+                if group.get("fixed"):
+                    self._fixed.add(token)
+                if member.get("stock"):
+                    self._stock.add(token)
 
     def fit(self, tokens: Sequence[int]) -> Fit:
         """Check that each class comes in its order, and wholly within one gap of any other."""
@@ -83,35 +87,49 @@ class Template:
             if self._roles.get(page.tokens[block.place], [None])[0] not in in_place
         ]
         # Where a host has but one article at many addresses, all its text looks like template.
-        blocks = self._main_part(in_slots) or self._main_part(unmarked)
+        blocks = self._main_part(in_slots, self._stock) or self._main_part(unmarked, set())
         return "\n\n".join(block.text for block in blocks)
 
-    def _main_part(self, blocks: list[Block]) -> list[Block]:
-        """The blocks in the part whose slots hold most text on this host, or else on this page."""
-        sharers = Counter(block.holder.token for block in blocks)
+    def _main_part(self, blocks: list[Block], stock: set[int]) -> list[Block]:
+        """The blocks of the part whose slots hold the most text, without insets from ``stock``."""
         part_of = _Nearest(Element.holds_a_part)
-        amounts: dict[Element, float] = defaultdict(float)
-        for block in blocks:
-            if not _mostly_links(block):
-                usual = self._slot_sizes.get(block.holder.token, 0) / sharers[block.holder.token]
-                amounts[part_of(block.holder)] += usual or len(block.text) - block.linked
+        amounts = self._amounts([block for block in blocks if not _mostly_links(block)], part_of)
         if not amounts:
             return []
-        articles = [part for part in amounts if part.in_article]
-        main = core = max(amounts, key=amounts.get)
-        if articles and _ARTICLE_BONUS * max(map(amounts.get, articles)) >= amounts[core]:
-            core = max(articles, key=amounts.get)
-            main = _Nearest(lambda element: element.tag == "article")(core)
-
-        # The main text may be in several like parts. Of forms, only one around it is no furniture.
-        in_main = _Nearest(lambda element: element.token == main.token)
+        core = max(amounts, key=lambda part: amounts[part] * _ARTICLE_BONUS**part.in_article)
+        main = _Nearest(lambda element: element.tag == "article")(core) or core
+
+        # Like parts continue the text, unless their number is fixed and each has its own role.
+        continues = main.named and main.token not in self._fixed
+        in_main = _Nearest(lambda part: part is main or (continues and part.token == main.token))
+        places = [block.place for block in blocks if in_main(block.holder)]
         form_of = _Nearest(lambda element: element.tag == "form")
-        own_forms = (None, form_of(core))
-        inside = [b for b in blocks if in_main(b.holder) and form_of(b.holder) in own_forms]
-        before = [b for b in blocks if b.place < inside[0].place and not _mostly_links(b)]
-        has_headline = any(block.holder.tag == "h1" for block in inside)
-        text = inside if has_headline else [*_opening(before, main), *inside]
-        return [b for b in text if not (b.holder.tag in ("li", "div") and _mostly_links(b))]
+
+        def belongs(block: Block) -> bool:
+            holder = block.holder
+            is_inset = holder.token in stock and part_of(holder) not in (core, main)
+            if is_inset or form_of(holder) not in (None, form_of(core)):
+                return False
+            is_subheading = holder.tag in HEADINGS and holder.parent is main.parent
+            return bool(in_main(holder)) or (is_subheading and places[0] < block.place < places[-1])
+
+        text = list(filter(belongs, blocks))
+        if all(block.holder.tag != "h1" for block in text):
+            before = [b for b in blocks if b.place < places[0] and not _mostly_links(b)]
+            text = [*_opening(before, main), *text]
+        return [b for b in text if not (b.holder.tag in _LINK_HOLDERS and _mostly_links(b))]
+
+    def _amounts(self, blocks: list[Block], part_of: _Nearest) -> dict[Element, float]:
+        """The text in each part, with each slot scaled to its usual size on the host if known."""
+        in_slot: Counter[int] = Counter()
+        for block in blocks:
+            in_slot[block.holder.token] += len(block.text)
+        amounts: dict[Element, float] = defaultdict(float)
+        for block in blocks:
+            slot = block.holder.token
+            scale = (self._slot_sizes.get(slot) or in_slot[slot]) / in_slot[slot]
+            amounts[part_of(block.holder)] += scale * len(block.text)
+        return amounts
 
 
 def _opening(before: list[Block], main: Element) -> list[Block]:

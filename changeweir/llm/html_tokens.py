@@ -18,6 +18,7 @@ _FLOW = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup legend li ol p pre section summary table td th tr ul".split()
 )
+BOXES = frozenset(["div", "td"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, as their own end tags may be left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
@@ -46,7 +47,9 @@ _MARKUP = re.compile(
 _SILENT = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?![^\s=/])|aria-hidden=["']?true|display:\s*none""", re.I)
-_LETTERS = re.compile("[a-z]+")
+_NAME_WORDS = re.compile(r"(?<![a-z0-9])([a-z]+)\d?(?![a-z0-9])")
+# The 12345 of "post-12345" differs from page to page, while the 8 of "column-8" is part of a role.
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
 
 
 def _token(content: str, context: int) -> int:
@@ -64,13 +67,13 @@ class Element:
     furniture: bool = False
     in_article: bool = False
     texts: int = 0
-    bare_divs: int = 0
+    bare_boxes: int = 0
 
     def holds_a_part(self) -> bool:
-        """False for the blocks of a flow of text, which include a bare div around one text."""
-        if self.tag in ("section", "td"):
-            return self.named
-        return self.tag not in _FLOW and (self.named or self.tag != "div" or self.texts > 1)
+        """False for the blocks of a flow of text, which include a bare box around one text."""
+        if self.tag in BOXES:
+            return self.named or self.texts > 1
+        return self.tag not in _FLOW or (self.tag == "section" and self.named)
 
 
 @dataclass(slots=True)
@@ -96,12 +99,14 @@ class _Reader:
         self.page, self._open = Page(), Element("body", 0)
         self._open_tags: dict[str, int] = {}
         self._parts: list[str] = []
-        self._linked, self._in_link, self._silent = 0, False, None
+        self._linked, self._silent = 0, None
+        self._in_link = self._after_break = False
 
     def text(self, raw: str) -> None:
         if not self._silent:
             self._parts.append(text := unescape(raw))
             self._linked += len(text.strip()) if self._in_link else 0
+            self._after_break = self._after_break and text.isspace()
 
     def tag(self, closing: bool, name: str, attributes: str) -> None:
         if self._silent:
@@ -111,10 +116,11 @@ class _Reader:
             self._end(name) if closing else self._start(name, attributes)
         elif name == "a":
             self._in_link = not closing
+        elif name == "hr" or (name == "br" and self._after_break):
+            self._end_text()
         elif name == "br":
             self._parts.append(" ")
-        elif name == "hr":
-            self._end_text()
+            self._after_break = True
 
     def silence_until_end_of(self, name: str) -> None:
         self._silent = self._silent or name
@@ -136,23 +142,23 @@ class _Reader:
     def _start(self, name: str, attributes: str) -> None:
         while self._open.tag == "p" or self._open.tag in _ENDS.get(name, ()):
             self._close()
-        parent, words, hidden = self._open, [], False
+        parent, role, hidden = self._open, "", False
         if attributes:
             names = " ".join(map("".join, _NAMING.findall(attributes))).lower().split()
-            words = _LETTERS.findall(" ".join(n for n in names if not n.startswith(_NOT_A_ROLE)))
+            role = " ".join(each for each in names if not each.startswith(_NOT_A_ROLE))
             hidden = bool(_HIDDEN.search(attributes))
-        role = " ".join(words)
-        if name == "div" and not words:
+        named, words = bool(role), _NAME_WORDS.findall(role)
+        if name in BOXES and not named:
             # Without names, only their order tells the parts of a page apart.
-            role, parent.bare_divs = str(parent.bare_divs), parent.bare_divs + 1
+            role, parent.bare_boxes = str(parent.bare_boxes), parent.bare_boxes + 1
         marked = name in _FURNITURE_TAGS and not (name == "header" and parent.in_article)
         # A wrapper may be named after the sidebar beside the main part that it also holds.
         inherited = parent.furniture and name != "main"
         self._open = Element(
             name,
-            _token(f"{name} {role}", parent.token),
+            _token(f"{name} {_SERIAL_NUMBER.sub('', role)}", parent.token),
             parent,
-            named=bool(words),
+            named=named,
             furniture=inherited or marked or hidden or bool(_FURNITURE_WORDS & set(words)),
             in_article=parent.in_article or name == "article",
         )

@@ -43,12 +43,30 @@ def marked_page(n: int, blocks: list[str]) -> str:
     return (
         f"<!DOCTYPE html><title>{title}</title><script>'</p>'</script>"
         "<header><h1>Site</h1></header><nav><a href=/>Home</a></nav>"
-        f"<main class=has-sidebar><article id=post-{n}><header><h1>{title}"
+        f"<main class=has-sidebar><article id=post-10{n}><header><h1>{title}"
         f"</h1></header><div class='ad-slot'>{flat(('ad', n), 9)}</div><p>{'<p>'.join(paragraphs)}"
         f"<form><label>Your name</label></form></article>{comments}</main><footer>{n}</footer>"
     )
 
 
+def boxed_page(n: int, blocks: list[str]) -> str:
+    """Names without meaning, rotating adverts within the article, and comments in a like box."""
+    title, first, *rest = blocks
+    comments = "".join(f"<div class=c4><p>{flat((n, k, 'c'), 40)}</div>" for k in range(n % 7))
+    return (
+        f"<div class=c1><h2>{title}</h2><p>{first}<div class=c2>{flat(n % 2, 12)}</div>"
+        f"<p>{'<p>'.join(rest)}</div><div class=c1><p>By {n}{comments}</div>"
+    )
+
+
+def table_page(n: int, blocks: list[str]) -> str:
+    """A layout table, with paragraphs that only line breaks part."""
+    return (
+        f"<table><tr><td>Issue {n}<tr><td><a href=/>Home</a><td>{'<br> <br>'.join(blocks)}"
+        f"<td>{flat(('side', n), 20)}<tr><td><td>Printed on day {n}</table>"
+    )
+
+
 def alone(html: str) -> str:
     return Template(None).main_text(read_page(html))
 
@@ -65,6 +83,7 @@ def alone(html: str) -> str:
         ("<form><div id=body><p>in a form</p><button>Send</button></div></form>", "in a form"),
         ("<div id=a><h2>A</h2><p>B</p><div id=b><p>the rest</div></div>", "A\n\nB\n\nthe rest"),
         ("<div class=sidebar-wrap><main>text</main><div>more than the text</div></div>", "text"),
+        ("<div class=t>one</div><h2>2</h2><div class=t>three</div>", "one\n\n2\n\nthree"),
         ("<nav>menu</nav><script>never closed <p>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
@@ -85,7 +104,7 @@ def test_any_soup_of_tags_is_read(parts):
 )
 def test_classes_must_keep_their_order_and_nest(tokens, broken):
     classes = {10: [1, 2, 3], 20: [8, 9]}
-    template = Template([{"id": n, "tokens": t, "slot_sizes": t} for n, t in classes.items()])
+    template = Template([{"id": n, "members": [{"token": t} for t in classes[n]]} for n in classes])
     fit = template.fit(tokens)
     assert (fit.parents, fit.broken) == ({10: TOP, 20: 10}, set(broken))
 
@@ -95,7 +114,7 @@ def test_templates_find_the_articles_that_single_pages_do_not_show(spark):
     assert alone(unmarked_page(0, articles[0])) != "\n\n".join(articles[0])
     rows = [
         (f"http://{layout.__name__}.test/{n}", layout(n, blocks), "\n\n".join(blocks))
-        for layout in (unmarked_page, marked_page)
+        for layout in (unmarked_page, marked_page, boxed_page, table_page)
         for n, blocks in enumerate(articles)
     ]
     pages = frame_of(spark, [(n, url, html) for n, (url, html, _) in enumerate(rows)], PAGES)
