@@ -43,12 +43,12 @@ class QualityRules:
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. Otherwise it is rejected if a normal
     population would put less than the share ``tail`` as far out. ``support`` is the share of a
-    population that is assumed sound.
+    population that is assumed sound; the default leaves room for a third of near copies of junk.
 
-    The estimates cover all documents that pass the base rules. Those with equal statistics count
-    once, so that copies cannot pass for the norm. A source with fewer than ``min_population`` of
-    them in a language is judged with its language, and such a language with the corpus. If even
-    that is too small, the base rules alone decide.
+    The estimates cover all documents that pass the base rules. Equal texts count once in a source,
+    so that copies cannot pass for the norm. A source with fewer than ``min_population`` of them in
+    a language is judged with its language, and such a language with the corpus. If even that is
+    too small, the base rules alone decide.
 
     A null text is empty and fails the base rules. A null language or source is a value like any
     other. Repeated rows each get the same verdict, and no rows give no rows.
@@ -57,7 +57,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     tail: float = 1e-6
-    support: float = 0.75
+    support: float = 0.6
     min_population: int = 100
     text_col: str = "text"
     lang_col: str = "lang"
@@ -106,6 +106,7 @@ class QualityRules:
             identity.alias("id"),
             F.to_json(F.array(lang, source)).alias("group"),
             F.to_json(F.array(lang)).alias("language"),
+            F.xxhash64(quoted(self.text_col)).alias("text_hash"),
             quoted(self.text_col).alias("text"),
         )
         word_length = F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1))
@@ -119,9 +120,10 @@ class QualityRules:
     def _norms(self, counted: DataFrame) -> DataFrame:
         """Each ``group`` with its ``norm``: level and estimate of its narrowest population."""
         populations = F.array("group", "language", F.lit("[]"))
-        sound = counted.where(~self._base_failed()).select("group", "language", "point")
+        identity = F.xxhash64("group", "text_hash").alias("identity")
+        sound = counted.where(~self._base_failed()).select("group", "language", "point", identity)
         distinct = stash(sound.distinct(), "points")
-        points = distinct.select(F.explode(populations).alias("population"), "point")
+        points = distinct.select(F.explode(populations).alias("population"), "point", "identity")
         estimates = RobustCovariance(_RESOLUTION, self.support).fit(points, self.min_population)
         norms = (
             counted.select("group", "language")

@@ -82,7 +82,8 @@ class RobustCovariance:
     def fit(self, points: DataFrame, min_points: int) -> DataFrame:
         """The ``estimate`` of each ``population`` that has at least ``min_points`` rows.
 
-        ``points`` has the columns ``population`` and ``point``. It is read several times.
+        ``points`` has the columns ``population``, ``point`` and an ``identity`` that seldom repeats
+        within a population. It is read several times.
         """
         sizes = points.groupBy("population").count().where(F.col("count") >= min_points)
         estimates = stash(self._starts(points, stash(sizes, "populations")), "estimates")
@@ -95,12 +96,12 @@ class RobustCovariance:
                 return estimates.drop("settled")
 
     def _starts(self, points: DataFrame, sizes: DataFrame) -> DataFrame:
-        drawn = F.pmod(F.xxhash64("point"), F.col("count")) < _START_POINTS
+        drawn = F.pmod(F.xxhash64("identity"), F.col("count")) < _START_POINTS
         samples = (
             reference_lookup(points, sizes, ["population"])
             .where(drawn)
             .groupBy("population")
-            .agg(F.sort_array(F.collect_set("point")).alias("sample"))
+            .agg(F.sort_array(F.collect_list("point")).alias("sample"))
         )
         local = _LocalSteps(self.resolution, self.support)
 

@@ -48,8 +48,8 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_is_a_fixed_point_on_all_ro
     random, covariance = np.random.default_rng(1), np.array([[4.0, 1.8], [1.8, 1.0]])
     sound = random.multivariate_normal([10, -3], covariance, 16_000)
     points = np.vstack([sound, random.normal([6, 3], 0.3, (4_000, 2))])
-    rows = [("large", point) for point in points.tolist()] + [("tiny", [0.0, 0.0])]
-    frame = frame_of(spark, rows, "population string, point array<double>")
+    rows = [("large", *row) for row in enumerate(points.tolist())] + [("tiny", 0, [0.0, 0.0])]
+    frame = frame_of(spark, rows, "population string, identity int, point array<double>")
     (fitted,) = RobustCovariance([1e-3, 1e-3], tolerance=1e-4).fit(frame, min_points=10).collect()
     centre, whitening = fitted.estimate.centre, np.reshape(fitted.estimate.whitening, (2, 2))
     assert centre == pytest.approx([10, -3], abs=0.06)
@@ -67,6 +67,7 @@ def test_each_source_is_judged_by_its_own_norm_and_copies_do_not_set_it(spark):
         "prose": [(prose(n), "en", "news") for n in range(400)],
         "junk": [(with_symbols(prose(n)), "en", "news") for n in range(20)],
         "copied junk": 500 * [(with_symbols(prose("copied")), "en", "news")],
+        "near copies": [(with_symbols(prose("near", 400 + n)), "en", "news") for n in range(210)],
         "code": [(with_symbols(prose(n, 60 + n)), "xx", None) for n in range(120)],
         "rare prose": [(prose("rare"), "en", "rare"), (prose("long", 50_000), "en", "rare")],
         "rare junk": [(prose("rare").upper(), "en", "rare"), (prose("rare").upper(), None, None)],
@@ -81,6 +82,7 @@ def test_each_source_is_judged_by_its_own_norm_and_copies_do_not_set_it(spark):
         ("prose", False, True, "source"),
         ("junk", False, False, "source"),
         ("copied junk", False, False, "source"),
+        ("near copies", False, False, "source"),
         ("code", False, True, "source"),
         ("rare prose", False, True, "language"),
         ("rare junk", False, False, "language"),
