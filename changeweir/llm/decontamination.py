@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also where they were reformatted or slightly edited.
 
 The benchmark is indexed in blocks of bounded size, and each block is sent to the tasks that read
-the corpus. Documents are never shuffled, so neither copies nor a much-quoted item cause skew.
+the corpus. The search shuffles nothing, so neither copies nor a much-quoted item cause skew.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeweir.frames import union_all
 from changeweir.llm.batches import with_computed
 from changeweir.llm.cgk import WindowIndex, walk_length
 from changeweir.llm.characters import SPACE, code_points, folding_table
 from changeweir.llm.columns import quoted, text_of
+from changeweir.operators.lookup import reference_lookup
 from changeweir.sources.scratch import stash
 
 _SLAB_SIZE = 2 << 20
@@ -110,13 +112,25 @@ class Decontaminator:
     def _searched(self, rows: DataFrame, benchmark: DataFrame) -> DataFrame:
         id_type = benchmark.select(quoted(self.item_id_col)).dtypes[0][1]
         matches = f"array<struct<item_id {id_type}, start bigint, end bigint, distance int>>"
-        rows = rows.withColumn("matches", F.array().cast(matches))
-        for number, search in enumerate(self._blocks(benchmark)):
-            # Writing between blocks keeps a task from holding more than one index at a time.
-            rows = stash(rows, "searched") if number else rows
-            inputs = [F.col("text"), F.col("matches")]
-            rows = with_computed(rows, inputs, search, f"matches {matches}", _SLAB_SIZE)
-        return rows
+        nothing, digest = F.array().cast(matches), F.md5("text").alias("digest")
+
+        def searched(rows: DataFrame, search: _BlockSearch, so_far: Column) -> DataFrame:
+            inputs = [F.col("text"), so_far]
+            return with_computed(rows, inputs, search, f"matches {matches}", _SLAB_SIZE)
+
+        # Of all blocks but the last only the matches are stored, so a task holds a single index.
+        blocks, earlier = self._blocks(benchmark), []
+        if (search := next(blocks, None)) is None:
+            return rows.withColumn("matches", nothing)
+        for following in blocks:
+            hits = searched(rows, search, nothing).select(digest, F.explode("matches").alias("hit"))
+            earlier.append(stash(hits.distinct(), "matches"))
+            search = following
+        if not earlier:
+            return searched(rows, search, nothing)
+        per_text = union_all(earlier).groupBy("digest").agg(F.collect_list("hit").alias("hits"))
+        known = reference_lookup(rows.select("*", digest), per_text, ["digest"], "left")
+        return searched(known, search, F.coalesce("hits", nothing))
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[_BlockSearch]:
         fold = Folding(folding_table())
