@@ -89,11 +89,12 @@ class QualityClassifier:
             with_computed(sample, [F.col("text")], features, schema, _SLAB_SIZE)
             .groupBy("id", "label")
             .agg(F.min(F.struct("features", "values")).alias("row"))
-            .select("label", "row.*")
+            .select("id", "label", "row.*")
         )
-        table = stash(examples, "examples").toArrow()
+        # In a fixed order the sums round alike, so the model does not depend on the partitioning.
+        table = stash(examples, "examples").toArrow().sort_by("id")
         blocks = []
-        for batch in table.to_batches():
+        for batch in table.to_batches(max_chunksize=1000):
             (buckets, offsets), values = flat_lists(batch["features"]), batch["values"].flatten()
             blocks.append(SparseRows(offsets, buckets.to_numpy(), values.to_numpy()))
         return cls(OrdinalModel.fit(blocks, table["label"].to_numpy(), 1 << _FEATURE_BITS, penalty))
