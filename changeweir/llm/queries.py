@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeweir.frames import frame_of
 from changeweir.llm.columns import text_of
 from changeweir.llm.decontamination import Decontaminator
 from changeweir.llm.html_extraction import HtmlExtractor
@@ -20,7 +21,7 @@ from changeweir.llm.quality_rules import QualityRules
 from changeweir.llm.simhash import near_duplicate_groups
 from changeweir.llm.token_counts import with_token_counts
 from changeweir.llm.toxicity import ToxicityScorer
-from changeweir.llm.url_filters import ALLOW, BLOCK, UrlFilter, UrlRule
+from changeweir.llm.url_filters import ALLOW, BLOCK, RULE_SCHEMA, UrlFilter
 from changeweir.sources.datasets import read_dataset
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -31,11 +32,11 @@ TOXIC_FROM = 0.3
 POOR, WELL_WRITTEN, WELL_WRITTEN_AND_CIVIL = range(3)
 
 URL_RULES = (
-    UrlRule(ALLOW, "com"),
-    UrlRule(BLOCK, "example.com", "/en/"),
-    UrlRule(ALLOW, "www.example.com", "/en/"),
-    UrlRule(BLOCK, "net", "/es/"),
-    UrlRule(BLOCK, "net", "/fr/"),
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
 )
 # Words in a host's name that make it a blocked seed: gambling, adult, drug, spam and advert sites.
 BLOCKED_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "spam", "ads")
@@ -127,7 +128,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the rules or else by the reputation of its host."""
-    pages, url_filter = read_dataset(spark, data_dir, "pages"), UrlFilter(URL_RULES)
+    pages = read_dataset(spark, data_dir, "pages")
+    url_filter = UrlFilter(frame_of(spark, URL_RULES, RULE_SCHEMA))
     return url_filter.judge(pages, url_filter.seeds(pages, BLOCKED_HOST_WORDS))
 
 

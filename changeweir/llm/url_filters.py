@@ -10,13 +10,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeweir.functions.rows import first_label
 from changeweir.llm.columns import quoted, text_of
 from changeweir.llm.link_graph import host_reputation
 from changeweir.operators.lookup import reference_lookup
 from changeweir.sources.scratch import stash
 
 ALLOW, BLOCK = "allow", "block"
+RULE_SCHEMA = "verdict string, host string, path string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Comments, scripts and styles are matched too, so that the links inside them are passed over.
@@ -50,30 +50,37 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     )
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict for the paths that begin with ``path``, on ``host`` and all its subdomains."""
-
-    verdict: str
-    host: str
-    path: str = "/"
+def _rules_per_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` that rules cover, with these ``rules`` in the order in which they decide."""
+    rules = rules.select(F.col("host").alias("domain"), "path", "verdict").dropna().distinct()
+    deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    domains = [F.substring_index("host", ".", -labels) for labels in range(1, deepest + 1)]
+    covered = hosts.select("host", F.explode(F.array_distinct(F.array(*domains))).alias("domain"))
+    name = F.concat("domain", "path")
+    precedence = F.struct(-F.length(name), F.col("verdict") != BLOCK)
+    rule = F.struct(precedence.alias("precedence"), name.alias("name"), "path", "verdict")
+    return (
+        reference_lookup(covered, rules, ["domain"])
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    )
 
-    def __str__(self) -> str:
-        return self.host + self.path
 
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+def _rule_for(path: Column) -> Column:
+    return F.get(F.filter("rules", lambda rule: path.startswith(rule["path"])), 0)
 
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """The rules, and the threshold on reputation for the pages that no rule fits.
+    """The ``rules``, any number of them, and the threshold for the pages that none fits.
 
-    The longest rule that fits decides, and of two for the same place the blocking one. Without a
-    rule, a page is blocked if its host's distrust reaches both ``min_distrust`` and its trust.
+    A rule of ``RULE_SCHEMA`` fits its host and all subdomains, if a page's path begins with its
+    own. The longest rule that fits decides, and of two for the same place the blocking one; a rule
+    with a null is ignored. Without a rule, a page is blocked if its host's distrust reaches both
+    ``min_distrust`` and its trust.
     """
 
-    rules: Sequence[UrlRule] = ()
+    rules: DataFrame
     min_distrust: float = 0.1
     damping: float = 0.85
     tolerance: float = 1e-3
@@ -86,12 +93,12 @@ class UrlFilter:
         A host is blocked if one of the ``blocked_words`` stands in its name between dots or
         hyphens. Otherwise it is trusted or blocked as the rules treat its home page, if they do.
         """
-        hosts = pages.select(host_of(text_of(self.url_col)).alias("host")).distinct()
-        trusted = self._verdict_of(self._rule_for(F.col("host"), F.lit("/"))) == ALLOW
+        hosts, trusted = self._hosts(pages), _rule_for(F.lit("/"))["verdict"] == ALLOW
         if blocked_words:
             words = "|".join(map(re.escape, blocked_words))
             trusted &= ~F.col("host").rlike(f"(?:^|[.-])(?:{words})(?:$|[.-])")
-        return hosts.withColumn("trusted", trusted).dropna()
+        ruled = hosts.join(_rules_per_host(hosts, self.rules), "host", "left")
+        return ruled.select("host", trusted.alias("trusted")).dropna()
 
     def judge(self, pages: DataFrame, seeds: DataFrame, id_col: str = "page_id") -> DataFrame:
         """Each row's id, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
@@ -102,26 +109,26 @@ class UrlFilter:
         are ignored, and no rows give no rows.
         """
         links = host_links(pages, self.url_col, self.html_col)
-        reputation = stash(host_reputation(links, seeds, self.damping, self.tolerance), "hosts")
-        url = text_of(self.url_col)
+        reputation = host_reputation(links, seeds, self.damping, self.tolerance)
+        ruled = _rules_per_host(self._hosts(pages), self.rules)
+        hosts, url = stash(ruled.join(reputation, "host", "full"), "hosts"), text_of(self.url_col)
         places = pages.select(
             quoted(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")
         )
         suspect = F.col("distrust") >= F.greatest("trust", F.lit(self.min_distrust))
         by_reputation = F.when(suspect, BLOCK).otherwise(ALLOW)
         return (
-            reference_lookup(places, reputation, ["host"], "left")
-            .fillna(0.0, ["trust", "distrust"])
-            .withColumn("rule", self._rule_for(F.col("host"), F.col("path")))
-            .withColumn("verdict", F.coalesce(self._verdict_of(F.col("rule")), by_reputation))
-            .select("id", "host", "path", "rule", "verdict", "trust", "distrust")
-            .withColumnRenamed("id", id_col)
+            reference_lookup(places, hosts, ["host"], "left")
+            .withColumn("rule", _rule_for(F.col("path")))
+            .select(
+                F.col("id").alias(id_col),
+                "host",
+                "path",
+                F.col("rule.name").alias("rule"),
+                F.coalesce("rule.verdict", by_reputation).alias("verdict"),
+                *[F.zeroifnull(score).alias(score) for score in ("trust", "distrust")],
+            )
         )
 
-    def _rule_for(self, host: Column, path: Column) -> Column:
-        longest_first = sorted(self.rules, key=lambda rule: -len(str(rule)))
-        return first_label({str(rule): rule.fits(host, path) for rule in longest_first})
-
-    def _verdict_of(self, rule: Column) -> Column:
-        blocking = [str(rule) for rule in self.rules if rule.verdict == BLOCK]
-        return F.when(rule.isin(blocking), BLOCK).when(rule.isNotNull(), ALLOW)
+    def _hosts(self, pages: DataFrame) -> DataFrame:
+        return stash(pages.select(host_of(text_of(self.url_col)).alias("host")).distinct(), "hosts")

@@ -10,7 +10,7 @@ import pytest
 from changeweir.frames import frame_of
 from changeweir.llm.link_graph import host_reputation
 from changeweir.llm.queries import URL_RULES
-from changeweir.llm.url_filters import UrlFilter, host_links
+from changeweir.llm.url_filters import RULE_SCHEMA, UrlFilter, host_links
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support import bag
 
@@ -18,7 +18,13 @@ PAGES = "page_id bigint, url string, html string"
 SEEDS = "host string, trusted boolean"
 
 
-def test_the_longest_rule_that_fits_decides(spark):
+@pytest.fixture
+def url_filter(spark) -> UrlFilter:
+    odd_rules = [("allow", "net", "/fr/"), ("block", None, "/"), *URL_RULES]
+    return UrlFilter(frame_of(spark, [*URL_RULES, *odd_rules], RULE_SCHEMA))
+
+
+def test_the_longest_rule_that_fits_decides(spark, url_filter):
     # The addresses are made up for the test.
     expected = {
         None: ("", "", None, "allow"),
@@ -32,7 +38,7 @@ def test_the_longest_rule_that_fits_decides(spark):
         "x://net/es": ("net", "/es", None, "allow"),
     }
     pages = frame_of(spark, 2 * [(n, url, None) for n, url in enumerate(expected)], PAGES)
-    judged = UrlFilter(URL_RULES).judge(with_clashing_columns(pages), frame_of(spark, [], SEEDS))
+    judged = url_filter.judge(with_clashing_columns(pages), frame_of(spark, [], SEEDS))
     rows = [(n, *row, 0.0, 0.0) for n, row in enumerate(expected.values())]
     assert bag(judged) == bag(2 * rows)
 
@@ -69,7 +75,7 @@ def test_reputation_solves_the_pagerank_equations(spark):
     assert found[:, 1] == pytest.approx(visits(links.T, [1]), abs=2e-3)
 
 
-def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trust_outweighs_it(spark):
+def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trust_outweighs_it(spark, url_filter):
     # The hosts are made up for the test.
     links = {
         "big-casino.test": ["victim.test"],
@@ -84,12 +90,12 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trust_outweighs_it(s
         (n, f"http://{host}/", "".join(f'<a href="http://{target}/">' for target in targets))
         for n, (host, targets) in enumerate(links.items())
     ]
-    pages, url_filter = frame_of(spark, rows, PAGES), UrlFilter(URL_RULES)
+    pages = frame_of(spark, rows, PAGES)
     judged = by_id(url_filter.judge(pages, url_filter.seeds(pages, ["casino"])))
     blocked = {row.host for row in judged.values() if row.verdict == "block"}
     assert blocked == {"big-casino.test", "farm.test", "feeder.test"}
 
 
 def test_no_pages_and_no_rules_give_no_rows(spark):
-    pages, url_filter = frame_of(spark, [], PAGES), UrlFilter()
+    pages, url_filter = frame_of(spark, [], PAGES), UrlFilter(frame_of(spark, [], RULE_SCHEMA))
     assert url_filter.judge(pages, url_filter.seeds(pages)).collect() == []
