@@ -66,6 +66,22 @@ def test_held_out_insults_are_found_with_their_evidence(spark):
     assert rows[len(texts) - 1].score > 0.5
 
 
+def test_the_evidence_has_the_greatest_cosines_under_frequencies_of_the_whole_corpus(spark):
+    counts = np.random.default_rng(0).integers(4, size=(300, len(INSULTS)))
+    counts[np.arange(300) % 3 > 0] = 0
+    texts = [" ".join([prose(n, 20), *np.repeat(INSULTS, row)]) for n, row in enumerate(counts)]
+    labels = frame_of(spark, [(n, int(counts[n].any())) for n in range(200)], LABELS)
+    rows = by_id(ToxicityScorer(neighbours=5, stem_sizes=()).score(documents(spark, texts), labels))
+
+    idf = 1 + np.log(301 / (1 + np.count_nonzero(counts, axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    for n, cosines in enumerate(vectors @ vectors[:200].T):
+        best = sorted(filter(None, cosines), reverse=True)[:5]
+        assert [near.cosine for near in rows[n].evidence] == pytest.approx(best)
+        assert [cosines[near.example_id] for near in rows[n].evidence] == pytest.approx(best)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_labels_that_teach_nothing_still_give_every_row_a_score(spark, labels):
     docs = documents(spark, ["a", "a", None], [1, 1, None])
