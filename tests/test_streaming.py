@@ -159,7 +159,7 @@ def test_layers_take_in_only_new_rows_also_after_a_crash_and_a_compaction(folder
     inbox.append_rows([change("b", name=None)])
     with crashing_after(layered.tables[LAYERS.enriched], "append"):
         layered.run()
-    assert compact(layered.tables[LAYERS.bronze]).files_removed == 2
+    assert compact(layered.tables[LAYERS.bronze], cluster_by=[party.KEY]).files_removed == 1
     inbox.append_rows([change("c", country=None)])
     layered.run()
     stored = {name: table.read() for name, table in layered.tables.items()}
