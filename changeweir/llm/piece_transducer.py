@@ -16,6 +16,8 @@ The cascade is composed with each text on demand, for many texts at once.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,7 +38,8 @@ from changeweir.llm.piece_model import (
 
 # What a unigram model charges for an unknown character, beyond the weight of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
-_LATTICE_BYTES = 1 << 18
+# The characters whose lattice is held at once.
+_LATTICE_SIZE = 1 << 16
 _CACHE_BITS = 21
 
 
@@ -128,6 +131,7 @@ class Encoder:
         rarest = min((model.scores[n] for n in pieces.values()), default=0.0)
         weights = -np.array([*model.scores, rarest - _UNKNOWN_PENALTY])
         self._weights = np.zeros_like(weights) if self._grammar else weights
+        self._longest_piece = max(map(len, model.pieces))
         self._unknown = model.kinds.index(UNKNOWN)
         self._byte_ids = np.array([n for _, n in sorted(model.ids_of(BYTE).items())], np.int32)
 
@@ -135,7 +139,7 @@ class Encoder:
         """The ids of each text. Pre-tokens that repeat in the batch are encoded once."""
         words, word_offsets = self._pre_tokens(texts)
         coded = words.dictionary_encode()
-        blocks = runs_within(np.diff(utf8_bytes(coded.dictionary)[1]), _LATTICE_BYTES)
+        blocks = runs_within(np.diff(utf8_bytes(coded.dictionary)[1]), _LATTICE_SIZE)
         encoded = [self._encode(coded.dictionary[block]) for block in blocks]
         distinct = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
         ids, offsets = flat_lists(distinct.take(coded.indices))
@@ -145,7 +149,10 @@ class Encoder:
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         points, offsets = code_points(words)
-        starts, labels = self._shortest_path(*self._lattice(points, offsets), len(points))
+        if len(points) <= _LATTICE_SIZE:
+            starts, labels = self._shortest_path(*self._lattice(points, offsets), len(points))
+        else:
+            starts, labels = self._shortest_long_path(points)
         sizes = np.ones(len(labels), np.int64)
         lacking = labels == self._fallback
         ids = np.where(lacking, self._unknown, labels).astype(np.int32)
@@ -204,6 +211,29 @@ class Encoder:
             places = places[depth[places] > 0]
         return came_from[on_path], state[on_path]
 
+    def _shortest_long_path(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_shortest_path`` of one pre-token whose lattice is too large to hold, arc by arc."""
+        distance = memoryview(np.append(0, np.full(len(points), np.inf)))
+        state, came_from = (memoryview(np.full(len(distance), n)) for n in (self._fallback, 0))
+
+        @lru_cache(_LATTICE_SIZE)
+        def allowed(*pair: int) -> bool:
+            return not self._grammar or self._grammar.allows(*np.reshape(pair, (2, 1))).item()
+
+        for first in range(0, len(points), _LATTICE_SIZE):
+            window = points[first : first + _LATTICE_SIZE + self._longest_piece]
+            starts, ends, labels = self._lattice(window, np.array([0, len(window)]))
+            order = np.argsort(starts, kind="stable")[: np.count_nonzero(starts < _LATTICE_SIZE)]
+            columns = starts + first, ends + first, labels, self._weights[labels]
+            for start, end, label, weight in zip(*[column[order].tolist() for column in columns]):
+                offered = distance[start] + weight
+                if offered < distance[end] and allowed(state[start], label):
+                    distance[end], state[end], came_from[end] = offered, label, start
+        ends = [len(points)]
+        while came_from[ends[-1]]:
+            ends.append(came_from[ends[-1]])
+        return np.take(came_from, ends[::-1]), np.take(state, ends[::-1])
+
     def _with_unknown_runs_joined(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         after_unknown = np.append(False, ids == self._unknown)
         after_unknown[offsets] = False

@@ -66,6 +66,11 @@ def test_the_shortest_path_is_what_merging_gives(encode, library, model_path):
     assert encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_words_too_long_for_one_lattice(encode, library):
+    texts = ["a" * 300_001, " " * 70_000, "".join(jumbles([*"ACGT", "日\U0001f9ff"], 30_000))]
+    assert encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @given(st.lists(st.text(), min_size=1, max_size=5))
 def test_any_text_is_encoded_as_by_the_library(encode, library, texts):
     assert encode(pa.array(texts)).to_pylist() == library.encode(texts)
