@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from changeweir.frames import one_row_each
 from changeweir.functions.rows import all_present
 from changeweir.operators.lookup import salted_lookup
+from changeweir.plans.sizing import partitions_for
 from changeweir.sources.scratch import stash
 
+_EDGES_PER_TASK = 100_000
+
 
 def cluster_keys(df: DataFrame, key: str, traits: Mapping[str, Column]) -> DataFrame:
     """Each non-null key with its cluster's least key, ``cluster_key``, and its ``cluster_size``.
@@ -52,10 +55,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     makes both sides of every join plain scans, whose hubs adaptive execution splits over tasks.
     """
     steps: list[DataFrame] = []
-    edges = _stash_edges(edges)
-    while not steps or not edges.isEmpty():
-        steps.append(stash(_merge_targets(edges, step=len(steps)), "merges"))
-        edges = _stash_edges(_renamed(edges, ["a", "b"], steps[-1]))
+    edges = stash(_simplified(edges), "edges")
+    size = all_edges = edges.count()
+    while size or not steps:
+        steps.append(_stash_for(size, _merge_targets(edges, step=len(steps)), "merges"))
+        edges = _stash_for(size, _simplified(_renamed(edges, ["a", "b"], steps[-1])), "edges")
+        size = edges.count()
 
     roots = steps.pop()
     for merges in reversed(steps):
@@ -63,13 +68,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = roots.groupBy("target").agg(
         F.min("node").alias("least_node"), F.count("*").alias("size")
     )
-    return stash(roots.join(stash(components, "components"), "target").drop("target"), "members")
+    components = _stash_for(all_edges, components, "components")
+    return stash(roots.join(components, "target").drop("target"), "members")
+
+
+def _stash_for(edges: int, df: DataFrame, label: str) -> DataFrame:
+    """Store a step's result with no more tasks and files than a graph of so many edges needs."""
+    return stash(df.coalesce(partitions_for(edges, _EDGES_PER_TASK)), label)
 
 
-def _stash_edges(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    undirected = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stash(undirected.distinct(), "edges")
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
