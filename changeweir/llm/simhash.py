@@ -27,6 +27,8 @@ from changeweir.operators.clusters import connected_components
 from changeweir.operators.lookup import reference_lookup, salted_lookup
 from changeweir.sources.scratch import stash
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 HASH_SEED = 42
 POSITIONS = range(8)
 
@@ -133,7 +135,8 @@ def _members(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) ->
 def _leaders(members: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
     """Each distinct ``fingerprint``, its group's ``leader``, and whether it ``leads`` itself."""
     nodes = stash(members.groupBy("fingerprint").agg(F.min("member").alias("node")), "nodes")
-    components = connected_components(fingerprint_links(nodes, max_distance, shard_rows))
+    links = fingerprint_links(nodes, max_distance, shard_rows, spanning=True)
+    components = connected_components(links)
     leader = F.coalesce("least_node", "node")
     return nodes.join(components, "node", "left").select(
         "fingerprint", leader.alias("leader"), (leader == F.col("node")).alias("leads")
@@ -141,11 +144,12 @@ def _leaders(members: DataFrame, max_distance: int, shard_rows: int) -> DataFram
 
 
 def fingerprint_links(
-    nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS
+    nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS, spanning: bool = False
 ) -> DataFrame:
     """Links ``(a, b)`` between all ``node`` values whose distinct ``fingerprint`` values are close.
 
-    A link may be listed more than once.
+    A link may be listed more than once. With ``spanning``, each task instead lists at most one per
+    entry, which together connect the same nodes; a crowd of near copies has far more links.
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("The index needs three equal bytes, so max_distance is 0 to 5")
@@ -169,7 +173,8 @@ def fingerprint_links(
         .sortWithinPartitions("mask", "shard")
     )
     links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).schema
-    return sharded.mapInArrow(partial(_links_in_shards, max_distance=max_distance), links)
+    find_links = partial(_links_in_shards, max_distance=max_distance, spanning=spanning)
+    return sharded.mapInArrow(find_links, links)
 
 
 def _covering(size: int, matches: int) -> list[tuple[int, ...]]:
@@ -195,15 +200,29 @@ def _longs(values) -> Column:
 
 
 def _links_in_shards(
-    batches: Iterator[pa.RecordBatch], max_distance: int
+    batches: Iterator[pa.RecordBatch], max_distance: int, spanning: bool
 ) -> Iterator[pa.RecordBatch]:
     for entries in _whole_shards(batches):
         prints, masks = entries["fingerprint"].to_numpy(), entries["mask"].to_numpy()
-        for left, right in _close_pairs(prints, masks, _shard_numbers(entries), max_distance):
-            nodes = entries["node"]
+        pairs = _close_pairs(prints, masks, _shard_numbers(entries), max_distance)
+        nodes = entries["node"]
+        for left, right in [_stars(pairs, len(entries))] if spanning else pairs:
             yield pa.record_batch({"a": nodes.take(left), "b": nodes.take(right)})
 
 
+def _stars(pairs: Iterator[Pairs], count: int) -> Pairs:
+    """Each linked row with the first row that the ``pairs`` connect it with."""
+    roots = np.arange(count)
+    for left, right in pairs:
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+    linked = np.flatnonzero(roots != np.arange(count))
+    return linked, roots[linked]
+
+
 def _shard_numbers(entries: pa.RecordBatch) -> np.ndarray:
     masks, shards = entries["mask"].to_numpy(), entries["shard"].to_numpy()
     return np.append(0, np.cumsum((masks[1:] != masks[:-1]) | (shards[1:] != shards[:-1])))
@@ -224,7 +243,7 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _close_pairs(
     prints: np.ndarray, masks: np.ndarray, shards: np.ndarray, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[Pairs]:
     """The row numbers of the linked pairs within each shard, a bounded block at a time."""
     count = len(prints)
     in_shard_key = masks.view(np.uint8).reshape(count, 8) != 0

@@ -11,6 +11,7 @@ import xxhash
 
 from changeweir.frames import frame_of
 from changeweir.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from changeweir.operators.clusters import connected_components
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import bag, settings
 
@@ -57,6 +58,14 @@ def test_the_index_loses_no_link_in_a_crowd_of_near_copies(spark, max_distance,
     }
 
 
+def test_a_crowd_is_connected_by_far_fewer_links_than_it_has(spark):
+    # All 4,096 values of twelve bits have 159,744 links.
+    nodes = spark.range(1 << 12).selectExpr("id AS fingerprint", "id AS node")
+    links = fingerprint_links(nodes, max_distance=2, spanning=True).distinct()
+    assert links.count() < 4 * nodes.count()
+    assert bag(connected_components(links).drop("node")) == {(0, 4096): 4096}
+
+
 def test_exactly_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     a, b, c, d = map(prose, "abcd")
     ids = [5, 2, 2, None, None, None, 7, 7]
