@@ -35,6 +35,7 @@ def upsert_overwriting(
     source = source.select(*as_stored).where(all_present(*keys))
     incoming = source.select(*keys, F.struct(*values).alias("_incoming"))
     if max_broadcast_bytes and fits_broadcast(source, max_broadcast_bytes):
+        # Only the target's keys that the source has too are shuffled, to tell the new ones.
         source_keys = F.broadcast(source.select(*keys))
         known = target.select(*keys).join(source_keys, list(keys), "left_semi")
         inserted = incoming.join(F.broadcast(known.distinct()), list(keys), "left_anti")

@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,7 +90,9 @@ class CatalogTable:
         return self._details().get("Provider", "").lower() == "parquet"
 
     def partition_columns(self) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
+        labels = [label for label, _ in self._description()]
+        listed = labels[labels.index("# col_name") + 1 :] if "# col_name" in labels else []
+        return list(takewhile(bool, listed))
 
     def partition_values(self) -> Column:
         """The values of a row's partition as texts, the form in which the catalog knows them."""
@@ -199,9 +201,12 @@ class CatalogTable:
     def _sql(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, {"name": self.name})
 
-    def _details(self) -> dict[str, str]:
+    def _description(self) -> list[tuple[str, str]]:
         description = self._sql("DESCRIBE EXTENDED IDENTIFIER(:name)")
-        return {row.col_name: row.data_type for row in control_rows(description, "properties")}
+        return [(row.col_name, row.data_type) for row in control_rows(description, "properties")]
+
+    def _details(self) -> dict[str, str]:
+        return dict(self._description())
 
     def _register(self, schema: StructType, buckets: Buckets | None, location: str) -> None:
         layout = ""
