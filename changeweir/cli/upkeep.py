@@ -14,6 +14,7 @@ from changeweir.jobs.maintenance import HISTORY_SCHEMA, compact, compact_partiti
 from changeweir.jobs.report_pack import write_report_pack
 from changeweir.jobs.retention import expired_folders
 from changeweir.jobs.routing import release_from_quarantine
+from changeweir.operators.layers import LayerNames
 from changeweir.plans.sizing import COMPACT_ABOVE_FILES, MIB, TARGET_BYTES
 from changeweir.queries import ready_made
 from changeweir.sources.catalog import CatalogTable, temporary_views
@@ -47,7 +48,9 @@ def add_commands(commands) -> None:
     add_today(parser)
 
     parser = add_command(commands, "reports", write_reports, output="folder for the reports")
-    parser.add_argument("--tables", help="folder of the layer tables (default: use the catalog)")
+    layers = parser.add_mutually_exclusive_group()
+    layers.add_argument("--tables", help="folder of the layer tables (default: use the catalog)")
+    layers.add_argument("--namespace", help="where the catalog has them (default: the current one)")
     add_today(parser)
 
     parser = add_command(commands, "query", run_query, data_dir="folder of <data set>.parquet")
@@ -106,8 +109,10 @@ def recheck(spark: SparkSession, args: Namespace) -> None:
 def write_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the ten duplicate, reconciliation and rejection reports on the layer tables."""
     names = astuple(party.LAYERS) if args.tables else ()
+    prefix = f"{args.namespace}." if args.namespace else ""
+    tables = LayerNames(*[prefix + name for name in astuple(party.LAYERS)])
     with temporary_views({name: rows_at(spark, f"{args.tables}/{name}") for name in names}):
-        write_report_pack(party.LAYERS, args.today, SharedPath(spark, args.output))
+        write_report_pack(tables, args.today, SharedPath(spark, args.output))
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:

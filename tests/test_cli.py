@@ -67,6 +67,16 @@ def test_named_tables_are_loaded_and_maintained(run, spark, folder, tmp_path):
     assert len(spark.table("commands.by_key").inputFiles()) == 1
 
 
+def test_reports_run_on_layers_that_a_stream_has_stored_by_name(run, spark, folder):
+    changes(spark, change("a"), change(None)).write.parquet(str(folder / "in"))
+    create_namespace("streamed", folder / "out")
+    stream = "stream-layers --input @in --tables file://@out --checkpoint @checkpoint"
+    assert run(f"{stream} --namespace streamed") == 0
+    assert run("reports --namespace streamed --output file://@reports") == 0
+    counts = rows_at(spark, f"file://{folder}/reports/layer_counts").orderBy("layer_order")
+    assert [row.record_count for row in counts.collect()] == [2, 2, 1, 1, 1]
+
+
 def test_replay(run, spark, folder):
     feed(spark, feed_row(1, "a"), feed_row(2, "b")).write.parquet(str(folder / "first"))
     feed(spark, feed_row(3, "c")).write.parquet(str(folder / "second"))

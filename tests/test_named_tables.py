@@ -20,7 +20,7 @@ from changeweir.sources.streams import table_stream
 from changeweir.sources.tables import FolderTable
 from changeweir.streaming.changes import start_sized_appends
 from changeweir.streaming.runner import StreamOptions
-from tests.support import bag, change, changes, crash, crashing
+from tests.support import bag, change, changes, crash, crashing, plan_of
 
 NO_GRACE = timedelta(0)
 
@@ -101,6 +101,7 @@ def test_only_due_partitions_are_compacted(spark, folder, namespace):
     outcomes = {report.values: (report.files_before, report.files_after) for report in reports}
     assert outcomes == {("1",): (2, 2), ("2",): (4, 1), (None,): (4, 1)}
     assert len(before & set(table.read().inputFiles())) == 2
+    assert "PartitionFilters: [array" in plan_of(table.read().where(table.in_partitions([("2",)])))
     assert bag(table.read()) == bag(rows)
 
 
