@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -85,6 +85,11 @@ class Words:
         np.cumsum(sums, out=sums)
         return cls(starts, ends, owners, sums, _powers(_INVERSE_BASE, len(sums)))
 
+    def only(self, chosen: np.ndarray) -> Words:
+        """The words of the ``chosen`` numbers."""
+        bounds = {"starts": self.starts[chosen], "ends": self.ends[chosen]}
+        return replace(self, owners=self.owners[chosen], **bounds)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in any batch."""
         return self._hash(self.starts, self.ends, salt=0)

@@ -9,7 +9,7 @@ logistic curve, fitted on the examples' own votes, turns the votes into a probab
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,12 +26,14 @@ from changeweir.llm.columns import quoted, text_of
 from changeweir.llm.integer_map import IntegerMap
 from changeweir.llm.labelled import labelled_sample
 from changeweir.llm.ordinal import SparseRows, minimise, sigmoid
+from changeweir.operators.lookup import reference_lookup
 from changeweir.sources.scratch import stash
 
 _SLAB_SIZE = 1 << 20
 _TERM_BITS = 40
 _PHRASE_MARKS = 5
 _CURVE_PENALTY = 0.1
+_DESCRIPTION = "terms array<bigint>, forms array<int>, n_forms bigint, phrases array<bigint>"
 _TERM_COUNTS = "terms array<int>, counts array<int>, n_words bigint"
 
 
@@ -56,13 +58,23 @@ class TermReader:
         return np.concatenate(owners), top_bits(np.concatenate(hashes), _TERM_BITS)
 
     def describe(self, texts: pa.Array) -> list:
-        """Each text's distinct terms, and the least hashes of its three-word phrases."""
+        """The columns of ``_DESCRIPTION``.
+
+        They are each text's distinct terms, how many of its distinct words (forms) have each, its
+        number of forms, and the least hashes of its three-word phrases.
+        """
         words = self.words(texts)
         owners, phrases = words.phrases()
         marks = _tally(owners, top_bits(phrases, _TERM_BITS), len(texts))
-        terms = _tally(*self.terms(words), len(texts))
-        least = pc.list_slice(lists_of(marks.features, marks.offsets), 0, _PHRASE_MARKS)
-        return [lists_of(terms.features, terms.offsets), least]
+        spellings = words.owners << _TERM_BITS | top_bits(words.hashes(), _TERM_BITS)
+        forms = words.only(np.unique(spellings, return_index=True)[1])
+        terms = _tally(*self.terms(forms), len(texts))
+        return [
+            lists_of(terms.features, terms.offsets),
+            lists_of(terms.values, terms.offsets),
+            np.bincount(forms.owners, minlength=len(texts)),
+            pc.list_slice(lists_of(marks.features, marks.offsets), 0, _PHRASE_MARKS),
+        ]
 
     def count(self, texts: pa.Array, vocabulary: IntegerMap) -> list:
         """Each text's terms of the ``vocabulary``, their counts, and its number of words."""
@@ -107,9 +119,12 @@ class NeighbourVote:
         """Unit vectors of ``(1 + log tf) * idf``, and from 0 to 1 how much of its text each is."""
         features, offsets = flat_lists(terms)
         features, owners = features.to_numpy(), owners_of(np.diff(offsets))
-        values = (1 + np.log(counts.flatten().to_numpy())) * self._idf[features]
+        frequencies, idf = counts.flatten().to_numpy(), self._idf[features]
+        values = (1 + np.log(frequencies)) * idf
         squares = np.bincount(owners, values**2, len(terms))
-        density = np.sqrt(squares / (squares + n_words.to_numpy() + 1))
+        # Every occurrence counts here, so the same rate of abuse weighs alike at any length.
+        amounts = np.bincount(owners, frequencies * idf**2, len(terms))
+        density = amounts / (amounts + n_words.to_numpy() + 1)
         return SparseRows(offsets, features, values / np.sqrt(squares)[owners]), density
 
     def _nearest(self, vectors: SparseRows, leave_own_out: bool = False) -> SparseRows:
@@ -126,7 +141,7 @@ class NeighbourVote:
     def _votes(self, near: SparseRows, density: np.ndarray) -> np.ndarray:
         """What the curve weighs. Unlike a cosine, it heeds how rare the terms are in the text."""
         toxic, other = near.times(self._toxic), near.times(~self._toxic)
-        return np.stack([np.ones(len(near)), toxic, other, toxic * density], axis=1)
+        return np.stack([np.ones(len(near)), toxic * density, other * density], axis=1)
 
 
 def _logistic_curve(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -142,6 +157,32 @@ def _logistic_curve(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -
     return minimise(loss, np.zeros(votes.shape[1]), tolerance=1e-12)
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A vocabulary, its frequencies and the indexed examples. ``ToxicityScorer.fit`` makes one."""
+
+    count: Callable[[pa.Array], list]
+    vote: NeighbourVote
+    example_id_type: str
+
+    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """What ``ToxicityScorer.score`` gives, for further documents. They may be a stream."""
+        return self.score_counts(_term_counts(docs, self.count, id_col, text_col), id_col)
+
+    def score_counts(self, counted: DataFrame, id_col: str) -> DataFrame:
+        """``score`` for documents whose terms are counted already."""
+        example = f"example_id {self.example_id_type}, cosine double, toxic boolean"
+        inputs = [F.col(name) for name in ("terms", "counts", "n_words")]
+        schema = f"score double, evidence array<struct<{example}>>"
+        scored = with_computed(counted, inputs, self.vote, schema)
+        return scored.select(F.col("id").alias(id_col), "score", "evidence")
+
+
+def _term_counts(docs: DataFrame, count: Callable, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(quoted(id_col).alias("id"), text_of(text_col).alias("text"))
+    return with_computed(texts, [F.col("text")], count, _TERM_COUNTS, _SLAB_SIZE).drop("text")
+
+
 @dataclass(frozen=True)
 class ToxicityScorer:
     """How texts are scored.
@@ -149,7 +190,11 @@ class ToxicityScorer:
     At most ``max_examples`` labelled documents become examples, which bounds the index that every
     task gets. The vocabulary has the up to ``max_terms`` words, and stems of the ``stem_sizes``,
     that raise the odds of toxicity ``min_odds_ratio``-fold with a G statistic of ``min_evidence``.
-    An example with many copies or near copies shares one weight with them.
+
+    The test counts each example's distinct words. A stem that comes in several forms is thus told
+    from few examples, while repeating a word adds nothing and long texts are expected to hold more
+    terms. ``min_witnesses`` toxic examples must have a term, so that none sets one alone. An
+    example with many copies or near copies shares one weight with them.
     """
 
     neighbours: int = 15
@@ -158,6 +203,7 @@ class ToxicityScorer:
     stem_sizes: Sequence[int] = (5, 7)
     min_odds_ratio: float = 8.0
     min_evidence: float = 16.0
+    min_witnesses: int = 2
 
     def score(
         self,
@@ -178,18 +224,34 @@ class ToxicityScorer:
         first in the order of their terms vote. Repeated rows each get their row, other columns are
         ignored, and no rows give no rows.
         """
+        model, counted = self._fit(docs, labels, label_col, id_col, text_col)
+        return model.score_counts(counted, id_col)
+
+    def fit(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        label_col: str = "toxic",
+        id_col: str = "doc_id",
+        text_col: str = "text",
+    ) -> ToxicityModel:
+        """The model by which ``score`` judges ``docs``, to judge other documents by as well."""
+        return self._fit(docs, labels, label_col, id_col, text_col)[0]
+
+    def _fit(
+        self, docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str
+    ) -> tuple[ToxicityModel, DataFrame]:
+        """The model, and the stored term counts of all ``docs``."""
         reader = TermReader(folding_table(), self.stem_sizes)
         sample = labelled_sample(docs, labels, label_col, self.max_examples, id_col, text_col)
-        schema = "terms array<bigint>, phrases array<bigint>"
-        described = with_computed(sample, [F.col("text")], reader.describe, schema, _SLAB_SIZE)
+        inputs = [F.col("text")]
+        described = with_computed(sample, inputs, reader.describe, _DESCRIPTION, _SLAB_SIZE)
         described = stash(described.drop("text"), "example-terms")
         weights = F.broadcast(stash(_example_weights(described), "example-weights"))
         terms = self._vocabulary(described, weights)
 
         count = partial(reader.count, vocabulary=IntegerMap({t: n for n, t in enumerate(terms)}))
-        texts = docs.select(quoted(id_col).alias("id"), text_of(text_col).alias("text"))
-        counted = with_computed(texts, [F.col("text")], count, _TERM_COUNTS, _SLAB_SIZE)
-        counted = stash(counted.drop("text"), "term-counts")
+        counted = stash(_term_counts(docs, count, id_col, text_col), "term-counts")
 
         # In the order of their terms, like examples share blocks, which keeps the bounds tight.
         examples = (
@@ -201,31 +263,30 @@ class ToxicityScorer:
             .limit(self.max_examples)
         )
         vote = NeighbourVote(examples.toArrow(), _idf(counted, len(terms)), self.neighbours)
-        example = f"example_id {dict(counted.dtypes)['id']}, cosine double, toxic boolean"
-        inputs = [F.col(name) for name in ("terms", "counts", "n_words")]
-        schema = f"score double, evidence array<struct<{example}>>"
-        scored = with_computed(counted, inputs, vote, schema)
-        return scored.select(F.col("id").alias(id_col), "score", "evidence")
+        return ToxicityModel(count, vote, dict(counted.dtypes)["id"]), counted
 
     def _vocabulary(self, described: DataFrame, weights: DataFrame) -> list[int]:
-        is_toxic = (F.col("label") > 0).cast("int")
-        base = weights.agg(F.sum(F.col("weight") * is_toxic) / F.sum("weight")).first()[0]
+        examples = described.join(weights.drop("label"), "id")
+        weight = F.col("weight") / F.col("rows")
+        toxic_weight = weight * (F.col("label") > 0).cast("int")
+        sizes = [F.sum(part * F.col("n_forms")) for part in (toxic_weight, weight)]
+        base = examples.agg(F.try_divide(*sizes)).first()[0]
         if not base or base == 1:
             return []
-        row_weight = F.col("weight") / F.col("rows")
         toxic, other = F.col("toxic"), F.col("other")
 
         def surprise(seen: Column, share: float) -> Column:
             return F.coalesce(seen * F.log(seen / (toxic + other) / share), F.lit(0.0))
 
         chosen = (
-            described.join(weights.drop("label"), "id")
-            .select(F.explode("terms").alias("term"), "label", "weight", "rows")
-            .groupBy("term")
+            examples.select(F.inline(F.arrays_zip("terms", "forms")), "label", "weight", "rows")
+            .groupBy(F.col("terms").alias("term"))
             .agg(
-                F.sum(row_weight * is_toxic).alias("toxic"),
-                F.sum(row_weight * (1 - is_toxic)).alias("other"),
+                F.sum(toxic_weight * F.col("forms")).alias("toxic"),
+                F.sum((weight - toxic_weight) * F.col("forms")).alias("other"),
+                F.round(F.sum(toxic_weight)).alias("witnesses"),
             )
+            .where(F.col("witnesses") >= self.min_witnesses)
             .withColumn("g", F.round(2 * (surprise(toxic, base) + surprise(other, 1 - base)), 6))
             .where(toxic * (1 - base) >= self.min_odds_ratio * other * base)
             .where(F.col("g") >= self.min_evidence)
@@ -237,7 +298,7 @@ class ToxicityScorer:
 def _example_weights(described: DataFrame) -> DataFrame:
     """Each example's ``id``, ``label``, ``rows``, and one over its near copies as ``weight``."""
     marks = described.select("id", F.explode("phrases").alias("phrase")).distinct()
-    sharers = marks.join(F.broadcast(marks.groupBy("phrase").count()), "phrase")
+    sharers = reference_lookup(marks, marks.groupBy("phrase").count(), ["phrase"])
     copies = sharers.groupBy("id").agg(F.median("count").alias("copies"))
     examples = described.groupBy("id", "label").agg(F.count("*").alias("rows"))
     weight = 1 / F.coalesce("copies", F.lit(1))

@@ -82,6 +82,39 @@ def test_the_evidence_has_the_greatest_cosines_under_frequencies_of_the_whole_co
         assert [cosines[near.example_id] for near in rows[n].evidence] == pytest.approx(best)
 
 
+def test_two_examples_teach_a_stem_by_its_forms_but_one_alone_does_not(spark):
+    def inflected(stem: str, endings: str) -> str:
+        return " ".join([prose(stem + endings), *[stem + ending for ending in endings]])
+
+    toxic = [inflected("snorkwit", "abc"), inflected("snorkwit", "def")]
+    toxic += [inflected("catalogue", "abcdefghijkl")]
+    unseen = [inflected("snorkwit", "xyz"), inflected("catalogue", "xyz")]
+    labels = frame_of(spark, [(n, int(n < 3)) for n in range(33)], LABELS)
+    docs = documents(spark, [*toxic, *map(prose, range(30)), *unseen])
+    rows = by_id(ToxicityScorer().score(docs, labels))
+    assert rows[33].score > 0.5 and rows[34].score < 0.1 and rows[34].evidence == []
+
+
+def test_a_fitted_model_scores_a_stream_as_it_scores_the_corpus(spark, folder):
+    docs = documents(spark, [insulting(n) if n % 5 == 0 else prose(n) for n in range(150)] + [None])
+    labels = frame_of(spark, [(n, int(n % 5 == 0)) for n in range(100)], LABELS)
+    docs.write.parquet(str(folder / "in"))
+    arriving = spark.readStream.schema(docs.schema).parquet(str(folder / "in"))
+    scored = ToxicityScorer().fit(docs, labels).score(arriving)
+    writer = scored.writeStream.option("checkpointLocation", str(folder / "progress"))
+    writer.trigger(availableNow=True).start(str(folder / "out")).awaitTermination()
+    streamed = by_id(spark.read.parquet(str(folder / "out")))
+    for n, row in by_id(ToxicityScorer().score(docs, labels)).items():
+        assert streamed[n] == (n, pytest.approx(row.score), row.evidence)
+    assert streamed[105].score > 0.9
+
+
+def test_labelled_texts_without_words_teach_no_term(spark):
+    labels = frame_of(spark, [(0, 1), (1, 0)], LABELS)
+    rows = ToxicityScorer().score(documents(spark, [None, "", "a word"]), labels).collect()
+    assert [row.evidence for row in rows] == [[], [], []]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_labels_that_teach_nothing_still_give_every_row_a_score(spark, labels):
     docs = documents(spark, ["a", "a", None], [1, 1, None])
