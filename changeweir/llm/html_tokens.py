@@ -50,6 +50,12 @@ _HIDDEN = re.compile(r"""\shidden(?![^\s=/])|aria-hidden=["']?true|display:\s*no
 _NAME_WORDS = re.compile(r"(?<![a-z0-9])([a-z]+)\d?(?![a-z0-9])")
 # The 12345 of "post-12345" differs from page to page, while the 8 of "column-8" is part of a role.
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
 
 
 def _token(content: str, context: int) -> int:
@@ -104,7 +110,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._silent:
-            self._parts.append(text := unescape(raw))
+            self._parts.append(text := _decoded(raw))
             self._linked += len(text.strip()) if self._in_link else 0
             self._after_break = self._after_break and text.isspace()
 

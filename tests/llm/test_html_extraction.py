@@ -130,3 +130,8 @@ def test_odd_pages_have_a_defined_text(spark):
     extracted = HtmlExtractor().extract(frame_of(spark, [row[:3] for row in rows], PAGES))
     assert bag(extracted) == bag((n, url, text, len(text)) for n, url, _, text in rows)
     assert by_id(HtmlExtractor().extract(frame_of(spark, [], PAGES))) == {}
+
+
+def test_numeric_references_of_any_length_are_decoded():
+    html = f"<p>&#{'9' * 5000};<p>&#{'0' * 5000}65;<p>&#{'0' * 5000}<p>&#x{'f' * 5000};<p>&#233;"
+    assert [block.text for block in read_page(html).blocks] == list("\ufffdA\ufffd\ufffdé")
