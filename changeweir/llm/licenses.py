@@ -21,6 +21,11 @@ from changeweir.llm.columns import quoted, text_of, with_fields
 from changeweir.llm.license_catalog import KnownSentence, LicenseRule
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:/[/*]++|[*#;%]++/?|--++|<!--)[ \t*]*+"
+# An SPDX tag can join several licences by AND and OR. Each is given a tag, and so a sentence.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERAND = (
+    rf"((?:{_SPDX_TAG}|\G(?!\A))[ \t(]*+[\w.+-]++(?: (?i:with) [\w.+-]++)?[ \t)]++)(?i:and|or)\b"
+)
 # A sentence ends after its punctuation, at a blank line, and before a line that opens a notice.
 _SENTENCE_END = (
     r"""(?<!\bv|\bInc|\bLtd)[.!?]["')]?\s|\n[ \t\r]*+\n|:\s++(?=(?:\d\W|\W)?\s*Redistributions)"""
@@ -60,11 +65,14 @@ class LicenseScanner:
         the most restrictive category, and of several such the first. A grant in unknown words, or
         a negated one, is ``Unknown``. A null, empty or other text without any has null and empty
         lists. Repeated rows each get their row, other columns are ignored, and no rows give none.
+        Every licence of an SPDX expression counts, also where it offers a choice.
         """
         text = text_of(text_col)
         rows = docs.select(quoted(id_col).alias("id"), text.alias("text"))
         rows = rows.withColumn("lower", F.lower("text"))
-        cut = F.split(F.regexp_replace("text", _COMMENT_MARKS, ""), _SENTENCE_END)
+        tagged = F.regexp_replace("text", _SPDX_OPERAND, f"$1\n{_SPDX_TAG}")
+        tagged = F.when(F.col("text").contains(_SPDX_TAG), tagged).otherwise(F.col("text"))
+        cut = F.split(F.regexp_replace(tagged, _COMMENT_MARKS, ""), _SENTENCE_END)
         sentences = F.filter(cut, lambda sentence: sentence.rlike(r"\p{L}{2}"))
         identifiers = F.transform(F.transform(sentences, F.lower), self._normalised_if_cued)
         identifiers = F.when(self._cued(F.col("lower")), F.transform(identifiers, self._identifier))

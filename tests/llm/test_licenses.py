@@ -42,6 +42,13 @@ NOTICES = {
     MIT: ["MIT"],
     "a | b |\nRELEASED UNDER THE MIT LICENCE": ["MIT"],
     "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"],
+    "# SPDX-License-Identifier: MIT AND GPL-3.0-or-later\nMIT or not": ["MIT", "GPL-3.0"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Some-note OR ISC) and (MPL-2.0 OR Own-1) */": [
+        "GPL-2.0",
+        "ISC",
+        "MPL-2.0",
+        "Unknown",
+    ],
     'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
     "It is subject to the terms of the Mozilla Public License, v. 2.0. If not, ask.": ["MPL-2.0"],
