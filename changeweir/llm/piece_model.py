@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -65,10 +66,20 @@ class Normaliser:
     """The deterministic transducer from a raw text to the string that pieces have to spell.
 
     It rewrites the longest match of a rule at each place, may trim and squeeze spaces, may put a
-    space before a text that is not empty, and writes every space as the word mark.
+    space before a text that is not empty, and writes every space as the word mark. No rule applies
+    where one of the ``reserved`` strings stands.
     """
 
-    def __init__(self, rules: Mapping[str, str], squeezes_spaces: bool, adds_prefix: bool):
+    def __init__(
+        self,
+        rules: Mapping[str, str],
+        squeezes_spaces: bool,
+        adds_prefix: bool,
+        reserved: Sequence[str] = (),
+    ):
+        unchanged = {string: string for string in reserved} if rules else {}
+        rules = {**rules, **unchanged}
+        self._is_reserved = np.array([source in unchanged for source in rules], bool)
         self._rules = Lexicon({source: n for n, source in enumerate(rules)})
         self._replacements = list(rules.values())
         self.squeezes_spaces, self.adds_prefix = squeezes_spaces, adds_prefix
@@ -86,7 +97,10 @@ class Normaliser:
 
     def _rewritten(self, texts: pa.Array) -> pa.Array:
         points, offsets = code_points(texts)
-        starts, ends, rules = (column.tolist() for column in self._rules.compose(points, offsets))
+        arcs = self._rules.compose(points, offsets)
+        # Of the arcs from one place the last is taken: a reserved string, and else the longest.
+        order = np.argsort(self._is_reserved[arcs[-1]], kind="stable")
+        starts, ends, rules = (column[order].tolist() for column in arcs)
         characters, done = list("".join(texts.to_pylist())), 0
         for start, (end, rule) in sorted(dict(zip(starts, zip(ends, rules))).items()):
             if start >= done:
@@ -117,12 +131,13 @@ class PieceModel:
             for section in (2, 3)
         )
         kinds, algorithm = [entry.get(3, NORMAL) for entry in entries], trainer.get(3, UNIGRAM)
-        if algorithm not in (UNIGRAM, BPE) or {USER_DEFINED, UNUSED} & set(kinds):
-            raise ValueError(f"{path} is not a unigram or BPE model of ordinary pieces")
+        if algorithm not in (UNIGRAM, BPE) or UNUSED in kinds:
+            raise ValueError(f"{path} is not a unigram or BPE model that uses all its pieces")
         if trainer.get(24, False) or not normaliser.get(5, True):
             raise ValueError(f"{path} does not mark spaces at the start of words")
+        pieces = [entry[1].decode() for entry in entries]
         return cls(
-            pieces=[entry[1].decode() for entry in entries],
+            pieces=pieces,
             scores=[entry.get(2, 0.0) for entry in entries],
             kinds=kinds,
             algorithm=algorithm,
@@ -131,6 +146,7 @@ class PieceModel:
                 _rewriting_rules(normaliser.get(2, b"")),
                 squeezes_spaces=bool(normaliser.get(4, True)),
                 adds_prefix=bool(normaliser.get(3, True)),
+                reserved=[piece for piece, kind in zip(pieces, kinds) if kind == USER_DEFINED],
             ),
         )
 
@@ -138,16 +154,26 @@ class PieceModel:
         """The pieces of one kind with their ids."""
         return {piece: n for n, piece in enumerate(self.pieces) if self.kinds[n] == kind}
 
+    def frozen_pieces(self) -> dict[str, int]:
+        """The user-defined pieces of a BPE model, which are cut out first and never merge."""
+        return self.ids_of(USER_DEFINED) if self.algorithm == BPE else {}
+
+    def competing_pieces(self) -> dict[str, int]:
+        """The pieces among which an encoding chooses; under unigrams the user-defined ones too."""
+        return self.ids_of(NORMAL) | ({} if self.algorithm == BPE else self.ids_of(USER_DEFINED))
+
     def keeps_words_apart(self) -> bool:
-        """True if no piece reaches from a word into the space after it."""
-        return not any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.ids_of(NORMAL))
+        """True if no competing piece reaches from a word into the space after it."""
+        return not any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.competing_pieces())
 
 
 class PreTokenizer:
-    """Normalises texts and cuts them before those spaces that no piece can reach across."""
+    """Normalises texts, and cuts them around frozen pieces and at spaces that no piece crosses."""
 
     def __init__(self, model: PieceModel):
         self._normaliser, self._cuts_words = model.normaliser, model.keeps_words_apart()
+        frozen = sorted(model.frozen_pieces(), key=len, reverse=True)
+        self._frozen = re.compile("|".join(map(re.escape, frozen)).encode()) if frozen else None
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts, and the offsets of each text's pre-tokens."""
@@ -159,6 +185,11 @@ class PreTokenizer:
             marks = marks[(content[marks + 1] == second) & (content[marks + 2] == third)]
             cuts[marks] = True
             cuts[marks + 3] = False
+        if self._frozen:
+            for start, end in zip(offsets, offsets[1:]):
+                for piece in self._frozen.finditer(content.data, start, end):
+                    cuts[piece.start() : piece.end()] = False
+                    cuts[piece.start()] = cuts[piece.end()] = True
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         return binaries_of(content, bounds).view(pa.string()), np.searchsorted(bounds, offsets)

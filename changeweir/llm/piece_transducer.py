@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from changeweir.llm.batches import flat_lists, lists_of, offsets_of, ranges, runs_within
 from changeweir.llm.characters import binaries_of, code_points, utf8_bytes
@@ -30,6 +31,7 @@ from changeweir.llm.piece_model import (
     CONTROL,
     NORMAL,
     UNKNOWN,
+    USER_DEFINED,
     WORD_MARK,
     Lexicon,
     PieceModel,
@@ -38,6 +40,8 @@ from changeweir.llm.piece_model import (
 
 # What a unigram model charges for an unknown character, beyond the weight of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
+# What it credits a user-defined piece for each byte after the first.
+_USER_DEFINED_BONUS = 0.1
 # The characters whose lattice is held at once.
 _LATTICE_SIZE = 1 << 16
 _CACHE_BITS = 21
@@ -125,11 +129,16 @@ class Encoder:
         pieces = model.ids_of(NORMAL)
         self._pre_tokens = PreTokenizer(model)
         self._grammar = MergeGrammar(model) if model.algorithm == BPE else None
-        self._lexicon = Lexicon(self._grammar.reachable if self._grammar else pieces)
+        spelled = self._grammar.reachable if self._grammar else model.competing_pieces()
+        self._lexicon, frozen = Lexicon(spelled), model.frozen_pieces()
+        self._frozen = pa.array(list(frozen), pa.string())
+        self._frozen_ids = pa.array([[n] for n in frozen.values()], pa.list_(pa.int32()))
         # The label of an arc for a character without a piece. It leads G back to its start.
         self._fallback = len(model.pieces)
         rarest = min((model.scores[n] for n in pieces.values()), default=0.0)
         weights = -np.array([*model.scores, rarest - _UNKNOWN_PENALTY])
+        for piece, n in model.ids_of(USER_DEFINED).items():
+            weights[n] = -_USER_DEFINED_BONUS * (len(piece.encode()) - 1)
         self._weights = np.zeros_like(weights) if self._grammar else weights
         self._longest_piece = max(map(len, model.pieces))
         self._unknown = model.kinds.index(UNKNOWN)
@@ -142,6 +151,9 @@ class Encoder:
         blocks = runs_within(np.diff(utf8_bytes(coded.dictionary)[1]), _LATTICE_SIZE)
         encoded = [self._encode(coded.dictionary[block]) for block in blocks]
         distinct = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
+        if len(self._frozen):
+            frozen = self._frozen_ids.take(pc.index_in(coded.dictionary, self._frozen))
+            distinct = pc.coalesce(frozen, distinct)
         ids, offsets = flat_lists(distinct.take(coded.indices))
         if len(self._byte_ids):
             return lists_of(ids, offsets[word_offsets])

@@ -22,6 +22,9 @@ def with_piece_ids(
     They equal those of the sentencepiece library, without begin and end tokens; the names of
     special tokens in a text are ordinary text. A null or empty text has no ids. Every row is kept,
     repeats included, and a column that is already named ``ids_col`` is replaced.
+
+    User-defined pieces, such as chat markers, stay whole. Where a unigram model has equally likely
+    encodings, rounding chooses among them, and the library's may choose another.
     """
     encode = Encoder(PieceModel.load(model_path))
     schema = f"`{ids_col}` array<int>"
