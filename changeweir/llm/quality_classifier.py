@@ -10,9 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeweir.frames import frame_of
 from changeweir.llm.batches import flat_lists, lists_of, with_computed
 from changeweir.llm.characters import SPACE, Words, top_bits, utf8_bytes
 from changeweir.llm.columns import text_of
@@ -25,6 +26,7 @@ _REPEAT_FEATURE = 0
 _PHRASE_BITS = 40
 _EDGE_BYTES = 2
 _SLAB_SIZE = 1 << 20
+_MODEL_SCHEMA = "weights array<double>, thresholds array<double>, grades array<int>"
 
 
 def hashed_counts(texts: pa.Array) -> SparseRows:
@@ -57,7 +59,7 @@ def text_features(texts: pa.Array) -> SparseRows:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted model. Make one with ``fit``."""
+    """A fitted model. Make one with ``fit``, or ``load`` one that was saved."""
 
     model: OrdinalModel
 
@@ -99,6 +101,19 @@ class QualityClassifier:
             blocks.append(SparseRows(offsets, buckets.to_numpy(), values.to_numpy()))
         return cls(OrdinalModel.fit(blocks, table["label"].to_numpy(), 1 << _FEATURE_BITS, penalty))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet row in a new folder, to grade later crawls alike."""
+        arrays = (self.model.weights, self.model.thresholds, self.model.grades)
+        frame_of(spark, [[array.tolist() for array in arrays]], _MODEL_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The classifier that ``save`` stored at ``path``."""
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+        if stored is None or len(stored.weights or ()) != 1 << _FEATURE_BITS:
+            raise ValueError(f"{path} holds no quality classifier for these features")
+        return cls(OrdinalModel(*map(np.array, stored)))
+
     def with_grades(
         self, docs: DataFrame, min_grade: int, min_chance: float = 0.5, text_col: str = "text"
     ) -> DataFrame:

@@ -71,3 +71,19 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark):
         for n in (1, 7)
     )
     assert one == other and one.total() == 10
+
+
+@pytest.mark.parametrize("rated", [0, 1, 40])
+def test_a_saved_classifier_grades_as_the_fitted_one(spark, folder, rated):
+    docs = documents(spark, [*map(graded, range(50)), None])
+    ratings = frame_of(spark, [(n, GRADES[n % 4]) for n in range(rated)], RATINGS)
+    fitted, path = QualityClassifier.fit(docs, ratings), str(folder / "model")
+    fitted.save(spark, path)
+    loaded = QualityClassifier.load(spark, path)
+    assert bag(loaded.with_grades(docs, 4)) == bag(fitted.with_grades(docs, 4))
+
+
+def test_another_table_is_not_loaded_as_a_classifier(spark, folder):
+    spark.range(1).write.parquet(str(folder / "other"))
+    with pytest.raises(ValueError, match="no quality classifier"):
+        QualityClassifier.load(spark, str(folder / "other"))
