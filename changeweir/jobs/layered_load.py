@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from changeweir.errors import ChecksFailed
 from changeweir.frames import control_rows, frame_of, side_by_side
 from changeweir.jobs.admission import BATCH_ID
+from changeweir.jobs.sized_writes import append_as_divided
 from changeweir.operators.expectations import Suite
 from changeweir.operators.layers import Layer, LayerCounts, LayerNames, derive_layers
-from changeweir.operators.layout import by_volume
 from changeweir.operators.rules import Action, with_action, without_dropped
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable, PartitionedTable
@@ -42,7 +42,7 @@ def append_to_layers(
 
     def load(layer: Layer) -> None:
         upstream = tables[layer.upstream].read_loads([load_id]) if layer.upstream else rows
-        tables[layer.name].append(by_volume(layer_rows(layer, upstream)), load_id)
+        append_as_divided(layer_rows(layer, upstream), tables[layer.name], load_id)
 
     for ready in in_flow_order(layers):
         side_by_side(rows.sparkSession, load, ready)

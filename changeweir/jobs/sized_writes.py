@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeweir.errors import MaintenanceFailed
-from changeweir.operators.layout import by_volume
-from changeweir.plans.sizing import TARGET_BYTES, partitions_for
+from changeweir.operators.layout import by_volume, in_files
+from changeweir.plans.sizing import TARGET_BYTES, partitions_for, tasks_for
 from changeweir.session import default_settings
 from changeweir.sources.file_stats import FileStats
 from changeweir.sources.paths import Staging, data_files
@@ -48,6 +48,28 @@ def append_sized(
         return stats if table.publish_loads(staged, {load_id: None}) else FileStats()
 
 
+def append_as_divided(
+    df: DataFrame, table: FolderTable, load_id: object, target_bytes: int = TARGET_BYTES
+) -> bool:
+    """Append a load in one file per task. False, and nothing is written, if the table has it.
+
+    This spares the rows a shuffle. Only a load that comes out in twice the files that its volume
+    needs, or with a file over twice the target, is divided anew before anyone sees it.
+    """
+    cores = table.spark.sparkContext.defaultParallelism
+    with ExitStack() as stagings:
+        staged = stagings.enter_context(Staging(table.path))
+        if not table.has_load(load_id):
+            table.stage(df, staged)
+            stats = FileStats.of(data_files(table.spark, [staged / "*.parquet"]))
+            wanted = tasks_for(stats.total_bytes, cores, target_bytes)
+            if stats.file_count >= 2 * wanted or stats.max_file_bytes > 2 * target_bytes:
+                written = table.read_staged(staged)
+                staged = stagings.enter_context(Staging(table.path))
+                table.stage(in_files(written, wanted), staged)
+        return bool(table.publish_loads(staged, {load_id: None}))
+
+
 @contextmanager
 def _staged_to_size(
     df: DataFrame, table: FolderTable, target_bytes: int, limit: float

@@ -17,7 +17,7 @@ from changeweir.jobs.layered_load import ReplayableLayers, append_to_layers
 from changeweir.jobs.maintenance import HISTORY_SCHEMA, compact, maintain
 from changeweir.jobs.retention import free_storage, obsolete_files
 from changeweir.operators.quarantine import REASONS
-from changeweir.plans.sizing import COMPACT_ABOVE_FILES
+from changeweir.plans.sizing import BULK_FILES, COMPACT_ABOVE_FILES
 from changeweir.queries.common import (
     CHECKED_DELTAS,
     REASON_LIST,
@@ -49,8 +49,9 @@ def named_tables_job(spark: SparkSession, data_dir: str, namespace: str | None =
     folder = scratch_folder(spark, "named")
     namespace = scratch_namespace(folder, namespace)
     layers = party.layers(TODAY, in_utc(F.current_timestamp()))
-    curated = party.curated_table(folder / party.CURATED, namespace=namespace)
-    tables = layer_tables(folder, party.CHANGE_SCHEMA, layers, namespace)
+    schema = party.CHANGE_SCHEMA
+    curated = party.curated_table(folder / party.CURATED, schema, namespace, BULK_FILES)
+    tables = layer_tables(folder, schema, layers, namespace, BULK_FILES)
     tables[party.CURATED] = curated.storage
 
     def counts(stage: str) -> DataFrame:
@@ -63,8 +64,9 @@ def named_tables_job(spark: SparkSession, data_dir: str, namespace: str | None =
         append_to_layers(read_deltas(spark, data_dir).where(wanted), layers, tables, load_id)
         loaded = tables[party.LAYERS.bronze].read_loads([load_id])
         curated.merge(loaded.where(party.CHANGES.has_key()), load_id)
+        # While a bulk load waits, every query on the name has to shuffle the whole table.
+        curated.fold()
         reports.append(counts(load_id))
-    curated.fold()
     side_by_side(spark, compact, tables.values())
     return union_all([*reports, counts("compacted")])
 

@@ -10,7 +10,7 @@ from changeweir.frames import frame_of
 from changeweir.operators.layers import Layer, derive_layers
 from changeweir.sources.named_table import open_table
 from changeweir.sources.paths import SharedPath
-from changeweir.sources.tables import FolderTable
+from changeweir.sources.tables import FileOptions, FolderTable
 
 
 def layer_tables(
@@ -18,10 +18,14 @@ def layer_tables(
     source_schema: StructType | str,
     layers: Sequence[Layer],
     namespace: str | None = None,
+    file_options: FileOptions | None = None,
 ) -> dict[str, FolderTable]:
     """One table per layer in ``folder``, by name, with the schema that the layer builds.
 
     With a ``namespace``, each can be queried there under its layer's name.
     """
     views = derive_layers(frame_of(folder.spark, [], source_schema), layers)
-    return {name: open_table(folder / name, view.schema, namespace) for name, view in views.items()}
+    return {
+        name: open_table(folder / name, view.schema, namespace, file_options)
+        for name, view in views.items()
+    }
