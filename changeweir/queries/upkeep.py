@@ -62,9 +62,10 @@ def named_tables_job(spark: SparkSession, data_dir: str, namespace: str | None =
     reports = []
     for load_id, wanted in {"first_load": is_early, "second_load": ~is_early}.items():
         append_to_layers(read_deltas(spark, data_dir).where(wanted), layers, tables, load_id)
-        loaded = tables[party.LAYERS.bronze].read_loads([load_id])
-        curated.merge(loaded.where(party.CHANGES.has_key()), load_id)
-        # While a bulk load waits, every query on the name has to shuffle the whole table.
+        bronze = tables[party.LAYERS.bronze]
+        loaded, load_bytes = bronze.read_loads([load_id]), bronze.load_path(load_id).size()
+        curated.merge(loaded.where(party.CHANGES.has_key()), load_id, load_bytes)
+        # While a smaller load waits, every query on the name has to resolve its keys again.
         curated.fold()
         reports.append(counts(load_id))
     side_by_side(spark, compact, tables.values())

@@ -19,6 +19,7 @@ from changeweir.sources.tables import FolderTable
 from tests.support import TODAY, assert_matches_sql, bag, change, changes, crashing, plan_of
 
 LOG = [change("a", -9), change("b", -9), change("a", 5), change("c", 5, country="XX"), change(None)]
+ODD_LOAD = 2 * [change("a", None), change("b", 7, None, name=None), change(""), change(None, None)]
 
 
 @pytest.fixture
@@ -95,3 +96,32 @@ def test_the_named_tables_are_dense_and_no_load_waits_when_they_are_queried(
     assert_matches_sql(report, str(tmp_path), upkeep.NAMED_TABLES_JOB_SQL)
     assert folders == [1, 1, 1]
     assert {name.split(".")[-2] for name in files} == {"zstd"}
+
+
+def test_a_bulk_load_is_merged_with_one_scan_of_itself_and_of_the_curated_table(
+    spark, tmp_path, monkeypatch
+):
+    scans, stage = [], FolderTable.stage
+
+    def noting_stage(table, df, *args):
+        if table.path.name == party.CURATED:
+            scans.append(plan_of(df).count("FileScan"))
+        stage(table, df, *args)
+
+    monkeypatch.setattr(FolderTable, "stage", noting_stage)
+    changes(spark, *LOG, *ODD_LOAD).write.parquet(str(tmp_path / "party_deltas.parquet"))
+    report = upkeep.named_tables_job(spark, str(tmp_path))
+    assert_matches_sql(report, str(tmp_path), upkeep.NAMED_TABLES_JOB_SQL)
+    assert scans == [1, 2]
+
+
+@pytest.mark.parametrize("load", [ODD_LOAD, []], ids=["odd", "empty"])
+def test_the_size_of_a_load_decides_whether_it_waits_but_not_the_rows(spark, folder, load):
+    small, bulk = (party.curated_table(folder / name) for name in ("small", "bulk"))
+    for curated, load_bytes, folders in (small, 1, 2), (bulk, MIB, 1):
+        curated.merge(changes(spark, *LOG), "first")
+        curated.merge(changes(spark, *load), "second", load_bytes)
+        assert len(curated.storage.snapshot().current) == folders
+    assert bag(bulk.read()) == bag(small.read())
+    bulk.merge(changes(spark, *load), "second", MIB)
+    assert bag(bulk.read()) == bag(small.read())
