Take each layer of stream_layers_job through a single pass

Symptom: stream_layers_job read 21.0 million rows and shuffled 525 MB for 2.1 million input rows.
Evidence: each of the five layers probed its batch for rows, read it again, shuffled it whole only to size its files, and was scanned once more for the balance check (8.3 million rows).
Fix: the write itself tells whether a batch had rows, a batch that is already divided by volume is written without a shuffle, and stored layers are counted from their Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 749 -> 583 s, shuffle 5.24 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 4.54 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 3318 -> 2304 s, shuffle 31.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 35.79 -> 27.13 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 704 -> 552 s, shuffle 5.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.42 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -20,13 +20,15 @@ log = logging.getLogger(__name__)
 class Layer:
     """A table that is ``build`` of its ``upstream`` layer, or of the source if it has none.
 
-    ``build`` must work row by row. ``expectations`` are applied to what it returns.
+    ``build`` must work row by row. ``expectations`` are applied to what it returns. A layer that
+    ``keeps_most_rows`` can be written as its upstream files are divided.
     """
 
     name: str
     upstream: str | None
     build: Callable[[DataFrame], DataFrame]
     expectations: tuple[Rule, ...] = ()
+    keeps_most_rows: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,12 +67,15 @@ def quality_layers(
     def quarantine(rows: DataFrame) -> DataFrame:
         return quarantined_rows(rows).drop(*derived)
 
+    def gold(rows: DataFrame) -> DataFrame:
+        return rows.select(*gold_columns)
+
     return [
-        Layer(names.bronze, None, lambda rows: rows),
-        Layer(names.enriched, names.bronze, enrich),
-        Layer(names.valid, names.enriched, valid, tuple(watched)),
+        Layer(names.bronze, None, lambda rows: rows, keeps_most_rows=True),
+        Layer(names.enriched, names.bronze, enrich, keeps_most_rows=True),
+        Layer(names.valid, names.enriched, valid, tuple(watched), keeps_most_rows=True),
         Layer(names.quarantine, names.enriched, quarantine),
-        Layer(names.gold, names.valid, lambda rows: rows.select(*gold_columns)),
+        Layer(names.gold, names.valid, gold, keeps_most_rows=True),
     ]
 
 
@@ -97,9 +102,10 @@ class LayerCounts:
     def stored(cls, tables: Mapping[str, DataFrame], names: LayerNames) -> LayerCounts:
         """Count each layer's own rows, all in one job."""
         layers = astuple(names)
-        tagged = union_all(tables[name].select(F.lit(name).alias("layer")) for name in layers)
-        counts = dict(control_rows(tagged.groupBy("layer").count(), "layers"))
-        return cls(*[counts.get(name, 0) for name in layers])
+        # A plain count of each table can be answered by its source; that of empty files is null.
+        totals = (tables[name].select(F.lit(name).alias("layer"), F.count("*")) for name in layers)
+        counts = dict(control_rows(union_all(totals), "layers"))
+        return cls(*[counts[name] or 0 for name in layers])
 
     def breaches(self) -> list[str]:
         """The relations between layers that do not hold: rows were lost or doubled on the way."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changeweir.functions.rows import row_spread
 from changeweir.operators.skew import shares_per_key
+from changeweir.plans.sizing import tasks_for
 
 
 def by_volume(df: DataFrame) -> DataFrame:
@@ -17,6 +18,18 @@ def by_volume(df: DataFrame) -> DataFrame:
     return df.hint("rebalance")
 
 
+def is_well_divided(scanned: DataFrame) -> bool:
+    """True if a scan has about as many partitions as its files' bytes need. No row is read.
+
+    Filters are not taken into account. A source of unknown size counts as huge, and so is not.
+    """
+    spark = scanned.sparkSession
+    scanned_bytes = scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    wanted = tasks_for(scanned_bytes, spark.sparkContext.defaultParallelism, task_bytes)
+    return wanted / 2 < scanned.rdd.getNumPartitions() < 2 * wanted
+
+
 def in_files(scanned: DataFrame, files: int) -> DataFrame:
     """``files`` partitions, made without a shuffle if the scan has enough partitions to merge."""
     if scanned.rdd.getNumPartitions() >= files:

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from changeweir.frames import frame_of, union_all
 from changeweir.functions.counts import total
 from changeweir.operators.expectations import Suite
-from changeweir.operators.layout import by_volume
+from changeweir.operators.layout import by_volume, is_well_divided
 from changeweir.operators.rules import Action, Rule, with_action, without_dropped
-from changeweir.sources.tables import FolderTable
-from changeweir.streaming.runner import Batch, RunningStream, Source, StreamOptions, start_stream
+from changeweir.sources.tables import Audit, FolderTable
+from changeweir.streaming.runner import (
+    Batch,
+    RunningStream,
+    Source,
+    StreamOptions,
+    append_unless_empty,
+    start_stream,
+)
 
 
 def start_expectations(
@@ -22,23 +29,35 @@ def start_expectations(
     output: FolderTable,
     options: StreamOptions,
     metrics: FolderTable | None = None,
+    as_divided: bool = False,
 ) -> RunningStream:
     """Start appending ``source`` to ``output``, treating rows by the action of each rule.
 
     WARN lets a failing row through and DROP leaves it out. FAIL stops the stream with
     ``ChecksFailed`` before any of the batch is written. ``metrics`` gets the counts of every rule
     once per written batch. To keep failing rows, declare a quarantine layer.
+
+    With ``as_divided``, a batch that ``is_well_divided`` already is written without a shuffle.
     """
     if quarantining := [rule.name for rule in with_action(rules, Action.QUARANTINE)]:
         raise ValueError(f"This stream has no quarantine table for the rules {quarantining}")
     critical = Suite(with_action(rules, Action.FAIL))
     counted = Suite(rules)
+    drops_rows = bool(with_action(rules, Action.DROP))
+
+    def append(batch: Batch, rows: DataFrame, audit: Audit | None = None) -> None:
+        if drops_rows:
+            # A batch is counted even if it loses all its rows.
+            output.append(by_volume(without_dropped(rows, rules)), batch.load_id, audit)
+            return
+        divided = rows if as_divided and is_well_divided(batch.rows) else by_volume(rows)
+        append_unless_empty(divided, output, batch.load_id, audit)
 
     def write(batch: Batch) -> None:
         if critical.rules:
             critical.verdict(batch.rows, batch.batch_id).enforce()
         if metrics is None:
-            output.append(by_volume(without_dropped(batch.rows, rules)), batch.load_id)
+            append(batch, batch.rows)
             return
         rows, verdict = counted.observe(batch.rows, batch.batch_id)
 
@@ -46,9 +65,9 @@ def start_expectations(
             metrics.append_rows(verdict().result_rows(), batch.load_id)
 
         # The counts come with the write, and are stored before its rows become visible.
-        output.append(by_volume(without_dropped(rows, rules)), batch.load_id, audit=store_counts)
+        append(batch, rows, store_counts)
 
-    return start_stream(source, write, options)
+    return start_stream(source, write, options, also_empty=not drops_rows)
 
 
 def expectation_totals(metrics: FolderTable, rules: Sequence[Rule]) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from changeweir.frames import side_by_side
 from changeweir.jobs.admission import HISTORY_SCHEMA
 from changeweir.jobs.layered_load import in_flow_order
-from changeweir.operators.layers import Layer
+from changeweir.operators.layers import Layer, LayerCounts, LayerNames
+from changeweir.session import default_settings
 from changeweir.sources.layer_tables import layer_tables
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.streams import table_stream
@@ -17,6 +18,12 @@ from changeweir.sources.tables import FolderTable
 from changeweir.streaming.expectations import start_expectations
 from changeweir.streaming.runner import RunningStream, StreamOptions, wait_for_first
 
+# Parquet files note their row counts, which only the newer of Spark's two readers can return.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class LayeredStream:
     """One stream, checkpoint and table per layer; each takes in only the new rows of its upstream.
@@ -61,6 +68,12 @@ class LayeredStream:
         for ready in in_flow_order(self._layers):
             side_by_side(spark, lambda layer: self._start(layer, options).wait(), ready)
 
+    def counts(self, names: LayerNames) -> LayerCounts:
+        """The rows that each quality layer has stored, from the footers of its files."""
+        with default_settings(self._source.sparkSession, _COUNT_FROM_FOOTERS):
+            stored = {name: table.read() for name, table in self.tables.items()}
+            return LayerCounts.stored(stored, names)
+
     def _start(self, layer: Layer, options: StreamOptions) -> RunningStream:
         upstream = table_stream(self.tables[layer.upstream]) if layer.upstream else self._source
         return start_expectations(
@@ -69,4 +82,5 @@ class LayeredStream:
             self.tables[layer.name],
             options.under(layer.name),
             self.metrics.get(layer.name),
+            as_divided=layer.keeps_most_rows,
         )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeweir.errors import DataRefused
@@ -15,6 +17,7 @@ from changeweir.frames import cached
 from changeweir.session import default_settings
 from changeweir.sources.batch_feed import BatchFeed
 from changeweir.sources.paths import SharedPath
+from changeweir.sources.tables import Audit, FolderTable
 
 Source = DataFrame | BatchFeed
 
@@ -47,7 +50,7 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """A batch that has rows.
+    """One batch of a stream.
 
     ``load_id`` is the same when the batch is retried and differs from that of every other batch,
     so appending under it is exactly-once.
@@ -94,13 +97,15 @@ def start_stream(
     output_mode: str = "append",
     keep_batch: bool = False,
     large_state: bool = False,
+    also_empty: bool = False,
 ) -> RunningStream:
     """Start calling ``handle`` for each batch of ``source`` that has rows, without blocking.
 
     With ``keep_batch`` each batch is computed once, in full, before ``handle`` sees it. A stateful
     source needs that: Spark saves a partition's state only when all its rows have been read, and
     a handler that recognises a retried batch reads none. With ``large_state`` the state is kept
-    on disk, unless the session has chosen a state store itself.
+    on disk, unless the session has chosen a state store itself. With ``also_empty`` no batch is
+    read just to see if it has rows, and ``handle`` gets them all; see ``append_unless_empty``.
     """
     refusals: list[DataRefused] = []
 
@@ -114,9 +119,9 @@ def start_stream(
         batch = Batch(rows, batch_id, f"{query_id}-{batch_id}")
         if keep_batch:
             with cached(rows):
-                if rows.count():
+                if rows.count() or also_empty:
                     handle(batch)
-        elif not rows.isEmpty():
+        elif also_empty or not rows.isEmpty():
             handle(batch)
 
     stream, process = (
@@ -139,3 +144,24 @@ def start_stream(
     )
     with default_settings(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
         return RunningStream(writer.start(), refusals)
+
+
+class _EmptyLoad(Exception):
+    """Stops an append that has turned out to have no rows."""
+
+
+def append_unless_empty(
+    rows: DataFrame, table: FolderTable, load_id: str, audit: Audit | None = None
+) -> None:
+    """Append ``rows``, counting them as they are written. Without any, nothing is published."""
+    observation = Observation()
+
+    def audit_if_any(written: DataFrame) -> None:
+        # The optimiser may leave the count out, so the files have the last word.
+        if not observation.get.get("rows") and written.isEmpty():
+            raise _EmptyLoad
+        if audit:
+            audit(written)
+
+    with suppress(_EmptyLoad):
+        table.append(rows.observe(observation, F.count("*").alias("rows")), load_id, audit_if_any)
