Write the batches of stream_drop_redeliveries without caching them

Symptom: stream_drop_redeliveries went over the new rows of every batch twice and held them all in Spark's cache.
Evidence: each batch was cached and counted to save its state, then scanned again for the write: four stages a batch, and 129 MB read from the cache on 2.1 million rows.
Fix: start_dropping_redeliveries can update the state and write in one pass, and the query uses that; only a retried batch that is already stored is read just for its state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 952 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.03 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3576 -> 3401 s, shuffle 6.42 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 11.68 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 916 -> 871 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -17,7 +17,14 @@ from changeweir.plans.sizing import TARGET_BYTES
 from changeweir.sources.latest_table import LatestTable
 from changeweir.sources.paths import SharedPath
 from changeweir.sources.tables import FolderTable
-from changeweir.streaming.runner import Batch, RunningStream, Source, StreamOptions, start_stream
+from changeweir.streaming.runner import (
+    Batch,
+    RunningStream,
+    Source,
+    StreamOptions,
+    append_unless_empty,
+    start_stream,
+)
 
 HOURLY_RATE_SCHEMA = (
     "hour_start timestamp_ntz, row_count bigint, rejected_count bigint, "
@@ -49,13 +56,16 @@ def start_sized_appends(
 
 
 def start_dropping_redeliveries(
-    stream: DataFrame, output: FolderTable, options: StreamOptions
+    stream: DataFrame, output: FolderTable, options: StreamOptions, keep_batch: bool = True
 ) -> RunningStream:
     """Start appending each distinct row of the output's columns once, when it is first seen.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies
     before the shuffle. It keeps the times of the first and last batch that brought each row, and
     these are equal only while the row is new.
+
+    With ``keep_batch`` the new rows are cached first, so a failed write task need not update the
+    state again. Without it, one pass updates the state and writes them.
     """
     columns = output.schema.names
     first_sightings = (
@@ -66,10 +76,13 @@ def start_dropping_redeliveries(
     )
 
     def append(batch: Batch) -> None:
-        output.append(by_volume(batch.rows), batch.load_id)
+        if not keep_batch and output.has_load(batch.load_id):
+            # A retried batch is not written again, but its state is saved only if it is read.
+            batch.rows.count()
+        append_unless_empty(by_volume(batch.rows), output, batch.load_id)
 
     return start_stream(
-        first_sightings, append, options, "update", keep_batch=True, large_state=True
+        first_sightings, append, options, "update", keep_batch, large_state=True, also_empty=True
     )
 
 

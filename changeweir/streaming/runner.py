@@ -102,8 +102,8 @@ def start_stream(
     """Start calling ``handle`` for each batch of ``source`` that has rows, without blocking.
 
     With ``keep_batch`` each batch is computed once, in full, before ``handle`` sees it. A stateful
-    source needs that: Spark saves a partition's state only when all its rows have been read, and
-    a handler that recognises a retried batch reads none. With ``large_state`` the state is kept
+    source needs that unless ``handle`` reads even a retried batch in full: Spark saves the state of
+    a partition only when all its rows have been read. With ``large_state`` the state is kept
     on disk, unless the session has chosen a state store itself. With ``also_empty`` no batch is
     read just to see if it has rows, and ``handle`` gets them all; see ``append_unless_empty``.
     """

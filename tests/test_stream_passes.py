@@ -11,12 +11,23 @@ from changeweir.operators.layers import LayerCounts, derive_layers
 from changeweir.operators.layout import is_well_divided
 from changeweir.operators.rules import Action
 from changeweir.party import CHANGE_SCHEMA, LAYERS
+from changeweir.queries import streams
 from changeweir.sources.streams import table_stream
 from changeweir.sources.tables import FolderTable
+from changeweir.streaming.changes import start_dropping_redeliveries
 from changeweir.streaming.expectations import expectation_totals, start_expectations
 from changeweir.streaming.layers import LayeredStream
 from changeweir.streaming.runner import RunningStream, StreamOptions
-from tests.support import TODAY, bag, change, plan_of, settings
+from tests.support import (
+    TODAY,
+    assert_matches_sql,
+    bag,
+    change,
+    changes,
+    crashing_after,
+    plan_of,
+    settings,
+)
 
 ODD_ROWS = 2 * [change("a"), change(""), change(None, None), change("b", name=None, dob="")]
 
@@ -36,6 +47,11 @@ def layered(folder, inbox, options) -> LayeredStream:
     return LayeredStream(table_stream(inbox), party.layers(TODAY, moment(TODAY)), folder, options)
 
 
+@pytest.fixture
+def passed_on(folder, inbox) -> FolderTable:
+    return FolderTable(folder / "passed_on", inbox.read().drop("ingested_at").schema)
+
+
 @pytest.fixture
 def jobs_per_stream(spark, monkeypatch) -> list[int]:
     """Gets the number of Spark jobs of each stream that has been waited for."""
@@ -108,3 +124,45 @@ def test_scattered_crowded_and_unmeasured_rows_are_not_well_divided(spark, inbox
         assert not is_well_divided(inbox.read().coalesce(1))
     inbox.append_rows(ODD_ROWS)
     assert not is_well_divided(inbox.read())
+
+
+def test_redeliveries_are_dropped_with_one_job_per_batch(spark, tmp_path, jobs_per_stream):
+    three_batches = 2 * [change("")] + 2 * [change(None, None)] + 2 * [change("a", name=None)]
+    changes(spark, *three_batches).coalesce(1).write.parquet(str(tmp_path / "party_deltas.parquet"))
+    distinct = streams.stream_drop_redeliveries(spark, str(tmp_path))
+    assert_matches_sql(distinct, str(tmp_path), streams.STREAM_DROP_REDELIVERIES_SQL)
+    assert jobs_per_stream == [3]
+
+
+@pytest.mark.parametrize("last_step", ["stage", "append"])
+def test_uncached_redeliveries_are_recognised_across_a_crash(inbox, passed_on, options, last_step):
+    def deliver(*rows: tuple) -> None:
+        inbox.append_rows(rows)
+        source = table_stream(inbox)
+        start_dropping_redeliveries(source, passed_on, options, keep_batch=False).wait()
+
+    with crashing_after(passed_on, last_step):
+        deliver(*ODD_ROWS)
+    deliver(change("a", arrived=999), change(None, None, arrived=None))
+    deliver()
+    deliver(*ODD_ROWS, change("new"))
+    assert bag(passed_on.read()) == bag({row[:-1] for row in [*ODD_ROWS, change("new")]})
+    assert len(passed_on.path.names()) == 2
+
+
+def test_an_uncached_batch_is_whole_when_computed_again_after_its_state_was_saved(
+    inbox, passed_on, options, monkeypatch
+):
+    append = passed_on.append
+
+    def append_after_loss(rows, *args):
+        assert rows.count()
+        return append(rows, *args)
+
+    monkeypatch.setattr(passed_on, "append", append_after_loss)
+    rows = [change(f"k{n}") for n in range(30)]
+    for delivered in (rows[:20], rows[10:]):
+        inbox.append_rows(delivered)
+        source = table_stream(inbox)
+        start_dropping_redeliveries(source, passed_on, options, keep_batch=False).wait()
+    assert bag(passed_on.read()) == bag(row[:-1] for row in rows)
